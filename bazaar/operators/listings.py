@@ -402,3 +402,42 @@ def browse_services(t: Tables, category: str | None = None, search: str | None =
                     "vendor_id", "business_name",
                     F.coalesce("v_rating", F.lit(0.0)).alias("vendor_rating"),
                     F.trim(X.full_name("o_first_name", "o_last_name")).alias("owner_name")))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+USER_PROFILES_SQL = """
+SELECT id, email, first_name, last_name, phone, avatar, role, created_at FROM app_users
+"""
+
+CLIENT_DIRECTORY_SQL = """
+SELECT m.id, m.user_id, u.first_name || ' ' || u.last_name AS name, u.email, u.phone,
+       u.created_at, NOT u.is_blocked AS is_active
+FROM member_profiles m JOIN app_users u ON u.id = m.user_id WHERE m.kind = 'CLIENT'
+"""
+
+PAYMENT_LEDGER_SQL = """
+SELECT p.id, u.first_name || ' ' || u.last_name AS payer_name, p.amount, p.created_at,
+       p.status, p.method, coalesce(nullif(s.name, ''), 'N/A') AS event_name
+FROM payments p JOIN app_users u ON u.id = p.user_id
+LEFT JOIN bookings b ON b.id = p.booking_id LEFT JOIN offered_services s ON s.id = b.service_id
+"""
+
+FEEDBACK_FEED_SQL = """
+SELECT f.id, u.first_name || ' ' || u.last_name AS author_name, f.rating, f.comment,
+       f.created_at
+FROM feedback f JOIN app_users u ON u.id = f.from_user_id
+"""
+
+CLIENT_BOOKING_PAGES_SQL = """
+WITH up AS (
+  SELECT client_id, id AS booking_id,
+         row_number() OVER (PARTITION BY client_id ORDER BY event_date, id) AS position,
+         count(*) OVER (PARTITION BY client_id) AS total
+  FROM bookings
+  WHERE event_date >= TIMESTAMPTZ '2026-11-01 00:00:00+00'
+     OR status IN ('PENDING', 'CONFIRMED'))
+SELECT client_id, booking_id, CAST(position AS INTEGER) AS position, total,
+       CAST(ceil(total / 10.0) AS BIGINT) AS pages
+FROM up WHERE position <= 10
+"""

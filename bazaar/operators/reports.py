@@ -319,3 +319,109 @@ def vendor_scorecard(t: Tables, business_name=None, service_type=None, status=No
                     F.coalesce("service_count", F.lit(0)).cast("long").alias("service_count"),
                     X.price_range("lo", "hi").alias("price_range"),
                     "first_name", "last_name", "email", "phone", "avatar", "user_created_at"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of what several reports return, over the same tables
+# registered as views. Timestamps are read in UTC. Used by the tests.
+
+_UTC = "(created_at AT TIME ZONE 'UTC')"
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(year({_UTC}) AS INTEGER) AS year, CAST(month({_UTC}) AS INTEGER) AS month,
+       sum(amount) AS total
+FROM payments
+WHERE status = 'COMPLETED' AND {_UTC} > TIMESTAMP '2026-05-01 00:00:00'
+GROUP BY 1, 2
+"""
+
+MONTHLY_PAYMENTS_SQL = f"""
+SELECT CAST(year({_UTC}) AS INTEGER) AS year, CAST(month({_UTC}) AS INTEGER) AS month,
+       count(*) AS count, sum(amount) AS total
+FROM payments
+WHERE {_UTC} > TIMESTAMP '2026-05-01 00:00:00'
+GROUP BY 1, 2
+"""
+
+MONTHLY_PAYMENT_TREND_SQL = f"""
+SELECT strftime({_UTC}, '%Y-%m') AS month, sum(amount) AS total, count(*) AS count
+FROM payments
+WHERE {_UTC} >= TIMESTAMP '2025-11-01 00:00:00'
+GROUP BY 1
+"""
+
+PLATFORM_TOTALS_SQL = """
+SELECT (SELECT count(*) FROM vendor_profiles) AS vendors,
+       (SELECT count(*) FROM member_profiles WHERE kind = 'CLIENT') AS clients,
+       (SELECT count(*) FROM bookings) AS bookings,
+       (SELECT count(*) FROM payments) AS payments
+"""
+
+BOOKING_STATUS_COUNTS_SQL = "SELECT status, count(*) AS count FROM bookings GROUP BY status"
+
+CLIENT_BOOKING_STATUS_COUNTS_SQL = """
+SELECT client_id, status, count(*) AS count FROM bookings GROUP BY client_id, status
+"""
+
+PAYMENT_SUMMARY_SQL = """
+SELECT count(*) AS total_payments, coalesce(sum(amount), 0) AS total_amount,
+       coalesce(avg(amount), 0) AS average_amount,
+       coalesce(sum(admin_split), 0) AS total_admin_split,
+       coalesce(sum(vendor_split), 0) AS total_vendor_split
+FROM payments
+"""
+
+PAYMENTS_BY_STATUS_SQL = """
+SELECT status, count(*) AS count, sum(amount) AS total FROM payments GROUP BY status
+"""
+
+PAYMENTS_BY_METHOD_SQL = """
+SELECT upper(method) AS method, count(*) AS count, sum(amount) AS total
+FROM payments GROUP BY upper(method)
+"""
+
+RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS count FROM feedback GROUP BY rating"
+
+
+def _fixed_sql(x: str, d: int) -> str:
+    """JS toFixed in DuckDB: exact ties by round(), the rest by printf."""
+    return (f"CASE WHEN ({x}) * {2 ** (d + 1)} = floor(({x}) * {2 ** (d + 1)}) "
+            f"THEN round({x}, {d}) ELSE CAST(printf('%.{d}f', {x}) AS DOUBLE) END")
+
+
+RATING_SUMMARY_SQL = f"""
+SELECT count(*) AS total_feedback,
+       coalesce({_fixed_sql('avg(f.rating)', 2)}, 0) AS average_rating
+FROM feedback f LEFT JOIN app_users u ON u.id = f.from_user_id
+WHERE u.role = 'CLIENT' OR f.client_id IS NOT NULL
+"""
+
+CLIENT_RATING_STATS_SQL = f"""
+SELECT f.client_id, u.email,
+       coalesce(u.first_name || ' ' || u.last_name, 'Unknown') AS name,
+       {_fixed_sql('avg(f.rating)', 2)} AS average_rating, count(*) AS total_feedback
+FROM feedback f
+LEFT JOIN member_profiles m ON m.id = f.client_id AND m.kind = 'CLIENT'
+LEFT JOIN app_users u ON u.id = m.user_id
+WHERE f.client_id IS NOT NULL
+GROUP BY f.client_id, u.email, u.first_name, u.last_name
+"""
+
+CLIENT_SCORECARD_SQL = """
+WITH spent AS (SELECT client_id, sum(amount) AS s FROM payments WHERE status = 'COMPLETED'
+               GROUP BY client_id),
+     counts AS (SELECT client_id, count(*) AS n,
+                       count(*) FILTER (WHERE status = 'PENDING') AS pending,
+                       count(*) FILTER (WHERE status = 'CONFIRMED') AS confirmed,
+                       count(*) FILTER (WHERE status = 'COMPLETED') AS completed,
+                       count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled
+                FROM bookings GROUP BY client_id)
+SELECT m.id AS client_id, m.user_id, u.first_name, u.last_name, u.email, u.phone, u.avatar,
+       u.created_at, u.is_blocked, u.is_reported, coalesce(s.s, 0) AS total_spent,
+       coalesce(c.n, 0) AS total_bookings, coalesce(c.pending, 0) AS pending,
+       coalesce(c.confirmed, 0) AS confirmed, coalesce(c.completed, 0) AS completed,
+       coalesce(c.cancelled, 0) AS cancelled
+FROM member_profiles m JOIN app_users u ON u.id = m.user_id
+LEFT JOIN spent s ON s.client_id = m.id LEFT JOIN counts c ON c.client_id = m.id
+WHERE m.kind = 'CLIENT' AND strip_accents(lower(u.first_name)) LIKE '%an%'
+"""

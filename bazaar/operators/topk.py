@@ -108,3 +108,46 @@ def top_rated_vendors(t: Tables, k: int = 10) -> DataFrame:
             .select("vendor_id", "business_name", X.to_fixed("avg", 4).alias("average_rating"),
                     "review_count")
             .orderBy(F.col("average_rating").desc(), F.col("vendor_id").asc()).limit(k))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+RECENT_PAYMENTS_SQL = """
+SELECT p.id, p.amount, p.status, p.method, p.created_at,
+       a.first_name || ' ' || a.last_name AS user_name, a.email AS user_email,
+       b.first_name || ' ' || b.last_name AS recipient_name, b.email AS recipient_email
+FROM (SELECT * FROM payments
+      WHERE created_at >= TIMESTAMPTZ '2026-10-25 00:00:00+00'
+      ORDER BY created_at DESC, id LIMIT 10) p
+LEFT JOIN app_users a ON a.id = p.user_id LEFT JOIN app_users b ON b.id = p.recipient_id
+"""
+
+RECENT_VENDORS_SQL = """
+SELECT v.id, v.business_name, v.status, u.first_name, u.last_name, u.email, u.avatar,
+       u.created_at
+FROM vendor_profiles v JOIN app_users u ON u.id = v.user_id
+ORDER BY u.created_at DESC, v.id LIMIT 5
+"""
+
+RECENT_CLIENTS_SQL = """
+SELECT m.id, m.user_id, u.first_name, u.last_name, u.email, u.avatar, u.created_at
+FROM member_profiles m JOIN app_users u ON u.id = m.user_id
+WHERE m.kind = 'CLIENT'
+ORDER BY u.created_at DESC, m.id LIMIT 5
+"""
+
+RECENT_FEEDBACK_SQL = """
+SELECT f.id, f.rating, f.comment, f.created_at, a.first_name AS from_first_name,
+       a.last_name AS from_last_name, a.avatar AS from_avatar, b.first_name AS to_first_name,
+       b.last_name AS to_last_name, b.avatar AS to_avatar
+FROM (SELECT * FROM feedback ORDER BY created_at DESC, id LIMIT 5) f
+LEFT JOIN app_users a ON a.id = f.from_user_id LEFT JOIN app_users b ON b.id = f.to_user_id
+"""
+
+TOP_RATED_VENDORS_SQL = """
+SELECT f.vendor_id, v.business_name, round(avg(f.rating), 4) AS average_rating,
+       count(*) AS review_count
+FROM feedback f JOIN vendor_profiles v ON v.id = f.vendor_id
+GROUP BY f.vendor_id, v.business_name
+ORDER BY average_rating DESC, f.vendor_id LIMIT 10
+"""

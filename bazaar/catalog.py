@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import documents, listings, reports, topk
 from bazaar.operators.paging import Sort, paginate
+from bazaar.plans import accounts, bookings, chat, maintenance, payments, reviews
+from bazaar.sources import commands
 from bazaar.sources.tables import load_tables
 
+# Logical "now" of the snapshot the jobs report on.
 AS_OF = dt.datetime(2026, 11, 1)
 
+# Key the payment gateway signs webhooks with in the demo tables.
+WEBHOOK_SECRET = "wh-secret-demo-7f3a9c"
+
 
 def _t(spark: SparkSession, path: str):
     return load_tables(spark, path)
@@ -236,3 +242,120 @@ def vendor_detail(spark, path):
 
 def conversation_inbox(spark, path):
     return documents.conversation_inbox(_t(spark, path))
+
+
+# ------------------------------------------------------------ change jobs
+
+def _cols(df: DataFrame, columns) -> DataFrame:
+    return df.select(*columns)
+
+
+def read_commands(spark, path):
+    return commands.read_commands(_t(spark, path).request_log)
+
+
+def verify_webhooks(spark, path):
+    return payments.verify_webhooks(_t(spark, path), WEBHOOK_SECRET)
+
+
+def reconcile_payments(spark, path):
+    out = payments.reconcile_payments(_t(spark, path), WEBHOOK_SECRET).outcomes
+    return _cols(out, ("seq", "source", "outcome", "payment_id", "new_status"))
+
+
+def confirm_bookings(spark, path):
+    return payments.confirm_bookings(_t(spark, path), WEBHOOK_SECRET)
+
+
+def settle_payments(spark, path):
+    out = payments.settle_payments(_t(spark, path), WEBHOOK_SECRET).outcomes
+    return _cols(out, ("payment_id", "status", "ever_completed", "booking_id", "booking_status"))
+
+
+def admit_payments(spark, path):
+    return _cols(payments.admit_payments(_t(spark, path)).outcomes, payments.ADMIT_PAYMENTS_COLUMNS)
+
+
+def checkout_requests(spark, path):
+    return _cols(payments.checkout_requests(_t(spark, path)).outcomes, payments.CHECKOUT_COLUMNS)
+
+
+def admit_bookings(spark, path):
+    return _cols(bookings.admit_bookings(_t(spark, path)).outcomes, bookings.BOOKING_COLUMNS)
+
+
+def admit_feedback(spark, path):
+    return _cols(reviews.admit_feedback(_t(spark, path)).outcomes, reviews.FEEDBACK_COLUMNS)
+
+
+def rerate_after_reviews(spark, path):
+    return reviews.rerate_after_reviews(_t(spark, path))
+
+
+def refresh_vendor_ratings(spark, path):
+    return _cols(reviews.refresh_vendor_ratings(_t(spark, path)).outcomes, ("vendor_id", "rating"))
+
+
+def register_users(spark, path):
+    return accounts.register_users(_t(spark, path)).outcomes
+
+
+def create_accounts(spark, path):
+    return accounts.create_accounts(_t(spark, path)).outcomes
+
+
+def patch_users(spark, path):
+    return accounts.patch_users(_t(spark, path)).outcomes
+
+
+def patch_vendors(spark, path):
+    return accounts.patch_vendors(_t(spark, path)).outcomes
+
+
+def set_vendor_status(spark, path):
+    return _cols(accounts.set_vendor_status(_t(spark, path)).outcomes,
+                 ("seq", "outcome", "status_after"))
+
+
+def moderate_users(spark, path):
+    return accounts.moderate_users(_t(spark, path)).outcomes
+
+
+def delete_accounts(spark, path):
+    return accounts.delete_accounts(_t(spark, path)).outcomes
+
+
+def start_conversations(spark, path):
+    return accounts.start_conversations(_t(spark, path)).outcomes
+
+
+def backfill_base_price(spark, path):
+    return _cols(maintenance.backfill_base_price(_t(spark, path)).outcomes,
+                 ("id", "base_price", "changed"))
+
+
+def backfill_tiers(spark, path):
+    return _cols(maintenance.backfill_tiers(_t(spark, path)).outcomes,
+                 ("service_id", "tier", "price", "description"))
+
+
+def payout_accounts(spark, path):
+    return maintenance.payout_accounts(_t(spark, path))
+
+
+def check_constraints(spark, path):
+    return maintenance.check_constraints(_t(spark, path))
+
+
+def store_messages(spark, path):
+    return _cols(chat.store_messages(_t(spark, path)).outcomes, chat.MESSAGE_COLUMNS)
+
+
+def apply_read_receipts(spark, path):
+    return _cols(chat.apply_read_receipts(_t(spark, path)).outcomes,
+                 ("message_id", "read", "last_seen", "receipts"))
+
+
+def apply_presence_events(spark, path):
+    return _cols(chat.apply_presence_events(_t(spark, path)).outcomes,
+                 ("user_id", "is_online", "last_seq"))

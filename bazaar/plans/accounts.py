@@ -43,7 +43,8 @@ def _new_user(seq_rows: DataFrame, role: Column, first: Column, last: Column,
 
 def register_users(t: Tables) -> JobResult:
     """Self-registrations -> users with the profile their role needs."""
-    cmds = C.parse_commands(t.request_log, kinds=("register",))
+    cmds = C.parse_commands(t.request_log, kinds=("register",),
+        fields=("email", "firstName", "lastName", "role", "phone", "businessName", "serviceType", "accountNumber", "tinNumber", "bio"))
     role = F.when(C.is_missing("role"), F.lit("CLIENT")).otherwise(C.ftext("role"))
     c = cmds.withColumn("email", F.when(F.col("status") == "ok", C.ftext("email"))) \
         .withColumn("role", F.when(F.col("status") == "ok", role))
@@ -86,7 +87,8 @@ def register_users(t: Tables) -> JobResult:
 
 def create_accounts(t: Tables) -> JobResult:
     """Administrators' imports of client and planner accounts."""
-    cmds = C.parse_commands(t.request_log, kinds=("import_client", "import_planner"))
+    cmds = C.parse_commands(t.request_log, kinds=("import_client", "import_planner"),
+        fields=("email", "firstName", "lastName", "name", "phone"))
     is_client = F.col("kind") == "import_client"
     client_missing = (C.is_absent_or_null("email") | C.is_absent_or_null("firstName")
                       | C.is_absent_or_null("lastName"))
@@ -119,7 +121,8 @@ def create_accounts(t: Tables) -> JobResult:
 
 def start_conversations(t: Tables) -> JobResult:
     """Open a new thread between the actor and the user named by vendorId."""
-    cmds = C.parse_commands(t.request_log, kinds=("start_conversation",))
+    cmds = C.parse_commands(t.request_log, kinds=("start_conversation",),
+        fields=("vendorId",))
     users = t.app_users.select("id")
     c = (cmds.withColumn("other", C.ftext("vendorId"))
          .join(users.select(F.col("id").alias("actor_user_id"), F.lit(True).alias("_actor_ok")),
@@ -157,7 +160,8 @@ def _running(w_cols, order="seq"):
 def moderate_users(t: Tables) -> JobResult:
     """Block, unblock and report clients and vendors, in seq order per user."""
     cmds = C.parse_commands(t.request_log, kinds=("client_block", "vendor_block",
-                                                   "client_report", "vendor_report"))
+                                                   "client_report", "vendor_report"),
+        fields=("blocked", "reason"))
     is_block = F.col("kind").endswith("_block")
     c = (cmds.withColumn("target_kind", F.split("kind", "_").getItem(0))
          .join(_target_users(t), ["target_kind", "target_id"], "left")
@@ -201,7 +205,8 @@ def set_vendor_status(t: Tables) -> JobResult:
     `last` over the vendor's commands), else the snapshot's.
     """
     cmds = C.parse_commands(t.request_log, kinds=("vendor_approve", "vendor_suspend",
-                                                   "vendor_set_status"))
+                                                   "vendor_set_status"),
+        fields=("status",))
     vendors = t.vendor_profiles.select(F.col("id").alias("target_id"),
                                        F.col("status").alias("_status0"),
                                        valid_account_number("account_number").alias("_valid"))
@@ -313,7 +318,8 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
 
 def patch_users(t: Tables) -> JobResult:
     """Partial user updates from the account, planner and client edit forms."""
-    cmds = C.parse_commands(t.request_log, kinds=("patch_user", "patch_planner", "patch_client"))
+    cmds = C.parse_commands(t.request_log, kinds=("patch_user", "patch_planner", "patch_client"),
+        fields=("email", "firstName", "lastName", "phone", "name", "isActive", "isBlocked"))
     kind = F.col("kind")
     users = t.app_users.select(F.col("id").alias("_uid"), F.col("role").alias("_role"))
     actors = t.app_users.select(F.col("id").alias("actor_user_id"),
@@ -389,7 +395,8 @@ def _apply_user_patches(t: Tables, out: DataFrame) -> DataFrame:
 
 def patch_vendors(t: Tables) -> JobResult:
     """Planners' and administrators' edits to vendor profiles and their users."""
-    cmds = C.parse_commands(t.request_log, kinds=("patch_vendor_planner", "patch_vendor_admin"))
+    cmds = C.parse_commands(t.request_log, kinds=("patch_vendor_planner", "patch_vendor_admin"),
+        fields=("businessName", "description", "serviceType", "email", "phone", "name", "isActive", "isBlocked"))
     vendors = t.vendor_profiles.select(F.col("id").alias("target_id"),
                                        F.col("user_id").alias("user_id"),
                                        F.col("business_name").alias("_bn0"),

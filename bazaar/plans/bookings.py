@@ -28,7 +28,8 @@ BOOKING_COLUMNS = ("seq", "outcome", "client_id", "service_id", "service_tier_id
 
 def admit_bookings(t: Tables) -> JobResult:
     """Check each request in the handler's order and add accepted ones as PENDING."""
-    cmds = C.parse_commands(t.request_log, kinds=("book",))
+    cmds = C.parse_commands(t.request_log, kinds=("book",),
+        fields=("serviceId", "serviceTierId", "selectedTier", "eventDate", "location", "attendees", "specialRequests"))
     services = t.offered_services.select(F.col("id").alias("service_id"),
                                          F.col("vendor_id").alias("_vendor_id"),
                                          F.lit(True).alias("_service_found"))
@@ -56,7 +57,7 @@ def admit_bookings(t: Tables) -> JobResult:
         (F.col("actor_client_id").isNull(), "no_client"))
     ok = F.col("outcome") == "accepted"
     out = (c.withColumn("outcome", outcome)
-           .select("seq", "outcome", "received_at", "payload",
+           .select("seq", "outcome", "received_at", "_v_location", "_v_specialRequests",
                    F.when(ok, F.col("actor_client_id")).alias("client_id"),
                    F.when(ok, F.col("service_id")).alias("service_id"),
                    F.when(ok, F.col("service_tier_id")).alias("service_tier_id"),

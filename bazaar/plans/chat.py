@@ -50,7 +50,8 @@ def message_rows(accepted: DataFrame) -> DataFrame:
 
 
 def store_messages(t: Tables) -> JobResult:
-    cmds = C.parse_commands(t.request_log, kinds=("send_message",))
+    cmds = C.parse_commands(t.request_log, kinds=("send_message",),
+        fields=("conversationId", "content", "toUserId"))
     out = check_messages(cmds, t.app_users, t.chat_threads)
     new = message_rows(out.where(F.col("outcome") == "accepted"))
     return JobResult(out, t.with_tables(chat_messages=t.chat_messages.unionByName(new)))
@@ -76,7 +77,8 @@ def receipt_state(accepted: DataFrame) -> DataFrame:
 
 
 def apply_read_receipts(t: Tables) -> JobResult:
-    cmds = C.parse_commands(t.request_log, kinds=("read_receipt",))
+    cmds = C.parse_commands(t.request_log, kinds=("read_receipt",),
+        fields=("messageId",))
     checked = check_receipts(cmds, t.chat_messages)
     state = receipt_state(checked.where(F.col("outcome") == "accepted"))
     messages = (t.chat_messages.join(state.select(F.col("message_id").alias("id"),

@@ -45,7 +45,8 @@ def hmac_sha256_hex(secret: str, message: Column) -> Column:
 
 def verify_webhooks(t: Tables, secret: str) -> DataFrame:
     """One row per distinct webhook seq: authentic, and its tx_ref and status text."""
-    hooks = C.parse_commands(t.request_log, kinds=("webhook",))
+    hooks = C.parse_commands(t.request_log, kinds=("webhook",),
+        fields=("tx_ref", "status"))
     authentic = F.coalesce(F.col("signature") == hmac_sha256_hex(secret, F.col("body")),
                            F.lit(False))
     return hooks.select("seq", "received_at", authentic.alias("authentic"),
@@ -57,7 +58,8 @@ def verify_webhooks(t: Tables, secret: str) -> DataFrame:
 def gateway_events(t: Tables, secret: str) -> DataFrame:
     """Outcome of every authentic webhook and every client poll, in one table:
     seq, received_at, source, outcome, payment_id, new_status."""
-    hooks = C.parse_commands(t.request_log, kinds=("webhook",)).where(
+    hooks = C.parse_commands(t.request_log, kinds=("webhook",),
+        fields=("tx_ref", "status")).where(
         F.col("signature") == hmac_sha256_hex(secret, F.col("body")))
     by_tx = (t.payments.where(F.col("transaction_id").isNotNull())
              .groupBy(F.col("transaction_id").alias("tx_ref"))
@@ -72,7 +74,8 @@ def gateway_events(t: Tables, secret: str) -> DataFrame:
                          F.col("hook_payment_id").alias("payment_id"),
                          C.ftext("status").alias("gateway_status")))
 
-    polls = C.parse_commands(t.request_log, kinds=("verify_poll",))
+    polls = C.parse_commands(t.request_log, kinds=("verify_poll",),
+        fields=("paymentId", "tx_ref", "status"))
     owners = t.payments.select(F.col("id").alias("poll_payment_id"),
                                F.col("user_id").alias("owner_user_id"))
     poll_rows = (polls.withColumn("poll_payment_id", C.ftext("paymentId"))
@@ -182,7 +185,8 @@ def admin_account(t: Tables) -> DataFrame:
 
 def admit_payments(t: Tables) -> JobResult:
     """Payment requests -> PENDING gateway payments with the 10/90 split."""
-    cmds = C.parse_commands(t.request_log, kinds=("pay",))
+    cmds = C.parse_commands(t.request_log, kinds=("pay",),
+        fields=("amount", "vendorId", "bookingId"))
     bookings = t.bookings.select(F.col("id").alias("booking_id"),
                                  F.col("client_id").alias("b_client_id"), "service_id")
     services = t.offered_services.select(F.col("id").alias("service_id"),
@@ -212,7 +216,7 @@ def admit_payments(t: Tables) -> JobResult:
     ok = F.col("outcome") == "accepted"
     amount = C.fnumber("amount")
     out = (c.withColumn("outcome", outcome)
-           .select("seq", "outcome", "received_at", "payload", "service_id", "admin_account",
+           .select("seq", "outcome", "received_at", "service_id", "admin_account",
                    "vendor_account",
                    F.when(ok, amount).alias("amount"),
                    F.when(ok, F.col("vendor_id")).alias("vendor_id"),
@@ -260,7 +264,8 @@ def checkout_requests(t: Tables) -> JobResult:
                         F.lit(90).alias("vendor_share"),
                         F.concat(F.lit("payment-"), F.col("payment_id"), F.lit("-"), tx_suffix)
                         .alias("tx_ref"), "payment_id"))
-    results = C.parse_commands(t.request_log, kinds=("checkout_result",)).where("status = 'ok'")
+    results = C.parse_commands(t.request_log, kinds=("checkout_result",),
+        fields=("paymentId", "ok")).where("status = 'ok'")
     results = results.select("seq", F.col("received_at").alias("_at"),
                              C.ftext("paymentId").alias("id"), C.fbool("ok").alias("_ok"))
     last = results.groupBy("id").agg(F.max_by(F.struct("_ok", "_at"), "seq").alias("r"))

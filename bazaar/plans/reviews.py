@@ -48,7 +48,8 @@ def refresh_vendor_ratings(t: Tables, vendor_ids: DataFrame | None = None) -> Jo
 
 def admit_feedback(t: Tables) -> JobResult:
     """Clients' reviews of their COMPLETED bookings; one review per user and booking."""
-    cmds = C.parse_commands(t.request_log, kinds=("review",))
+    cmds = C.parse_commands(t.request_log, kinds=("review",),
+        fields=("bookingId", "rating", "comment"))
     bookings = t.bookings.select(F.col("id").alias("booking_id"),
                                  F.col("client_id").alias("_b_client"),
                                  F.col("status").alias("_b_status"), "service_id")
@@ -80,7 +81,7 @@ def admit_feedback(t: Tables) -> JobResult:
         "outcome", F.when(F.col("pre") != "accepted", F.col("pre"))
         .when(F.col("wins"), F.lit("accepted")).otherwise(F.lit("duplicate")))
     ok = F.col("outcome") == "accepted"
-    out = out.select("seq", "outcome", "received_at", "payload",
+    out = out.select("seq", "outcome", "received_at", "_v_comment",
                      F.when(ok, F.col("_rating")).alias("rating"),
                      F.when(ok, F.col("booking_id")).alias("booking_id"),
                      F.when(ok, F.col("actor_user_id")).alias("from_user_id"),

@@ -45,10 +45,11 @@ def parse_body(body: Column) -> tuple[Column, Column]:
     return F.when(is_object, first), F.coalesce(is_object, F.lit(False))
 
 
-def parse_commands(log: DataFrame, kinds=None) -> DataFrame:
+def parse_commands(log: DataFrame, kinds=None, fields=()) -> DataFrame:
     """Deduplicated, typed commands: the log's columns plus `payload` (VARIANT
-    object or null), `status` ('ok', 'malformed' or 'missing') and `fields`
-    (sorted top-level keys of a used body)."""
+    object or null), `status` ('ok', 'malformed' or 'missing'), `fields`
+    (sorted top-level keys of a used body) and, for each name in `fields`,
+    the field's JSON type and text, extracted once so later checks reuse them."""
     if kinds is not None:
         log = log.where(F.col("kind").isin(*kinds))
     log = distinct_arrivals(log)
@@ -58,11 +59,18 @@ def parse_commands(log: DataFrame, kinds=None) -> DataFrame:
               .when(F.col("body").isNull(), F.lit("missing"))
               .when(is_object, F.lit("ok"))
               .otherwise(F.lit("malformed")))
-    return (log
-            .withColumn("payload", F.when(~bodyless, payload))
-            .withColumn("status", status)
-            .withColumn("fields", F.when(~bodyless & is_object,
-                                         F.array_sort(F.json_object_keys("body")))))
+    parsed = (log
+              .withColumn("payload", F.when(~bodyless, payload))
+              .withColumn("status", status)
+              .withColumn("fields", F.when(~bodyless & is_object,
+                                           F.array_sort(F.json_object_keys("body")))))
+    extracted = []
+    for name in fields:
+        value = F.try_variant_get(F.col("payload"), f"$['{name}']", "variant")
+        extracted += [F.schema_of_variant(value).alias(f"_t_{name}"),
+                      F.try_variant_get(F.col("payload"), f"$['{name}']", "string")
+                      .alias(f"_v_{name}")]
+    return parsed.select("*", *extracted)
 
 
 def read_commands(log: DataFrame) -> DataFrame:
@@ -76,63 +84,60 @@ def quarantine(commands: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- field access
+# These read the columns `parse_commands(..., fields=[...])` extracted.
 
-def ftype(name: str, payload: str = "payload") -> Column:
+def ftype(name: str) -> Column:
     """JSON type of a body field: 'STRING', 'BOOLEAN', 'BIGINT', 'DECIMAL(..)',
     'DOUBLE', 'VOID' (JSON null), 'OBJECT..', 'ARRAY..'; null when absent."""
-    return F.schema_of_variant(F.try_variant_get(F.col(payload), f"$['{name}']", "variant"))
+    return F.col(f"_t_{name}")
 
 
-def ftext(name: str, payload: str = "payload") -> Column:
+def ftext(name: str) -> Column:
     """A field as text (numbers and booleans in their JSON spelling); null when
     absent or JSON null."""
-    return F.try_variant_get(F.col(payload), f"$['{name}']", "string")
+    return F.col(f"_v_{name}")
 
 
-def fstring(name: str, payload: str = "payload") -> Column:
+def fstring(name: str) -> Column:
     """A field's value only when it is JSON text."""
-    return F.when(ftype(name, payload) == "STRING", ftext(name, payload))
+    return F.when(ftype(name) == "STRING", ftext(name))
 
 
-def is_number(name: str, payload: str = "payload") -> Column:
-    t = ftype(name, payload)
-    return t.isin("BIGINT", "DOUBLE", "FLOAT", "INT") | t.startswith("DECIMAL")
+def is_number(name: str) -> Column:
+    t = ftype(name)
+    return F.coalesce(t.isin("BIGINT", "DOUBLE", "FLOAT", "INT") | t.startswith("DECIMAL"),
+                      F.lit(False))
 
 
-def fnumber(name: str, payload: str = "payload") -> Column:
+def fnumber(name: str) -> Column:
     """A field's value as a double only when it is a JSON number."""
-    return F.when(is_number(name, payload),
-                  F.try_variant_get(F.col(payload), f"$['{name}']", "double"))
+    return F.when(is_number(name), ftext(name).try_cast("double"))
 
 
-def fbool(name: str, payload: str = "payload") -> Column:
+def fbool(name: str) -> Column:
     """A field's value only when it is a JSON boolean."""
-    return F.when(ftype(name, payload) == "BOOLEAN",
-                  F.try_variant_get(F.col(payload), f"$['{name}']", "boolean"))
+    return F.when(ftype(name) == "BOOLEAN", ftext(name) == "true")
 
 
-def is_absent_or_null(name: str, payload: str = "payload") -> Column:
-    t = ftype(name, payload)
+def is_absent_or_null(name: str) -> Column:
+    t = ftype(name)
     return t.isNull() | (t == "VOID")
 
 
-def is_missing(name: str, payload: str = "payload", zero: bool = True,
-               false: bool = True) -> Column:
+def is_missing(name: str, zero: bool = True, false: bool = True) -> Column:
     """Falsy in the handlers' sense: absent, null, "", 0 (if `zero`) or false
     (if `false`)."""
-    t = ftype(name, payload)
-    missing = t.isNull() | (t == "VOID") | ((t == "STRING") & (ftext(name, payload) == ""))
+    t = ftype(name)
+    missing = t.isNull() | (t == "VOID") | ((t == "STRING") & (ftext(name) == ""))
     if zero:
-        missing = missing | (is_number(name, payload)
-                             & (F.try_variant_get(F.col(payload), f"$['{name}']", "double")
-                                == 0.0))
+        missing = missing | (is_number(name) & (ftext(name).try_cast("double") == 0.0))
     if false:
-        missing = missing | ((t == "BOOLEAN") & (ftext(name, payload) == "false"))
+        missing = missing | ((t == "BOOLEAN") & (ftext(name) == "false"))
     return F.coalesce(missing, F.lit(True))
 
 
-def given(name: str, payload: str = "payload") -> Column:
-    return ~is_missing(name, payload)
+def given(name: str) -> Column:
+    return ~is_missing(name)
 
 
 def first_failure(*checks: tuple[Column, str], accepted: str = "accepted") -> Column:

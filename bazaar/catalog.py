@@ -18,6 +18,8 @@ from bazaar.operators import documents, listings, reports, topk
 from bazaar.operators.paging import Sort, paginate
 from bazaar.plans import accounts, bookings, chat, maintenance, payments, reviews
 from bazaar.sources import commands
+from bazaar.streaming import streams
+from bazaar.streaming.common import StreamFolders, log_location
 from bazaar.sources.tables import load_tables
 
 # Logical "now" of the snapshot the jobs report on.
@@ -359,3 +361,39 @@ def apply_read_receipts(spark, path):
 def apply_presence_events(spark, path):
     return _cols(chat.apply_presence_events(_t(spark, path)).outcomes,
                  ("user_id", "is_online", "last_seq"))
+
+
+# ------------------------------------------------------------ streams
+# Each runs its stream over the request-log files present now (availableNow),
+# with a fresh checkpoint under the shared checkpoint folder, and returns the
+# stream's final table.
+
+def stream_command_intake(spark, path):
+    folders = StreamFolders.fresh(spark, "command-intake")
+    streams.command_intake(spark, log_location(path), folders)
+    return streams.intake_table(spark, folders)
+
+
+def stream_payment_status(spark, path):
+    folders = StreamFolders.fresh(spark, "payment-status")
+    streams.payment_status_stream(spark, _t(spark, path), log_location(path), WEBHOOK_SECRET,
+                                  folders)
+    return streams.payment_status_table(spark, folders)
+
+
+def stream_messages(spark, path):
+    folders = StreamFolders.fresh(spark, "messages")
+    streams.message_stream(spark, _t(spark, path), log_location(path), folders)
+    return streams.message_table(spark, folders)
+
+
+def stream_read_receipts(spark, path):
+    folders = StreamFolders.fresh(spark, "read-receipts")
+    streams.receipt_stream(spark, _t(spark, path), log_location(path), folders)
+    return streams.receipt_table(spark, folders)
+
+
+def stream_presence(spark, path):
+    folders = StreamFolders.fresh(spark, "presence")
+    streams.presence_stream(spark, log_location(path), folders)
+    return streams.presence_table(spark, folders)

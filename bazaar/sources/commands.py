@@ -45,14 +45,16 @@ def parse_body(body: Column) -> tuple[Column, Column]:
     return F.when(is_object, first), F.coalesce(is_object, F.lit(False))
 
 
-def parse_commands(log: DataFrame, kinds=None, fields=()) -> DataFrame:
+def parse_commands(log: DataFrame, kinds=None, fields=(), dedupe: bool = True) -> DataFrame:
     """Deduplicated, typed commands: the log's columns plus `payload` (VARIANT
     object or null), `status` ('ok', 'malformed' or 'missing'), `fields`
     (sorted top-level keys of a used body) and, for each name in `fields`,
-    the field's JSON type and text, extracted once so later checks reuse them."""
+    the field's JSON type and text, extracted once so later checks reuse them.
+    A stream that deduplicates on its own passes `dedupe=False`."""
     if kinds is not None:
         log = log.where(F.col("kind").isin(*kinds))
-    log = distinct_arrivals(log)
+    if dedupe:
+        log = distinct_arrivals(log)
     payload, is_object = parse_body(F.col("body"))
     bodyless = F.col("kind").isin(*BODYLESS_KINDS)
     status = (F.when(bodyless, F.lit("ok"))

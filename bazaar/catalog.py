@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import documents, listings, reports, topk
 from bazaar.operators.paging import Sort, paginate
-from bazaar.plans import accounts, bookings, chat, maintenance, payments, reviews
+from bazaar.plans import accounts, bookings, chat, dashboards, maintenance, payments, replay, reviews
+from bazaar.session import scratch_path
 from bazaar.sources import commands
 from bazaar.streaming import streams
 from bazaar.streaming.common import StreamFolders, log_location
@@ -397,3 +398,14 @@ def stream_presence(spark, path):
     folders = StreamFolders.fresh(spark, "presence")
     streams.presence_stream(spark, log_location(path), folders)
     return streams.presence_table(spark, folders)
+
+
+# ------------------------------------------------------------ composites
+
+def dashboard_bundles(spark, path):
+    return dashboards.all_bundles(_t(spark, path), AS_OF)
+
+
+def replay_request_log(spark, path):
+    out = scratch_path(spark, "snapshot-next")
+    return replay.replay_request_log(_t(spark, path), WEBHOOK_SECRET, out).outcomes

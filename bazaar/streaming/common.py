@@ -83,10 +83,11 @@ def run(query_writer, checkpoint: str, mode: str = "append", available_now: bool
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Everything a per-batch sink wrote (`schema` describes it when nothing was written)."""
+    """Everything a per-batch sink wrote, with its `batch_id` (`schema`
+    describes the rows when nothing was written yet)."""
     if _exists(spark, folder):
-        return spark.read.parquet(folder).drop("batch_id")
-    return spark.createDataFrame([], schema)
+        return spark.read.parquet(folder)
+    return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
 
 
 def _exists(spark: SparkSession, folder: str) -> bool:
@@ -96,8 +97,13 @@ def _exists(spark: SparkSession, folder: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """The row with the highest `order` per key (update-mode outputs merged)."""
+def latest_per_key(df: DataFrame, key: str) -> DataFrame:
+    """Current state from an update-mode output: per key, the row of the newest batch.
+
+    A batch emits a key's whole current state, so the newest batch's row wins;
+    the state's own fields (such as the highest seq) can stay equal across
+    batches when a late, lower-seq event changes another field.
+    """
     cols = [c for c in df.columns if c not in (key, "batch_id")]
-    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_row"))
+    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_row"))
             .select(key, "_row.*"))

@@ -49,7 +49,7 @@ def command_intake(spark: SparkSession, location: str, folders: StreamFolders,
 
 
 def intake_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return read_batches(spark, folders.output("commands"), INTAKE_SCHEMA)
+    return read_batches(spark, folders.output("commands"), INTAKE_SCHEMA).drop("batch_id")
 
 
 # ------------------------------------------------------------ payment status
@@ -126,7 +126,7 @@ def payment_status_stream(spark: SparkSession, t: Tables, location: str, secret:
 
 def payment_status_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     updates = read_batches(spark, folders.output("payment_state"), STATUS_SCHEMA)
-    return latest_per_key(updates, "payment_id", "last_seq").select(
+    return latest_per_key(updates, "payment_id").select(
         "payment_id", "status", "ever_completed", "last_seq")
 
 
@@ -152,7 +152,7 @@ def message_stream(spark: SparkSession, t: Tables, location: str, folders: Strea
 
 
 def message_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return read_batches(spark, folders.output("message_outcomes"), MESSAGE_SCHEMA)
+    return read_batches(spark, folders.output("message_outcomes"), MESSAGE_SCHEMA).drop("batch_id")
 
 
 # ------------------------------------------------------------ read receipts
@@ -178,7 +178,7 @@ def receipt_stream(spark: SparkSession, t: Tables, location: str, folders: Strea
 
 def receipt_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     updates = read_batches(spark, folders.output("receipt_state"), RECEIPT_SCHEMA)
-    return latest_per_key(updates, "message_id", "last_seq").select(
+    return latest_per_key(updates, "message_id").select(
         "message_id", "read", "last_seen", "receipts")
 
 
@@ -197,4 +197,4 @@ def presence_stream(spark: SparkSession, location: str, folders: StreamFolders,
 
 def presence_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     updates = read_batches(spark, folders.output("presence"), PRESENCE_SCHEMA)
-    return latest_per_key(updates, "user_id", "last_seq").select("user_id", "is_online", "last_seq")
+    return latest_per_key(updates, "user_id").select("user_id", "is_online", "last_seq")

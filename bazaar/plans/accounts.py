@@ -516,8 +516,17 @@ def delete_accounts(t: Tables) -> JobResult:
 
 
 def cascade_delete(t: Tables, accepted: DataFrame) -> Tables:
-    """Remove deleted users, their profiles and every row that refers to a removed row."""
-    gone_users = accepted.select(F.col("user_id").alias("id")).where("id IS NOT NULL").distinct()
+    """Remove deleted users, their profiles and every row that refers to a removed row.
+
+    The removed keys of each level are checkpointed once (they are as small
+    as the deletions), so the anti-joins below scan them instead of each
+    re-planning and re-running the deletion logic.
+    """
+    from bazaar.session import checkpoint_root
+    checkpoint_root(t.app_users.sparkSession)
+    accepted = accepted.select("kind", "target_id", "user_id").checkpoint()
+    gone_users = (accepted.select(F.col("user_id").alias("id")).where("id IS NOT NULL")
+                  .distinct().checkpoint())
     gone_members = accepted.where(F.col("kind") != "delete_vendor").select(
         F.col("target_id").alias("id"))
     gone_members = gone_members.unionByName(
@@ -527,16 +536,22 @@ def cascade_delete(t: Tables, accepted: DataFrame) -> Tables:
                     .select(F.col("target_id").alias("id"))
                     .unionByName(t.vendor_profiles.join(
                         gone_users.withColumnRenamed("id", "user_id"), "user_id",
-                        "left_semi").select("id")).distinct())
+                        "left_semi").select("id")).distinct().checkpoint())
+    gone_members = gone_members.checkpoint()
     services = t.offered_services.join(gone_vendors.withColumnRenamed("id", "vendor_id"),
                                        "vendor_id", "left_anti")
-    gone_services = t.offered_services.join(services.select("id"), "id", "left_anti").select("id")
+    gone_services = (t.offered_services.join(gone_vendors.withColumnRenamed("id", "vendor_id"),
+                                             "vendor_id", "left_semi").select("id").checkpoint())
     tiers = t.service_tiers.join(gone_services.withColumnRenamed("id", "service_id"),
                                  "service_id", "left_anti")
     bookings = (t.bookings
                 .join(gone_members.withColumnRenamed("id", "client_id"), "client_id", "left_anti")
                 .join(gone_services.withColumnRenamed("id", "service_id"), "service_id", "left_anti"))
-    gone_bookings = t.bookings.join(bookings.select("id"), "id", "left_anti").select("id")
+    gone_bookings = (t.bookings.join(gone_members.withColumnRenamed("id", "client_id"), "client_id",
+                                     "left_semi").select("id")
+                     .unionByName(t.bookings.join(gone_services.withColumnRenamed(
+                         "id", "service_id"), "service_id", "left_semi").select("id"))
+                     .distinct().checkpoint())
 
     def drop_refs(df, refs):
         for column, gone in refs:

@@ -157,7 +157,12 @@ def _rows(df: DataFrame, table: str, rule: str, key) -> DataFrame:
 
 def check_constraints(t: Tables) -> DataFrame:
     """Rows of (table_name, rule, row_key) breaking a key, unique, required,
-    enum or reference rule. A clean snapshot gives no rows."""
+    enum or reference rule. A clean snapshot gives no rows.
+
+    Row-local rules (required columns, enum domains) of a table are checked in
+    one scan: each row yields the array of rules it breaks, which is exploded.
+    Keys and uniqueness are one aggregate each; references one anti-join each.
+    """
     tables = dict(t.items())
     parts = []
     for name in REQUIRED:
@@ -165,14 +170,14 @@ def check_constraints(t: Tables) -> DataFrame:
         repeated = df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(
             (F.col("n") > 1) | F.col("id").isNull())
         parts.append(_rows(repeated, name, "pk", "id"))
-        for column in REQUIRED[name]:
-            if column == "id":
-                continue
-            parts.append(_rows(df.where(F.col(column).isNull()), name, f"not_null:{column}", "id"))
-    for (name, column), domain in ENUMS.items():
-        df = tables[name]
-        parts.append(_rows(df.where(F.col(column).isNotNull() & ~F.col(column).isin(*domain)),
-                           name, f"enum:{column}", "id"))
+        local = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}"))
+                 for c in REQUIRED[name] if c != "id"]
+        local += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*domain), F.lit(f"enum:{c}"))
+                  for (table, c), domain in ENUMS.items() if table == name]
+        broken = (df.select("id", F.explode(F.filter(F.array(*local), lambda r: r.isNotNull()))
+                            .alias("rule")))
+        parts.append(broken.select(F.lit(name).alias("table_name"), "rule",
+                                   F.col("id").cast("string").alias("row_key")))
     for name, cols in UNIQUE.items():
         df = tables[name]
         value = (F.lower(F.col(cols[0])) if name == "app_users"

@@ -15,7 +15,8 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def spark():
     from bazaar.session import build_session
-    session = build_session("local[4]", "bazaar-tests", shuffle_partitions=8)
+    session = build_session("local[4]", "bazaar-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "4g"})
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="bazaar-test-ckpt-")
         session.conf.set("spark.checkpoint.dir", folder)

@@ -302,3 +302,20 @@ def test_top_categories_group_case_and_accents(spark):
     t = make_tables(spark, vendor_profiles=vendors)
     got = [(r.service_type, r["count"]) for r in topk.top_vendor_categories(t).collect()]
     assert got == [("CATERING", 2), ("CATERING ", 1), ("PHOTO", 1)]
+
+
+def test_constraint_report_finds_each_kind_of_break(spark):
+    t = make_tables(
+        spark,
+        app_users=[user("u1", email="A@x.test"), user("u2", email="a@x.test"),
+                   user("u3", role="GUEST"), {**user("u4"), "first_name": None}],
+        member_profiles=[{"id": "c1", "user_id": "u1", "kind": "CLIENT"},
+                         {"id": "c1", "user_id": "u9", "kind": "CLIENT"}])
+    got = {tuple(r) for r in maintenance.check_constraints(t).collect()}
+    assert got == {("app_users", "unique:email", "a@x.test"),
+                   ("app_users", "enum:role", "u3"),
+                   ("app_users", "not_null:first_name", "u4"),
+                   ("member_profiles", "pk", "c1"),
+                   ("member_profiles", "fk:user_id", "c1")}
+    clean = make_tables(spark, app_users=[user("u1")])
+    assert maintenance.check_constraints(clean).count() == 0

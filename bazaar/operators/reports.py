@@ -118,11 +118,18 @@ def payments_by_status(t: Tables) -> DataFrame:
 
 
 def payments_by_method(t: Tables) -> DataFrame:
-    """Per method, spellings equal ignoring case and accents forming one group."""
-    return (t.payments
-            .groupBy(X.ci_key("method").alias("k"))
+    """Per method, spellings equal ignoring case and accents forming one group.
+
+    The exact spellings are aggregated first (a cheap binary-string hash
+    aggregate with map-side combining); only the few distinct spellings then
+    need the case- and accent-blind collation key.
+    """
+    exact = (t.payments.groupBy("method")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.sum(F.col("amount").cast("decimal(30,10)")).alias("s")))
+    return (exact.groupBy(X.ci_key("method").alias("k"))
             .agg(F.upper(F.min(F.col("method"))).alias("method"),
-                 F.count(F.lit(1)).alias("count"), money_sum("amount").alias("total"))
+                 F.sum("n").alias("count"), F.sum("s").cast("double").alias("total"))
             .drop("k"))
 
 

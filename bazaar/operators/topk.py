@@ -92,9 +92,10 @@ def recent_feedback(t: Tables, k: int = 5) -> DataFrame:
 
 def top_vendor_categories(t: Tables, k: int = 5) -> DataFrame:
     """Service types (equal ignoring case and accents) with the most vendors."""
-    grouped = (t.vendor_profiles.groupBy(X.ci_key("service_type").alias("key"))
+    exact = t.vendor_profiles.groupBy("service_type").agg(F.count(F.lit(1)).alias("n"))
+    grouped = (exact.groupBy(X.ci_key("service_type").alias("key"))
                .agg(F.upper(F.min(F.col("service_type"))).alias("service_type"),
-                    F.count(F.lit(1)).alias("count")))
+                    F.sum("n").alias("count")))
     return (grouped.orderBy(F.col("count").desc(), F.col("service_type").asc()).limit(k)
             .select("service_type", "count"))
 

@@ -275,12 +275,14 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
     spark = candidates.sparkSession
     from bazaar.session import checkpoint_root
     checkpoint_root(spark)
-    cand = candidates.select("seq", "user_id", "key").where(F.col("key").isNotNull())
+    cand = candidates.select("seq", "user_id", "key").where(F.col("key").isNotNull()).checkpoint()
     keys_by_users = (cand.select("user_id", "key").unionByName(holders.select("user_id", "key"))
                      .where(F.col("key").isNotNull()).distinct())
     contested_keys = (keys_by_users.groupBy("key").agg(F.count_distinct("user_id").alias("n"))
                       .where("n > 1").select("key"))
     contested = cand.join(contested_keys, "key", "left_semi").checkpoint()
+    if contested.isEmpty():
+        return spark.createDataFrame([], "seq bigint, taken boolean")
     snapshot_holders = holders.join(contested_keys, "key", "left_semi")
     # Users whose email may change while a contested claim is pending.
     movers = contested.select("user_id").distinct()
@@ -304,8 +306,9 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
                        & (F.col("i.start") < F.col("c.seq")) & (F.col("c.seq") < F.col("i.end")))
                 .select(F.col("c.seq").alias("seq")).distinct())
         new_accepted = contested.join(held, "seq", "left_anti").checkpoint()
-        changed = (new_accepted.select("seq").exceptAll(accepted.select("seq")).count()
-                   + accepted.select("seq").exceptAll(new_accepted.select("seq")).count())
+        changed = (accepted.select("seq", F.lit(1).alias("_old"))
+                   .join(new_accepted.select("seq", F.lit(1).alias("_new")), "seq", "full_outer")
+                   .where(F.col("_old").isNull() | F.col("_new").isNull()).count())
         accepted = new_accepted
         if changed == 0:
             break

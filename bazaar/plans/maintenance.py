@@ -186,14 +186,21 @@ def check_constraints(t: Tables) -> DataFrame:
         dupes = (df.where(nonnull).groupBy(value.alias("v")).agg(F.count(F.lit(1)).alias("n"))
                  .where("n > 1"))
         parts.append(_rows(dupes, name, f"unique:{','.join(cols)}", "v"))
-    for (name, column), (target, cond) in REFERENCES.items():
-        df = tables[name]
+    # One anti-join per referenced table: all referring columns are stacked first.
+    by_target: dict = {}
+    for (name, column), target in REFERENCES.items():
+        by_target.setdefault(target, []).append((name, column))
+    for (target, cond), sources in by_target.items():
+        refs = reduce(DataFrame.unionByName, [
+            tables[name].where(F.col(column).isNotNull()).select(
+                F.lit(name).alias("table_name"), F.lit(f"fk:{column}").alias("rule"),
+                F.col("id").cast("string").alias("row_key"), F.col(column).alias("_ref"))
+            for name, column in sources])
         keys = tables[target]
         if cond:
             keys = keys.where(cond)
-        orphans = (df.where(F.col(column).isNotNull())
-                   .join(keys.select(F.col("id").alias(column)), column, "left_anti"))
-        parts.append(_rows(orphans, name, f"fk:{column}", "id"))
+        parts.append(refs.join(keys.select(F.col("id").alias("_ref")), "_ref", "left_anti")
+                     .drop("_ref"))
     members = (t.chat_threads.select("id", F.explode("member_user_ids").alias("member"))
                .where(F.col("member").isNotNull())
                .join(t.app_users.select(F.col("id").alias("member")), "member", "left_anti"))

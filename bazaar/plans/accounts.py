@@ -8,10 +8,11 @@ null, "", 0 or false unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
+from bazaar.functions.sequence import running
 from bazaar.plans.common import JobResult, email_key, first_claims, new_id
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
@@ -153,10 +154,6 @@ def _target_users(t: Tables) -> DataFrame:
                                                   F.col("id").alias("target_id"), "user_id")))
 
 
-def _running(w_cols, order="seq"):
-    return Window.partitionBy(*w_cols).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-
-
 def moderate_users(t: Tables) -> JobResult:
     """Block, unblock and report clients and vendors, in seq order per user."""
     cmds = C.parse_commands(t.request_log, kinds=("client_block", "vendor_block",
@@ -177,13 +174,13 @@ def moderate_users(t: Tables) -> JobResult:
     ok = F.col("outcome") == "accepted"
     c = (c.withColumn("_set_block", F.when(ok & is_block, C.fbool("blocked")))
          .withColumn("_report", ok & ~is_block))
-    w = _running(["user_id"])
+    c = running(c.drop("payload", "body"), "user_id", "seq", {"_last_block": "_set_block"})
+    c = running(c, "user_id", "seq", {"_any_report": "_report"}, how="max")
     out = (c.withColumn("is_blocked", F.when(
-        F.col("user_id").isNotNull(),
-        F.coalesce(F.last("_set_block", ignorenulls=True).over(w), F.col("_blocked0"))))
+        F.col("user_id").isNotNull(), F.coalesce(F.col("_last_block"), F.col("_blocked0"))))
         .withColumn("is_reported", F.when(
             F.col("user_id").isNotNull(),
-            F.coalesce(F.col("_reported0"), F.lit(False)) | F.max("_report").over(w))))
+            F.coalesce(F.col("_reported0"), F.lit(False)) | F.col("_any_report"))))
     final = (out.where(F.col("user_id").isNotNull()).groupBy("user_id")
              .agg(F.max_by("is_blocked", "seq").alias("_b"), F.max_by("is_reported", "seq").alias("_r"),
                   F.max_by("received_at", "seq").alias("_at")))
@@ -220,11 +217,9 @@ def set_vendor_status(t: Tables) -> JobResult:
               .when(kind == "vendor_suspend", F.lit("SUSPENDED"))
               .when((kind == "vendor_set_status") & (F.col("status") == "ok")
                     & requested.isin(*X.VENDOR_STATUSES), requested))
-    c = c.withColumn("_set", setter)
-    before_w = Window.partitionBy("target_id").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1)
-    c = (c.withColumn("_before", F.coalesce(F.last("_set", ignorenulls=True).over(before_w),
-                                            F.col("_status0")))
+    c = c.withColumn("_set", setter).drop("payload", "body")
+    c = running(c, "target_id", "seq", {"_last_set": "_set"}, include_current=False)
+    c = (c.withColumn("_before", F.coalesce(F.col("_last_set"), F.col("_status0")))
          .withColumn("status_after", F.when(known, F.coalesce("_set", "_before"))))
     outcome = (F.when(kind == "vendor_approve", C.first_failure(
         (~known, "not_found"), (F.col("_before") == "APPROVED", "already_approved"),
@@ -258,6 +253,42 @@ def subaccount_requests(result: JobResult, t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------ email claims in order
 
+_NO_END = 2 ** 60
+
+
+def _holding_intervals(changes: DataFrame) -> DataFrame:
+    """(user_id, key, start) email changes -> intervals (start, end]: the user
+    holds `key` for commands after `start` up to and including its next change."""
+    ordered = changes.withColumn("_neg_start", -F.col("start"))
+    nxt = running(ordered, "user_id", "_neg_start", {"_next": "start"}, include_current=False)
+    return nxt.select("user_id", "key", "start",
+                      F.coalesce("_next", F.lit(_NO_END).cast("long")).alias("end"))
+
+
+def _claims_taken(claims: DataFrame, intervals: DataFrame) -> DataFrame:
+    """seq of each claim whose key another user holds just before it.
+
+    Per key, a sweep in seq order adds 1 at every interval start and removes 1
+    at its end; the running sum at a claim counts the holders at that moment
+    (claims sort before events at the same position). The claimant's own
+    interval, if any, is subtracted. No claim is paired with every holder.
+    """
+    events = (intervals.select("key", F.col("start").alias("pos"), F.lit(1).alias("delta"))
+              .unionByName(intervals.select("key", F.col("end").alias("pos"),
+                                            F.lit(-1).alias("delta")))
+              .withColumn("seq", F.lit(None).cast("long"))
+              .withColumn("_ord", F.col("pos") * 2 + 1))
+    points = claims.select("key", F.col("seq").alias("pos"), F.lit(0).alias("delta"), "seq") \
+        .withColumn("_ord", F.col("pos") * 2)
+    swept = running(events.unionByName(points), "key", "_ord", {"_holders": "delta"}, how="sum")
+    cover = swept.where(F.col("seq").isNotNull()).select("seq", "_holders")
+    own = (claims.alias("c").join(intervals.alias("i"), ["user_id", "key"], "inner")
+           .where((F.col("i.start") < F.col("c.seq")) & (F.col("c.seq") <= F.col("i.end")))
+           .select(F.col("c.seq").alias("seq")).distinct().withColumn("_own", F.lit(1)))
+    return (cover.join(own, "seq", "left")
+            .where(F.col("_holders") - F.coalesce("_own", F.lit(0)) > 0).select("seq"))
+
+
 def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFrame:
     """Decide which email changes succeed when applied one by one in seq order.
 
@@ -278,34 +309,27 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
     cand = candidates.select("seq", "user_id", "key").where(F.col("key").isNotNull()).checkpoint()
     keys_by_users = (cand.select("user_id", "key").unionByName(holders.select("user_id", "key"))
                      .where(F.col("key").isNotNull()).distinct())
-    contested_keys = (keys_by_users.groupBy("key").agg(F.count_distinct("user_id").alias("n"))
-                      .where("n > 1").select("key"))
+    contested_keys = (keys_by_users.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("key").checkpoint())
     contested = cand.join(contested_keys, "key", "left_semi").checkpoint()
     if contested.isEmpty():
         return spark.createDataFrame([], "seq bigint, taken boolean")
-    snapshot_holders = holders.join(contested_keys, "key", "left_semi")
-    # Users whose email may change while a contested claim is pending.
+    # Users whose email may change while a contested claim is pending, and
+    # everyone holding a contested key in the snapshot.
     movers = contested.select("user_id").distinct()
-    snap_intervals = (holders.join(movers, "user_id", "left_semi")
-                      .unionByName(snapshot_holders).distinct()
-                      .select("user_id", "key", F.lit(-1).cast("long").alias("start")))
-    uncontested_changes = cand.join(contested_keys, "key", "left_anti").join(movers, "user_id",
-                                                                             "left_semi")
+    snapshot = (holders.join(movers, "user_id", "left_semi")
+                .unionByName(holders.join(contested_keys, "key", "left_semi")).distinct()
+                .select("user_id", "key", F.lit(-1).cast("long").alias("start")))
+    settled = (cand.join(contested_keys, "key", "left_anti").join(movers, "user_id", "left_semi")
+               .select("user_id", "key", F.col("seq").alias("start")))
 
     accepted = contested
     while True:
         changes = (accepted.select("user_id", "key", F.col("seq").alias("start"))
-                   .unionByName(uncontested_changes.select("user_id", "key",
-                                                           F.col("seq").alias("start")))
-                   .unionByName(snap_intervals))
-        w = Window.partitionBy("user_id").orderBy("start")
-        intervals = changes.withColumn("end", F.coalesce(F.lead("start").over(w),
-                                                         F.lit(2 ** 62).cast("long")))
-        held = (contested.alias("c").join(intervals.alias("i"), "key", "inner")
-                .where((F.col("i.user_id") != F.col("c.user_id"))
-                       & (F.col("i.start") < F.col("c.seq")) & (F.col("c.seq") < F.col("i.end")))
-                .select(F.col("c.seq").alias("seq")).distinct())
-        new_accepted = contested.join(held, "seq", "left_anti").checkpoint()
+                   .unionByName(settled).unionByName(snapshot))
+        intervals = _holding_intervals(changes).join(contested_keys, "key", "left_semi")
+        taken = _claims_taken(contested, intervals)
+        new_accepted = contested.join(taken, "seq", "left_anti").checkpoint()
         changed = (accepted.select("seq", F.lit(1).alias("_old"))
                    .join(new_accepted.select("seq", F.lit(1).alias("_new")), "seq", "full_outer")
                    .where(F.col("_old").isNull() | F.col("_new").isNull()).count())
@@ -429,13 +453,11 @@ def patch_vendors(t: Tables) -> JobResult:
          .withColumn("_status", F.when(ok & ~is_planner & active.isNotNull(),
                                        F.when(active, F.lit("APPROVED"))
                                        .otherwise(F.lit("SUSPENDED")))))
-    w = _running(["target_id"])
-    out = (c.withColumn("business_name", F.when(ok, F.coalesce(
-        F.last("_bn", ignorenulls=True).over(w), F.col("_bn0"))))
-        .withColumn("service_type", F.when(ok, F.coalesce(
-            F.last("_st", ignorenulls=True).over(w), F.col("_st0"))))
-        .withColumn("status", F.when(ok, F.coalesce(
-            F.last("_status", ignorenulls=True).over(w), F.col("_status0")))))
+    c = running(c.drop("payload", "body"), "target_id", "seq",
+                {"_last_bn": "_bn", "_last_st": "_st", "_last_status": "_status"})
+    out = (c.withColumn("business_name", F.when(ok, F.coalesce("_last_bn", "_bn0")))
+           .withColumn("service_type", F.when(ok, F.coalesce("_last_st", "_st0")))
+           .withColumn("status", F.when(ok, F.coalesce("_last_status", "_status0"))))
     edits = out.where(ok)
     last = edits.groupBy("target_id").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(c)

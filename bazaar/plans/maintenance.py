@@ -165,11 +165,16 @@ def check_constraints(t: Tables) -> DataFrame:
     """
     tables = dict(t.items())
     parts = []
+    # Keys of every table in one aggregate: a null id, or an id seen twice.
+    ids = reduce(DataFrame.unionByName, [
+        tables[name].select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("v"))
+        for name in REQUIRED])
+    repeated = (ids.groupBy("table_name", "v").agg(F.count(F.lit(1)).alias("n"))
+                .where((F.col("n") > 1) | F.col("v").isNull()))
+    parts.append(repeated.select("table_name", F.lit("pk").alias("rule"),
+                                 F.col("v").alias("row_key")))
     for name in REQUIRED:
         df = tables[name]
-        repeated = df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(
-            (F.col("n") > 1) | F.col("id").isNull())
-        parts.append(_rows(repeated, name, "pk", "id"))
         local = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}"))
                  for c in REQUIRED[name] if c != "id"]
         local += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*domain), F.lit(f"enum:{c}"))
@@ -178,14 +183,19 @@ def check_constraints(t: Tables) -> DataFrame:
                             .alias("rule")))
         parts.append(broken.select(F.lit(name).alias("table_name"), "rule",
                                    F.col("id").cast("string").alias("row_key")))
+    # Unique columns of every table in one aggregate.
+    values = []
     for name, cols in UNIQUE.items():
         df = tables[name]
         value = (F.lower(F.col(cols[0])) if name == "app_users"
                  else F.concat_ws("|", *[F.col(c) for c in cols]))
         nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        dupes = (df.where(nonnull).groupBy(value.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-                 .where("n > 1"))
-        parts.append(_rows(dupes, name, f"unique:{','.join(cols)}", "v"))
+        values.append(df.where(nonnull).select(F.lit(name).alias("table_name"),
+                                               F.lit(f"unique:{','.join(cols)}").alias("rule"),
+                                               value.alias("row_key")))
+    parts.append(reduce(DataFrame.unionByName, values)
+                 .groupBy("table_name", "rule", "row_key").agg(F.count(F.lit(1)).alias("n"))
+                 .where("n > 1").drop("n"))
     # One anti-join per referenced table: all referring columns are stacked first.
     by_target: dict = {}
     for (name, column), target in REFERENCES.items():

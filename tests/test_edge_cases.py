@@ -319,3 +319,26 @@ def test_constraint_report_finds_each_kind_of_break(spark):
                    ("member_profiles", "fk:user_id", "c1")}
     clean = make_tables(spark, app_users=[user("u1")])
     assert maintenance.check_constraints(clean).count() == 0
+
+
+def test_filter_rows_and_lookup(spark):
+    from bazaar.operators.filters import filter_rows, lookup
+    rows = [("a", 5.0, "CHAPA", "Coffee cart"), ("b", 15.0, "CASH", "Café Noir"),
+            ("c", 25.0, "CHAPA", None)]
+    df = spark.createDataFrame(rows, "id string, amount double, method string, note string")
+    got = filter_rows(df, eq={"method": "CHAPA"}, ranges={"amount": (None, 20.0)})
+    assert [r.id for r in got.collect()] == ["a"]
+    got = filter_rows(df, isin={"id": ["b", "c"]}, contains={"note": "cafe"}, eq={"method": None})
+    assert [r.id for r in got.collect()] == ["b"]
+    assert filter_rows(df).count() == 3
+    found, missing = lookup(df, spark.createDataFrame([("a",), ("z",)], "k string"))
+    assert [r.id for r in found.collect()] == ["a"] and [r.id for r in missing.collect()] == ["z"]
+
+
+def test_export_json_keeps_nulls(spark, tmp_path):
+    import json as js
+    from bazaar.sources.sinks import export_json
+    df = spark.createDataFrame([("a", None)], "id string, note string")
+    export_json(df, str(tmp_path / "out"))
+    lines = [ln for f in (tmp_path / "out").glob("part-*.json") for ln in f.read_text().splitlines()]
+    assert [js.loads(ln) for ln in lines] == [{"id": "a", "note": None}]

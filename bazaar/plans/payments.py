@@ -91,7 +91,10 @@ def gateway_events(t: Tables, secret: str) -> DataFrame:
                          .alias("payment_id"),
                          C.ftext("status").alias("gateway_status")))
     events = hook_rows.unionByName(poll_rows)
-    return events.select("seq", "received_at", "source", "outcome", "payment_id",
+    # A payment is only matched once the field checks before the lookup pass.
+    matched = ~F.col("outcome").isin("missing_fields", "not_found")
+    return events.select("seq", "received_at", "source", "outcome",
+                         F.when(matched, F.col("payment_id")).alias("payment_id"),
                          F.when(F.col("outcome") == "accepted",
                                 X.gateway_status("gateway_status")).alias("new_status"))
 

@@ -374,3 +374,233 @@ def receipts(path):
 
 def isnan(x) -> bool:
     return isinstance(x, float) and math.isnan(x)
+
+
+def read_commands(path):
+    bodyless = {"connect", "disconnect", "vendor_approve", "vendor_suspend", "delete_client",
+                "delete_vendor", "delete_planner"}
+    out = {}
+    for c in commands(path, set(load(path, "request_log")["kind"])):
+        if c["kind"] in bodyless:
+            out[c["seq"]] = ("ok", None)
+        elif c["body"] is None:
+            out[c["seq"]] = ("missing", None)
+        elif c["obj"] is None:
+            out[c["seq"]] = ("malformed", None)
+        else:
+            out[c["seq"]] = ("ok", sorted(c["obj"]))
+    return out
+
+
+def create_accounts(path):
+    taken = {u["email"].lower() for u in records(path, "app_users")}
+    out = {}
+    for c in commands(path, ("import_client", "import_planner")):
+        o = c["obj"]
+        if o is None:
+            out[c["seq"]] = ("malformed", None, None, None)
+            continue
+        email = text(get(o, "email"))
+        if c["kind"] == "import_client":
+            missing = any(get(o, k) in (MISSING, None) for k in ("email", "firstName", "lastName"))
+        else:
+            missing = any(falsy(get(o, k), zero=False, false=False) for k in ("email", "name"))
+        if missing:
+            out[c["seq"]] = ("missing_fields", email, None, None)
+        elif email.lower() in taken:
+            out[c["seq"]] = ("email_taken", email, None, None)
+        else:
+            taken.add(email.lower())
+            if c["kind"] == "import_client":
+                out[c["seq"]] = ("accepted", email, text(get(o, "firstName")),
+                                 text(get(o, "lastName")))
+            else:
+                out[c["seq"]] = ("accepted", email, text(get(o, "name")), "")
+    return out
+
+
+def start_conversations(path):
+    users = {u["id"] for u in records(path, "app_users")}
+    out = {}
+    for c in commands(path, ("start_conversation",)):
+        o = c["obj"]
+        if o is None:
+            out[c["seq"]] = ("malformed", None)
+        elif falsy(get(o, "vendorId"), zero=False, false=False):
+            out[c["seq"]] = ("missing_fields", None)
+        elif c["actor_user_id"] not in users or text(get(o, "vendorId")) not in users:
+            out[c["seq"]] = ("not_found", None)
+        else:
+            out[c["seq"]] = ("accepted", sorted([c["actor_user_id"], text(get(o, "vendorId"))]))
+    return out
+
+
+def patch_vendors(path):
+    vendors = {v["id"]: dict(v) for v in records(path, "vendor_profiles")}
+    users = {u["id"]: dict(u) for u in records(path, "app_users")}
+    out = {}
+    for c in commands(path, ("patch_vendor_planner", "patch_vendor_admin")):
+        o = c["obj"]
+        v = vendors.get(c["target_id"])
+        if o is None:
+            out[c["seq"]] = ("malformed", None, None, None)
+            continue
+        if v is None:
+            out[c["seq"]] = ("not_found", None, None, None)
+            continue
+        planner = c["kind"] == "patch_vendor_planner"
+        if planner and all(falsy(get(o, k)) for k in ("businessName", "description", "serviceType")):
+            out[c["seq"]] = ("empty_patch", None, None, None)
+            continue
+        if not planner and not falsy(get(o, "email")):
+            email = text(get(o, "email")).lower()
+            if any(u["email"] is not None and u["email"].lower() == email and k != v["user_id"]
+                   for k, u in users.items()):
+                out[c["seq"]] = ("email_taken", None, None, None)
+                continue
+            if v["user_id"] in users:
+                users[v["user_id"]]["email"] = text(get(o, "email"))
+        for key, col in (("businessName", "business_name"), ("serviceType", "service_type")):
+            if not falsy(get(o, key)):
+                v[col] = text(get(o, key))
+        if not planner and isinstance(get(o, "isActive"), bool):
+            v["status"] = "APPROVED" if get(o, "isActive") else "SUSPENDED"
+        out[c["seq"]] = ("accepted", v["business_name"], v["service_type"], v["status"])
+    return out
+
+
+def _event_date(v):
+    import datetime as dt
+    s = text(v) or ""
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}", s):
+        try:
+            return dt.datetime.fromisoformat(s)
+        except ValueError:
+            return None
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(Z|[+-]\d{2}:\d{2})?", s)
+    if not m:
+        return None
+    try:
+        frac = re.sub(r"\.(\d{1,6})\d*", lambda x: "." + x.group(1).ljust(6, "0"), m.group(2))
+        when = dt.datetime.fromisoformat(f"{m.group(1)}T{frac}{(m.group(3) or '').replace('Z', '+00:00')}")
+    except ValueError:
+        return None
+    if when.tzinfo is not None:
+        when = when.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return when
+
+
+def admit_bookings(path):
+    services = {s["id"]: s for s in records(path, "offered_services")}
+    vendors = {v["id"]: v for v in records(path, "vendor_profiles")}
+    tiers = {t["id"]: t for t in records(path, "service_tiers")}
+    clients = {p["user_id"]: p["id"] for p in records(path, "member_profiles") if p["kind"] == "CLIENT"}
+    out = {}
+    for c in commands(path, ("book",)):
+        o = c["obj"]
+        if o is None:
+            out[c["seq"]] = "malformed"
+            continue
+        s = services.get(text(get(o, "serviceId")))
+        tier = tiers.get(text(get(o, "serviceTierId")))
+        when = _event_date(get(o, "eventDate"))
+        today = pd.Timestamp(c["received_at"]).tz_convert("UTC").tz_localize(None).normalize()
+        if any(falsy(get(o, k)) for k in ("serviceId", "eventDate", "location", "selectedTier",
+                                          "serviceTierId")):
+            outcome = "missing_fields"
+        elif s is None:
+            outcome = "service_not_found"
+        elif vendors.get(s["vendor_id"], {}).get("status") != "APPROVED":
+            outcome = "vendor_not_approved"
+        elif tier is None or tier["service_id"] != s["id"]:
+            outcome = "tier_not_found"
+        elif when is None:
+            outcome = "invalid_date"
+        elif pd.Timestamp(when) < today:
+            outcome = "past_date"
+        elif c["actor_user_id"] not in clients:
+            outcome = "no_client"
+        else:
+            outcome = "accepted"
+        out[c["seq"]] = outcome
+    return out
+
+
+def admit_payments(path):
+    import numpy as np
+    clients = {p["user_id"]: p["id"] for p in records(path, "member_profiles") if p["kind"] == "CLIENT"}
+    bookings = {b["id"]: b for b in records(path, "bookings")}
+    services = {s["id"]: s for s in records(path, "offered_services")}
+    vendors = {v["id"]: v for v in records(path, "vendor_profiles")}
+    has_admin = any(s["type"] == "ADMIN" for s in records(path, "payout_subaccounts"))
+    out = {}
+    for c in commands(path, ("pay",)):
+        o = c["obj"]
+        if o is None:
+            out[c["seq"]] = ("malformed", None)
+            continue
+        cid = clients.get(c["actor_user_id"])
+        b = bookings.get(text(get(o, "bookingId")))
+        svc = services.get(b["service_id"]) if b else None
+        amount = get(o, "amount")
+        if any(falsy(get(o, k), false=False) for k in ("amount", "vendorId", "bookingId")):
+            outcome = "missing_fields"
+        elif cid is None:
+            outcome = "no_client"
+        elif b is None:
+            outcome = "booking_not_found"
+        elif b["client_id"] != cid:
+            outcome = "forbidden"
+        elif svc is None or svc["vendor_id"] != text(get(o, "vendorId")):
+            outcome = "wrong_vendor"
+        elif vendors.get(svc["vendor_id"], {}).get("subaccount_id") is None or not has_admin:
+            outcome = "accounts_missing"
+        elif isinstance(amount, bool) or not isinstance(amount, (int, float)):
+            outcome = "invalid_amount"
+        else:
+            outcome = "accepted"
+        text_amount = (np.format_float_positional(float(amount), trim="-")
+                       if outcome == "accepted" else None)
+        out[c["seq"]] = (outcome, text_amount)
+    return out
+
+
+def reconcile(path, secret):
+    payments = {p["id"]: p for p in records(path, "payments")}
+    by_tx = {}
+    for p in sorted(payments.values(), key=lambda p: p["id"]):
+        if p["transaction_id"] is not None:
+            by_tx.setdefault(p["transaction_id"], p["id"])
+    out = {}
+    for c in commands(path, ("webhook", "verify_poll")):
+        o = c["obj"]
+        status = get(o, "status") if o is not None else MISSING
+        if c["kind"] == "webhook":
+            sig = hmac.new(secret.encode(), (c["body"] or "").encode(), hashlib.sha256).hexdigest()
+            if c["body"] is None or c["signature"] != sig:
+                continue
+            pid = by_tx.get(text(get(o, "tx_ref"))) if o is not None else None
+            if o is None or falsy(get(o, "tx_ref")):
+                res = ("missing_fields", None)
+            elif pid is None:
+                res = ("not_found", None)
+            elif status in (MISSING, None):
+                res = ("missing_status", pid)
+            else:
+                res = ("accepted", pid)
+        else:
+            pid = text(get(o, "paymentId")) if o is not None else None
+            p = payments.get(pid)
+            if o is None or falsy(get(o, "paymentId")) or falsy(get(o, "tx_ref")):
+                res = ("missing_fields", None)
+            elif p is None:
+                res = ("not_found", None)
+            elif p["user_id"] != c["actor_user_id"]:
+                res = ("forbidden", pid)
+            elif status in (MISSING, None):
+                res = ("missing_status", pid)
+            else:
+                res = ("accepted", pid)
+        new = gateway_status(text(status)) if res[0] == "accepted" else None
+        out[c["seq"]] = (*res, new)
+    return out

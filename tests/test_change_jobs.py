@@ -71,3 +71,49 @@ def test_apply_read_receipts(spark, sf001):
     for k, (seen, n) in want.items():
         assert got[k][1] == n
         assert got[k][0].replace(tzinfo=None) == seen.tz_convert("UTC").tz_localize(None).to_pydatetime()
+
+
+def test_read_commands(spark, sf001):
+    rows = catalog.read_commands(spark, sf001).collect()
+    got = {r.seq: (r.status, list(r.fields) if r.fields is not None else None) for r in rows}
+    assert got == B.read_commands(sf001)
+
+
+def test_create_accounts(tables, sf001):
+    got = by_seq(accounts.create_accounts(tables).outcomes, "outcome", "email", "first_name",
+                 "last_name")
+    assert got == B.create_accounts(sf001)
+
+
+def test_start_conversations(tables, sf001):
+    got = {s: (o, list(m) if m is not None else None) for s, (o, m) in
+           by_seq(accounts.start_conversations(tables).outcomes, "outcome",
+                  "member_user_ids").items()}
+    assert got == B.start_conversations(sf001)
+
+
+def test_patch_vendors(tables, sf001):
+    got = by_seq(accounts.patch_vendors(tables).outcomes, "outcome", "business_name",
+                 "service_type", "status")
+    assert got == B.patch_vendors(sf001)
+
+
+def test_admit_bookings(tables, sf001):
+    from bazaar.plans import bookings
+    got = {s: v[0] for s, v in by_seq(bookings.admit_bookings(tables).outcomes, "outcome").items()}
+    assert got == B.admit_bookings(sf001)
+
+
+def test_admit_payments_and_checkout_amounts(tables, sf001):
+    admitted = {s: v[0] for s, v in by_seq(payments.admit_payments(tables).outcomes,
+                                           "outcome").items()}
+    requests = by_seq(payments.checkout_requests(tables).outcomes, "amount_text")
+    want = B.admit_payments(sf001)
+    assert admitted == {s: v[0] for s, v in want.items()}
+    assert {s: v[0] for s, v in requests.items()} == {s: v[1] for s, v in want.items()
+                                                       if v[0] == "accepted"}
+
+
+def test_reconcile_outcomes(tables, sf001):
+    got = by_seq(payments.gateway_events(tables, SECRET), "outcome", "payment_id", "new_status")
+    assert got == B.reconcile(sf001, SECRET)

@@ -4,7 +4,8 @@ A plain window `partitionBy(key).orderBy(seq)` sends every row of a key to
 one task, so a key holding a third of the rows becomes one huge sorted
 partition. These helpers compute the same running value in two levels:
 
-1. rows are cut into seq buckets (a fixed number of equal seq ranges);
+1. the input is checkpointed once, then cut into seq buckets (a fixed
+   number of equal ranges between its smallest and largest seq);
 2. each (key, bucket) is summarised by one aggregate (combined map-side);
 3. a window over a key's bucket summaries gives the value carried into each
    bucket (at most `buckets` rows per key);
@@ -21,17 +22,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.session import checkpointed
+
 DEFAULT_BUCKETS = 4096
 
 
 def _bucketed(df: DataFrame, order: str, buckets: int) -> DataFrame:
-    bounds = df.agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    # One row by construction (a global aggregate), so broadcasting it is safe.
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    bucket = F.floor((F.col(order) - F.col("_lo")).cast("double") * F.lit(buckets) / width)
-    return (df.crossJoin(F.broadcast(bounds))
-            .withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(0).cast("long")))
-            .drop("_lo", "_hi"))
+    """Add `_bucket`: the row's seq range, from the input's own min and max."""
+    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    if lo is None:
+        return df.withColumn("_bucket", F.lit(0).cast("long"))
+    width = float(hi - lo + 1)
+    bucket = F.floor((F.col(order) - F.lit(lo)).cast("double") * F.lit(buckets / width))
+    return df.withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(0).cast("long")))
 
 
 def _agg(how: str, value: Column, order: Column) -> Column:
@@ -66,7 +69,9 @@ def running(df: DataFrame, keys, order: str, values: dict[str, str], how: str =
     over rows in `order`, the running `how` of the input ('last' non-null value,
     'max' or 'sum'), up to and including the current row or only rows before it."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    b = _bucketed(df, order, buckets)
+    # The input is used three times (bounds, bucket summaries, rows), so it is
+    # materialised once in the shared checkpoint folder instead of recomputed.
+    b = _bucketed(checkpointed(df), order, buckets)
     summary = (b.groupBy(*keys, "_bucket")
                .agg(*[_agg(how, F.col(v), F.col(order)).alias(f"_bv_{o}") for o, v in values.items()]))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(

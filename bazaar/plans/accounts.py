@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
 from bazaar.functions.sequence import running
+from bazaar.session import checkpointed
 from bazaar.plans.common import JobResult, email_key, first_claims, new_id
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
@@ -306,12 +307,16 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
     spark = candidates.sparkSession
     from bazaar.session import checkpoint_root
     checkpoint_root(spark)
-    cand = candidates.select("seq", "user_id", "key").where(F.col("key").isNotNull()).checkpoint()
+    # The candidates are checkpointed so that the command-parsing plan behind
+    # them becomes a plain scan; sets derived from them are small and cached.
+    # Each round's accepted set, whose lineage grows, is checkpointed too.
+    cand = (candidates.select("seq", "user_id", "key").where(F.col("key").isNotNull())
+            .transform(checkpointed))
     keys_by_users = (cand.select("user_id", "key").unionByName(holders.select("user_id", "key"))
                      .where(F.col("key").isNotNull()).distinct())
     contested_keys = (keys_by_users.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-                      .where("n > 1").select("key").checkpoint())
-    contested = cand.join(contested_keys, "key", "left_semi").checkpoint()
+                      .where("n > 1").select("key").persist())
+    contested = cand.join(contested_keys, "key", "left_semi").persist()
     if contested.isEmpty():
         return spark.createDataFrame([], "seq bigint, taken boolean")
     # Users whose email may change while a contested claim is pending, and
@@ -327,9 +332,10 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
     while True:
         changes = (accepted.select("user_id", "key", F.col("seq").alias("start"))
                    .unionByName(settled).unionByName(snapshot))
-        intervals = _holding_intervals(changes).join(contested_keys, "key", "left_semi")
+        intervals = (_holding_intervals(changes).join(contested_keys, "key", "left_semi")
+                     .transform(checkpointed))
         taken = _claims_taken(contested, intervals)
-        new_accepted = contested.join(taken, "seq", "left_anti").checkpoint()
+        new_accepted = contested.join(taken, "seq", "left_anti").transform(checkpointed)
         changed = (accepted.select("seq", F.lit(1).alias("_old"))
                    .join(new_accepted.select("seq", F.lit(1).alias("_new")), "seq", "full_outer")
                    .where(F.col("_old").isNull() | F.col("_new").isNull()).count())
@@ -549,9 +555,9 @@ def cascade_delete(t: Tables, accepted: DataFrame) -> Tables:
     """
     from bazaar.session import checkpoint_root
     checkpoint_root(t.app_users.sparkSession)
-    accepted = accepted.select("kind", "target_id", "user_id").checkpoint()
+    accepted = accepted.select("kind", "target_id", "user_id").transform(checkpointed)
     gone_users = (accepted.select(F.col("user_id").alias("id")).where("id IS NOT NULL")
-                  .distinct().checkpoint())
+                  .distinct().transform(checkpointed))
     gone_members = accepted.where(F.col("kind") != "delete_vendor").select(
         F.col("target_id").alias("id"))
     gone_members = gone_members.unionByName(
@@ -561,12 +567,12 @@ def cascade_delete(t: Tables, accepted: DataFrame) -> Tables:
                     .select(F.col("target_id").alias("id"))
                     .unionByName(t.vendor_profiles.join(
                         gone_users.withColumnRenamed("id", "user_id"), "user_id",
-                        "left_semi").select("id")).distinct().checkpoint())
-    gone_members = gone_members.checkpoint()
+                        "left_semi").select("id")).distinct().transform(checkpointed))
+    gone_members = gone_members.transform(checkpointed)
     services = t.offered_services.join(gone_vendors.withColumnRenamed("id", "vendor_id"),
                                        "vendor_id", "left_anti")
     gone_services = (t.offered_services.join(gone_vendors.withColumnRenamed("id", "vendor_id"),
-                                             "vendor_id", "left_semi").select("id").checkpoint())
+                                             "vendor_id", "left_semi").select("id").transform(checkpointed))
     tiers = t.service_tiers.join(gone_services.withColumnRenamed("id", "service_id"),
                                  "service_id", "left_anti")
     bookings = (t.bookings
@@ -576,7 +582,7 @@ def cascade_delete(t: Tables, accepted: DataFrame) -> Tables:
                                      "left_semi").select("id")
                      .unionByName(t.bookings.join(gone_services.withColumnRenamed(
                          "id", "service_id"), "service_id", "left_semi").select("id"))
-                     .distinct().checkpoint())
+                     .distinct().transform(checkpointed))
 
     def drop_refs(df, refs):
         for column, gone in refs:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bazaar.plans import accounts, bookings, chat, maintenance, payments, reviews
 from bazaar.plans.common import JobResult
-from bazaar.session import checkpoint_root
+from bazaar.session import checkpoint_root, checkpointed
 from bazaar.sources import commands as C
 from bazaar.sources.sinks import write_snapshot
 from bazaar.sources.tables import SNAPSHOT_TABLES, Tables
@@ -67,12 +67,12 @@ def replay_request_log(t: Tables, secret: str, out_path: str | None = None) -> J
     outcomes: list[DataFrame] = []
     for name, job in stages(secret):
         result = job(t)
-        changed = {n: df.checkpoint() for n, df in result.tables.items()
+        changed = {n: df.transform(checkpointed) for n, df in result.tables.items()
                    if n in SNAPSHOT_TABLES and df is not getattr(t, n)}
         t = t.with_tables(**changed)
         if "seq" in result.outcomes.columns:
             outcomes.append(result.outcomes.select("seq", F.lit(name).alias("job"), "outcome")
-                            .checkpoint())
+                            .transform(checkpointed))
     if out_path:
         write_snapshot(t, out_path)
     return JobResult(reduce(DataFrame.unionByName, outcomes), t)

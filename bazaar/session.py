@@ -54,3 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Write `df` to the shared checkpoint folder and return it with its lineage cut.
+
+    The frame is cached while it is written, so its plan runs once instead of
+    once to count and once more to write the checkpoint files.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -441,3 +441,97 @@ SELECT client_id, booking_id, CAST(position AS INTEGER) AS position, total,
        CAST(ceil(total / 10.0) AS BIGINT) AS pages
 FROM up WHERE position <= 10
 """
+
+RESOLVE_PROFILES_SQL = """
+SELECT u.id AS user_id, u.email, u.role,
+       CASE u.role WHEN 'CLIENT' THEN c.id WHEN 'EVENT_PLANNER' THEN p.id
+                   WHEN 'VENDOR' THEN v.id END AS profile_id
+FROM app_users u
+LEFT JOIN member_profiles c ON c.user_id = u.id AND c.kind = 'CLIENT'
+LEFT JOIN member_profiles p ON p.user_id = u.id AND p.kind = 'EVENT_PLANNER'
+LEFT JOIN vendor_profiles v ON v.user_id = u.id
+"""
+
+PLANNER_DIRECTORY_SQL = """
+SELECT m.id, m.user_id, m.bio, u.email, u.first_name, u.last_name, u.phone, u.avatar,
+       u.is_blocked, u.created_at
+FROM member_profiles m JOIN app_users u ON u.id = m.user_id WHERE m.kind = 'EVENT_PLANNER'
+"""
+
+VENDOR_DIRECTORY_SQL = """
+SELECT v.id, v.business_name, v.service_type, v.status, u.email, u.first_name, u.last_name,
+       u.phone, u.avatar, u.is_blocked, u.created_at
+FROM vendor_profiles v JOIN app_users u ON u.id = v.user_id
+"""
+
+VENDOR_LISTING_SQL = """
+SELECT v.id, v.user_id, v.business_name, u.email, u.first_name || ' ' || u.last_name AS name,
+       u.phone, v.service_type, v.status, v.status = 'APPROVED' AS is_active, v.rating,
+       (SELECT count(*) FROM offered_services s WHERE s.vendor_id = v.id) AS service_count,
+       u.is_blocked, u.created_at
+FROM vendor_profiles v LEFT JOIN app_users u ON u.id = v.user_id
+WHERE strip_accents(lower(v.service_type)) LIKE '%photo%' AND v.status = 'APPROVED'
+"""
+
+PAYMENT_REPORT_SQL = """
+SELECT p.id, p.amount, p.status, p.method, p.transaction_id, p.admin_split, p.vendor_split,
+       p.created_at, a.first_name || ' ' || a.last_name AS user_name, a.email AS user_email,
+       r.first_name || ' ' || r.last_name AS recipient_name, r.email AS recipient_email,
+       b.id AS booking_id, b.event_date, s.name AS service_name, v.business_name AS vendor_name
+FROM payments p
+LEFT JOIN app_users a ON a.id = p.user_id LEFT JOIN app_users r ON r.id = p.recipient_id
+LEFT JOIN bookings b ON b.id = p.booking_id LEFT JOIN offered_services s ON s.id = b.service_id
+LEFT JOIN vendor_profiles v ON v.id = s.vendor_id
+WHERE p.created_at >= TIMESTAMPTZ '2026-05-01 00:00:00+00'
+  AND p.created_at <= TIMESTAMPTZ '2026-06-30 00:00:00+00'
+  AND strip_accents(lower(p.method)) = 'chapa'
+"""
+
+_TIMELINE_SELECT = """
+SELECT b.id AS booking_id, b.client_id, b.event_date, coalesce(b.location, '') AS location,
+       coalesce(b.attendees, 0) AS attendees, b.status,
+       coalesce(b.special_requests, '') AS special_requests, b.created_at,
+       s.name AS service_name, s.base_price, s.category, v.business_name,
+       v.rating AS vendor_rating, t.tier, t.price AS tier_price,
+       CASE WHEN t.id IS NOT NULL THEN coalesce(t.description, '') END AS tier_description
+FROM bookings b LEFT JOIN offered_services s ON s.id = b.service_id
+LEFT JOIN vendor_profiles v ON v.id = s.vendor_id
+LEFT JOIN service_tiers t ON t.id = b.service_tier_id
+"""
+
+UPCOMING_BOOKINGS_SQL = _TIMELINE_SELECT + """
+WHERE b.event_date >= TIMESTAMPTZ '2026-11-01 00:00:00+00' OR b.status IN ('PENDING', 'CONFIRMED')
+"""
+
+PAST_BOOKINGS_SQL = _TIMELINE_SELECT + """
+WHERE b.event_date < TIMESTAMPTZ '2026-11-01 00:00:00+00' OR b.status IN ('COMPLETED', 'CANCELLED')
+"""
+
+CLIENT_PAYMENT_FEED_SQL = """
+SELECT p.id, p.user_id, p.amount, p.status, p.method, p.created_at,
+       coalesce(nullif(s.name, ''), 'N/A') AS service,
+       coalesce(nullif(v.business_name, ''), 'N/A') AS vendor
+FROM payments p
+LEFT JOIN bookings b ON b.id = p.booking_id LEFT JOIN offered_services s ON s.id = b.service_id
+LEFT JOIN vendor_profiles v ON v.id = s.vendor_id
+WHERE p.user_id IN (SELECT user_id FROM member_profiles WHERE kind = 'CLIENT')
+"""
+
+_CLIENT_FEEDBACK_SELECT = """
+SELECT f.id, f.rating, f.comment, f.created_at, f.from_user_id, a.email AS from_email,
+       a.first_name || ' ' || a.last_name AS from_name, a.role AS from_role, f.to_user_id,
+       r.email AS to_email, r.first_name || ' ' || r.last_name AS to_name, r.role AS to_role,
+       f.vendor_id, v.business_name, f.booking_id, b.event_date, b.status AS booking_status
+       {extra}
+FROM feedback f
+LEFT JOIN app_users a ON a.id = f.from_user_id LEFT JOIN app_users r ON r.id = f.to_user_id
+LEFT JOIN vendor_profiles v ON v.id = f.vendor_id LEFT JOIN bookings b ON b.id = f.booking_id
+LEFT JOIN offered_services s ON s.id = b.service_id
+WHERE (a.role = 'CLIENT' OR f.client_id IS NOT NULL)
+"""
+
+CLIENT_FEEDBACK_SQL = _CLIENT_FEEDBACK_SELECT.format(extra="")
+
+COMPLAINTS_SQL = _CLIENT_FEEDBACK_SELECT.format(extra=", s.name AS service_name") + """
+  AND (f.rating <= 3 OR f.comment IS NOT NULL)
+"""

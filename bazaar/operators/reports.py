@@ -432,3 +432,30 @@ FROM member_profiles m JOIN app_users u ON u.id = m.user_id
 LEFT JOIN spent s ON s.client_id = m.id LEFT JOIN counts c ON c.client_id = m.id
 WHERE m.kind = 'CLIENT' AND strip_accents(lower(u.first_name)) LIKE '%an%'
 """
+
+GROWTH_OVERVIEW_SQL = f"""
+WITH m AS (
+  SELECT m.kind, u.created_at < TIMESTAMPTZ '2026-10-02 00:00:00+00' AS older
+  FROM member_profiles m LEFT JOIN app_users u ON u.id = m.user_id),
+v AS (
+  SELECT u.created_at < TIMESTAMPTZ '2026-10-02 00:00:00+00' AS older
+  FROM vendor_profiles v LEFT JOIN app_users u ON u.id = v.user_id),
+c AS (
+  SELECT count(*) FILTER (WHERE kind = 'CLIENT') AS cc,
+         count(*) FILTER (WHERE kind = 'CLIENT' AND older) AS pc,
+         count(*) FILTER (WHERE kind = 'EVENT_PLANNER') AS cp,
+         count(*) FILTER (WHERE kind = 'EVENT_PLANNER' AND older) AS pp FROM m),
+d AS (SELECT count(*) AS cv, count(*) FILTER (WHERE older) AS pv FROM v),
+b AS (SELECT count(*) AS cb,
+             count(*) FILTER (WHERE created_at < TIMESTAMPTZ '2026-10-02 00:00:00+00') AS pb
+      FROM bookings WHERE status IN ('PENDING', 'CONFIRMED'))
+SELECT cc AS total_clients,
+       CASE WHEN pc = 0 THEN 0.0 ELSE {_fixed_sql('(cc - pc) / pc * 100', 1)} END AS client_growth,
+       cv AS total_vendors,
+       CASE WHEN pv = 0 THEN 0.0 ELSE {_fixed_sql('(cv - pv) / pv * 100', 1)} END AS vendor_growth,
+       cp AS total_planners,
+       CASE WHEN pp = 0 THEN 0.0 ELSE {_fixed_sql('(cp - pp) / pp * 100', 1)} END AS planner_growth,
+       cb AS active_bookings,
+       CASE WHEN pb = 0 THEN 0.0 ELSE {_fixed_sql('(cb - pb) / pb * 100', 1)} END AS booking_growth
+FROM c, d, b
+"""

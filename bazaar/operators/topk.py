@@ -152,3 +152,19 @@ FROM feedback f JOIN vendor_profiles v ON v.id = f.vendor_id
 GROUP BY f.vendor_id, v.business_name
 ORDER BY average_rating DESC, f.vendor_id LIMIT 10
 """
+
+TOP_VENDOR_CATEGORIES_SQL = """
+SELECT upper(service_type) AS service_type, count(*) AS count
+FROM vendor_profiles GROUP BY upper(service_type)
+ORDER BY count DESC, service_type LIMIT 5
+"""
+
+RECENT_BOOKINGS_SQL = """
+SELECT b.id, b.created_at, b.event_date, b.status, u.first_name AS client_first_name,
+       u.last_name AS client_last_name, s.name AS service_name, s.vendor_id, v.business_name
+FROM (SELECT * FROM bookings ORDER BY created_at DESC, id LIMIT 5) b
+LEFT JOIN member_profiles m ON m.id = b.client_id AND m.kind = 'CLIENT'
+LEFT JOIN app_users u ON u.id = m.user_id
+LEFT JOIN offered_services s ON s.id = b.service_id
+LEFT JOIN vendor_profiles v ON v.id = s.vendor_id
+"""

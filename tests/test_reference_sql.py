@@ -31,6 +31,19 @@ CASES = {
     "payment_ledger": (catalog.payment_ledger, listings.PAYMENT_LEDGER_SQL),
     "feedback_feed": (catalog.feedback_feed, listings.FEEDBACK_FEED_SQL),
     "client_booking_pages": (catalog.client_booking_pages, listings.CLIENT_BOOKING_PAGES_SQL),
+    "resolve_profiles": (catalog.resolve_profiles, listings.RESOLVE_PROFILES_SQL),
+    "planner_directory": (catalog.planner_directory, listings.PLANNER_DIRECTORY_SQL),
+    "vendor_directory": (catalog.vendor_directory, listings.VENDOR_DIRECTORY_SQL),
+    "vendor_listing": (catalog.vendor_listing, listings.VENDOR_LISTING_SQL),
+    "payment_report": (catalog.payment_report, listings.PAYMENT_REPORT_SQL),
+    "upcoming_bookings": (catalog.upcoming_bookings, listings.UPCOMING_BOOKINGS_SQL),
+    "past_bookings": (catalog.past_bookings, listings.PAST_BOOKINGS_SQL),
+    "client_payment_feed": (catalog.client_payment_feed, listings.CLIENT_PAYMENT_FEED_SQL),
+    "client_feedback": (catalog.client_feedback, listings.CLIENT_FEEDBACK_SQL),
+    "complaints": (catalog.complaints, listings.COMPLAINTS_SQL),
+    "growth_overview": (catalog.growth_overview, reports.GROWTH_OVERVIEW_SQL),
+    "top_vendor_categories": (catalog.top_vendor_categories, topk.TOP_VENDOR_CATEGORIES_SQL),
+    "recent_bookings": (catalog.recent_bookings, topk.RECENT_BOOKINGS_SQL),
 }
 
 

@@ -112,3 +112,13 @@ def apply_presence_events(t: Tables) -> JobResult:
              .withColumn("is_online", F.coalesce("_online", "is_online"))
              .select(*t.app_users.columns))
     return JobResult(state.withColumn("outcome", F.lit("accepted")), t.with_tables(app_users=users))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+APPLY_PRESENCE_EVENTS_SQL = """
+SELECT actor_user_id AS user_id, arg_max(kind, seq) = 'connect' AS is_online, max(seq) AS last_seq
+FROM request_log
+WHERE kind IN ('connect', 'disconnect') AND actor_user_id IS NOT NULL
+GROUP BY actor_user_id
+"""

@@ -216,3 +216,35 @@ def check_constraints(t: Tables) -> DataFrame:
                .join(t.app_users.select(F.col("id").alias("member")), "member", "left_anti"))
     parts.append(_rows(members, "chat_threads", "fk:member_user_ids", "id"))
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+PAYOUT_ACCOUNTS_SQL = """
+SELECT id AS vendor_id, coalesce(regexp_full_match(account_number, '[0-9]{13}'), false) AS valid,
+       business_name, account_number,
+       CASE WHEN regexp_full_match(account_number, '[0-9]{13}') THEN '0.9' END AS split_value
+FROM vendor_profiles
+UNION ALL
+SELECT NULL, true, NULL, NULL, '0.1'
+WHERE NOT EXISTS (SELECT 1 FROM payout_subaccounts WHERE type = 'ADMIN')
+"""
+
+BACKFILL_BASE_PRICE_SQL = """
+SELECT id, CASE WHEN base_price = 0 AND price IS NOT NULL THEN price ELSE base_price END AS base_price,
+       coalesce(base_price = 0 AND price IS NOT NULL, false) AS changed
+FROM offered_services
+"""
+
+BACKFILL_TIERS_SQL = """
+WITH s AS (
+  SELECT id, CASE WHEN base_price <> 0 THEN base_price ELSE coalesce(price, 0) END AS base
+  FROM offered_services WHERE id NOT IN (SELECT service_id FROM service_tiers))
+SELECT s.id AS service_id, t.tier,
+       CASE WHEN t.tier = 'BRONZE' THEN s.base ELSE floor(s.base * t.m + 0.5) END AS price,
+       t.d AS description
+FROM s, (VALUES ('BRONZE', 1.0::DOUBLE, 'Basic package'),
+                ('SILVER', 1.5::DOUBLE, 'Standard package with additional features'),
+                ('GOLD', 2.0::DOUBLE, 'Premium package with priority service'),
+                ('PLATINUM', 3.0::DOUBLE, 'Ultimate package with all premium features')) t(tier, m, d)
+"""

@@ -105,3 +105,14 @@ def rerate_after_reviews(t: Tables) -> DataFrame:
     return (vendor_ratings(admitted.tables.feedback)
             .join(reviewed, "vendor_id", "left_semi")
             .select("vendor_id", "rating", "reviews"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+REFRESH_VENDOR_RATINGS_SQL = """
+SELECT v.id AS vendor_id,
+       coalesce(CASE WHEN avg(f.rating) * 8 = floor(avg(f.rating) * 8) THEN round(avg(f.rating), 2)
+                     ELSE CAST(printf('%.2f', avg(f.rating)) AS DOUBLE) END, 0) AS rating
+FROM vendor_profiles v LEFT JOIN feedback f ON f.vendor_id = v.id
+GROUP BY v.id
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from bazaar import catalog
 from bazaar.operators import listings, reports, topk
+from bazaar.plans import chat, maintenance, reviews
 from helpers import assert_same_rows, duck
 
 CASES = {
@@ -44,6 +45,11 @@ CASES = {
     "growth_overview": (catalog.growth_overview, reports.GROWTH_OVERVIEW_SQL),
     "top_vendor_categories": (catalog.top_vendor_categories, topk.TOP_VENDOR_CATEGORIES_SQL),
     "recent_bookings": (catalog.recent_bookings, topk.RECENT_BOOKINGS_SQL),
+    "payout_accounts": (catalog.payout_accounts, maintenance.PAYOUT_ACCOUNTS_SQL),
+    "backfill_base_price": (catalog.backfill_base_price, maintenance.BACKFILL_BASE_PRICE_SQL),
+    "backfill_tiers": (catalog.backfill_tiers, maintenance.BACKFILL_TIERS_SQL),
+    "refresh_vendor_ratings": (catalog.refresh_vendor_ratings, reviews.REFRESH_VENDOR_RATINGS_SQL),
+    "apply_presence_events": (catalog.apply_presence_events, chat.APPLY_PRESENCE_EVENTS_SQL),
 }
 
 

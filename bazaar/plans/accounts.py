@@ -46,7 +46,9 @@ def _new_user(seq_rows: DataFrame, role: Column, first: Column, last: Column,
 def register_users(t: Tables) -> JobResult:
     """Self-registrations -> users with the profile their role needs."""
     cmds = C.parse_commands(t.request_log, kinds=("register",),
-        fields=("email", "firstName", "lastName", "role", "phone", "businessName", "serviceType", "accountNumber", "tinNumber", "bio"))
+                            fields=("email", "firstName", "lastName", "role", "phone",
+                                    "businessName", "serviceType", "accountNumber", "tinNumber",
+                                    "bio"))
     role = F.when(C.is_missing("role"), F.lit("CLIENT")).otherwise(C.ftext("role"))
     c = cmds.withColumn("email", F.when(F.col("status") == "ok", C.ftext("email"))) \
         .withColumn("role", F.when(F.col("status") == "ok", role))
@@ -90,7 +92,7 @@ def register_users(t: Tables) -> JobResult:
 def create_accounts(t: Tables) -> JobResult:
     """Administrators' imports of client and planner accounts."""
     cmds = C.parse_commands(t.request_log, kinds=("import_client", "import_planner"),
-        fields=("email", "firstName", "lastName", "name", "phone"))
+                            fields=("email", "firstName", "lastName", "name", "phone"))
     is_client = F.col("kind") == "import_client"
     client_missing = (C.is_absent_or_null("email") | C.is_absent_or_null("firstName")
                       | C.is_absent_or_null("lastName"))
@@ -124,7 +126,7 @@ def create_accounts(t: Tables) -> JobResult:
 def start_conversations(t: Tables) -> JobResult:
     """Open a new thread between the actor and the user named by vendorId."""
     cmds = C.parse_commands(t.request_log, kinds=("start_conversation",),
-        fields=("vendorId",))
+                            fields=("vendorId",))
     users = t.app_users.select("id")
     c = (cmds.withColumn("other", C.ftext("vendorId"))
          .join(users.select(F.col("id").alias("actor_user_id"), F.lit(True).alias("_actor_ok")),
@@ -352,7 +354,8 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
 def patch_users(t: Tables) -> JobResult:
     """Partial user updates from the account, planner and client edit forms."""
     cmds = C.parse_commands(t.request_log, kinds=("patch_user", "patch_planner", "patch_client"),
-        fields=("email", "firstName", "lastName", "phone", "name", "isActive", "isBlocked"))
+                            fields=("email", "firstName", "lastName", "phone", "name", "isActive",
+                                    "isBlocked"))
     kind = F.col("kind")
     users = t.app_users.select(F.col("id").alias("_uid"), F.col("role").alias("_role"))
     actors = t.app_users.select(F.col("id").alias("actor_user_id"),
@@ -429,7 +432,8 @@ def _apply_user_patches(t: Tables, out: DataFrame) -> DataFrame:
 def patch_vendors(t: Tables) -> JobResult:
     """Planners' and administrators' edits to vendor profiles and their users."""
     cmds = C.parse_commands(t.request_log, kinds=("patch_vendor_planner", "patch_vendor_admin"),
-        fields=("businessName", "description", "serviceType", "email", "phone", "name", "isActive", "isBlocked"))
+                            fields=("businessName", "description", "serviceType", "email", "phone",
+                                    "name", "isActive", "isBlocked"))
     vendors = t.vendor_profiles.select(F.col("id").alias("target_id"),
                                        F.col("user_id").alias("user_id"),
                                        F.col("business_name").alias("_bn0"),
@@ -599,12 +603,17 @@ def cascade_delete(t: Tables, accepted: DataFrame) -> Tables:
                                            ("to_user_id", gone_users),
                                            ("event_planner_id", gone_members)])
     # Thread memberships: drop removed users from member lists; threads stay.
-    members = (t.chat_threads.select("id", F.explode_outer("member_user_ids").alias("user_id"))
-               .join(gone_users.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
-               .groupBy("id").agg(F.collect_list("user_id").alias("_members")))
-    threads = (t.chat_threads.join(members, "id", "left")
+    # Only threads with a removed member are rebuilt; the rest pass through.
+    memberships = t.chat_threads.select("id", F.explode("member_user_ids").alias("user_id"))
+    touched = (memberships.join(gone_users.withColumnRenamed("id", "user_id"), "user_id",
+                                "left_semi").select("id").distinct())
+    kept = (memberships.join(touched, "id", "left_semi")
+            .join(gone_users.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
+            .groupBy("id").agg(F.collect_list("user_id").alias("_members")))
+    rebuilt = (t.chat_threads.join(touched, "id", "left_semi").join(kept, "id", "left")
                .withColumn("member_user_ids", F.coalesce("_members", F.array().cast("array<string>")))
                .select(*t.chat_threads.columns))
+    threads = t.chat_threads.join(touched, "id", "left_anti").unionByName(rebuilt)
     return t.with_tables(
         app_users=t.app_users.join(gone_users, "id", "left_anti"),
         member_profiles=t.member_profiles.join(gone_members, "id", "left_anti"),

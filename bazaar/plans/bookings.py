@@ -29,7 +29,8 @@ BOOKING_COLUMNS = ("seq", "outcome", "client_id", "service_id", "service_tier_id
 def admit_bookings(t: Tables) -> JobResult:
     """Check each request in the handler's order and add accepted ones as PENDING."""
     cmds = C.parse_commands(t.request_log, kinds=("book",),
-        fields=("serviceId", "serviceTierId", "selectedTier", "eventDate", "location", "attendees", "specialRequests"))
+                            fields=("serviceId", "serviceTierId", "selectedTier", "eventDate",
+                                    "location", "attendees", "specialRequests"))
     services = t.offered_services.select(F.col("id").alias("service_id"),
                                          F.col("vendor_id").alias("_vendor_id"),
                                          F.lit(True).alias("_service_found"))

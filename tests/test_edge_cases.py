@@ -342,3 +342,40 @@ def test_export_json_keeps_nulls(spark, tmp_path):
     export_json(df, str(tmp_path / "out"))
     lines = [ln for f in (tmp_path / "out").glob("part-*.json") for ln in f.read_text().splitlines()]
     assert [js.loads(ln) for ln in lines] == [{"id": "a", "note": None}]
+
+
+def test_snapshot_round_trip(spark, tmp_path):
+    from bazaar.sources.sinks import COMPLETE_MARKER, reload_snapshot, write_snapshot
+    t = make_tables(spark, app_users=[user("u1"), user("u2")],
+                    member_profiles=[{"id": "c1", "user_id": "u1", "kind": "CLIENT"}])
+    path = write_snapshot(t, str(tmp_path / "v2"))
+    assert (tmp_path / "v2" / COMPLETE_MARKER).exists()
+    back = reload_snapshot(t, path)
+    assert back.app_users.count() == 2 and back.member_profiles.count() == 1
+    assert back.app_users.schema == t.app_users.schema
+
+
+def test_first_row_per_key_wins(spark):
+    from bazaar.operators.paging import pick_per_key
+    df = spark.createDataFrame([("a", 3, "late"), ("a", 1, "first"), ("b", 2, "only")],
+                               "k string, seq int, v string")
+    got = {r.k: r.v for r in pick_per_key(df, "k", [F.col("seq").asc()]).collect()}
+    assert got == {"a": "first", "b": "only"}
+
+
+def test_deleting_a_user_removes_them_from_threads(spark):
+    t = make_tables(
+        spark,
+        app_users=[user("uc"), user("uv", role="VENDOR")],
+        member_profiles=[{"id": "c1", "user_id": "uc", "kind": "CLIENT"}],
+        chat_threads=[{"id": "t1", "member_user_ids": ["uc", "uv"], "created_at": T0,
+                       "updated_at": T0},
+                      {"id": "t2", "member_user_ids": ["uv"], "created_at": T0, "updated_at": T0}],
+        chat_messages=[{"id": "m1", "content": "hi", "from_user_id": "uc", "to_user_id": "uv",
+                        "conversation_id": "t1", "read": False, "created_at": T0,
+                        "updated_at": T0}],
+        request_log=[log(1, "delete_client", target="c1")])
+    result = accounts.delete_accounts(t).tables
+    threads = {r.id: list(r.member_user_ids) for r in result.chat_threads.collect()}
+    assert threads == {"t1": ["uv"], "t2": ["uv"]}
+    assert result.chat_messages.count() == 0 and result.app_users.count() == 1

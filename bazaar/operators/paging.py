@@ -81,3 +81,29 @@ def pick_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> Da
     keys = [key] if isinstance(key, str) else key
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+
+# Allowed sort names per listing (name -> column) and the default order.
+LISTING_SORTS: dict[str, tuple[dict[str, str], Sort, str]] = {
+    "browse_services": ({"base_price": "base_price", "name": "name", "created_at": "created_at"},
+                        Sort("base_price"), "id"),
+    "vendor_listing": ({"business_name": "business_name", "name": "name", "email": "email",
+                        "created_at": "created_at"}, Sort("business_name"), "id"),
+    "payment_search": ({"created_at": "created_at", "amount": "amount", "status": "status"},
+                       Sort("created_at", True), "id"),
+    "feedback_search": ({"created_at": "created_at", "rating": "rating"},
+                        Sort("created_at", True), "id"),
+    "client_scorecard": ({"created_at": "created_at", "first_name": "first_name",
+                          "last_name": "last_name", "email": "email"},
+                         Sort("created_at", True), "client_id"),
+    "vendor_scorecard": ({"created_at": "user_created_at", "business_name": "business_name",
+                          "first_name": "first_name", "email": "email"},
+                         Sort("user_created_at", True), "id"),
+}
+
+
+def listing_page(df: DataFrame, listing: str, sort: str | None = None, order: str | None = None,
+                 page: int | None = None, limit: int = 10) -> DataFrame:
+    """One page of a listing in a requested order; unknown sort names use the default."""
+    allowed, default, key = LISTING_SORTS[listing]
+    return paginate(df, resolve_sort(sort, allowed, default, order), key, page, limit)

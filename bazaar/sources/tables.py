@@ -144,7 +144,29 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet",
 
     Nothing is read until a job runs; each job reads only the columns it uses.
     Password hashes are never part of the schema, so they never load.
+    Every date rule of the marketplace is stated in UTC (months, "today",
+    cutoffs), so the session's time zone is set to UTC.
     """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     frames = {name: read_table(spark, path, name, fmt) for name in SNAPSHOT_TABLES}
     log = read_table(spark, path, "request_log", fmt) if with_log else None
     return Tables(**frames, request_log=log)
+
+
+def load_tables_jdbc(spark: SparkSession, url: str, properties: dict,
+                     table_names: dict[str, str] | None = None) -> Tables:
+    """Typed scan of a live database over JDBC (the driver jar must be on the classpath).
+
+    `table_names` maps this library's table names to the database's. Each
+    table is read with only the declared columns, cast to the declared types,
+    so the rest of the library sees the same schema as from Parquet.
+    """
+    names = table_names or {}
+    frames = {}
+    for name in (*SNAPSHOT_TABLES, "request_log"):
+        df = spark.read.jdbc(url, names.get(name, name), properties=properties)
+        frames[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name)
+                                   for f in SCHEMAS[name].fields])
+    log = frames.pop("request_log")
+    return Tables(**frames, request_log=log)

@@ -379,3 +379,16 @@ def test_deleting_a_user_removes_them_from_threads(spark):
     threads = {r.id: list(r.member_user_ids) for r in result.chat_threads.collect()}
     assert threads == {"t1": ["uv"], "t2": ["uv"]}
     assert result.chat_messages.count() == 0 and result.app_users.count() == 1
+
+
+def test_listing_page_sorts_and_pages(spark):
+    from bazaar.operators.paging import listing_page
+    df = spark.createDataFrame([(f"s{i}", float(10 - i), f"n{i % 3}", T0) for i in range(7)],
+                               "id string, base_price double, name string, created_at timestamp")
+    first = [r.id for r in listing_page(df, "browse_services", page=1, limit=3).collect()]
+    assert first == ["s6", "s5", "s4"]
+    by_name = [r.id for r in listing_page(df, "browse_services", sort="name", order="desc",
+                                          page=1, limit=3).collect()]
+    assert by_name == ["s2", "s5", "s1"]
+    unknown = [r.id for r in listing_page(df, "browse_services", sort="drop table").collect()]
+    assert unknown == ["s6", "s5", "s4", "s3", "s2", "s1", "s0"]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
+from bazaar.session import checkpointed
 from bazaar.sources.tables import Tables
 
 
@@ -20,14 +21,37 @@ def _users(t: Tables, prefix: str, *cols: str) -> DataFrame:
     return t.app_users.select(*[F.col(c).alias(f"{prefix}{c}") for c in ("id", *cols)])
 
 
+def _rows_for(table: DataFrame, top: DataFrame, *keys: str, column: str = "id") -> DataFrame:
+    """Rows of a large table whose `column` is one of the top rows' keys.
+
+    The keys come from a `limit(k)` frame, so at most k * len(keys) ids are
+    broadcast; the table is filtered where it lies, never shuffled whole.
+    """
+    ids = None
+    for key in keys:
+        part = top.select(F.col(key).alias(column))
+        ids = part if ids is None else ids.unionByName(part)
+    return table.join(F.broadcast(ids.distinct()), column, "left_semi")
+
+
+def _named_users(t: Tables, top: DataFrame, keys, prefix: str, *cols: str) -> DataFrame:
+    users = _rows_for(t.app_users, top, *keys)
+    return users.select(*[F.col(c).alias(f"{prefix}{c}") for c in ("id", *cols)])
+
+
 def recent_payments(t: Tables, as_of: dt.datetime | None = None, k: int = 10) -> DataFrame:
     """The k newest payments of the last seven days with both parties."""
     cutoff = X.ts_lit(as_of or X.DEFAULT_AS_OF) - F.expr("INTERVAL 7 DAYS")
+    # k rows, used three times below: materialised once.
     top = (t.payments.where(F.col("created_at") >= cutoff)
-           .orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(k))
+           .orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(k)
+           .transform(checkpointed))
     cols = ("first_name", "last_name", "email")
-    return (top.join(_users(t, "p_", *cols), F.col("user_id") == F.col("p_id"), "left")
-            .join(_users(t, "r_", *cols), F.col("recipient_id") == F.col("r_id"), "left")
+    keys = ("user_id", "recipient_id")
+    return (top.join(_named_users(t, top, keys, "p_", *cols), F.col("user_id") == F.col("p_id"),
+                     "left")
+            .join(_named_users(t, top, keys, "r_", *cols), F.col("recipient_id") == F.col("r_id"),
+                  "left")
             .select("id", "amount", "status", "method", "created_at",
                     X.full_name("p_first_name", "p_last_name").alias("user_name"),
                     F.col("p_email").alias("user_email"),
@@ -58,12 +82,18 @@ def recent_clients(t: Tables, k: int = 5) -> DataFrame:
 def recent_bookings(t: Tables, k: int = 5) -> DataFrame:
     """The k newest bookings with client name, service and vendor."""
     top = (t.bookings.select("id", "created_at", "event_date", "status", "client_id", "service_id")
-           .orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(k))
-    clients = t.clients.select(F.col("id").alias("client_id"), F.col("user_id").alias("c_user"))
-    users = _users(t, "c_", "first_name", "last_name")
-    services = t.offered_services.select(F.col("id").alias("service_id"),
-                                         F.col("name").alias("service_name"), "vendor_id")
-    vendors = t.vendor_profiles.select(F.col("id").alias("vendor_id"), "business_name")
+           .orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(k)
+           .transform(checkpointed))
+    clients = _rows_for(t.clients, top, "client_id").select(
+        F.col("id").alias("client_id"), F.col("user_id").alias("c_user"))
+    users = t.app_users.join(F.broadcast(clients.select(F.col("c_user").alias("id"))), "id",
+                             "left_semi").select(*[F.col(c).alias(f"c_{c}") for c in
+                                                   ("id", "first_name", "last_name")])
+    services = _rows_for(t.offered_services, top, "service_id").select(
+        F.col("id").alias("service_id"), F.col("name").alias("service_name"), "vendor_id")
+    vendors = t.vendor_profiles.join(F.broadcast(services.select(F.col("vendor_id").alias("id"))),
+                                     "id", "left_semi").select(F.col("id").alias("vendor_id"),
+                                                               "business_name")
     return (top.join(clients, "client_id", "left")
             .join(users, F.col("c_user") == F.col("c_id"), "left")
             .join(services, "service_id", "left")
@@ -77,10 +107,14 @@ def recent_bookings(t: Tables, k: int = 5) -> DataFrame:
 def recent_feedback(t: Tables, k: int = 5) -> DataFrame:
     """The k newest feedback rows with both users' names and avatars."""
     top = (t.feedback.select("id", "rating", "comment", "created_at", "from_user_id", "to_user_id")
-           .orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(k))
+           .orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(k)
+           .transform(checkpointed))
     cols = ("first_name", "last_name", "avatar")
-    return (top.join(_users(t, "f_", *cols), F.col("from_user_id") == F.col("f_id"), "left")
-            .join(_users(t, "t_", *cols), F.col("to_user_id") == F.col("t_id"), "left")
+    keys = ("from_user_id", "to_user_id")
+    return (top.join(_named_users(t, top, keys, "f_", *cols), F.col("from_user_id") == F.col("f_id"),
+                     "left")
+            .join(_named_users(t, top, keys, "t_", *cols), F.col("to_user_id") == F.col("t_id"),
+                  "left")
             .select("id", "rating", "comment", "created_at",
                     F.col("f_first_name").alias("from_first_name"),
                     F.col("f_last_name").alias("from_last_name"),

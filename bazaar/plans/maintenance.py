@@ -106,12 +106,13 @@ def store_subaccount_results(t: Tables, results: DataFrame) -> Tables:
 
 # ------------------------------------------------------------ constraint report
 
+# Stored role, status, tier and kind columns and their domains.
 ENUMS = {
     ("app_users", "role"): X.ROLES,
     ("member_profiles", "kind"): X.PROFILE_KINDS,
     ("vendor_profiles", "status"): X.VENDOR_STATUSES,
-    ("payout_subaccounts", "type"): ("ADMIN", "VENDOR"),
     ("service_tiers", "tier"): X.TIERS,
+    ("bookings", "selected_tier"): X.TIERS,
     ("bookings", "status"): X.BOOKING_STATUSES,
     ("payments", "status"): X.PAYMENT_STATUSES,
 }

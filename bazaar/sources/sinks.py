@@ -16,15 +16,17 @@ COMPLETE_MARKER = "_VERSION_COMPLETE"
 
 
 def write_snapshot(t: Tables, path: str, include_log: bool = False) -> str:
-    """Write every table of `t` under `path` (a new folder) and mark it complete."""
+    """Write every table of `t` under `path`, a new folder, and mark it complete.
+
+    Nothing is overwritten: writing into an existing version fails."""
     path = path.rstrip("/")
     for name in SNAPSHOT_TABLES:
-        getattr(t, name).write.mode("overwrite").parquet(f"{path}/{name}.parquet")
+        getattr(t, name).write.parquet(f"{path}/{name}.parquet")
     if include_log and t.request_log is not None:
-        t.request_log.write.mode("overwrite").parquet(f"{path}/request_log.parquet")
+        t.request_log.write.parquet(f"{path}/request_log.parquet")
     spark = t.app_users.sparkSession
     spark.createDataFrame([(path,)], "version string").coalesce(1) \
-        .write.mode("overwrite").json(f"{path}/{COMPLETE_MARKER}")
+        .write.json(f"{path}/{COMPLETE_MARKER}")
     return path
 
 
@@ -35,5 +37,5 @@ def reload_snapshot(t: Tables, path: str) -> Tables:
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    """Nested results as JSON lines, with null fields kept."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Nested results as JSON lines, with null fields kept, into a new folder."""
+    df.write.option("ignoreNullFields", "false").json(path)

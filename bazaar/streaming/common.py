@@ -1,14 +1,15 @@
 """Request-log streams: the file source, the run loop and per-batch sinks.
 
 Streams read new request-log Parquet files as they land in a folder, in
-micro-batches. Every sink writes one folder per batch id and overwrites it on
-replay, so a restart from the checkpoint after a failure re-runs the batch
-and changes nothing (exactly-once output). The checkpoint and output folders
+micro-batches. Every sink writes one folder per batch id and skips a batch
+an earlier attempt already committed, so a restart from the checkpoint after
+a failure re-runs the batch and changes nothing (exactly-once output). The checkpoint and output folders
 live under the cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,22 +52,38 @@ class StreamFolders:
 def batch_writer(*targets):
     """foreachBatch function writing each (folder, transform) per batch id.
 
-    Each batch lands in `<folder>/batch_id=<id>` with overwrite, so replaying
-    a batch after a restart rewrites the same rows. The batch is cached once
-    when it feeds several outputs.
+    A batch's rows go to `<folder>/batch_id=<id>/attempt=<uuid>`. When a
+    restart re-runs a batch whose earlier attempt already committed (its
+    `_SUCCESS` marker exists), the batch is skipped, so output is written
+    exactly once and nothing is ever deleted. An attempt that died before
+    committing leaves only Spark's hidden temporary files, which readers
+    ignore. The batch is cached once when it feeds several outputs.
     """
     def write(batch: DataFrame, batch_id: int):
-        cached = batch.persist() if len(targets) > 1 else batch
+        spark = batch.sparkSession
+        pending = [(f"{folder}/batch_id={batch_id}", transform) for folder, transform in targets
+                   if not _committed(spark, f"{folder}/batch_id={batch_id}")]
+        if not pending:
+            return
+        cached = batch.persist() if len(pending) > 1 else batch
         try:
-            for folder, transform in targets:
+            for base, transform in pending:
                 out = transform(cached) if transform else cached
-                out.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+                out.write.parquet(f"{base}/attempt={uuid.uuid4().hex}")
         finally:
-            if len(targets) > 1:
+            if len(pending) > 1:
                 cached.unpersist()
     return write
 
 
+def _committed(spark: SparkSession, base: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(conf).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def run(query_writer, checkpoint: str, mode: str = "append", available_now: bool = True,
         name: str | None = None):
     """Start a streaming write and, with `available_now`, wait until every file
@@ -86,7 +103,7 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Everything a per-batch sink wrote, with its `batch_id` (`schema`
     describes the rows when nothing was written yet)."""
     if _exists(spark, folder):
-        return spark.read.parquet(folder)
+        return spark.read.parquet(folder).drop("attempt")
     return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
 
 

@@ -18,6 +18,8 @@ or are harmless where the state is idempotent (max_by, bool_or, max).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,8 +99,8 @@ def payment_status_stream(spark: SparkSession, t: Tables, location: str, secret:
     """
     # The tx_ref lookup is written once per start, so micro-batches join a
     # stored table instead of re-aggregating payments each time.
-    lookup_folder = folders.output("tx_lookup")
-    tx_lookup(t.payments).write.mode("overwrite").parquet(lookup_folder)
+    lookup_folder = folders.output(f"tx_lookup/start={uuid.uuid4().hex}")
+    tx_lookup(t.payments).write.parquet(lookup_folder)
     lookup = spark.read.parquet(lookup_folder)
     hooks = (log_stream(spark, location, files_per_batch)
              .where(F.col("kind") == "webhook").dropDuplicates(["seq"]))

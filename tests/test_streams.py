@@ -103,3 +103,16 @@ def test_presence_equals_batch(spark, sf001, log_parts):
     got = streams.presence_table(spark, folders).select(*cols)
     want = chat.apply_presence_events(t).outcomes.select(*cols)
     assert rows(got, "user_id") == rows(want, "user_id")
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    from bazaar.streaming.common import batch_writer, read_batches
+    folder = str(tmp_path / "out")
+    write = batch_writer((folder, None))
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "seq long, v string")
+    write(batch, 0)
+    write(batch, 0)
+    write(batch.where("seq = 2"), 1)
+    got = sorted((r.batch_id, r.seq) for r in read_batches(spark, folder, "seq long, v string")
+                 .collect())
+    assert got == [(0, 1), (0, 2), (1, 2)]

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
-from bazaar.operators.reports import client_related_feedback, vendor_filters
+from bazaar.operators.paging import paginate_per_key
+from bazaar.operators.reports import client_related_feedback, filter_payments, vendor_filters
 from bazaar.sources.tables import Tables
 
 
@@ -128,7 +129,6 @@ def payment_ledger(t: Tables) -> DataFrame:
 
 def payment_report(t: Tables, start=None, end=None, status=None, method=None) -> DataFrame:
     """Payments in an inclusive created_at window with parties and booking details."""
-    from bazaar.operators.reports import filter_payments
     p = filter_payments(t.payments, start, end, status, method)
     payer = _users(t, "p_", "first_name", "last_name", "email")
     recipient = _users(t, "r_", "first_name", "last_name", "email")
@@ -360,7 +360,6 @@ def booking_timeline(t: Tables, kind: str, as_of: dt.datetime | None = None,
 def client_booking_pages(t: Tables, as_of: dt.datetime | None = None, page: int = 1,
                          limit: int = 10) -> DataFrame:
     """For every client at once: one page of upcoming bookings, total and page count."""
-    from bazaar.operators.paging import paginate_per_key
     today = X.start_of_day(X.ts_lit(as_of or X.DEFAULT_AS_OF))
     upcoming = t.bookings.where(is_upcoming(today)).select(
         "client_id", F.col("id").alias("booking_id"), "event_date")

@@ -307,8 +307,6 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
     Returns (seq, taken).
     """
     spark = candidates.sparkSession
-    from bazaar.session import checkpoint_root
-    checkpoint_root(spark)
     # The candidates are checkpointed so that the command-parsing plan behind
     # them becomes a plain scan; sets derived from them are small and cached.
     # Each round's accepted set, whose lineage grows, is checkpointed too.
@@ -557,8 +555,6 @@ def cascade_delete(t: Tables, accepted: DataFrame) -> Tables:
     as the deletions), so the anti-joins below scan them instead of each
     re-planning and re-running the deletion logic.
     """
-    from bazaar.session import checkpoint_root
-    checkpoint_root(t.app_users.sparkSession)
     accepted = accepted.select("kind", "target_id", "user_id").transform(checkpointed)
     gone_users = (accepted.select(F.col("user_id").alias("id")).where("id IS NOT NULL")
                   .distinct().transform(checkpointed))

@@ -4,8 +4,10 @@ A plain window `partitionBy(key).orderBy(seq)` sends every row of a key to
 one task, so a key holding a third of the rows becomes one huge sorted
 partition. These helpers compute the same running value in two levels:
 
-1. the input is checkpointed once, then cut into seq buckets (a fixed
-   number of equal ranges between its smallest and largest seq);
+1. the input is checkpointed once and counted; a small input (at most
+   SMALL_ROWS rows) simply uses one window per key. A larger one is cut into
+   seq buckets (a fixed number of equal ranges between its smallest and
+   largest seq);
 2. each (key, bucket) is summarised by one aggregate (combined map-side);
 3. a window over a key's bucket summaries gives the value carried into each
    bucket (at most `buckets` rows per key);
@@ -26,10 +28,13 @@ from bazaar.session import checkpointed
 
 DEFAULT_BUCKETS = 4096
 
+# Inputs up to this many rows use one plain per-key window: even if every row
+# shared one key, a task would hold at most this many.
+SMALL_ROWS = 1_000_000
 
-def _bucketed(df: DataFrame, order: str, buckets: int) -> DataFrame:
-    """Add `_bucket`: the row's seq range, from the input's own min and max."""
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
+
+def _bucketed(df: DataFrame, order: str, buckets: int, lo, hi) -> DataFrame:
+    """Add `_bucket`: the row's seq range between the input's min and max."""
     if lo is None:
         return df.withColumn("_bucket", F.lit(0).cast("long"))
     width = float(hi - lo + 1)
@@ -64,16 +69,30 @@ def _combine(how: str, inside: Column, carried: Column) -> Column:
 
 
 def running(df: DataFrame, keys, order: str, values: dict[str, str], how: str = "last",
-            include_current: bool = True, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+            include_current: bool = True, buckets: int = DEFAULT_BUCKETS,
+            small_rows: int = SMALL_ROWS) -> DataFrame:
     """Add one column per `values` entry (output name -> input column): per key,
     over rows in `order`, the running `how` of the input ('last' non-null value,
-    'max' or 'sum'), up to and including the current row or only rows before it."""
+    'max' or 'sum'), up to and including the current row or only rows before it.
+
+    When the whole input has at most `small_rows` rows (counted, not assumed),
+    no key can outgrow a task, and a plain per-key window is used.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    # The input is used three times (bounds, bucket summaries, rows), so it is
-    # materialised once in the shared checkpoint folder instead of recomputed.
-    b = _bucketed(checkpointed(df), order, buckets)
+    # The input is used up to three times (bounds and size, bucket summaries,
+    # rows), so it is materialised once in the shared checkpoint folder.
+    df = checkpointed(df)
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    frame = (Window.unboundedPreceding, 0 if include_current else -1)
+    if n <= small_rows:
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(*frame)
+        for o, v in values.items():
+            df = df.withColumn(o, _window_value(how, F.col(v), w))
+        return df
+    b = _bucketed(df, order, buckets, lo, hi)
     summary = (b.groupBy(*keys, "_bucket")
-               .agg(*[_agg(how, F.col(v), F.col(order)).alias(f"_bv_{o}") for o, v in values.items()]))
+               .agg(*[_agg(how, F.col(v), F.col(order)).alias(f"_bv_{o}")
+                      for o, v in values.items()]))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = summary.select(*[F.col(k).alias(f"_ck_{k}") for k in keys],
@@ -84,8 +103,7 @@ def running(df: DataFrame, keys, order: str, values: dict[str, str], how: str =
                    [F.col(k).eqNullSafe(F.col(f"_ck_{k}")) for k in keys],
                    F.col("_bucket") == F.col("_cb"))
     joined = b.join(carry, match, "left").drop(*[f"_ck_{k}" for k in keys], "_cb")
-    inside_w = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, 0 if include_current else -1)
+    inside_w = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(*frame)
     for o, v in values.items():
         joined = joined.withColumn(o, _combine(how, _window_value(how, F.col(v), inside_w),
                                                F.col(f"_carry_{o}")))

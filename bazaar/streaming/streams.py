@@ -200,3 +200,48 @@ def presence_stream(spark: SparkSession, location: str, folders: StreamFolders,
 def presence_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     updates = read_batches(spark, folders.output("presence"), PRESENCE_SCHEMA)
     return latest_per_key(updates, "user_id").select("user_id", "is_online", "last_seq")
+
+
+# ------------------------------------------------------------ merged tables
+# The streams write per-batch deltas; these give the current tables: the
+# snapshot with every delta applied, newest state per key winning.
+
+def merged_payments(spark: SparkSession, t: Tables, folders: StreamFolders) -> DataFrame:
+    state = payment_status_table(spark, folders).select(
+        F.col("payment_id").alias("id"), F.col("status").alias("_status"))
+    return (t.payments.join(state, "id", "left")
+            .withColumn("status", F.coalesce("_status", "status"))
+            .select(*t.payments.columns))
+
+
+def merged_bookings(spark: SparkSession, t: Tables, folders: StreamFolders) -> DataFrame:
+    confirmed = (read_batches(spark, folders.output("confirmed_bookings"),
+                              "booking_id string, payment_id string")
+                 .select(F.col("booking_id").alias("id")).distinct()
+                 .withColumn("_confirmed", F.lit(True)))
+    return (t.bookings.join(confirmed, "id", "left")
+            .withColumn("status", F.when(F.col("_confirmed") & (F.col("status") == "PENDING"),
+                                         F.lit("CONFIRMED")).otherwise(F.col("status")))
+            .select(*t.bookings.columns))
+
+
+def merged_messages(spark: SparkSession, t: Tables, folders: StreamFolders) -> DataFrame:
+    """Stored messages plus streamed sends, with streamed read receipts applied."""
+    sent = read_batches(spark, folders.output("messages"), ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in t.chat_messages.schema.fields))
+    receipts = receipt_table(spark, folders).select(F.col("message_id").alias("id"),
+                                                    F.col("last_seen").alias("_seen"))
+    return (t.chat_messages.unionByName(sent.select(*t.chat_messages.columns))
+            .join(receipts, "id", "left")
+            .withColumn("read", F.when(F.col("_seen").isNotNull(), F.lit(True))
+                        .otherwise(F.col("read")))
+            .withColumn("last_seen", F.coalesce("_seen", "last_seen"))
+            .select(*t.chat_messages.columns))
+
+
+def merged_users(spark: SparkSession, t: Tables, folders: StreamFolders) -> DataFrame:
+    online = presence_table(spark, folders).select(F.col("user_id").alias("id"),
+                                                   F.col("is_online").alias("_online"))
+    return (t.app_users.join(online, "id", "left")
+            .withColumn("is_online", F.coalesce("_online", "is_online"))
+            .select(*t.app_users.columns))

@@ -5,6 +5,7 @@ import tempfile
 from pathlib import Path
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from bazaar import catalog
@@ -116,3 +117,23 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     got = sorted((r.batch_id, r.seq) for r in read_batches(spark, folder, "seq long, v string")
                  .collect())
     assert got == [(0, 1), (0, 2), (1, 2)]
+
+
+def test_merged_tables_apply_stream_state(spark, sf001, log_parts):
+    t = load_tables(spark, sf001)
+    folders = StreamFolders(tempfile.mkdtemp(prefix="bazaar-merge-"))
+    landing = Path(tempfile.mkdtemp(prefix="bazaar-landing-"))
+    for f in log_parts:
+        (landing / f.name).write_bytes(f.read_bytes())
+    streams.payment_status_stream(spark, t, str(landing), SECRET, folders)
+    streams.presence_stream(spark, str(landing), folders)
+    state = {r.payment_id: r.status for r in streams.payment_status_table(spark, folders).collect()}
+    merged = {r.id: r.status for r in streams.merged_payments(spark, t, folders)
+              .where(F.col("id").isin(list(state))).collect()}
+    assert merged == state
+    assert streams.merged_payments(spark, t, folders).count() == t.payments.count()
+    confirmed = streams.merged_bookings(spark, t, folders).where("status = 'CONFIRMED'").count()
+    assert confirmed >= t.bookings.where("status = 'CONFIRMED'").count()
+    online = {r.user_id: r.is_online for r in streams.presence_table(spark, folders).collect()}
+    users = {r.id: r.is_online for r in streams.merged_users(spark, t, folders).collect()}
+    assert all(users[u] == v for u, v in online.items() if u in users)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.session import checkpointed
+
 # Kinds whose handlers read no body: their body is ignored.
 BODYLESS_KINDS = ("connect", "disconnect", "vendor_approve", "vendor_suspend",
                   "delete_client", "delete_vendor", "delete_planner")
@@ -80,6 +82,66 @@ def read_commands(log: DataFrame) -> DataFrame:
     return parse_commands(log).select(*COMMAND_COLUMNS)
 
 
+# Body fields each command kind carries, as received (camelCase).
+KIND_FIELDS: dict[str, tuple[str, ...]] = {
+    "book": ("serviceId", "serviceTierId", "selectedTier", "eventDate", "location", "attendees",
+             "specialRequests"),
+    "pay": ("amount", "vendorId", "bookingId"),
+    "review": ("bookingId", "rating", "comment"),
+    "webhook": ("tx_ref", "status"),
+    "verify_poll": ("paymentId", "tx_ref", "status"),
+    "checkout_result": ("paymentId", "ok", "checkoutUrl"),
+    "subaccount_result": ("vendorId", "subaccountId"),
+    "send_message": ("conversationId", "content", "toUserId"),
+    "read_receipt": ("messageId",),
+    "start_conversation": ("vendorId",),
+    "register": ("email", "firstName", "lastName", "role", "phone", "businessName",
+                 "serviceType", "accountNumber", "tinNumber", "bio"),
+    "import_client": ("email", "firstName", "lastName"),
+    "import_planner": ("name", "email"),
+    "patch_user": ("email", "firstName", "lastName", "phone"),
+    "patch_planner": ("name", "email", "phone", "isBlocked"),
+    "patch_client": ("firstName", "lastName", "phone", "isActive"),
+    "patch_vendor_planner": ("businessName", "description", "serviceType"),
+    "patch_vendor_admin": ("businessName", "description", "serviceType", "isActive", "email",
+                           "phone", "name", "isBlocked"),
+    "vendor_set_status": ("status",),
+    "client_block": ("blocked",),
+    "vendor_block": ("blocked",),
+    "client_report": ("reason",),
+    "vendor_report": ("reason",),
+}
+
+
+def command_table(log: DataFrame, kind: str) -> DataFrame:
+    """One kind's usable commands with each body field as text and its JSON type."""
+    fields = KIND_FIELDS.get(kind, ())
+    parsed = parse_commands(log, kinds=(kind,), fields=fields).where(F.col("status") == "ok")
+    return parsed.select("seq", "received_at", "channel", "actor_user_id", "target_id",
+                         *[c for f in fields for c in (f"_v_{f}", f"_t_{f}")])
+
+
+def write_command_tables(log: DataFrame, path: str) -> list[str]:
+    """Write one typed command table per kind under `path` (a new folder), and
+    the quarantine of unusable bodies. Returns the kinds written.
+
+    The log is parsed once, with every field of every kind, and checkpointed;
+    each kind's table is then a filtered projection of that one copy.
+    """
+    all_fields = sorted({f for fields in KIND_FIELDS.values() for f in fields})
+    parsed = checkpointed(parse_commands(log, fields=all_fields).drop("payload"))
+    kinds = sorted({*KIND_FIELDS, *BODYLESS_KINDS})
+    for kind in kinds:
+        fields = KIND_FIELDS.get(kind, ())
+        table = parsed.where((F.col("kind") == kind) & (F.col("status") == "ok")).select(
+            "seq", "received_at", "channel", "actor_user_id", "target_id",
+            *[c for f in fields for c in (F.col(f"_v_{f}").alias(f),
+                                          F.col(f"_t_{f}").alias(f"{f}_type"))])
+        table.write.parquet(f"{path.rstrip('/')}/{kind}")
+    quarantine(parsed).write.parquet(f"{path.rstrip('/')}/_quarantine")
+    return kinds
+
+
 def quarantine(commands: DataFrame) -> DataFrame:
     """Commands whose body cannot be used, with seq and kind for follow-up."""
     return commands.where(F.col("status") != "ok").select("seq", "kind", "received_at", "status")

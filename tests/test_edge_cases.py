@@ -392,3 +392,16 @@ def test_listing_page_sorts_and_pages(spark):
     assert by_name == ["s2", "s5", "s1"]
     unknown = [r.id for r in listing_page(df, "browse_services", sort="drop table").collect()]
     assert unknown == ["s6", "s5", "s4", "s3", "s2", "s1", "s0"]
+
+
+def test_command_tables_per_kind(spark, tmp_path):
+    t = make_tables(spark, request_log=[
+        log(1, "pay", {"amount": 10, "vendorId": "v", "bookingId": "b"}, actor="u"),
+        log(2, "pay", '{"amount":', actor="u"),
+        log(3, "connect", actor="u")])
+    kinds = C.write_command_tables(t.request_log, str(tmp_path / "cmds"))
+    assert "pay" in kinds and "connect" in kinds
+    pay = spark.read.parquet(str(tmp_path / "cmds" / "pay")).collect()
+    assert [(r.seq, r.amount, r.amount_type, r.vendorId) for r in pay] == [(1, "10", "BIGINT", "v")]
+    bad = spark.read.parquet(str(tmp_path / "cmds" / "_quarantine")).collect()
+    assert [(r.seq, r.status) for r in bad] == [(2, "malformed")]

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.sources.sinks import write_snapshot
 from bazaar.sources.tables import Tables
 
 
@@ -65,3 +66,13 @@ def actor_clients(t: Tables) -> DataFrame:
     """actor user id -> CLIENT profile id."""
     return t.clients.select(F.col("user_id").alias("actor_user_id"),
                             F.col("id").alias("actor_client_id"))
+
+
+def write_result(result: JobResult, path: str) -> str:
+    """Persist a change job under `path` (a new folder): the next snapshot
+    version, every outcome, and the rejected commands with their reasons apart."""
+    base = path.rstrip("/")
+    result.outcomes.write.parquet(f"{base}/outcomes")
+    result.rejected.write.parquet(f"{base}/rejected")
+    write_snapshot(result.tables, f"{base}/snapshot")
+    return base

@@ -405,3 +405,15 @@ def test_command_tables_per_kind(spark, tmp_path):
     assert [(r.seq, r.amount, r.amount_type, r.vendorId) for r in pay] == [(1, "10", "BIGINT", "v")]
     bad = spark.read.parquet(str(tmp_path / "cmds" / "_quarantine")).collect()
     assert [(r.seq, r.status) for r in bad] == [(2, "malformed")]
+
+
+def test_write_result_persists_snapshot_and_rejections(spark, tmp_path):
+    from bazaar.plans.common import write_result
+    from bazaar.sources.tables import load_tables
+    t = make_tables(spark, app_users=[user("u1")], request_log=[
+        log(1, "start_conversation", {"vendorId": "u1"}, actor="u1"),
+        log(2, "start_conversation", {"vendorId": "nobody"}, actor="u1")])
+    base = write_result(accounts.start_conversations(t), str(tmp_path / "job"))
+    rejected = spark.read.parquet(f"{base}/rejected").collect()
+    assert [(r.seq, r.outcome) for r in rejected] == [(2, "not_found")]
+    assert load_tables(spark, f"{base}/snapshot", with_log=False).chat_threads.count() == 1

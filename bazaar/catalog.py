@@ -228,6 +228,10 @@ def client_booking_pages(spark, path):
     return listings.client_booking_pages(_t(spark, path), AS_OF, page=1, limit=10)
 
 
+def client_payment_pages(spark, path):
+    return listings.client_payment_pages(_t(spark, path), page=1, limit=10)
+
+
 def browse_services(spark, path):
     df = listings.browse_services(_t(spark, path), category="catering", search="BUFFET")
     return _ordered(df, "base_price", "id")

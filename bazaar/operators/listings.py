@@ -369,6 +369,20 @@ def client_booking_pages(t: Tables, as_of: dt.datetime | None = None, page: int
                         F.col("total").cast("long"), F.col("pages").cast("long"))
 
 
+def client_payment_pages(t: Tables, status=None, page: int = 1, limit: int = 10) -> DataFrame:
+    """For every client user at once: one page of their payment history (newest
+    first, then id), with the user's total and page count. As in the history,
+    only an exact payment status filters."""
+    p = _client_payments(t)
+    if status in X.PAYMENT_STATUSES:
+        p = p.where(F.col("status") == F.lit(status))
+    rows = p.select("user_id", F.col("id").alias("payment_id"), "created_at")
+    paged = paginate_per_key(rows, "user_id",
+                             [F.col("created_at").desc(), F.col("payment_id").asc()], page, limit)
+    return paged.select("user_id", "payment_id", F.col("position").cast("int"),
+                        F.col("total").cast("long"), F.col("pages").cast("long"))
+
+
 # ------------------------------------------------------------ catalogue
 
 def browse_services(t: Tables, category: str | None = None, search: str | None = None) -> DataFrame:
@@ -534,3 +548,15 @@ CLIENT_FEEDBACK_SQL = _CLIENT_FEEDBACK_SELECT.format(extra="")
 COMPLAINTS_SQL = _CLIENT_FEEDBACK_SELECT.format(extra=", s.name AS service_name") + """
   AND (f.rating <= 3 OR f.comment IS NOT NULL)
 """
+
+CLIENT_PAYMENT_PAGES_SQL = """
+WITH p AS (
+  SELECT user_id, id AS payment_id,
+         row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, id) AS position,
+         count(*) OVER (PARTITION BY user_id) AS total
+  FROM payments
+  WHERE user_id IN (SELECT user_id FROM member_profiles WHERE kind = 'CLIENT'))
+SELECT user_id, payment_id, CAST(position AS INTEGER) AS position, total,
+       CAST(ceil(total / 10.0) AS BIGINT) AS pages
+FROM p WHERE position <= 10
+"""

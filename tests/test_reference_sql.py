@@ -32,6 +32,7 @@ CASES = {
     "payment_ledger": (catalog.payment_ledger, listings.PAYMENT_LEDGER_SQL),
     "feedback_feed": (catalog.feedback_feed, listings.FEEDBACK_FEED_SQL),
     "client_booking_pages": (catalog.client_booking_pages, listings.CLIENT_BOOKING_PAGES_SQL),
+    "client_payment_pages": (catalog.client_payment_pages, listings.CLIENT_PAYMENT_PAGES_SQL),
     "resolve_profiles": (catalog.resolve_profiles, listings.RESOLVE_PROFILES_SQL),
     "planner_directory": (catalog.planner_directory, listings.PLANNER_DIRECTORY_SQL),
     "vendor_directory": (catalog.vendor_directory, listings.VENDOR_DIRECTORY_SQL),

@@ -316,7 +316,8 @@ def patch_users(spark, path):
 
 
 def patch_vendors(spark, path):
-    return accounts.patch_vendors(_t(spark, path)).outcomes
+    return _cols(accounts.patch_vendors(_t(spark, path)).outcomes,
+                 ("seq", "outcome", "business_name", "service_type", "status"))
 
 
 def set_vendor_status(spark, path):

@@ -492,7 +492,8 @@ def patch_vendors(t: Tables) -> JobResult:
     for col_name in ("email", "phone", "is_blocked", "first_name", "last_name"):
         users = users.withColumn(col_name, F.coalesce(f"_{col_name}", col_name))
     users = users.withColumn("updated_at", F.coalesce("_at", "updated_at")).select(*t.app_users.columns)
-    return JobResult(out.select("seq", "outcome", "business_name", "service_type", "status"),
+    return JobResult(out.select("seq", "outcome", "business_name", "service_type", "status",
+                                "target_id"),
                      t.with_tables(vendor_profiles=vendors_next, app_users=users))
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
+from bazaar.functions.sequence import running
 from bazaar.plans.common import JobResult, actor_clients, new_id
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
@@ -26,8 +27,24 @@ BOOKING_COLUMNS = ("seq", "outcome", "client_id", "service_id", "service_tier_id
                    "selected_tier", "event_date", "attendees")
 
 
-def admit_bookings(t: Tables) -> JobResult:
-    """Check each request in the handler's order and add accepted ones as PENDING."""
+def vendor_status_as_of(commands: DataFrame, changes: DataFrame) -> DataFrame:
+    """(seq, _asof_status): each command's vendor status just before its seq,
+    from `changes` (vendor_id, seq, status); null when no change came earlier."""
+    points = commands.select(F.col("_vendor_id").alias("vendor_id"), "seq",
+                             F.lit(None).cast("string").alias("status"),
+                             F.lit(True).alias("_is_command"))
+    events = changes.select("vendor_id", "seq", "status", F.lit(False).alias("_is_command"))
+    swept = running(points.unionByName(events), "vendor_id", "seq", {"_asof_status": "status"},
+                    include_current=False)
+    return swept.where("_is_command").select("seq", "_asof_status")
+
+
+def admit_bookings(t: Tables, vendor_status_changes: DataFrame | None = None) -> JobResult:
+    """Check each request in the handler's order and add accepted ones as PENDING.
+
+    With `vendor_status_changes` (vendor_id, seq, status), a request sees its
+    vendor's status as of its own seq; `t` then holds the statuses before them.
+    """
     cmds = C.parse_commands(t.request_log, kinds=("book",),
                             fields=("serviceId", "serviceTierId", "selectedTier", "eventDate",
                                     "location", "attendees", "specialRequests"))
@@ -45,6 +62,9 @@ def admit_bookings(t: Tables) -> JobResult:
          .join(tiers, "service_tier_id", "left")
          .join(actor_clients(t), "actor_user_id", "left")
          .withColumn("_date", parse_event_date(C.ftext("eventDate"))))
+    if vendor_status_changes is not None:
+        c = (c.join(vendor_status_as_of(c, vendor_status_changes), "seq", "left")
+             .withColumn("_vendor_status", F.coalesce("_asof_status", "_vendor_status")))
     today = X.start_of_day(F.col("received_at"))
     outcome = C.first_failure(
         (F.col("status") != "ok", "malformed"),

@@ -6,7 +6,8 @@ seeing the tables the previous stages produced: account changes first (so
 later stages see new users and vendor statuses), then threads, bookings,
 payments and their settlement, reviews, chat, and deletions last. Effects
 across kinds follow the stage order, not seq order (a booking logged before
-its vendor's approval still sees the approval).
+its vendor's approval still sees the approval), except that bookings see each
+vendor's status as of their own seq.
 
 Each stage's changed tables are checkpointed to the shared checkpoint folder,
 which cuts the lineage so the final plan stays small and a lost executor
@@ -65,14 +66,30 @@ def replay_request_log(t: Tables, secret: str, out_path: str | None = None) -> J
     written to `out_path` when given."""
     checkpoint_root(t.app_users.sparkSession)
     outcomes: list[DataFrame] = []
+    vendors_before = t.vendor_profiles
+    status_changes: list[DataFrame] = []
     for name, job in stages(secret):
-        result = job(t)
+        if name == "admit_bookings" and status_changes:
+            # Bookings see each vendor's status as of their own seq.
+            changes = reduce(DataFrame.unionByName, status_changes)
+            booked = bookings.admit_bookings(t.with_tables(vendor_profiles=vendors_before), changes)
+            result = JobResult(booked.outcomes, t.with_tables(bookings=booked.tables.bookings))
+        else:
+            result = job(t)
         changed = {n: df.transform(checkpointed) for n, df in result.tables.items()
                    if n in SNAPSHOT_TABLES and df is not getattr(t, n)}
         t = t.with_tables(**changed)
-        if "seq" in result.outcomes.columns:
-            outcomes.append(result.outcomes.select("seq", F.lit(name).alias("job"), "outcome")
-                            .transform(checkpointed))
+        if "seq" not in result.outcomes.columns:
+            continue
+        done = result.outcomes.transform(checkpointed)
+        outcomes.append(done.select("seq", F.lit(name).alias("job"), "outcome"))
+        if name == "set_vendor_status":
+            status_changes.append(done.where("outcome = 'accepted'").select(
+                F.col("target_id").alias("vendor_id"), "seq",
+                F.col("status_after").alias("status")))
+        if name == "patch_vendors":
+            status_changes.append(done.where("outcome = 'accepted'").select(
+                F.col("target_id").alias("vendor_id"), "seq", "status"))
     if out_path:
         write_snapshot(t, out_path)
     return JobResult(reduce(DataFrame.unionByName, outcomes), t)

@@ -417,3 +417,25 @@ def test_write_result_persists_snapshot_and_rejections(spark, tmp_path):
     rejected = spark.read.parquet(f"{base}/rejected").collect()
     assert [(r.seq, r.outcome) for r in rejected] == [(2, "not_found")]
     assert load_tables(spark, f"{base}/snapshot", with_log=False).chat_threads.count() == 1
+
+
+def test_booking_sees_vendor_status_as_of_its_seq(spark):
+    from bazaar.plans import bookings
+    now = dt.datetime(2026, 11, 5, 15, 0)
+    body = {"serviceId": "s1", "serviceTierId": "t1", "selectedTier": "GOLD", "location": "x",
+            "eventDate": "2026-12-01"}
+    t = make_tables(
+        spark,
+        member_profiles=[{"id": "c1", "user_id": "u1", "kind": "CLIENT"}],
+        vendor_profiles=[{"id": "v1", "user_id": "uv", "business_name": "B", "service_type": "x",
+                          "status": "PENDING_APPROVAL"}],
+        offered_services=[{"id": "s1", "name": "S", "description": "", "base_price": 1.0,
+                           "category": "c", "vendor_id": "v1", "created_at": T0, "updated_at": T0}],
+        service_tiers=[{"id": "t1", "service_id": "s1", "tier": "BRONZE", "price": 1.0,
+                        "created_at": T0, "updated_at": T0}],
+        request_log=[log(1, "book", body, actor="u1", at=now), log(3, "book", body, actor="u1", at=now),
+                     log(5, "book", body, actor="u1", at=now)])
+    changes = spark.createDataFrame([("v1", 2, "APPROVED"), ("v1", 4, "SUSPENDED")],
+                                    "vendor_id string, seq long, status string")
+    got = {r.seq: r.outcome for r in bookings.admit_bookings(t, changes).outcomes.collect()}
+    assert got == {1: "vendor_not_approved", 3: "accepted", 5: "vendor_not_approved"}

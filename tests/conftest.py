@@ -36,4 +36,8 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return str(data_root() / "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = data_root() / "odd"
+    if not folder.exists():
+        pytest.skip(f"no odd tables under {data_root()}")
+    return str(folder)

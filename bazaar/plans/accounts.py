@@ -524,10 +524,15 @@ def delete_accounts(t: Tables) -> JobResult:
     client_gone = (c.where((F.col("kind") == "delete_client") & F.col("_known"))
                    .groupBy(F.col("target_id").alias("client_id"))
                    .agg(F.min("seq").alias("gone_at")))
+    # Only the services of vendors someone asks to delete can block; that set
+    # is small, so the bookings are filtered against it without a shuffle.
+    targeted = (c.where((F.col("kind") == "delete_vendor") & F.col("_known"))
+                .select(F.col("target_id").alias("vendor_id")).distinct())
+    targeted_services = (t.offered_services.join(targeted, "vendor_id", "left_semi")
+                         .select(F.col("id").alias("service_id"),
+                                 F.col("vendor_id").alias("target_id")))
     blockers = (t.bookings.select("client_id", "service_id")
-                .join(t.offered_services.select(F.col("id").alias("service_id"),
-                                                F.col("vendor_id").alias("target_id")),
-                      "service_id", "inner")
+                .join(targeted_services, "service_id", "inner")
                 .join(client_gone, "client_id", "left")
                 .groupBy("target_id")
                 .agg(F.max(F.coalesce("gone_at", F.lit(_NEVER).cast("long"))).alias("_free_after")))

@@ -76,3 +76,14 @@ def write_result(result: JobResult, path: str) -> str:
     result.rejected.write.parquet(f"{base}/rejected")
     write_snapshot(result.tables, f"{base}/snapshot")
     return base
+
+
+def referenced(table: DataFrame, column: str, commands: DataFrame, key: Column) -> DataFrame:
+    """Rows of a large table whose `column` some command refers to (by `key`).
+
+    Commands are few next to the snapshot, so the referenced keys are a small
+    set; semi-joining first lets adaptive execution filter the table with a
+    broadcast of those keys instead of shuffling all of it.
+    """
+    keys = commands.select(key.alias(column)).where(F.col(column).isNotNull()).distinct()
+    return table.join(keys, column, "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
-from bazaar.plans.common import JobResult, actor_clients, new_id
+from bazaar.plans.common import JobResult, actor_clients, new_id, referenced
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
 
@@ -61,7 +61,7 @@ def gateway_events(t: Tables, secret: str) -> DataFrame:
     hooks = C.parse_commands(t.request_log, kinds=("webhook",),
                              fields=("tx_ref", "status")).where(
         F.col("signature") == hmac_sha256_hex(secret, F.col("body")))
-    by_tx = (t.payments.where(F.col("transaction_id").isNotNull())
+    by_tx = (referenced(t.payments, "transaction_id", hooks, C.ftext("tx_ref"))
              .groupBy(F.col("transaction_id").alias("tx_ref"))
              .agg(F.min("id").alias("hook_payment_id")))
     hook_rows = (hooks.withColumn("tx_ref", C.ftext("tx_ref"))
@@ -76,8 +76,8 @@ def gateway_events(t: Tables, secret: str) -> DataFrame:
 
     polls = C.parse_commands(t.request_log, kinds=("verify_poll",),
                              fields=("paymentId", "tx_ref", "status"))
-    owners = t.payments.select(F.col("id").alias("poll_payment_id"),
-                               F.col("user_id").alias("owner_user_id"))
+    owners = referenced(t.payments, "id", polls, C.ftext("paymentId")).select(
+        F.col("id").alias("poll_payment_id"), F.col("user_id").alias("owner_user_id"))
     poll_rows = (polls.withColumn("poll_payment_id", C.ftext("paymentId"))
                  .join(owners, "poll_payment_id", "left")
                  .select("seq", "received_at", F.lit("poll").alias("source"),
@@ -190,8 +190,8 @@ def admit_payments(t: Tables) -> JobResult:
     """Payment requests -> PENDING gateway payments with the 10/90 split."""
     cmds = C.parse_commands(t.request_log, kinds=("pay",),
                             fields=("amount", "vendorId", "bookingId"))
-    bookings = t.bookings.select(F.col("id").alias("booking_id"),
-                                 F.col("client_id").alias("b_client_id"), "service_id")
+    bookings = referenced(t.bookings, "id", cmds, C.ftext("bookingId")).select(
+        F.col("id").alias("booking_id"), F.col("client_id").alias("b_client_id"), "service_id")
     services = t.offered_services.select(F.col("id").alias("service_id"),
                                          F.col("vendor_id").alias("s_vendor_id"))
     vendors = t.vendor_profiles.select(F.col("id").alias("vendor_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
-from bazaar.plans.common import JobResult, actor_clients, first_claims, new_id
+from bazaar.plans.common import JobResult, actor_clients, first_claims, new_id, referenced
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
 
@@ -50,9 +50,9 @@ def admit_feedback(t: Tables) -> JobResult:
     """Clients' reviews of their COMPLETED bookings; one review per user and booking."""
     cmds = C.parse_commands(t.request_log, kinds=("review",),
                             fields=("bookingId", "rating", "comment"))
-    bookings = t.bookings.select(F.col("id").alias("booking_id"),
-                                 F.col("client_id").alias("_b_client"),
-                                 F.col("status").alias("_b_status"), "service_id")
+    bookings = referenced(t.bookings, "id", cmds, C.ftext("bookingId")).select(
+        F.col("id").alias("booking_id"), F.col("client_id").alias("_b_client"),
+        F.col("status").alias("_b_status"), "service_id")
     services = t.offered_services.select(F.col("id").alias("service_id"),
                                          F.col("vendor_id").alias("_vendor_id"))
     vendors = t.vendor_profiles.select(F.col("id").alias("_vendor_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
 from bazaar.functions.sequence import running
-from bazaar.plans.common import JobResult, actor_clients, new_id
+from bazaar.plans.common import JobResult, actor_clients, new_id, referenced
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
 
@@ -48,13 +48,13 @@ def admit_bookings(t: Tables, vendor_status_changes: DataFrame | None = None) ->
     cmds = C.parse_commands(t.request_log, kinds=("book",),
                             fields=("serviceId", "serviceTierId", "selectedTier", "eventDate",
                                     "location", "attendees", "specialRequests"))
-    services = t.offered_services.select(F.col("id").alias("service_id"),
-                                         F.col("vendor_id").alias("_vendor_id"),
-                                         F.lit(True).alias("_service_found"))
+    services = referenced(t.offered_services, "id", cmds, C.ftext("serviceId")).select(
+        F.col("id").alias("service_id"), F.col("vendor_id").alias("_vendor_id"),
+        F.lit(True).alias("_service_found"))
     vendors = t.vendor_profiles.select(F.col("id").alias("_vendor_id"),
                                        F.col("status").alias("_vendor_status"))
-    tiers = t.service_tiers.select(F.col("id").alias("service_tier_id"),
-                                   F.col("service_id").alias("_tier_service"))
+    tiers = referenced(t.service_tiers, "id", cmds, C.ftext("serviceTierId")).select(
+        F.col("id").alias("service_tier_id"), F.col("service_id").alias("_tier_service"))
     c = (cmds.withColumn("service_id", C.ftext("serviceId"))
          .withColumn("service_tier_id", C.ftext("serviceTierId"))
          .join(services, "service_id", "left")

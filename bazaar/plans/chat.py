@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.plans.common import JobResult, new_id
+from bazaar.plans.common import JobResult, new_id, referenced
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
 
@@ -59,8 +59,10 @@ def store_messages(t: Tables) -> JobResult:
 
 def check_receipts(cmds: DataFrame, messages: DataFrame) -> DataFrame:
     """Outcome of each parsed read_receipt command."""
+    named = messages if cmds.isStreaming else referenced(messages, "id", cmds,
+                                                         C.ftext("messageId"))
     c = (cmds.withColumn("message_id", C.ftext("messageId"))
-         .join(messages.select(F.col("id").alias("message_id"), F.lit(True).alias("_found")),
+         .join(named.select(F.col("id").alias("message_id"), F.lit(True).alias("_found")),
                "message_id", "left"))
     outcome = C.first_failure(
         (F.col("status") != "ok", "malformed"),

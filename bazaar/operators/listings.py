@@ -99,8 +99,12 @@ def vendor_listing(t: Tables, business_name=None, service_type=None, status=None
 
 # ------------------------------------------------------------ payments
 
-def _booking_context(t: Tables) -> DataFrame:
-    """booking id -> event date, location, status, service and its vendor."""
+def _booking_context(t: Tables, for_rows: DataFrame | None = None) -> DataFrame:
+    """booking id -> event date, location, status, service and its vendor.
+
+    With `for_rows` (a filtered listing with a booking_id column) only the
+    bookings those rows name are looked up.
+    """
     services = t.offered_services.select(F.col("id").alias("b_service_id"),
                                          F.col("name").alias("service_name"),
                                          F.col("base_price").alias("service_price"),
@@ -108,7 +112,11 @@ def _booking_context(t: Tables) -> DataFrame:
     vendors = t.vendor_profiles.select(F.col("id").alias("s_vendor_id"),
                                        F.col("business_name").alias("vendor_business_name"),
                                        F.col("user_id").alias("vendor_user_id"))
-    return (t.bookings.select(F.col("id").alias("b_id"), F.col("event_date").alias("b_event_date"),
+    bookings = t.bookings
+    if for_rows is not None:
+        bookings = bookings.join(for_rows.select(F.col("booking_id").alias("id"))
+                                 .where(F.col("id").isNotNull()).distinct(), "id", "left_semi")
+    return (bookings.select(F.col("id").alias("b_id"), F.col("event_date").alias("b_event_date"),
                               F.col("location").alias("b_location"),
                               F.col("status").alias("b_status"),
                               F.col("service_id").alias("b_service_id"))
@@ -132,7 +140,8 @@ def payment_report(t: Tables, start=None, end=None, status=None, method=None) ->
     p = filter_payments(t.payments, start, end, status, method)
     payer = _users(t, "p_", "first_name", "last_name", "email")
     recipient = _users(t, "r_", "first_name", "last_name", "email")
-    ctx = _booking_context(t).select("b_id", "b_event_date", "service_name", "vendor_business_name")
+    ctx = _booking_context(t, p).select("b_id", "b_event_date", "service_name",
+                                        "vendor_business_name")
     return (p.join(payer, F.col("user_id") == F.col("p_id"), "left")
             .join(recipient, F.col("recipient_id") == F.col("r_id"), "left")
             .join(ctx, F.col("booking_id") == F.col("b_id"), "left")
@@ -162,7 +171,7 @@ def payment_search(t: Tables, status=None, amount_gte=None, amount_lte=None) ->
     if amount_lte is not None:
         p = p.where(F.col("amount") <= F.lit(float(amount_lte)))
     cols = ("first_name", "last_name", "email", "avatar")
-    ctx = _booking_context(t).select("b_id", "b_event_date", "service_name")
+    ctx = _booking_context(t, p).select("b_id", "b_event_date", "service_name")
     booking = F.when(F.col("booking_id").isNotNull(), F.struct(
         F.col("booking_id").alias("id"), F.col("b_event_date").alias("event_date"),
         X.or_default("service_name", "Unknown Service").alias("service_name")))
@@ -258,7 +267,7 @@ def feedback_search(t: Tables, rating=None, comment=None) -> DataFrame:
     if comment:
         f = f.where(F.col("comment").isNotNull() & X.contains_ci("comment", comment))
     cols = ("first_name", "last_name", "avatar", "role")
-    ctx = _booking_context(t).select("b_id", "b_event_date", "service_name")
+    ctx = _booking_context(t, f).select("b_id", "b_event_date", "service_name")
     booking = F.when(F.col("b_id").isNotNull(), F.struct(
         F.col("b_id").alias("id"), F.col("b_event_date").alias("event_date"), "service_name"))
     return (f.join(_users(t, "f_", *cols), F.col("from_user_id") == F.col("f_id"), "left")

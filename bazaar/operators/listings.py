@@ -82,7 +82,9 @@ def vendor_directory(t: Tables, vendor_id=None) -> DataFrame:
 def vendor_listing(t: Tables, business_name=None, service_type=None, status=None) -> DataFrame:
     """Vendors with contact fields, stored rating and service count."""
     vendors = vendor_filters(t.vendor_profiles, business_name, service_type, status)
-    counts = (t.offered_services.groupBy(F.col("vendor_id").alias("id"))
+    ids = vendors.select(F.col("id").alias("vendor_id"))
+    counts = (t.offered_services.join(ids, "vendor_id", "left_semi")
+              .groupBy(F.col("vendor_id").alias("id"))
               .agg(F.count(F.lit(1)).alias("service_count")))
     users = _users(t, "u_", "email", "first_name", "last_name", "phone", "is_blocked",
                    "created_at")

@@ -313,12 +313,15 @@ def live_ratings(feedback: DataFrame) -> DataFrame:
 def vendor_scorecard(t: Tables, business_name=None, service_type=None, status=None) -> DataFrame:
     """Per matching vendor: live rating as 1-decimal text, service count and price range."""
     vendors = vendor_filters(t.vendor_profiles, business_name, service_type, status)
-    services = (t.offered_services.groupBy("vendor_id")
+    # Children are aggregated only for the vendors that passed the filters.
+    ids = vendors.select(F.col("id").alias("vendor_id"))
+    services = (t.offered_services.join(ids, "vendor_id", "left_semi").groupBy("vendor_id")
                 .agg(F.count(F.lit(1)).alias("service_count"),
                      F.min("base_price").alias("lo"), F.max("base_price").alias("hi")))
     users = t.app_users.select(F.col("id").alias("user_id"), "first_name", "last_name", "email",
                                "phone", "avatar", F.col("created_at").alias("user_created_at"))
-    return (vendors.join(live_ratings(t.feedback).withColumnRenamed("vendor_id", "id"), "id", "left")
+    ratings = live_ratings(t.feedback.join(ids, "vendor_id", "left_semi"))
+    return (vendors.join(ratings.withColumnRenamed("vendor_id", "id"), "id", "left")
             .join(services.withColumnRenamed("vendor_id", "id"), "id", "left")
             .join(users, "user_id", "left")
             .select("id", "business_name", "description", "service_type", "status",

@@ -276,13 +276,16 @@ def client_scorecard(t: Tables, first_name: str | None = None, last_name: str |
     users = t.app_users.select(F.col("id").alias("user_id"), "first_name", "last_name", "email",
                                "phone", "avatar", "created_at", "is_blocked", "is_reported")
     users = _user_filters(users, first_name=first_name, last_name=last_name, email=email)
-    spent = (t.payments.where(F.col("status") == "COMPLETED").groupBy("client_id")
-             .agg(money_sum("amount").alias("total_spent")))
-    counts = t.bookings.groupBy("client_id").agg(
+    clients = t.clients.select(F.col("id").alias("client_id"), "user_id") \
+        .join(users, "user_id", "inner")
+    # Children are aggregated only for the clients that passed the filters.
+    ids = clients.select("client_id")
+    spent = (t.payments.where(F.col("status") == "COMPLETED").join(ids, "client_id", "left_semi")
+             .groupBy("client_id").agg(money_sum("amount").alias("total_spent")))
+    counts = t.bookings.join(ids, "client_id", "left_semi").groupBy("client_id").agg(
         F.count(F.lit(1)).alias("total_bookings"),
         *[F.count_if(F.col("status") == s).alias(s.lower()) for s in X.BOOKING_STATUSES])
-    return (t.clients.select(F.col("id").alias("client_id"), "user_id")
-            .join(users, "user_id", "inner")
+    return (clients
             .join(spent, "client_id", "left")
             .join(counts, "client_id", "left")
             .select("client_id", "user_id", "first_name", "last_name", "email", "phone", "avatar",

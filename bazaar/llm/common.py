@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar.session import scratch_path
 
@@ -14,6 +16,8 @@ LOWEST_ID = -(1 << 63)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of `folder`. Python workers will look for this package where the driver found it."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -28,6 +32,12 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def schema_with(df: DataFrame, **added: str) -> T.StructType:
+    """The schema of `df` followed by new columns, given as name and type."""
+    fields = [T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in added.items()]
+    return T.StructType([*df.schema.fields, *fields])
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

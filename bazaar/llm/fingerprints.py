@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import LOWEST_ID, range_index, read_table, text_or_empty
+from bazaar.llm.common import LOWEST_ID, range_index, read_table, schema_with, text_or_empty
 from bazaar.llm.words import Words, blocks, line_offsets
 
 LANES = 256
@@ -86,7 +86,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     Every row gives one row. A column named fingerprint is replaced.
     """
     docs = docs.drop("fingerprint")
-    schema = docs.schema.add("fingerprint", "string")
+    schema = schema_with(docs, fingerprint="string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

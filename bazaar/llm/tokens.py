@@ -29,7 +29,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.llm.common import read_table
+from bazaar.llm.common import read_table, schema_with
 
 #: Entries kept in each table of words already encoded; a full table starts anew.
 REMEMBERED = 500_000
@@ -226,7 +226,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """
     docs = docs.drop("tokens", "decoded")
     name = ship(docs.sparkSession, path)
-    schema = docs.schema.add("tokens", "array<int>").add("decoded", "string")
+    schema = schema_with(docs, tokens="array<int>", decoded="string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shipped_tokenizer(name)

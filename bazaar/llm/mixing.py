@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from bazaar.llm.common import read_table, staged, text_or_empty
 
 SEED = 17
+#: Mean of the largest Poisson distribution that is inverted at once. A higher rate is the sum of several draws.
+LARGEST_RATE = 32
 #: Most sources whose rates are sent to every task; with more of them, the tables are joined by shuffling.
 BROADCAST_SOURCES = 10_000
 
@@ -42,7 +44,7 @@ def cumulative_poisson(rate: Column) -> Column:
 
 def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
                  total_bytes: float | None = None) -> DataFrame:
-    """mix_source, bytes, rate and cumulative counts of each source.
+    """mix_source, bytes and rate of each source, and its draws: their number and cumulative distribution.
 
     weights: each source's share of the result's bytes, in any unit; a source that it
     leaves out gets none. By default all sources weigh the same. total_bytes: size of the
@@ -62,7 +64,8 @@ def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | None = N
     rate = F.coalesce(F.try_divide(weight * target, F.col("all_weights") * F.col("bytes")), F.lit(0.0))
     # `whole` is one row.
     return (sizes.crossJoin(F.broadcast(whole)).select("mix_source", "bytes", rate.alias("rate"))
-            .withColumn("cumulative", cumulative_poisson(F.col("rate"))))
+            .withColumn("draws", F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_RATE)).cast("int"))
+            .withColumn("cumulative", cumulative_poisson(F.col("rate") / F.col("draws"))))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
@@ -74,15 +77,20 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     A column named copy is replaced.
     """
     docs = docs.drop("copy")
-    rates = staged(source_rates(docs, weights, total_bytes), "source-rates").select("mix_source", "cumulative")
+    rates = staged(source_rates(docs, weights, total_bytes), "source-rates").select("mix_source", "draws", "cumulative")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-    count = F.size(F.filter("cumulative", lambda c: c <= F.col("draw")))
-    drawn = (docs.join(rates, docs["source"].eqNullSafe(rates["mix_source"])).withColumn("draw", draw)
-             .select(*[docs[c] for c in docs.columns], count.alias("times")).where("times > 0"))
+
+    def drawn(count: Column, i: Column) -> Column:
+        chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), i, "row_hash"), 11) / float(1 << 53)
+        return count + F.size(F.filter("cumulative", lambda c: c <= chance))
+
+    times = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), drawn)
+    counted = (docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+               .join(rates, docs["source"].eqNullSafe(rates["mix_source"]))
+               .select(*[docs[c] for c in docs.columns], times.alias("times")).where("times > 0"))
     order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return (drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).drop("times")
+    return (counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).drop("times")
             .withColumn("order", order).repartition("order").sortWithinPartitions("order").drop("order"))
 
 

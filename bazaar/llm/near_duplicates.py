@@ -235,15 +235,8 @@ def confirmed_links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     return first.union(_compare(again.select("part", "bin", "node", "label", "text")))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for each row.
-
-    A text's set holds its distinct SHINGLE_WORDS-word shingles; a shorter text is one
-    shingle. component_id is the least doc_id that links lead to; kept marks the row
-    with that id. Null texts and texts without words have no shingles and no links. Rows
-    that repeat an id and a text are alike. A null doc_id takes part, but never
-    names a component unless all its ids are null.
-    """
+def grouped_rows(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, n_shingles and component_id for each row; see `near_duplicates`."""
     signed = staged(signatures(docs), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.any_value("hashes").alias("hashes"), F.any_value("sketch").alias("sketch"), F.min(F.struct("doc_id", "text_hash")).alias("first"))
@@ -255,12 +248,41 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         chosen.hint("shuffle_hash"), (F.xxhash64("text") == F.col("first_hash")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("node", "text"))
     links = components(confirmed_links(texts, clusters))
-    rows = (signed.select("doc_id", "n_shingles", "node").join(links, "node", "left")
+    rows = (signed.select("doc_id", "text_hash", "n_shingles", "node").join(links, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
     least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return (rows.join(least, "root", "left")
             .withColumn("component_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .select("doc_id", "text_hash", "n_shingles", "component_id"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for each row.
+
+    A text's set holds its distinct SHINGLE_WORDS-word shingles; a shorter text is one
+    shingle. component_id is the least doc_id that links lead to; kept marks the rows
+    with that id. Null texts and texts without words have no shingles and no links. Rows
+    that repeat an id and a text are alike. A null doc_id takes part, but never
+    names a component unless all its ids are null.
+    """
+    return grouped_rows(docs).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """`docs` with one row of each group of near duplicates: the one with the least doc_id.
+
+    Texts without words have no duplicates but repeated rows, of which one stays.
+    """
+    rows = grouped_rows(docs)
+    group = F.when(F.col("n_shingles") > 0, F.struct("component_id", F.lit(None).cast("long").alias("own"))).otherwise(
+        F.struct("component_id", F.col("text_hash").alias("own")))
+    kept = (rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(group.alias("group"))
+            .agg(F.min("text_hash").alias("kept_hash"))
+            .select(F.col("group.component_id").alias("kept_id"), "kept_hash"))
+    match = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
+    return (docs.join(kept.hint("shuffle_hash"), match).dropDuplicates(["kept_id", "kept_hash"])
+            .select(*[docs[c] for c in docs.columns]))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import documents, listings, reports, topk
 from bazaar.operators.paging import Sort, paginate
 from bazaar.plans import accounts, bookings, chat, dashboards, maintenance, payments, replay, reviews
+from bazaar.plans.common import write_result
 from bazaar.session import scratch_path
 from bazaar.sources import commands
 from bazaar.streaming import streams
@@ -253,120 +254,134 @@ def conversation_inbox(spark, path):
 
 # ------------------------------------------------------------ change jobs
 
-def _cols(df: DataFrame, columns) -> DataFrame:
-    return df.select(*columns)
+def _applied(spark, path, job, columns=None, **options) -> DataFrame:
+    """Run a change job, write its outcomes, rejections and changed tables to a
+    new folder under the shared checkpoint root, and return the written outcomes."""
+    before = _t(spark, path)
+    result = job(before, **options)
+    out = write_result(result, scratch_path(spark, job.__name__), before)
+    outcomes = spark.read.schema(result.outcomes.schema).parquet(f"{out}/outcomes")
+    return outcomes.select(*columns) if columns else outcomes
+
+
+def _reported(df: DataFrame, name: str) -> DataFrame:
+    """Write a report to a new folder under the shared checkpoint root and return it as written."""
+    out = scratch_path(df.sparkSession, name)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
 
 
 def read_commands(spark, path):
-    return commands.read_commands(_t(spark, path).request_log)
+    log = _t(spark, path).request_log
+    commands.write_command_tables(log, scratch_path(spark, "commands"))
+    return commands.read_commands(log)
 
 
 def verify_webhooks(spark, path):
-    return payments.verify_webhooks(_t(spark, path), WEBHOOK_SECRET)
+    return _reported(payments.verify_webhooks(_t(spark, path), WEBHOOK_SECRET), "verify_webhooks")
 
 
 def reconcile_payments(spark, path):
-    out = payments.reconcile_payments(_t(spark, path), WEBHOOK_SECRET).outcomes
-    return _cols(out, ("seq", "source", "outcome", "payment_id", "new_status"))
+    return _applied(spark, path, payments.reconcile_payments,
+                    ("seq", "source", "outcome", "payment_id", "new_status"),
+                    secret=WEBHOOK_SECRET)
 
 
 def confirm_bookings(spark, path):
-    return payments.confirm_bookings(_t(spark, path), WEBHOOK_SECRET)
+    return _reported(payments.confirm_bookings(_t(spark, path), WEBHOOK_SECRET), "confirm_bookings")
 
 
 def settle_payments(spark, path):
-    out = payments.settle_payments(_t(spark, path), WEBHOOK_SECRET).outcomes
-    return _cols(out, ("payment_id", "status", "ever_completed", "booking_id", "booking_status"))
+    return _applied(spark, path, payments.settle_payments,
+                    ("payment_id", "status", "ever_completed", "booking_id", "booking_status"),
+                    secret=WEBHOOK_SECRET)
 
 
 def admit_payments(spark, path):
-    return _cols(payments.admit_payments(_t(spark, path)).outcomes, payments.ADMIT_PAYMENTS_COLUMNS)
+    return _applied(spark, path, payments.admit_payments, payments.ADMIT_PAYMENTS_COLUMNS)
 
 
 def checkout_requests(spark, path):
-    return _cols(payments.checkout_requests(_t(spark, path)).outcomes, payments.CHECKOUT_COLUMNS)
+    return _applied(spark, path, payments.checkout_requests, payments.CHECKOUT_COLUMNS)
 
 
 def admit_bookings(spark, path):
-    return _cols(bookings.admit_bookings(_t(spark, path)).outcomes, bookings.BOOKING_COLUMNS)
+    return _applied(spark, path, bookings.admit_bookings, bookings.BOOKING_COLUMNS)
 
 
 def admit_feedback(spark, path):
-    return _cols(reviews.admit_feedback(_t(spark, path)).outcomes, reviews.FEEDBACK_COLUMNS)
+    return _applied(spark, path, reviews.admit_feedback, reviews.FEEDBACK_COLUMNS)
 
 
 def rerate_after_reviews(spark, path):
-    return reviews.rerate_after_reviews(_t(spark, path))
+    return _reported(reviews.rerate_after_reviews(_t(spark, path)), "rerate_after_reviews")
 
 
 def refresh_vendor_ratings(spark, path):
-    return _cols(reviews.refresh_vendor_ratings(_t(spark, path)).outcomes, ("vendor_id", "rating"))
+    return _applied(spark, path, reviews.refresh_vendor_ratings, ("vendor_id", "rating"))
 
 
 def register_users(spark, path):
-    return accounts.register_users(_t(spark, path)).outcomes
+    return _applied(spark, path, accounts.register_users)
 
 
 def create_accounts(spark, path):
-    return accounts.create_accounts(_t(spark, path)).outcomes
+    return _applied(spark, path, accounts.create_accounts)
 
 
 def patch_users(spark, path):
-    return accounts.patch_users(_t(spark, path)).outcomes
+    return _applied(spark, path, accounts.patch_users)
 
 
 def patch_vendors(spark, path):
-    return _cols(accounts.patch_vendors(_t(spark, path)).outcomes,
-                 ("seq", "outcome", "business_name", "service_type", "status"))
+    return _applied(spark, path, accounts.patch_vendors,
+                    ("seq", "outcome", "business_name", "service_type", "status"))
 
 
 def set_vendor_status(spark, path):
-    return _cols(accounts.set_vendor_status(_t(spark, path)).outcomes,
-                 ("seq", "outcome", "status_after"))
+    return _applied(spark, path, accounts.set_vendor_status, ("seq", "outcome", "status_after"))
 
 
 def moderate_users(spark, path):
-    return accounts.moderate_users(_t(spark, path)).outcomes
+    return _applied(spark, path, accounts.moderate_users)
 
 
 def delete_accounts(spark, path):
-    return accounts.delete_accounts(_t(spark, path)).outcomes
+    return _applied(spark, path, accounts.delete_accounts)
 
 
 def start_conversations(spark, path):
-    return accounts.start_conversations(_t(spark, path)).outcomes
+    return _applied(spark, path, accounts.start_conversations)
 
 
 def backfill_base_price(spark, path):
-    return _cols(maintenance.backfill_base_price(_t(spark, path)).outcomes,
-                 ("id", "base_price", "changed"))
+    return _applied(spark, path, maintenance.backfill_base_price, ("id", "base_price", "changed"))
 
 
 def backfill_tiers(spark, path):
-    return _cols(maintenance.backfill_tiers(_t(spark, path)).outcomes,
-                 ("service_id", "tier", "price", "description"))
+    return _applied(spark, path, maintenance.backfill_tiers,
+                    ("service_id", "tier", "price", "description"))
 
 
 def payout_accounts(spark, path):
-    return maintenance.payout_accounts(_t(spark, path))
+    return _reported(maintenance.payout_accounts(_t(spark, path)), "payout_accounts")
 
 
 def check_constraints(spark, path):
-    return maintenance.check_constraints(_t(spark, path))
+    return _reported(maintenance.check_constraints(_t(spark, path)), "check_constraints")
 
 
 def store_messages(spark, path):
-    return _cols(chat.store_messages(_t(spark, path)).outcomes, chat.MESSAGE_COLUMNS)
+    return _applied(spark, path, chat.store_messages, chat.MESSAGE_COLUMNS)
 
 
 def apply_read_receipts(spark, path):
-    return _cols(chat.apply_read_receipts(_t(spark, path)).outcomes,
-                 ("message_id", "read", "last_seen", "receipts"))
+    return _applied(spark, path, chat.apply_read_receipts,
+                    ("message_id", "read", "last_seen", "receipts"))
 
 
 def apply_presence_events(spark, path):
-    return _cols(chat.apply_presence_events(_t(spark, path)).outcomes,
-                 ("user_id", "is_online", "last_seq"))
+    return _applied(spark, path, chat.apply_presence_events, ("user_id", "is_online", "last_seq"))
 
 
 # ------------------------------------------------------------ streams

@@ -99,13 +99,18 @@ def number_text(x) -> Column:
     """A double in shortest round-trip decimal form, with no exponent and no
     trailing '.0' (900 -> '900', 950.5 -> '950.5', 1e7 -> '10000000')."""
     x = col(x)
-    plain = x.cast("string").try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), "\\.$", "")
-    # Values too large or too small for decimal(38,18) keep Spark's own text.
-    return F.when(x.isNull(), F.lit(None).cast("string")) \
-        .when(plain.isNull(), x.cast("string")) \
-        .when(stripped == "-0", F.lit("0")) \
-        .otherwise(stripped)
+    text = F.abs(x).cast("string")
+    mantissa = F.split_part(text, F.lit("E"), F.lit(1))
+    power = F.coalesce(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))
+    whole, part = (F.split_part(mantissa, F.lit("."), F.lit(i)) for i in (1, 2))
+    digits = F.concat(whole, part)
+    point = F.length(whole) + power  # digits before the decimal point
+    left = F.when(point <= 0, F.lit("0")).otherwise(F.rpad(F.substring(digits, F.lit(1), point), point, "0"))
+    right = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(
+        F.substring(digits, point + 1, F.length(digits)))
+    shown = F.regexp_replace(F.concat(left, F.lit("."), right), "\\.?0*$", "")
+    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("string")).otherwise(
+        F.concat(F.when(x < 0, "-").otherwise(""), shown))
 
 
 def price_range(lo, hi) -> Column:

@@ -4,10 +4,8 @@ A plain window `partitionBy(key).orderBy(seq)` sends every row of a key to
 one task, so a key holding a third of the rows becomes one huge sorted
 partition. These helpers compute the same running value in two levels:
 
-1. the input is checkpointed once and counted; a small input (at most
-   SMALL_ROWS rows) simply uses one window per key. A larger one is cut into
-   seq buckets (a fixed number of equal ranges between its smallest and
-   largest seq);
+1. the input is checkpointed once and cut into seq buckets at the quantiles of
+   its seq values, so a few far-off values don't empty the other buckets;
 2. each (key, bucket) is summarised by one aggregate (combined map-side);
 3. a window over a key's bucket summaries gives the value carried into each
    bucket (at most `buckets` rows per key);
@@ -26,20 +24,18 @@ from pyspark.sql import functions as F
 
 from bazaar.session import checkpointed
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 256
 
-# Inputs up to this many rows use one plain per-key window: even if every row
-# shared one key, a task would hold at most this many.
-SMALL_ROWS = 1_000_000
 
-
-def _bucketed(df: DataFrame, order: str, buckets: int, lo, hi) -> DataFrame:
-    """Add `_bucket`: the row's seq range between the input's min and max."""
-    if lo is None:
-        return df.withColumn("_bucket", F.lit(0).cast("long"))
-    width = float(hi - lo + 1)
-    bucket = F.floor((F.col(order) - F.lit(lo)).cast("double") * F.lit(buckets / width))
-    return df.withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(0).cast("long")))
+def range_index(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending `bounds` are at or below `value`, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+    table = F.array(*[F.lit(b).cast("long") for b in bounds])
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]), F.lit(0),
+        lambda at, step: F.when(F.get(table, at + step - 1) <= value, at + step).otherwise(at))
 
 
 def _agg(how: str, value: Column, order: Column) -> Column:
@@ -69,27 +65,19 @@ def _combine(how: str, inside: Column, carried: Column) -> Column:
 
 
 def running(df: DataFrame, keys, order: str, values: dict[str, str], how: str = "last",
-            include_current: bool = True, buckets: int = DEFAULT_BUCKETS,
-            small_rows: int = SMALL_ROWS) -> DataFrame:
+            include_current: bool = True, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add one column per `values` entry (output name -> input column): per key,
     over rows in `order`, the running `how` of the input ('last' non-null value,
     'max' or 'sum'), up to and including the current row or only rows before it.
-
-    When the whole input has at most `small_rows` rows (counted, not assumed),
-    no key can outgrow a task, and a plain per-key window is used.
+    A sum over no rows is 0.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    # The input is used up to three times (bounds and size, bucket summaries,
-    # rows), so it is materialised once in the shared checkpoint folder.
+    # The input is used up to three times (bounds, bucket summaries, rows), so it
+    # is materialised once in the shared checkpoint folder.
     df = checkpointed(df)
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
     frame = (Window.unboundedPreceding, 0 if include_current else -1)
-    if n <= small_rows:
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(*frame)
-        for o, v in values.items():
-            df = df.withColumn(o, _window_value(how, F.col(v), w))
-        return df
-    b = _bucketed(df, order, buckets, lo, hi)
+    cuts = df.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.1 / buckets)
+    b = df.withColumn("_bucket", range_index(F.col(order), sorted({int(x) for x in cuts})))
     summary = (b.groupBy(*keys, "_bucket")
                .agg(*[_agg(how, F.col(v), F.col(order)).alias(f"_bv_{o}")
                       for o, v in values.items()]))

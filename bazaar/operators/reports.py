@@ -2,8 +2,7 @@
 
 Every report is one declarative plan. Aggregations run as partial (map-side)
 then final hash aggregates, so a hot key such as the platform's largest vendor
-is combined inside each task before anything is shuffled. Money totals are
-summed as decimals so that the result does not depend on partitioning.
+is combined inside each task before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from bazaar.sources.tables import Tables
 
 
 def money_sum(c) -> Column:
-    """Order-independent sum of a double money column, as a double."""
-    return F.sum(X.col(c).cast("decimal(30,10)")).cast("double")
+    """Sum of a money column."""
+    return F.sum(X.col(c))
 
 
 def _as_of(as_of) -> Column:
@@ -126,7 +125,7 @@ def payments_by_method(t: Tables) -> DataFrame:
     """
     exact = (t.payments.groupBy("method")
              .agg(F.count(F.lit(1)).alias("n"),
-                  F.sum(F.col("amount").cast("decimal(30,10)")).alias("s")))
+                  F.sum("amount").alias("s")))
     return (exact.groupBy(X.ci_key("method").alias("k"))
             .agg(F.upper(F.min(F.col("method"))).alias("method"),
                  F.sum("n").alias("count"), F.sum("s").cast("double").alias("total"))

@@ -140,7 +140,7 @@ def top_rated_vendors(t: Tables, k: int = 10) -> DataFrame:
              .agg(F.avg("rating").alias("avg"), F.count(F.lit(1)).alias("review_count")))
     vendors = t.vendor_profiles.select(F.col("id").alias("vendor_id"), "business_name")
     return (stats.join(vendors, "vendor_id", "inner")
-            .select("vendor_id", "business_name", X.to_fixed("avg", 4).alias("average_rating"),
+            .select("vendor_id", "business_name", F.round("avg", 4).alias("average_rating"),
                     "review_count")
             .orderBy(F.col("average_rating").desc(), F.col("vendor_id").asc()).limit(k))
 

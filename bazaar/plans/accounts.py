@@ -186,10 +186,11 @@ def moderate_users(t: Tables) -> JobResult:
             F.coalesce(F.col("_reported0"), F.lit(False)) | F.col("_any_report"))))
     final = (out.where(F.col("user_id").isNotNull()).groupBy("user_id")
              .agg(F.max_by("is_blocked", "seq").alias("_b"), F.max_by("is_reported", "seq").alias("_r"),
-                  F.max_by("received_at", "seq").alias("_at")))
+                  F.max_by("received_at", F.when(F.col("outcome") == "accepted", F.col("seq"))).alias("_at")))
     users = (t.app_users.join(final.withColumnRenamed("user_id", "id"), "id", "left")
              .withColumn("is_blocked", F.coalesce("_b", "is_blocked"))
              .withColumn("is_reported", F.coalesce("_r", "is_reported"))
+             .withColumn("updated_at", F.coalesce("_at", "updated_at"))
              .select(*t.app_users.columns))
     return JobResult(out.select("seq", "outcome", "user_id", "is_blocked", "is_reported"),
                      t.with_tables(app_users=users))
@@ -420,7 +421,7 @@ def _apply_user_patches(t: Tables, out: DataFrame) -> DataFrame:
     last = edits.groupBy("user_id").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_{c}")
           for c in ("email", "first_name", "last_name", "phone", "is_blocked")],
-        F.max("received_at").alias("_at"))
+        F.max_by("received_at", "seq").alias("_at"))
     users = t.app_users.join(last.withColumnRenamed("user_id", "id"), "id", "left")
     for c in ("email", "first_name", "last_name", "phone", "is_blocked"):
         users = users.withColumn(c, F.coalesce(f"_{c}", c))
@@ -487,7 +488,7 @@ def patch_vendors(t: Tables) -> JobResult:
     ulast = user_edits.groupBy("user_id").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_{c}")
           for c in ("email", "phone", "is_blocked", "first_name", "last_name")],
-        F.max("received_at").alias("_at"))
+        F.max_by("received_at", "seq").alias("_at"))
     users = t.app_users.join(ulast.withColumnRenamed("user_id", "id"), "id", "left")
     for col_name in ("email", "phone", "is_blocked", "first_name", "last_name"):
         users = users.withColumn(col_name, F.coalesce(f"_{col_name}", col_name))

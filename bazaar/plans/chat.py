@@ -88,6 +88,7 @@ def apply_read_receipts(t: Tables) -> JobResult:
                 .withColumn("read", F.when(F.col("_seen").isNotNull(), F.lit(True))
                             .otherwise(F.col("read")))
                 .withColumn("last_seen", F.coalesce("_seen", "last_seen"))
+                .withColumn("updated_at", F.coalesce("_seen", "updated_at"))
                 .select(*t.chat_messages.columns))
     return JobResult(state.withColumn("outcome", F.lit("accepted")),
                      t.with_tables(chat_messages=messages))
@@ -103,15 +104,18 @@ def presence_state(events: DataFrame) -> DataFrame:
 def presence_events(log: DataFrame) -> DataFrame:
     return (log.where(F.col("kind").isin("connect", "disconnect")
                       & F.col("actor_user_id").isNotNull())
-            .select("seq", "kind", "actor_user_id"))
+            .select("seq", "kind", "actor_user_id", "received_at"))
 
 
 def apply_presence_events(t: Tables) -> JobResult:
     # Duplicate deliveries share a seq and kind, so max_by and max are unchanged by them.
-    state = presence_state(presence_events(t.request_log))
-    users = (t.app_users.join(state.select(F.col("user_id").alias("id"),
-                                           F.col("is_online").alias("_online")), "id", "left")
+    events = presence_events(t.request_log)
+    state = presence_state(events)
+    last = events.groupBy(F.col("actor_user_id").alias("id")).agg(
+        (F.max_by("kind", "seq") == "connect").alias("_online"), F.max_by("received_at", "seq").alias("_at"))
+    users = (t.app_users.join(last, "id", "left")
              .withColumn("is_online", F.coalesce("_online", "is_online"))
+             .withColumn("updated_at", F.coalesce("_at", "updated_at"))
              .select(*t.app_users.columns))
     return JobResult(state.withColumn("outcome", F.lit("accepted")), t.with_tables(app_users=users))
 

@@ -57,5 +57,5 @@ def all_bundles(t: Tables, as_of: dt.datetime | None = None) -> DataFrame:
     for kind in BUNDLES:
         for part, df in dashboard(t, kind, as_of).items():
             parts.append(df.select(F.lit(kind).alias("bundle"), F.lit(part).alias("part"),
-                                   F.to_json(F.struct(*df.columns)).alias("row")))
+                                   F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")))
     return reduce(DataFrame.unionByName, parts)

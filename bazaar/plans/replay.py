@@ -34,7 +34,7 @@ def _subaccount_results(t: Tables) -> JobResult:
                             fields=("vendorId", "subaccountId"))
     ok = (F.col("status") == "ok") & C.given("subaccountId")
     out = cmds.withColumn("outcome", F.when(ok, F.lit("accepted")).otherwise(F.lit("malformed")))
-    results = out.where(ok).select(C.ftext("vendorId").alias("vendor_id"),
+    results = out.where(ok).select("seq", C.ftext("vendorId").alias("vendor_id"),
                                    C.ftext("subaccountId").alias("subaccount_id"), "received_at")
     return JobResult(out.select("seq", "outcome"), maintenance.store_subaccount_results(t, results))
 

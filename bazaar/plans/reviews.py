@@ -66,7 +66,7 @@ def admit_feedback(t: Tables) -> JobResult:
          .join(vendors, "_vendor_id", "left"))
     pre = C.first_failure(
         (F.col("status") != "ok", "malformed"),
-        (C.is_missing("bookingId") | C.is_missing("rating"), "missing_fields"),
+        (C.is_missing("bookingId", false=False) | C.is_missing("rating", false=False), "missing_fields"),
         (F.col("_rating").isNull() | (F.col("_rating") < 1) | (F.col("_rating") > 5),
          "invalid_rating"),
         (F.col("actor_client_id").isNull(), "no_client"),

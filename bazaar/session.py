@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,11 +22,14 @@ BASE_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "bazaar",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's settings.
+
+    shuffle_partitions stays as the session has it unless given.
+    """
+    own = {"spark.sql.shuffle.partitions": str(shuffle_partitions)} if shuffle_partitions else {}
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**BASE_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
-                       **(extra or {})}.items():
+    for key, value in {**BASE_CONF, **own, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -37,14 +39,14 @@ def build_session(master: str = "local[*]", app: str = "bazaar",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    A cluster sets it to storage every executor can reach. Only when it is
-    unset (a local session) is a fresh local folder taken and registered.
+    A cluster sets it to storage every executor can reach. When it is unset, a
+    new folder under the session's warehouse, which is shared too, is registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="bazaar-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex[:12]}"
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

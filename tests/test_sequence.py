@@ -8,8 +8,8 @@ import pytest
 from bazaar.functions.sequence import running
 
 
-@pytest.mark.parametrize("buckets,small_rows", [(1, 0), (3, 0), (64, 0), (64, 10 ** 6)])
-def test_running_matches_plain_scan(spark, buckets, small_rows):
+@pytest.mark.parametrize("buckets", [1, 3, 64])
+def test_running_matches_plain_scan(spark, buckets):
     rng = random.Random(7)
     rows = []
     for seq in range(400):
@@ -18,7 +18,7 @@ def test_running_matches_plain_scan(spark, buckets, small_rows):
         flag = rng.random() < 0.2
         rows.append((key, seq * 3 + 1, value, flag, rng.randint(-2, 2)))
     df = spark.createDataFrame(rows, "k string, seq long, v string, f boolean, n int")
-    opts = {"buckets": buckets, "small_rows": small_rows}
+    opts = {"buckets": buckets}
     got = running(df, "k", "seq", {"last_v": "v"}, **opts)
     got = running(got, "k", "seq", {"prev_v": "v"}, include_current=False, **opts)
     got = running(got, "k", "seq", {"any_f": "f"}, how="max", **opts)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,18 +44,3 @@ def text_or_empty(column: str = "text") -> Column:
 def row_key(*columns: str) -> list[Column]:
     """128 bits that stand for the values of `columns`: two hashes with different seeds."""
     return [F.xxhash64(F.lit(seed), *columns) for seed in (11, 23)]
-
-
-def range_index(key: Column, bounds: list[int]) -> Column:
-    """How many of the ascending `bounds` are at or below `key`, by binary search."""
-    if not bounds:
-        return F.lit(0)
-    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
-    table = F.array(*[F.lit(b).cast("long") for b in bounds])
-    return F.aggregate(
-        F.array(*[F.lit(s) for s in steps]), F.lit(0),
-        lambda at, step: F.when(F.get(table, at + step - 1) <= key, at + step).otherwise(at))
-
-
-def all_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)

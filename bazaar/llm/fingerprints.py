@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import LOWEST_ID, range_index, read_table, schema_with, text_or_empty
+from bazaar.functions.sequence import range_index
+from bazaar.llm.common import LOWEST_ID, read_table, schema_with, text_or_empty
 from bazaar.llm.words import Words, blocks, line_offsets
 
 LANES = 256

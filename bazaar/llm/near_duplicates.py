@@ -236,7 +236,10 @@ def confirmed_links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def grouped_rows(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash, n_shingles and component_id for each row; see `near_duplicates`."""
+    """doc_id, text_hash, n_shingles, root and component_id for each row; see `near_duplicates`.
+
+    root names the component, also where repeated ids give two components one least id.
+    """
     signed = staged(signatures(docs), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.any_value("hashes").alias("hashes"), F.any_value("sketch").alias("sketch"), F.min(F.struct("doc_id", "text_hash")).alias("first"))
@@ -253,7 +256,7 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
     least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return (rows.join(least, "root", "left")
             .withColumn("component_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")))
-            .select("doc_id", "text_hash", "n_shingles", "component_id"))
+            .select("doc_id", "text_hash", "n_shingles", "root", "component_id"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -275,11 +278,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Texts without words have no duplicates but repeated rows, of which one stays.
     """
     rows = grouped_rows(docs)
-    group = F.when(F.col("n_shingles") > 0, F.struct("component_id", F.lit(None).cast("long").alias("own"))).otherwise(
-        F.struct("component_id", F.col("text_hash").alias("own")))
-    kept = (rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(group.alias("group"))
-            .agg(F.min("text_hash").alias("kept_hash"))
-            .select(F.col("group.component_id").alias("kept_id"), "kept_hash"))
+    alone = F.when(F.col("root").isNull(), F.col("text_hash")).alias("alone")
+    kept = (rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id", "root", alone)
+            .agg(F.min("text_hash").alias("kept_hash")).select(F.col("component_id").alias("kept_id"), "kept_hash"))
     match = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
     return (docs.join(kept.hint("shuffle_hash"), match).dropDuplicates(["kept_id", "kept_hash"])
             .select(*[docs[c] for c in docs.columns]))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import range_index, read_table, staged, text_or_empty
+from bazaar.functions.sequence import range_index
+from bazaar.llm.common import read_table, staged, text_or_empty
 
 SHARDS = 40
 #: Bytes that a record takes besides its text.

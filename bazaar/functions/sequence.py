@@ -76,7 +76,8 @@ def running(df: DataFrame, keys, order: str, values: dict[str, str], how: str =
     # is materialised once in the shared checkpoint folder.
     df = checkpointed(df)
     frame = (Window.unboundedPreceding, 0 if include_current else -1)
-    cuts = df.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.1 / buckets)
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = df.approxQuantile(order, shares, 0.1 / buckets) if shares else []
     b = df.withColumn("_bucket", range_index(F.col(order), sorted({int(x) for x in cuts})))
     summary = (b.groupBy(*keys, "_bucket")
                .agg(*[_agg(how, F.col(v), F.col(order)).alias(f"_bv_{o}")

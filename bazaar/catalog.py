@@ -386,8 +386,12 @@ def apply_presence_events(spark, path):
 
 # ------------------------------------------------------------ streams
 # Each runs its stream over the request-log files present now (availableNow),
-# with a fresh checkpoint under the shared checkpoint folder, and returns the
-# stream's final table.
+# with a fresh checkpoint under the shared checkpoint folder, writes the tables
+# that the stream changed and returns the stream's final table.
+
+def _merged(df: DataFrame, folders: StreamFolders, name: str) -> None:
+    df.write.parquet(folders.output(f"snapshot/{name}.parquet"))
+
 
 def stream_command_intake(spark, path):
     folders = StreamFolders.fresh(spark, "command-intake")
@@ -397,9 +401,12 @@ def stream_command_intake(spark, path):
 
 def stream_payment_status(spark, path):
     folders = StreamFolders.fresh(spark, "payment-status")
-    streams.payment_status_stream(spark, _t(spark, path), log_location(path), WEBHOOK_SECRET,
-                                  folders)
-    return streams.payment_status_table(spark, folders)
+    streams.payment_status_stream(spark, log_location(path), WEBHOOK_SECRET, folders)
+    t = _t(spark, path)
+    _merged(streams.merged_payments(spark, t, folders), folders, "payments")
+    _merged(streams.merged_bookings(spark, t, folders), folders, "bookings")
+    streams.rejected_webhooks(spark, t, folders).write.parquet(folders.output("rejected_webhooks"))
+    return streams.payment_status_table(spark, t, folders)
 
 
 def stream_messages(spark, path):
@@ -410,13 +417,16 @@ def stream_messages(spark, path):
 
 def stream_read_receipts(spark, path):
     folders = StreamFolders.fresh(spark, "read-receipts")
-    streams.receipt_stream(spark, _t(spark, path), log_location(path), folders)
+    t = _t(spark, path)
+    streams.receipt_stream(spark, t, log_location(path), folders)
+    _merged(streams.merged_messages(spark, t, folders), folders, "chat_messages")
     return streams.receipt_table(spark, folders)
 
 
 def stream_presence(spark, path):
     folders = StreamFolders.fresh(spark, "presence")
     streams.presence_stream(spark, log_location(path), folders)
+    _merged(streams.merged_users(spark, _t(spark, path), folders), folders, "app_users")
     return streams.presence_table(spark, folders)
 
 

@@ -101,12 +101,8 @@ def vendor_listing(t: Tables, business_name=None, service_type=None, status=None
 
 # ------------------------------------------------------------ payments
 
-def _booking_context(t: Tables, for_rows: DataFrame | None = None) -> DataFrame:
-    """booking id -> event date, location, status, service and its vendor.
-
-    With `for_rows` (a filtered listing with a booking_id column) only the
-    bookings those rows name are looked up.
-    """
+def _service_context(t: Tables) -> DataFrame:
+    """service id -> name, price and its vendor."""
     services = t.offered_services.select(F.col("id").alias("b_service_id"),
                                          F.col("name").alias("service_name"),
                                          F.col("base_price").alias("service_price"),
@@ -114,6 +110,15 @@ def _booking_context(t: Tables, for_rows: DataFrame | None = None) -> DataFrame:
     vendors = t.vendor_profiles.select(F.col("id").alias("s_vendor_id"),
                                        F.col("business_name").alias("vendor_business_name"),
                                        F.col("user_id").alias("vendor_user_id"))
+    return services.join(vendors, "s_vendor_id", "left")
+
+
+def _booking_context(t: Tables, for_rows: DataFrame | None = None) -> DataFrame:
+    """booking id -> event date, location, status, service and its vendor.
+
+    With `for_rows` (a filtered listing with a booking_id column) only the
+    bookings those rows name are looked up.
+    """
     bookings = t.bookings
     if for_rows is not None:
         bookings = bookings.join(for_rows.select(F.col("booking_id").alias("id"))
@@ -122,8 +127,7 @@ def _booking_context(t: Tables, for_rows: DataFrame | None = None) -> DataFrame:
                               F.col("location").alias("b_location"),
                               F.col("status").alias("b_status"),
                               F.col("service_id").alias("b_service_id"))
-            .join(services, "b_service_id", "left")
-            .join(vendors, "s_vendor_id", "left"))
+            .join(_service_context(t), "b_service_id", "left"))
 
 
 def payment_ledger(t: Tables) -> DataFrame:
@@ -223,10 +227,9 @@ def client_payment_feed(t: Tables, user_id=None) -> DataFrame:
 
 def client_open_bookings(t: Tables, client_id=None) -> DataFrame:
     """Per client: PENDING and CONFIRMED bookings, counted and listed by event date."""
-    ctx = _booking_context(t).select("b_id", "service_name", "service_price",
-                                     "vendor_business_name")
-    open_ = (t.bookings.where(F.col("status").isin("PENDING", "CONFIRMED"))
-             .join(ctx, F.col("id") == F.col("b_id"), "left")
+    bookings = _key_filter(t.bookings.where(F.col("status").isin("PENDING", "CONFIRMED")),
+                           "client_id", client_id)
+    open_ = (bookings.join(_service_context(t), F.col("service_id") == F.col("b_service_id"), "left")
              .select("client_id", "status", F.struct(
                  F.col("event_date"), F.col("id"), F.col("location"),
                  F.col("service_name"), F.col("service_price").alias("price"),

@@ -98,7 +98,7 @@ def presence_state(events: DataFrame) -> DataFrame:
     """Per user: online when the highest-seq event is a connect."""
     return (events.groupBy(F.col("actor_user_id").alias("user_id"))
             .agg((F.max_by("kind", "seq") == "connect").alias("is_online"),
-                 F.max("seq").alias("last_seq")))
+                 F.max("seq").alias("last_seq"), F.max_by("received_at", "seq").alias("last_at")))
 
 
 def presence_events(log: DataFrame) -> DataFrame:
@@ -109,13 +109,11 @@ def presence_events(log: DataFrame) -> DataFrame:
 
 def apply_presence_events(t: Tables) -> JobResult:
     # Duplicate deliveries share a seq and kind, so max_by and max are unchanged by them.
-    events = presence_events(t.request_log)
-    state = presence_state(events)
-    last = events.groupBy(F.col("actor_user_id").alias("id")).agg(
-        (F.max_by("kind", "seq") == "connect").alias("_online"), F.max_by("received_at", "seq").alias("_at"))
+    state = presence_state(presence_events(t.request_log))
+    last = state.select(F.col("user_id").alias("id"), F.col("is_online").alias("_online"), "last_at")
     users = (t.app_users.join(last, "id", "left")
              .withColumn("is_online", F.coalesce("_online", "is_online"))
-             .withColumn("updated_at", F.coalesce("_at", "updated_at"))
+             .withColumn("updated_at", F.coalesce("last_at", "updated_at"))
              .select(*t.app_users.columns))
     return JobResult(state.withColumn("outcome", F.lit("accepted")), t.with_tables(app_users=users))
 

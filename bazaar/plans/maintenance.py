@@ -154,72 +154,62 @@ REFERENCES = {
 }
 
 
-def _rows(df: DataFrame, table: str, rule: str, key) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                     X.col(key).cast("string").alias("row_key"))
+def _single_values(name: str, df: DataFrame) -> DataFrame:
+    """The values of a table that may occur only once, with the rule that says so."""
+    def single(rule, value):
+        return F.struct(F.lit(rule).alias("rule"), value.cast("string").alias("row_key"))
+
+    values = [single("pk", F.col("id"))]
+    if name in UNIQUE:
+        cols = UNIQUE[name]
+        value = F.lower(F.col(cols[0])) if name == "app_users" else F.concat_ws("|", *cols)
+        given = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        values.append(F.when(given, single(f"unique:{','.join(cols)}", value)))
+    return df.select(F.lit(name).alias("table_name"), F.inline(F.array_compact(F.array(*values))))
+
+
+def _row_checks(name: str, df: DataFrame) -> DataFrame:
+    """Per row, the required and enum rules it breaks and the references it makes.
+
+    A broken rule has no target and no reference, so no key can ever match it.
+    """
+    def check(rule, target=None, reference=None):
+        return F.struct(F.lit(rule).alias("rule"), F.lit(target).cast("string").alias("target"),
+                        (F.lit(None) if reference is None else reference).cast("string").alias("reference"))
+
+    checks = [F.when(F.col(c).isNull(), check(f"not_null:{c}")) for c in REQUIRED[name] if c != "id"]
+    checks += [F.when(~F.col(c).isin(*domain), check(f"enum:{c}"))
+               for (table, c), domain in ENUMS.items() if table == name]
+    checks += [F.when(F.col(c).isNotNull(), check(f"fk:{c}", str(target), F.col(c)))
+               for (table, c), target in REFERENCES.items() if table == name]
+    found = F.array_compact(F.array(*checks))
+    if name == "chat_threads":
+        members = F.coalesce("member_user_ids", F.array().cast("array<string>"))
+        found = F.concat(found, F.transform(F.array_compact(members), lambda member: check(
+            "fk:member_user_ids", str(("app_users", None)), member)))
+    return df.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_key"),
+                     F.inline(found))
 
 
 def check_constraints(t: Tables) -> DataFrame:
     """Rows of (table_name, rule, row_key) breaking a key, unique, required,
     enum or reference rule. A clean snapshot gives no rows.
 
-    Row-local rules (required columns, enum domains) of a table are checked in
-    one scan: each row yields the array of rules it breaks, which is exploded.
-    Keys and uniqueness are one aggregate each; references one anti-join each.
+    Each table is read once for all values that must not repeat, which are
+    counted in one aggregate, and once for all rules of single rows. Their
+    references meet the keys of every referenced table in one anti-join.
     """
     tables = dict(t.items())
-    parts = []
-    # Keys of every table in one aggregate: a null id, or an id seen twice.
-    ids = reduce(DataFrame.unionByName, [
-        tables[name].select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("v"))
-        for name in REQUIRED])
-    repeated = (ids.groupBy("table_name", "v").agg(F.count(F.lit(1)).alias("n"))
-                .where((F.col("n") > 1) | F.col("v").isNull()))
-    parts.append(repeated.select("table_name", F.lit("pk").alias("rule"),
-                                 F.col("v").alias("row_key")))
-    for name in REQUIRED:
-        df = tables[name]
-        local = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}"))
-                 for c in REQUIRED[name] if c != "id"]
-        local += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*domain), F.lit(f"enum:{c}"))
-                  for (table, c), domain in ENUMS.items() if table == name]
-        broken = (df.select("id", F.explode(F.filter(F.array(*local), lambda r: r.isNotNull()))
-                            .alias("rule")))
-        parts.append(broken.select(F.lit(name).alias("table_name"), "rule",
-                                   F.col("id").cast("string").alias("row_key")))
-    # Unique columns of every table in one aggregate.
-    values = []
-    for name, cols in UNIQUE.items():
-        df = tables[name]
-        value = (F.lower(F.col(cols[0])) if name == "app_users"
-                 else F.concat_ws("|", *[F.col(c) for c in cols]))
-        nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        values.append(df.where(nonnull).select(F.lit(name).alias("table_name"),
-                                               F.lit(f"unique:{','.join(cols)}").alias("rule"),
-                                               value.alias("row_key")))
-    parts.append(reduce(DataFrame.unionByName, values)
-                 .groupBy("table_name", "rule", "row_key").agg(F.count(F.lit(1)).alias("n"))
-                 .where("n > 1").drop("n"))
-    # One anti-join per referenced table: all referring columns are stacked first.
-    by_target: dict = {}
-    for (name, column), target in REFERENCES.items():
-        by_target.setdefault(target, []).append((name, column))
-    for (target, cond), sources in by_target.items():
-        refs = reduce(DataFrame.unionByName, [
-            tables[name].where(F.col(column).isNotNull()).select(
-                F.lit(name).alias("table_name"), F.lit(f"fk:{column}").alias("rule"),
-                F.col("id").cast("string").alias("row_key"), F.col(column).alias("_ref"))
-            for name, column in sources])
-        keys = tables[target]
-        if cond:
-            keys = keys.where(cond)
-        parts.append(refs.join(keys.select(F.col("id").alias("_ref")), "_ref", "left_anti")
-                     .drop("_ref"))
-    members = (t.chat_threads.select("id", F.explode("member_user_ids").alias("member"))
-               .where(F.col("member").isNotNull())
-               .join(t.app_users.select(F.col("id").alias("member")), "member", "left_anti"))
-    parts.append(_rows(members, "chat_threads", "fk:member_user_ids", "id"))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    repeated = (reduce(DataFrame.unionByName, [_single_values(name, tables[name]) for name in REQUIRED])
+                .groupBy("table_name", "rule", "row_key").agg(F.count(F.lit(1)).alias("n"))
+                .where((F.col("n") > 1) | F.col("row_key").isNull()).drop("n"))
+    keys = reduce(DataFrame.unionByName, [
+        tables[target].where(kind or "true").select(F.lit(str((target, kind))).alias("target"),
+                                                    F.col("id").alias("reference"))
+        for target, kind in dict.fromkeys(REFERENCES.values())])
+    broken = (reduce(DataFrame.unionByName, [_row_checks(name, tables[name]) for name in REQUIRED])
+              .join(keys, ["target", "reference"], "left_anti").drop("target", "reference"))
+    return repeated.unionByName(broken).distinct()
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)

@@ -18,8 +18,6 @@ or are harmless where the state is idempotent (max_by, bool_or, max).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,32 +53,33 @@ def intake_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 
 # ------------------------------------------------------------ payment status
+# The stream keeps its state by tx_ref and never looks at payments. They are
+# matched when a table is read, so a webhook that came before its payment was
+# stored counts as soon as the payment is there, also after a restart.
 
-STATUS_SCHEMA = "payment_id string, status string, ever_completed boolean, last_seq bigint"
+STATUS_SCHEMA = ("tx_ref string, latest struct<seq:bigint,received_at:timestamp,status:string>, "
+                 "completed struct<seq:bigint,received_at:timestamp>")
+WEBHOOK_SCHEMA = "seq bigint, received_at timestamp, outcome string, tx_ref string, new_status string"
 
 
 def tx_lookup(payments: DataFrame) -> DataFrame:
     """tx_ref -> payment id (the lowest when several payments share a tx_ref)."""
     return (payments.where(F.col("transaction_id").isNotNull())
-            .groupBy(F.col("transaction_id").alias("_tx"))
+            .groupBy(F.col("transaction_id").alias("tx_ref"))
             .agg(F.min("id").alias("payment_id")))
 
 
-def webhook_outcomes(hooks: DataFrame, lookup: DataFrame, secret: str) -> DataFrame:
-    """Per deduplicated webhook: outcome, matched payment and mapped status."""
+def checked_webhooks(hooks: DataFrame, secret: str) -> DataFrame:
+    """Per webhook: tx_ref, mapped status and the first check that it fails by itself."""
     authentic = F.coalesce(F.col("signature") == hmac_sha256_hex(secret, F.col("body")),
                            F.lit(False))
-    parsed = _parse_stream(hooks, ("tx_ref", "status"))
-    checked = (parsed.withColumn("authentic", authentic)
-               .withColumn("_tx", C.ftext("tx_ref"))
-               .join(lookup, "_tx", "left"))
     outcome = C.first_failure(
         (~F.col("authentic"), "unauthentic"),
         (C.is_missing("tx_ref"), "missing_fields"),
-        (F.col("payment_id").isNull(), "not_found"),
         (C.is_absent_or_null("status"), "missing_status"))
-    return checked.select("seq", "received_at", outcome.alias("outcome"), "payment_id",
-                          X.gateway_status(C.ftext("status")).alias("new_status"))
+    return (_parse_stream(hooks, ("tx_ref", "status")).withColumn("authentic", authentic)
+            .select("seq", "received_at", outcome.alias("outcome"), C.ftext("tx_ref").alias("tx_ref"),
+                    X.gateway_status(C.ftext("status")).alias("new_status")))
 
 
 def _parse_stream(stream: DataFrame, fields) -> DataFrame:
@@ -88,48 +87,45 @@ def _parse_stream(stream: DataFrame, fields) -> DataFrame:
     return C.parse_commands(stream, fields=fields, dedupe=False)
 
 
-def payment_status_stream(spark: SparkSession, t: Tables, location: str, secret: str,
-                          folders: StreamFolders, files_per_batch: int | None = None,
-                          available_now: bool = True):
-    """Per-payment gateway state from the webhook stream, in update mode.
+def payment_status_stream(spark: SparkSession, location: str, secret: str, folders: StreamFolders,
+                          files_per_batch: int | None = None, available_now: bool = True):
+    """Gateway state per tx_ref from the webhook stream, in update mode.
 
-    Two queries share the source: the keyed state (latest status by seq,
-    ever completed, last seq) and the rejected-webhook side output. Each
-    batch of state updates also records the bookings it confirms.
+    Two queries share the source: the keyed state (latest status by seq and the
+    first completion), which repeated deliveries don't change, and every
+    distinct webhook with its outcome, from which the rejected ones are read.
     """
-    # The tx_ref lookup is written once per start, so micro-batches join a
-    # stored table instead of re-aggregating payments each time.
-    lookup_folder = folders.output(f"tx_lookup/start={uuid.uuid4().hex}")
-    tx_lookup(t.payments).write.parquet(lookup_folder)
-    lookup = spark.read.parquet(lookup_folder)
-    hooks = (log_stream(spark, location, files_per_batch)
-             .where(F.col("kind") == "webhook").dropDuplicates(["seq"]))
-    events = webhook_outcomes(hooks, lookup, secret)
-    state = (events.where(F.col("outcome") == "accepted")
-             .groupBy("payment_id")
-             .agg(F.max_by("new_status", "seq").alias("status"),
-                  F.bool_or(F.col("new_status") == "COMPLETED").alias("ever_completed"),
-                  F.max("seq").alias("last_seq")))
-    pending = (t.bookings.where(F.col("status") == "PENDING").select(F.col("id").alias("booking_id")))
-    links = t.payments.select(F.col("id").alias("payment_id"), "booking_id")
-
-    def confirmations(batch: DataFrame) -> DataFrame:
-        return (batch.where("ever_completed").join(links, "payment_id", "inner")
-                .join(pending, "booking_id", "left_semi").select("booking_id", "payment_id"))
-
-    state_writer = state.writeStream.foreachBatch(batch_writer(
-        (folders.output("payment_state"), None),
-        (folders.output("confirmed_bookings"), confirmations)))
-    run(state_writer, folders.checkpoint("payment_state"), "update", available_now)
-    rejected_writer = events.where(F.col("outcome") != "accepted").writeStream.foreachBatch(
-        batch_writer((folders.output("rejected_webhooks"), None)))
-    run(rejected_writer, folders.checkpoint("rejected_webhooks"), "append", available_now)
-
-
-def payment_status_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    hooks = log_stream(spark, location, files_per_batch).where(F.col("kind") == "webhook")
+    state = (checked_webhooks(hooks, secret).where(F.col("outcome") == "accepted")
+             .groupBy("tx_ref")
+             .agg(F.max(F.struct("seq", "received_at", F.col("new_status").alias("status"))).alias("latest"),
+                  F.min(F.when(F.col("new_status") == "COMPLETED", F.struct("seq", "received_at")))
+                  .alias("completed")))
+    run(state.writeStream.foreachBatch(batch_writer((folders.output("payment_state"), None))),
+        folders.checkpoint("payment_state"), "update", available_now)
+    events = checked_webhooks(hooks.dropDuplicates(["seq"]), secret)
+    run(events.writeStream.foreachBatch(batch_writer((folders.output("webhooks"), None))),
+        folders.checkpoint("webhooks"), "append", available_now)
+
+
+def _matched_states(spark: SparkSession, t: Tables, folders: StreamFolders) -> DataFrame:
     updates = read_batches(spark, folders.output("payment_state"), STATUS_SCHEMA)
-    return latest_per_key(updates, "payment_id").select(
-        "payment_id", "status", "ever_completed", "last_seq")
+    return latest_per_key(updates, "tx_ref").join(tx_lookup(t.payments), "tx_ref")
+
+
+def payment_status_table(spark: SparkSession, t: Tables, folders: StreamFolders) -> DataFrame:
+    return _matched_states(spark, t, folders).select(
+        "payment_id", "latest.status", F.col("completed").isNotNull().alias("ever_completed"),
+        F.col("latest.seq").alias("last_seq"))
+
+
+def rejected_webhooks(spark: SparkSession, t: Tables, folders: StreamFolders) -> DataFrame:
+    """Webhooks that changed nothing, with the first check that each fails."""
+    checked = read_batches(spark, folders.output("webhooks"), WEBHOOK_SCHEMA)
+    unmatched = (F.col("outcome").isin("accepted", "missing_status") & F.col("payment_id").isNull())
+    return (checked.join(tx_lookup(t.payments), "tx_ref", "left")
+            .withColumn("outcome", F.when(unmatched, F.lit("not_found")).otherwise(F.col("outcome")))
+            .where(F.col("outcome") != "accepted").select("seq", "received_at", "outcome"))
 
 
 # ------------------------------------------------------------ messages
@@ -186,7 +182,7 @@ def receipt_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 # ------------------------------------------------------------ presence
 
-PRESENCE_SCHEMA = "user_id string, is_online boolean, last_seq bigint"
+PRESENCE_SCHEMA = "user_id string, is_online boolean, last_seq bigint, last_at timestamp"
 
 
 def presence_stream(spark: SparkSession, location: str, folders: StreamFolders,
@@ -207,21 +203,25 @@ def presence_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 # snapshot with every delta applied, newest state per key winning.
 
 def merged_payments(spark: SparkSession, t: Tables, folders: StreamFolders) -> DataFrame:
-    state = payment_status_table(spark, folders).select(
-        F.col("payment_id").alias("id"), F.col("status").alias("_status"))
+    state = _matched_states(spark, t, folders).select(F.col("payment_id").alias("id"), "latest")
     return (t.payments.join(state, "id", "left")
-            .withColumn("status", F.coalesce("_status", "status"))
+            .withColumn("status", F.coalesce("latest.status", "status"))
+            .withColumn("updated_at", F.coalesce("latest.received_at", "updated_at"))
             .select(*t.payments.columns))
 
 
 def merged_bookings(spark: SparkSession, t: Tables, folders: StreamFolders) -> DataFrame:
-    confirmed = (read_batches(spark, folders.output("confirmed_bookings"),
-                              "booking_id string, payment_id string")
-                 .select(F.col("booking_id").alias("id")).distinct()
-                 .withColumn("_confirmed", F.lit(True)))
+    """Bookings, PENDING ones confirmed by the first completion of any of their payments."""
+    links = t.payments.where(F.col("booking_id").isNotNull()).select(F.col("id").alias("payment_id"),
+                                                                     "booking_id")
+    confirmed = (_matched_states(spark, t, folders).where(F.col("completed").isNotNull())
+                 .join(links, "payment_id")
+                 .groupBy(F.col("booking_id").alias("id")).agg(F.min("completed").alias("completed")))
+    confirms = F.col("completed").isNotNull() & (F.col("status") == "PENDING")
     return (t.bookings.join(confirmed, "id", "left")
-            .withColumn("status", F.when(F.col("_confirmed") & (F.col("status") == "PENDING"),
-                                         F.lit("CONFIRMED")).otherwise(F.col("status")))
+            .withColumn("updated_at", F.when(confirms, F.col("completed.received_at"))
+                        .otherwise(F.col("updated_at")))
+            .withColumn("status", F.when(confirms, F.lit("CONFIRMED")).otherwise(F.col("status")))
             .select(*t.bookings.columns))
 
 
@@ -236,12 +236,15 @@ def merged_messages(spark: SparkSession, t: Tables, folders: StreamFolders) -> D
             .withColumn("read", F.when(F.col("_seen").isNotNull(), F.lit(True))
                         .otherwise(F.col("read")))
             .withColumn("last_seen", F.coalesce("_seen", "last_seen"))
+            .withColumn("updated_at", F.coalesce("_seen", "updated_at"))
             .select(*t.chat_messages.columns))
 
 
 def merged_users(spark: SparkSession, t: Tables, folders: StreamFolders) -> DataFrame:
-    online = presence_table(spark, folders).select(F.col("user_id").alias("id"),
-                                                   F.col("is_online").alias("_online"))
+    updates = read_batches(spark, folders.output("presence"), PRESENCE_SCHEMA)
+    online = latest_per_key(updates, "user_id").select(
+        F.col("user_id").alias("id"), F.col("is_online").alias("_online"), "last_at")
     return (t.app_users.join(online, "id", "left")
             .withColumn("is_online", F.coalesce("_online", "is_online"))
+            .withColumn("updated_at", F.coalesce("last_at", "updated_at"))
             .select(*t.app_users.columns))

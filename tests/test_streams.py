@@ -1,6 +1,9 @@
 """Streams against their batch twins: several micro-batches, duplicates that
 arrive in later files, and a restart from the checkpoint halfway through."""
 
+import datetime as dt
+import hashlib
+import hmac
 import tempfile
 from pathlib import Path
 
@@ -14,6 +17,7 @@ from bazaar.sources import commands as C
 from bazaar.sources.tables import load_tables
 from bazaar.streaming import streams
 from bazaar.streaming.common import StreamFolders
+from tables_kit import T0, log, make_tables
 
 SECRET = catalog.WEBHOOK_SECRET
 PARTS = 4
@@ -67,9 +71,9 @@ def test_command_intake_equals_read_commands(spark, sf001, log_parts):
 def test_payment_status_equals_batch(spark, sf001, log_parts):
     t = load_tables(spark, sf001)
     folders = run_in_two_starts(spark, log_parts, lambda loc, fo: streams.payment_status_stream(
-        spark, t, loc, SECRET, fo, files_per_batch=1))
+        spark, loc, SECRET, fo, files_per_batch=1))
     got = {r.payment_id: (r.status, r.ever_completed, r.last_seq)
-           for r in streams.payment_status_table(spark, folders).collect()}
+           for r in streams.payment_status_table(spark, t, folders).collect()}
     only_hooks = t.with_tables(request_log=t.request_log.where("kind = 'webhook'"))
     events = payments.gateway_events(only_hooks, SECRET)
     want = {r.payment_id: (r.status, r.ever_completed, r.last_seq)
@@ -125,9 +129,9 @@ def test_merged_tables_apply_stream_state(spark, sf001, log_parts):
     landing = Path(tempfile.mkdtemp(prefix="bazaar-landing-"))
     for f in log_parts:
         (landing / f.name).write_bytes(f.read_bytes())
-    streams.payment_status_stream(spark, t, str(landing), SECRET, folders)
+    streams.payment_status_stream(spark, str(landing), SECRET, folders)
     streams.presence_stream(spark, str(landing), folders)
-    state = {r.payment_id: r.status for r in streams.payment_status_table(spark, folders).collect()}
+    state = {r.payment_id: r.status for r in streams.payment_status_table(spark, t, folders).collect()}
     merged = {r.id: r.status for r in streams.merged_payments(spark, t, folders)
               .where(F.col("id").isin(list(state))).collect()}
     assert merged == state
@@ -137,3 +141,35 @@ def test_merged_tables_apply_stream_state(spark, sf001, log_parts):
     online = {r.user_id: r.is_online for r in streams.presence_table(spark, folders).collect()}
     users = {r.id: r.is_online for r in streams.merged_users(spark, t, folders).collect()}
     assert all(users[u] == v for u, v in online.items() if u in users)
+
+
+def test_webhook_before_its_payment_counts_once_the_payment_is_stored(spark, tmp_path):
+    """Signed webhooks, payments and the booking are made up for the test."""
+    def hook(seq, tx, status, secret="k"):
+        body = '{"tx_ref":"%s","status":"%s"}' % (tx, status)
+        signature = hmac.new(secret.encode(), body.encode(), hashlib.sha256).hexdigest()
+        return log(seq, "webhook", body, signature=signature, at=T0 + dt.timedelta(minutes=seq))
+
+    def payment(pid, tx):
+        return {"id": pid, "amount": 5.0, "status": "PENDING", "method": "CHAPA", "transaction_id": tx,
+                "booking_id": "b1", "user_id": "u", "recipient_id": "v", "created_at": T0, "updated_at": T0}
+
+    booking = {"id": "b1", "client_id": "c", "service_id": "s", "event_date": T0, "location": "x",
+               "status": "PENDING", "created_at": T0, "updated_at": T0}
+    hooks = [hook(1, "tx1", "success"), hook(2, "tx1", "cancelled"), hook(2, "tx1", "cancelled"),
+             hook(3, "tx1", "success", secret="wrong"), hook(4, "tx2", "success")]
+    make_tables(spark, request_log=hooks).request_log.write.parquet(str(tmp_path / "log"))
+    folders = StreamFolders(str(tmp_path / "stream"))
+    streams.payment_status_stream(spark, str(tmp_path / "log"), "k", folders)
+
+    before = make_tables(spark, bookings=[booking])
+    assert streams.payment_status_table(spark, before, folders).count() == 0
+    after = make_tables(spark, bookings=[booking], payments=[payment("p1", "tx1")])
+    assert [tuple(r) for r in streams.payment_status_table(spark, after, folders).collect()] == [
+        ("p1", "FAILED", True, 2)]
+    assert [(r.status, r.updated_at) for r in streams.merged_payments(spark, after, folders).collect()] == [
+        ("FAILED", T0 + dt.timedelta(minutes=2))]
+    assert [(r.status, r.updated_at) for r in streams.merged_bookings(spark, after, folders).collect()] == [
+        ("CONFIRMED", T0 + dt.timedelta(minutes=1))]
+    rejected = {r.seq: r.outcome for r in streams.rejected_webhooks(spark, after, folders).collect()}
+    assert rejected == {3: "unauthentic", 4: "not_found"}

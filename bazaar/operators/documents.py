@@ -14,31 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
-from bazaar.operators.reports import live_ratings, money_sum
+from bazaar.operators.reports import money_sum
 from bazaar.sources.tables import Tables
 
 
-def _newest_first(items: Column) -> Column:
-    """Sort structs by created_at descending, then id ascending."""
-    def cmp(a, b):
-        return (F.when(a["created_at"] > b["created_at"], F.lit(-1))
-                .when(a["created_at"] < b["created_at"], F.lit(1))
-                .when(a["id"] < b["id"], F.lit(-1))
-                .when(a["id"] > b["id"], F.lit(1))
-                .otherwise(F.lit(0)))
-    return F.array_sort(items, cmp)
-
-
 def _project(items: Column, fields: tuple[str, ...]) -> Column:
     return F.transform(items, lambda x: F.struct(*[x[f].alias(f) for f in fields]))
 
 
-def _list_per(df: DataFrame, key: str, fields: tuple[str, ...], name: str,
-              extra: tuple[str, ...] = ("created_at",)) -> DataFrame:
-    """Newest-first list of `fields` per `key`."""
-    keep = tuple(dict.fromkeys((*fields, *extra, "id")))
-    grouped = df.groupBy(key).agg(F.collect_list(F.struct(*keep)).alias(name))
-    return grouped.select(key, _project(_newest_first(F.col(name)), fields).alias(name))
+def _list_per(df: DataFrame, key: str, fields: tuple[str, ...], name: str, *measures: Column) -> DataFrame:
+    """Per `key`, the list of `fields`, newest first and then by id, and any `measures` of the same rows."""
+    item = F.struct((-F.unix_micros("created_at")).alias("_age"), F.col("id").alias("_id"), *fields)
+    grouped = df.groupBy(key).agg(F.collect_list(item).alias(name), *measures)
+    return grouped.withColumn(name, _project(F.array_sort(name), fields))
 
 
 def _empty_if_null(c: str, element_type: str) -> Column:
@@ -60,42 +48,46 @@ CLIENT_PAYMENT = ("id", "amount", "status", "method", "created_at")
 CLIENT_FEEDBACK = ("id", "rating", "comment", "created_at", "to_name")
 
 
-def client_detail(t: Tables) -> DataFrame:
-    """One document per client: account, bookings, payments, feedback and measures."""
+def client_detail(t: Tables, client_id: str | None = None) -> DataFrame:
+    """One document per client: account, bookings, payments, feedback and measures.
+
+    With `client_id`, only that client's rows are read and grouped.
+    """
+    def of_client(df, column="client_id"):
+        return df.where(F.col(column).isNotNull() if client_id is None else F.col(column) == client_id)
+
     services = t.offered_services.select(F.col("id").alias("service_id"),
                                          F.col("name").alias("service_name"), "vendor_id")
     vendors = t.vendor_profiles.select(F.col("id").alias("vendor_id"), "business_name",
                                        F.col("user_id").alias("owner_user_id"))
     owners = t.app_users.select(F.col("id").alias("owner_user_id"),
                                 X.full_name("first_name", "last_name").alias("owner_name"))
-    bookings = (t.bookings.select("id", "client_id", "event_date", "status", "service_id",
-                                  "created_at")
+    own_bookings = of_client(t.bookings)
+    bookings = (own_bookings.select("id", "client_id", "event_date", "status", "service_id",
+                                    "created_at")
                 .join(services, "service_id", "left").join(vendors, "vendor_id", "left")
                 .join(owners, "owner_user_id", "left"))
     booking_lists = _list_per(bookings, "client_id", CLIENT_BOOKING, "bookings")
-    counts = t.bookings.groupBy("client_id").agg(
+    counts = own_bookings.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("total_bookings"),
         *[F.count_if(F.col("status") == s).alias(s.lower()) for s in X.BOOKING_STATUSES])
 
-    payments = t.payments.where(F.col("client_id").isNotNull())
-    payment_lists = _list_per(payments, "client_id", CLIENT_PAYMENT, "payments")
-    spent = (payments.where(F.col("status") == "COMPLETED").groupBy("client_id")
-             .agg(money_sum("amount").alias("total_spent")))
+    spent = money_sum(F.when(F.col("status") == "COMPLETED", F.col("amount"))).alias("total_spent")
+    payment_lists = _list_per(of_client(t.payments), "client_id", CLIENT_PAYMENT, "payments", spent)
 
     recipients = t.app_users.select(F.col("id").alias("to_user_id"),
                                     X.full_name("first_name", "last_name").alias("to_name"))
-    feedback = t.feedback.where(F.col("client_id").isNotNull()).join(recipients, "to_user_id", "left")
+    feedback = of_client(t.feedback).join(recipients, "to_user_id", "left")
     feedback_lists = _list_per(feedback, "client_id", CLIENT_FEEDBACK, "feedback")
 
     def zero(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
 
-    return (t.clients.select(F.col("id").alias("client_id"), "user_id")
+    return (of_client(t.clients, "id").select(F.col("id").alias("client_id"), "user_id")
             .join(_user_struct(t), "user_id", "left")
             .join(booking_lists, "client_id", "left")
             .join(payment_lists, "client_id", "left")
             .join(feedback_lists, "client_id", "left")
-            .join(spent, "client_id", "left")
             .join(counts, "client_id", "left")
             .select("client_id", "user",
                     _empty_if_null("bookings", "struct<id:string,event_date:timestamp,status:string,"
@@ -114,21 +106,26 @@ VENDOR_SERVICE = ("id", "name", "base_price", "category")
 VENDOR_FEEDBACK = ("id", "rating", "comment", "created_at", "author_name")
 
 
-def vendor_detail(t: Tables) -> DataFrame:
-    """One document per vendor: account, services, received feedback and the live rating."""
-    services = (t.offered_services.groupBy("vendor_id")
+def vendor_detail(t: Tables, vendor_id: str | None = None) -> DataFrame:
+    """One document per vendor: account, services, received feedback and the live rating.
+
+    With `vendor_id`, only that vendor's rows are read and grouped.
+    """
+    def of_vendor(df, column="vendor_id"):
+        return df.where(F.col(column).isNotNull() if vendor_id is None else F.col(column) == vendor_id)
+
+    services = (of_vendor(t.offered_services).groupBy("vendor_id")
                 .agg(F.array_sort(F.collect_list(F.struct(*VENDOR_SERVICE))).alias("services")))
     authors = t.app_users.select(F.col("id").alias("from_user_id"),
                                  X.full_name("first_name", "last_name").alias("author_name"))
-    feedback = t.feedback.where(F.col("vendor_id").isNotNull()).join(authors, "from_user_id", "left")
-    feedback_lists = _list_per(feedback, "vendor_id", VENDOR_FEEDBACK, "feedback")
-    ratings = live_ratings(t.feedback)
-    return (t.vendor_profiles.select(F.col("id").alias("vendor_id"), "business_name", "status",
+    feedback = of_vendor(t.feedback).join(authors, "from_user_id", "left")
+    feedback_lists = _list_per(feedback, "vendor_id", VENDOR_FEEDBACK, "feedback",
+                               F.avg("rating").alias("avg_rating"))
+    return (of_vendor(t.vendor_profiles, "id").select(F.col("id").alias("vendor_id"), "business_name", "status",
                                      F.col("rating").alias("stored_rating"), "user_id")
             .join(_user_struct(t), "user_id", "left")
             .join(services, "vendor_id", "left")
             .join(feedback_lists, "vendor_id", "left")
-            .join(ratings, "vendor_id", "left")
             .select("vendor_id", "business_name", "status", "stored_rating", "user",
                     _empty_if_null("services", "struct<id:string,name:string,base_price:double,"
                                    "category:string>"),

@@ -211,16 +211,24 @@ def _completed_payments(payments: DataFrame, key: str) -> DataFrame:
                  money_sum("amount").alias("completed_amount")))
 
 
-def client_account_stats(t: Tables) -> DataFrame:
+def client_account_stats(t: Tables, user_id: str | None = None) -> DataFrame:
     """Per user with a CLIENT profile: profile, bookings per status (by profile
-    id) and completed payments made (by payer user id)."""
+    id) and completed payments made (by payer user id).
+
+    With `user_id`, only that user's bookings and payments are aggregated.
+    """
     users = t.app_users.select(
         F.col("id").alias("user_id"), "email", "first_name", "last_name",
         F.nullif(F.col("phone"), F.lit("")).alias("phone"),
         F.nullif(F.col("avatar"), F.lit("")).alias("avatar"), "role", "created_at")
     clients = t.clients.select(F.col("id").alias("client_id"), "user_id")
-    by_status = _status_map(t.bookings, "client_id")
-    paid = _completed_payments(t.payments, "user_id")
+    bookings, payments = t.bookings, t.payments
+    if user_id is not None:
+        clients = clients.where(F.col("user_id") == user_id)
+        bookings = bookings.join(clients.select("client_id"), "client_id", "left_semi")
+        payments = payments.where(F.col("user_id") == user_id)
+    by_status = _status_map(bookings, "client_id")
+    paid = _completed_payments(payments, "user_id")
     return (clients.join(users, "user_id", "inner")
             .join(by_status, "client_id", "left")
             .join(paid, "user_id", "left")
@@ -233,8 +241,8 @@ def client_account_stats(t: Tables) -> DataFrame:
                     F.coalesce("completed_amount", F.lit(0.0)).alias("completed_amount")))
 
 
-def planner_account_stats(t: Tables) -> DataFrame:
-    """Per planner: profile and bio beside platform-wide figures (one shared row)."""
+def planner_account_stats(t: Tables, user_id: str | None = None) -> DataFrame:
+    """Per planner (or for one): profile and bio beside platform-wide figures (one shared row)."""
     vendors = t.vendor_profiles.agg(F.count(F.lit(1)).alias("total_vendors"))
     clients = t.member_profiles.agg(F.count_if(F.col("kind") == "CLIENT").alias("total_clients"))
     by_status = _status_map(t.bookings, None).select(
@@ -248,6 +256,8 @@ def planner_account_stats(t: Tables) -> DataFrame:
     users = t.app_users.select(F.col("id").alias("user_id"), "email", "first_name",
                                "last_name", "phone")
     planners = t.planners.join(users, "user_id", "inner")
+    if user_id is not None:
+        planners = planners.where(F.col("user_id") == user_id)
     return (planners.crossJoin(F.broadcast(figures))
             .select("user_id", "email", "first_name", "last_name", "phone", "bio",
                     "total_vendors", "total_clients", "total_bookings", "bookings_by_status",

@@ -7,7 +7,7 @@ top-k (TakeOrderedAndProject) rather than a full sort when a limit is set.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,24 +17,29 @@ from bazaar.functions import exprs as X
 
 @dataclass(frozen=True)
 class Sort:
-    """One sort column with its direction; the key is appended ascending."""
+    """One sort column with its direction; the key is appended ascending.
+
+    A column with `ranks` sorts in the order of those values, not as text.
+    """
 
     column: str
     descending: bool = False
+    ranks: tuple[str, ...] = ()
 
     def columns(self, key: str) -> list[Column]:
-        first = F.col(self.column).desc_nulls_last() if self.descending \
-            else F.col(self.column).asc_nulls_first()
+        value = X.enum_rank(self.column, self.ranks) if self.ranks else F.col(self.column)
+        first = value.desc_nulls_last() if self.descending else value.asc_nulls_first()
         return [first] if self.column == key else [first, F.col(key).asc()]
 
 
-def resolve_sort(sort: str | Sort | None, allowed: dict[str, str], default: Sort,
+def resolve_sort(sort: str | Sort | None, allowed: dict[str, str | Sort], default: Sort,
                  order: str | None = None) -> Sort:
     """Map a requested sort name to a column; unknown names fall back to the default."""
     if isinstance(sort, Sort):
         return sort
     if sort and sort in allowed:
-        return Sort(allowed[sort], (order or "asc").lower() == "desc")
+        chosen = allowed[sort] if isinstance(allowed[sort], Sort) else Sort(allowed[sort])
+        return replace(chosen, descending=(order or "asc").lower() == "desc")
     return default
 
 
@@ -84,12 +89,13 @@ def pick_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> Da
 
 
 # Allowed sort names per listing (name -> column) and the default order.
-LISTING_SORTS: dict[str, tuple[dict[str, str], Sort, str]] = {
+LISTING_SORTS: dict[str, tuple[dict[str, str | Sort], Sort, str]] = {
     "browse_services": ({"base_price": "base_price", "name": "name", "created_at": "created_at"},
                         Sort("base_price"), "id"),
     "vendor_listing": ({"business_name": "business_name", "name": "name", "email": "email",
                         "created_at": "created_at"}, Sort("business_name"), "id"),
-    "payment_search": ({"created_at": "created_at", "amount": "amount", "status": "status"},
+    "payment_search": ({"created_at": "created_at", "amount": "amount",
+                         "status": Sort("status", ranks=tuple(X.PAYMENT_STATUSES))},
                        Sort("created_at", True), "id"),
     "feedback_search": ({"created_at": "created_at", "rating": "rating"},
                         Sort("created_at", True), "id"),
@@ -101,9 +107,20 @@ LISTING_SORTS: dict[str, tuple[dict[str, str], Sort, str]] = {
                          Sort("user_created_at", True), "id"),
 }
 
+# Listings that refuse a sort name they don't know; the others use their default order.
+STRICT_LISTINGS = ("browse_services",)
+
 
 def listing_page(df: DataFrame, listing: str, sort: str | None = None, order: str | None = None,
-                 page: int | None = None, limit: int = 10) -> DataFrame:
-    """One page of a listing in a requested order; unknown sort names use the default."""
+                 page: int | None = None, limit: int = 10, start: int | None = None,
+                 end: int | None = None) -> DataFrame:
+    """Rows of a listing in a requested order: one page, or those from `start` up to `end` (exclusive)."""
     allowed, default, key = LISTING_SORTS[listing]
-    return paginate(df, resolve_sort(sort, allowed, default, order), key, page, limit)
+    if sort and listing in STRICT_LISTINGS and sort not in allowed:
+        raise ValueError(f"{listing} sorts by {', '.join(allowed)}, not by {sort!r}")
+    chosen = resolve_sort(sort, allowed, default, order)
+    if start is None and end is None:
+        return paginate(df, chosen, key, page, limit)
+    first = max(start or 0, 0)
+    rows = df.orderBy(*chosen.columns(key)).offset(first)
+    return rows if end is None else rows.limit(max(end - first, 0))

@@ -5,6 +5,7 @@ import datetime as dt
 import hashlib
 import hmac
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
@@ -390,8 +391,21 @@ def test_listing_page_sorts_and_pages(spark):
     by_name = [r.id for r in listing_page(df, "browse_services", sort="name", order="desc",
                                           page=1, limit=3).collect()]
     assert by_name == ["s2", "s5", "s1"]
-    unknown = [r.id for r in listing_page(df, "browse_services", sort="drop table").collect()]
-    assert unknown == ["s6", "s5", "s4", "s3", "s2", "s1", "s0"]
+    with pytest.raises(ValueError):
+        listing_page(df, "browse_services", sort="drop table")
+    part = [r.id for r in listing_page(df, "browse_services", start=2, end=4).collect()]
+    assert part == ["s4", "s3"]
+
+
+def test_payments_sort_by_status_in_its_own_order(spark):
+    from bazaar.operators.paging import listing_page
+    df = spark.createDataFrame([("a", "REFUNDED", T0), ("b", "COMPLETED", T0), ("c", "PENDING", T0),
+                                ("d", "FAILED", T0 + dt.timedelta(days=1))],
+                               "id string, status string, created_at timestamp")
+    by_status = listing_page(df, "payment_search", sort="status").collect()
+    assert [r.status for r in by_status] == ["PENDING", "COMPLETED", "FAILED", "REFUNDED"]
+    unknown = [r.id for r in listing_page(df, "payment_search", sort="nothing").collect()]
+    assert unknown == ["d", "a", "b", "c"]
 
 
 def test_command_tables_per_kind(spark, tmp_path):

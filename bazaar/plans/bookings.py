@@ -75,7 +75,8 @@ def admit_bookings(t: Tables, vendor_status_changes: DataFrame | None = None) ->
         (~F.coalesce(F.col("_tier_service") == F.col("service_id"), F.lit(False)), "tier_not_found"),
         (F.col("_date").isNull(), "invalid_date"),
         (F.col("_date") < today, "past_date"),
-        (F.col("actor_client_id").isNull(), "no_client"))
+        (F.col("actor_client_id").isNull(), "no_client"),
+        (~F.coalesce(C.fstring("selectedTier").isin(*X.TIERS), F.lit(False)), "invalid_tier"))
     ok = F.col("outcome") == "accepted"
     out = (c.withColumn("outcome", outcome)
            .select("seq", "outcome", "received_at", "_v_location", "_v_specialRequests",

@@ -520,6 +520,8 @@ def admit_bookings(path):
             outcome = "past_date"
         elif c["actor_user_id"] not in clients:
             outcome = "no_client"
+        elif get(o, "selectedTier") not in ("BRONZE", "SILVER", "GOLD", "PLATINUM"):
+            outcome = "invalid_tier"
         else:
             outcome = "accepted"
         out[c["seq"]] = outcome

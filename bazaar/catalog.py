@@ -14,15 +14,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators import documents, listings, reports, topk
+from bazaar.operators import documents, listings, reports, statements, topk
 from bazaar.operators.paging import Sort, paginate
-from bazaar.plans import accounts, bookings, chat, dashboards, maintenance, payments, replay, reviews
+from bazaar.plans import (accounts, bookings, chat, dashboards, maintenance, payments, payouts, replay,
+                          reviews)
 from bazaar.plans.common import write_result
 from bazaar.session import scratch_path
 from bazaar.sources import commands
+from bazaar.sources.sinks import export_json
 from bazaar.streaming import streams
 from bazaar.streaming.common import StreamFolders, log_location
-from bazaar.sources.tables import load_tables
+from bazaar.sources.tables import SCHEMAS, load_tables
 
 # Logical "now" of the snapshot the jobs report on.
 AS_OF = dt.datetime(2026, 11, 1)
@@ -198,6 +200,18 @@ def client_open_bookings(spark, path):
     return listings.client_open_bookings(_t(spark, path))
 
 
+def booking_balances(spark, path):
+    return statements.booking_balances(_t(spark, path))
+
+
+def vendor_statements(spark, path):
+    return statements.vendor_statements(_t(spark, path))
+
+
+def audit_payments(spark, path):
+    return _reported(statements.audit_payments(_t(spark, path)), "audit_payments")
+
+
 def feedback_feed(spark, path):
     return _ordered(listings.feedback_feed(_t(spark, path)), "created_at", "id", True)
 
@@ -254,21 +268,31 @@ def conversation_inbox(spark, path):
 
 # ------------------------------------------------------------ change jobs
 
-def _applied(spark, path, job, columns=None, **options) -> DataFrame:
-    """Run a change job, write its outcomes, rejections and changed tables to a
-    new folder under the shared checkpoint root, and return the written outcomes."""
+def _written(spark, path, job, **options) -> tuple[DataFrame, str]:
+    """Run a change job, write its outcomes, rejections and changed tables to a new folder
+    under the shared checkpoint root. Returns the written outcomes and that folder."""
     before = _t(spark, path)
     result = job(before, **options)
     out = write_result(result, scratch_path(spark, job.__name__), before)
-    outcomes = spark.read.schema(result.outcomes.schema).parquet(f"{out}/outcomes")
+    return spark.read.schema(result.outcomes.schema).parquet(f"{out}/outcomes"), out
+
+
+def _applied(spark, path, job, columns=None, **options) -> DataFrame:
+    outcomes, _ = _written(spark, path, job, **options)
     return outcomes.select(*columns) if columns else outcomes
 
 
-def _reported(df: DataFrame, name: str) -> DataFrame:
-    """Write a report to a new folder under the shared checkpoint root and return it as written."""
+def _changed(spark, out: str, name: str) -> DataFrame:
+    """A table's new version from the folder that `_written` returns."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{out}/snapshot/{name}.parquet")
+
+
+def _reported(df: DataFrame, name: str, apart: str | None = None) -> DataFrame:
+    """Write a report to a new folder under the shared checkpoint root and return it as
+    written. Rows that differ in the column `apart` go to folders of their own."""
     out = scratch_path(df.sparkSession, name)
-    df.write.parquet(out)
-    return df.sparkSession.read.schema(df.schema).parquet(out)
+    df.write.partitionBy(*([apart] if apart else [])).parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out).select(*df.columns)
 
 
 def read_commands(spark, path):
@@ -278,7 +302,8 @@ def read_commands(spark, path):
 
 
 def verify_webhooks(spark, path):
-    return _reported(payments.verify_webhooks(_t(spark, path), WEBHOOK_SECRET), "verify_webhooks")
+    return _reported(payments.verify_webhooks(_t(spark, path), WEBHOOK_SECRET), "verify_webhooks",
+                     apart="authentic")
 
 
 def reconcile_payments(spark, path):
@@ -288,7 +313,8 @@ def reconcile_payments(spark, path):
 
 
 def confirm_bookings(spark, path):
-    return _reported(payments.confirm_bookings(_t(spark, path), WEBHOOK_SECRET), "confirm_bookings")
+    return _applied(spark, path, payments.confirm_bookings, ("booking_id", "confirmed_by_seq"),
+                    secret=WEBHOOK_SECRET)
 
 
 def settle_payments(spark, path):
@@ -302,7 +328,15 @@ def admit_payments(spark, path):
 
 
 def checkout_requests(spark, path):
-    return _applied(spark, path, payments.checkout_requests, payments.CHECKOUT_COLUMNS)
+    outcomes, out = _written(spark, path, payments.checkout_requests)
+    requests = outcomes.select(*payments.CHECKOUT_COLUMNS)
+    export_json(requests, f"{out}/requests")
+    return requests
+
+
+def checkout_results(spark, path):
+    answers, out = _written(spark, path, payments.checkout_results)
+    return payments.checkout_report(answers, _changed(spark, out, "payments"))
 
 
 def admit_bookings(spark, path):
@@ -314,7 +348,8 @@ def admit_feedback(spark, path):
 
 
 def rerate_after_reviews(spark, path):
-    return _reported(reviews.rerate_after_reviews(_t(spark, path)), "rerate_after_reviews")
+    outcomes, out = _written(spark, path, reviews.admit_feedback)
+    return reviews.reviewed_vendors(outcomes, _changed(spark, out, "feedback"))
 
 
 def refresh_vendor_ratings(spark, path):
@@ -364,7 +399,18 @@ def backfill_tiers(spark, path):
 
 
 def payout_accounts(spark, path):
-    return _reported(maintenance.payout_accounts(_t(spark, path)), "payout_accounts")
+    return _reported(maintenance.payout_accounts(_t(spark, path)), "payout_accounts", apart="valid")
+
+
+def subaccount_results(spark, path):
+    return _applied(spark, path, payouts.subaccount_results, payouts.SUBACCOUNT_COLUMNS)
+
+
+def onboard_vendors(spark, path):
+    outcomes, out = _written(spark, path, payouts.onboard_vendors)
+    vendors = _changed(spark, out, "vendor_profiles")
+    export_json(payouts.subaccount_requests(outcomes, vendors), f"{out}/requests")
+    return payouts.onboarding_report(outcomes, vendors)
 
 
 def check_constraints(spark, path):
@@ -409,6 +455,12 @@ def stream_payment_status(spark, path):
     return streams.payment_status_table(spark, t, folders)
 
 
+def payment_status_rejections(spark, path):
+    folders = StreamFolders.fresh(spark, "webhooks")
+    streams.webhook_stream(spark, log_location(path), WEBHOOK_SECRET, folders)
+    return streams.rejected_webhooks(spark, _t(spark, path), folders)
+
+
 def stream_messages(spark, path):
     folders = StreamFolders.fresh(spark, "messages")
     streams.message_stream(spark, _t(spark, path), log_location(path), folders)

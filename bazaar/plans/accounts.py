@@ -244,17 +244,6 @@ def set_vendor_status(t: Tables) -> JobResult:
                      t.with_tables(vendor_profiles=vendors_next))
 
 
-def subaccount_requests(result: JobResult, t: Tables) -> DataFrame:
-    """One gateway subaccount request per accepted approval (vendor, account, 0.9 split)."""
-    approvals = result.outcomes.where((F.col("outcome") == "accepted")
-                                      & (F.col("kind") == "vendor_approve"))
-    return (approvals.join(t.vendor_profiles.select(F.col("id").alias("target_id"),
-                                                    "business_name", "account_number"),
-                           "target_id", "inner")
-            .select("seq", F.col("target_id").alias("vendor_id"), "business_name",
-                    "account_number", F.lit("0.9").alias("split_value")))
-
-
 # ------------------------------------------------------------ email claims in order
 
 _NO_END = 2 ** 60

@@ -85,28 +85,6 @@ def payout_accounts(t: Tables) -> DataFrame:
     return vendors.unionByName(platform)
 
 
-def store_subaccount_results(t: Tables, results: DataFrame) -> Tables:
-    """Store subaccount ids the gateway returned: results has (seq, vendor_id,
-    subaccount_id, received_at); a null vendor_id is the platform's ADMIN account."""
-    latest = (results.where(F.col("vendor_id").isNotNull()).groupBy("vendor_id")
-              .agg(F.max_by("subaccount_id", "seq").alias("_sub")))
-    vendors = (t.vendor_profiles.join(latest.withColumnRenamed("vendor_id", "id"), "id", "left")
-               .withColumn("subaccount_id", F.coalesce("_sub", "subaccount_id"))
-               .select(*t.vendor_profiles.columns))
-    # An account id that comes again is the same account.
-    first = results.groupBy("subaccount_id").agg(
-        F.min_by(F.struct("vendor_id", "received_at"), "seq").alias("_r")).select("subaccount_id", "_r.*")
-    rows = first.select(
-        new_id("subaccount", F.concat_ws("|", F.coalesce("vendor_id", F.lit("")), "subaccount_id"))
-        .alias("id"), F.col("subaccount_id").alias("account_id"),
-        F.when(F.col("vendor_id").isNull(), F.lit("ADMIN")).otherwise(F.lit("VENDOR")).alias("type"),
-        "vendor_id", F.col("received_at").alias("created_at"))
-    rows = rows.join(t.payout_subaccounts.select("account_id"), "account_id", "left_anti")
-    return t.with_tables(vendor_profiles=vendors,
-                         payout_subaccounts=t.payout_subaccounts.unionByName(rows.select(
-                             *t.payout_subaccounts.columns)))
-
-
 # ------------------------------------------------------------ constraint report
 
 # Stored role, status, tier and kind columns and their domains.

@@ -14,14 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
+from bazaar.operators.statements import PLATFORM_SHARE, VENDOR_SHARE
 from bazaar.plans.common import JobResult, actor_clients, new_id, referenced
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
 
-# Gateway split of each payment: platform and vendor shares.
-ADMIN_SHARE = 0.1
-VENDOR_SHARE = 0.9
-
 
 # ------------------------------------------------------------ webhook signatures
 
@@ -125,14 +122,18 @@ def apply_payment_states(t: Tables, states: DataFrame) -> Tables:
                 .withColumn("status", F.coalesce("_status", "status"))
                 .withColumn("updated_at", F.coalesce("_at", "updated_at"))
                 .drop("_status", "_at").select(*t.payments.columns))
-    confirmations = confirmed_bookings(t, states)
+    return with_confirmations(t, confirmed_bookings(t, states)).with_tables(payments=payments)
+
+
+def with_confirmations(t: Tables, confirmations: DataFrame) -> Tables:
+    """The tables with the bookings of `confirmed_bookings` CONFIRMED."""
     c = confirmations.select(F.col("booking_id").alias("id"), F.col("confirmed_at").alias("_at"))
     bookings = (t.bookings.join(c, "id", "left")
                 .withColumn("status", F.when(F.col("_at").isNotNull(), F.lit("CONFIRMED"))
                             .otherwise(F.col("status")))
                 .withColumn("updated_at", F.coalesce("_at", "updated_at"))
                 .drop("_at").select(*t.bookings.columns))
-    return t.with_tables(payments=payments, bookings=bookings)
+    return t.with_tables(bookings=bookings)
 
 
 def confirmed_bookings(t: Tables, states: DataFrame) -> DataFrame:
@@ -155,9 +156,10 @@ def reconcile_payments(t: Tables, secret: str) -> JobResult:
     return JobResult(events, apply_payment_states(t, states))
 
 
-def confirm_bookings(t: Tables, secret: str) -> DataFrame:
-    states = payment_states(gateway_events(t, secret))
-    return confirmed_bookings(t, states).select("booking_id", "confirmed_by_seq")
+def confirm_bookings(t: Tables, secret: str) -> JobResult:
+    """One row per booking that a completed payment confirms, with the first seq that did."""
+    confirmations = confirmed_bookings(t, payment_states(gateway_events(t, secret)))
+    return JobResult(confirmations.withColumn("outcome", F.lit("accepted")), with_confirmations(t, confirmations))
 
 
 def settle_payments(t: Tables, secret: str) -> JobResult:
@@ -226,7 +228,7 @@ def admit_payments(t: Tables) -> JobResult:
                    F.when(ok, F.col("actor_client_id")).alias("client_id"),
                    F.when(ok, F.col("actor_user_id")).alias("user_id"),
                    F.when(ok, F.col("vendor_user_id")).alias("recipient_id"),
-                   F.when(ok, amount * F.lit(ADMIN_SHARE)).alias("admin_split"),
+                   F.when(ok, amount * F.lit(PLATFORM_SHARE)).alias("admin_split"),
                    F.when(ok, amount * F.lit(VENDOR_SHARE)).alias("vendor_split"),
                    F.when(ok, F.col("booking_id")).alias("booking_id"))
            .withColumn("payment_id", F.when(ok, new_id("payment", "seq"))))
@@ -245,17 +247,12 @@ ADMIT_PAYMENTS_COLUMNS = ("seq", "outcome", "amount", "vendor_id", "client_id",
 
 
 def checkout_requests(t: Tables) -> JobResult:
-    """One gateway checkout request per admitted payment; checkout results applied.
-
-    A result with ok true stores the request's tx_ref as the payment's
-    transaction_id; ok false marks the payment FAILED.
-    """
+    """One gateway checkout request per admitted payment; checkout results applied."""
     admitted = admit_payments(t)
     ok = admitted.outcomes.where(F.col("outcome") == "accepted")
     users = t.app_users.select(F.col("id").alias("user_id"), "email", "first_name", "last_name")
     services = t.offered_services.select(F.col("id").alias("service_id"),
                                          F.col("name").alias("service_name"))
-    tx_suffix = new_id("checkout", "seq")
     requests = (ok.join(users, "user_id", "left").join(services, "service_id", "left")
                 .select("seq", X.number_text("amount").alias("amount_text"),
                         F.lit("ETB").alias("currency"),
@@ -265,27 +262,54 @@ def checkout_requests(t: Tables) -> JobResult:
                         F.concat(F.lit("Payment for "), F.col("service_name")).alias("title"),
                         "admin_account", F.lit(10).alias("admin_share"), "vendor_account",
                         F.lit(90).alias("vendor_share"),
-                        F.concat(F.lit("payment-"), F.col("payment_id"), F.lit("-"), tx_suffix)
-                        .alias("tx_ref"), "payment_id"))
-    results = C.parse_commands(t.request_log, kinds=("checkout_result",),
-                               fields=("paymentId", "ok")).where("status = 'ok'")
-    results = results.select("seq", F.col("received_at").alias("_at"),
-                             C.ftext("paymentId").alias("id"), C.fbool("ok").alias("_ok"))
-    last = results.groupBy("id").agg(F.max_by(F.struct("_ok", "_at"), "seq").alias("r"))
-    refs = requests.select(F.col("payment_id").alias("id"), F.col("tx_ref").alias("_ref"))
-    payments = (admitted.tables.payments.join(last, "id", "left").join(refs, "id", "left")
-                .withColumn("transaction_id",
-                            F.when(F.col("r._ok"), F.coalesce(
-                                "_ref", F.concat(F.lit("payment-"), F.col("id"), F.lit("-"),
-                                                 new_id("checkout", F.col("id")))))
-                            .otherwise(F.col("transaction_id")))
-                .withColumn("status", F.when(F.col("r._ok") == F.lit(False), F.lit("FAILED"))
-                            .otherwise(F.col("status")))
-                .withColumn("updated_at", F.coalesce(F.col("r._at"), F.col("updated_at")))
-                .select(*t.payments.columns))
+                        checkout_reference("payment_id").alias("tx_ref"), "payment_id"))
     return JobResult(requests.withColumn("outcome", F.lit("accepted")),
-                     admitted.tables.with_tables(payments=payments))
+                     checkout_results(admitted.tables).tables)
 
 
 CHECKOUT_COLUMNS = ("seq", "amount_text", "currency", "email", "first_name", "last_name", "title",
                     "admin_account", "admin_share", "vendor_account", "vendor_share", "tx_ref")
+
+
+def checkout_reference(payment_id: str) -> Column:
+    """The gateway reference of a payment; the same payment always gets the same one."""
+    return F.concat(F.lit("payment-"), F.col(payment_id), F.lit("-"), new_id("checkout", payment_id))
+
+
+def checkout_results(t: Tables) -> JobResult:
+    """Apply the gateway's answers to checkout requests; one outcome row per answer.
+
+    An ok answer gives a payment without a gateway reference its own. An answer that
+    isn't ok marks the payment FAILED, whatever else arrives.
+    """
+    cmds = C.parse_commands(t.request_log, kinds=("checkout_result",), fields=("paymentId", "ok", "checkoutUrl"))
+    known = referenced(t.payments, "id", cmds, C.ftext("paymentId")).select(
+        F.col("id").alias("payment_id"), F.lit(True).alias("_known"))
+    answers = cmds.withColumn("payment_id", C.ftext("paymentId")).join(known, "payment_id", "left")
+    out = answers.select("seq", "received_at", C.first_failure(
+        (F.col("status") != "ok", "malformed"), (F.col("_known").isNull(), "not_found"),
+        (C.fbool("ok").isNull(), "invalid_result")).alias("outcome"),
+        "payment_id", C.fbool("ok").alias("ok"), C.ftext("checkoutUrl").alias("checkout_url"))
+    states = checkout_states(out)
+    payments = (t.payments.join(states.withColumnRenamed("payment_id", "id"), "id", "left")
+                .withColumn("status", F.when(F.col("_failed"), F.lit("FAILED")).otherwise(F.col("status")))
+                .withColumn("transaction_id", F.coalesce(
+                    "transaction_id", F.when(F.col("_opened"), checkout_reference("id"))))
+                .withColumn("updated_at", F.coalesce("_last_at", "updated_at"))
+                .select(*t.payments.columns))
+    return JobResult(out, t.with_tables(payments=payments))
+
+
+def checkout_states(answers: DataFrame) -> DataFrame:
+    """What the accepted answers of `checkout_results` say about each payment."""
+    return answers.where("outcome = 'accepted'").groupBy("payment_id").agg(
+        F.bool_or(~F.col("ok")).alias("_failed"), F.bool_or("ok").alias("_opened"),
+        F.max_by("checkout_url", F.when(F.col("ok"), F.col("seq"))).alias("checkout_url"),
+        F.max("seq").alias("last_seq"), F.max_by("received_at", "seq").alias("_last_at"))
+
+
+def checkout_report(answers: DataFrame, payments: DataFrame) -> DataFrame:
+    """The state of every payment that an answer changed. payments: after `checkout_results`."""
+    stored = payments.select(F.col("id").alias("payment_id"), "status", "transaction_id")
+    return checkout_states(answers).join(stored, "payment_id").select(
+        "payment_id", "status", "transaction_id", "checkout_url", "last_seq")

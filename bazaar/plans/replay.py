@@ -21,24 +21,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.plans import accounts, bookings, chat, maintenance, payments, reviews
+from bazaar.plans import accounts, bookings, chat, payments, payouts, reviews
 from bazaar.plans.common import JobResult
 from bazaar.session import checkpoint_root, checkpointed
-from bazaar.sources import commands as C
 from bazaar.sources.sinks import write_snapshot
 from bazaar.sources.tables import SNAPSHOT_TABLES, Tables
 
 
-def _subaccount_results(t: Tables) -> JobResult:
-    cmds = C.parse_commands(t.request_log, kinds=("subaccount_result",),
-                            fields=("vendorId", "subaccountId"))
-    ok = (F.col("status") == "ok") & C.given("subaccountId")
-    out = cmds.withColumn("outcome", F.when(ok, F.lit("accepted")).otherwise(F.lit("malformed")))
-    results = out.where(ok).select("seq", C.ftext("vendorId").alias("vendor_id"),
-                                   C.ftext("subaccountId").alias("subaccount_id"), "received_at")
-    return JobResult(out.select("seq", "outcome"), maintenance.store_subaccount_results(t, results))
-
-
 def stages(secret: str):
     """(name, job) in the order they are applied."""
     return (
@@ -47,7 +36,7 @@ def stages(secret: str):
         ("patch_users", accounts.patch_users),
         ("patch_vendors", accounts.patch_vendors),
         ("set_vendor_status", accounts.set_vendor_status),
-        ("subaccount_results", _subaccount_results),
+        ("subaccount_results", payouts.subaccount_results),
         ("moderate_users", accounts.moderate_users),
         ("start_conversations", accounts.start_conversations),
         ("admit_bookings", bookings.admit_bookings),

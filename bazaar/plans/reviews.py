@@ -98,13 +98,13 @@ def admit_feedback(t: Tables) -> JobResult:
     return JobResult(out, rerated)
 
 
-def rerate_after_reviews(t: Tables) -> DataFrame:
-    """Stored rating and review count of every vendor that received an accepted review."""
-    admitted = admit_feedback(t)
-    reviewed = admitted.accepted.select("vendor_id").distinct()
-    return (vendor_ratings(admitted.tables.feedback)
-            .join(reviewed, "vendor_id", "left_semi")
-            .select("vendor_id", "rating", "reviews"))
+def reviewed_vendors(outcomes: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Rating and review count of every vendor that received an accepted review.
+
+    outcomes: of `admit_feedback`. feedback: the feedback after it.
+    """
+    reviewed = outcomes.where("outcome = 'accepted'").select("vendor_id").distinct()
+    return vendor_ratings(feedback.join(reviewed, "vendor_id", "left_semi"))
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)

@@ -59,7 +59,7 @@ def intake_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 STATUS_SCHEMA = ("tx_ref string, latest struct<seq:bigint,received_at:timestamp,status:string>, "
                  "completed struct<seq:bigint,received_at:timestamp>")
-WEBHOOK_SCHEMA = "seq bigint, received_at timestamp, outcome string, tx_ref string, new_status string"
+WEBHOOK_SCHEMA = "seq bigint, received_at timestamp, outcome string, tx_ref string, status string, new_status string"
 
 
 def tx_lookup(payments: DataFrame) -> DataFrame:
@@ -75,11 +75,12 @@ def checked_webhooks(hooks: DataFrame, secret: str) -> DataFrame:
                            F.lit(False))
     outcome = C.first_failure(
         (~F.col("authentic"), "unauthentic"),
-        (C.is_missing("tx_ref"), "missing_fields"),
-        (C.is_absent_or_null("status"), "missing_status"))
+        (F.coalesce(C.fstring("tx_ref"), F.lit("")) == "", "missing_fields"),
+        (C.fstring("status").isNull(), "missing_status"))
     return (_parse_stream(hooks, ("tx_ref", "status")).withColumn("authentic", authentic)
-            .select("seq", "received_at", outcome.alias("outcome"), C.ftext("tx_ref").alias("tx_ref"),
-                    X.gateway_status(C.ftext("status")).alias("new_status")))
+            .select("seq", "received_at", outcome.alias("outcome"), C.fstring("tx_ref").alias("tx_ref"),
+                    C.fstring("status").alias("status"),
+                    X.gateway_status(C.fstring("status")).alias("new_status")))
 
 
 def _parse_stream(stream: DataFrame, fields) -> DataFrame:
@@ -91,9 +92,8 @@ def payment_status_stream(spark: SparkSession, location: str, secret: str, folde
                           files_per_batch: int | None = None, available_now: bool = True):
     """Gateway state per tx_ref from the webhook stream, in update mode.
 
-    Two queries share the source: the keyed state (latest status by seq and the
-    first completion), which repeated deliveries don't change, and every
-    distinct webhook with its outcome, from which the rejected ones are read.
+    The state is the latest status by seq and the first completion, which repeated
+    deliveries don't change. `webhook_stream` runs beside it and keeps the rejected ones.
     """
     hooks = log_stream(spark, location, files_per_batch).where(F.col("kind") == "webhook")
     state = (checked_webhooks(hooks, secret).where(F.col("outcome") == "accepted")
@@ -103,6 +103,13 @@ def payment_status_stream(spark: SparkSession, location: str, secret: str, folde
                   .alias("completed")))
     run(state.writeStream.foreachBatch(batch_writer((folders.output("payment_state"), None))),
         folders.checkpoint("payment_state"), "update", available_now)
+    webhook_stream(spark, location, secret, folders, files_per_batch, available_now)
+
+
+def webhook_stream(spark: SparkSession, location: str, secret: str, folders: StreamFolders,
+                   files_per_batch: int | None = None, available_now: bool = True):
+    """Every distinct webhook with the first check that it fails by itself; see `rejected_webhooks`."""
+    hooks = log_stream(spark, location, files_per_batch).where(F.col("kind") == "webhook")
     events = checked_webhooks(hooks.dropDuplicates(["seq"]), secret)
     run(events.writeStream.foreachBatch(batch_writer((folders.output("webhooks"), None))),
         folders.checkpoint("webhooks"), "append", available_now)
@@ -125,7 +132,7 @@ def rejected_webhooks(spark: SparkSession, t: Tables, folders: StreamFolders) ->
     unmatched = (F.col("outcome").isin("accepted", "missing_status") & F.col("payment_id").isNull())
     return (checked.join(tx_lookup(t.payments), "tx_ref", "left")
             .withColumn("outcome", F.when(unmatched, F.lit("not_found")).otherwise(F.col("outcome")))
-            .where(F.col("outcome") != "accepted").select("seq", "received_at", "outcome"))
+            .where(F.col("outcome") != "accepted").select("seq", F.col("outcome").alias("reason"), "tx_ref", "status"))
 
 
 # ------------------------------------------------------------ messages

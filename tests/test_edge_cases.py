@@ -156,7 +156,7 @@ def test_success_then_cancelled_keeps_booking_confirmed(spark):
                      _hook(3, "tx1", "success", secret="wrong")])
     row = one(payments.settle_payments(t, "k").outcomes)
     assert (row.status, row.ever_completed, row.booking_status) == ("FAILED", True, "CONFIRMED")
-    assert one(payments.confirm_bookings(t, "k")).confirmed_by_seq == 1
+    assert one(payments.confirm_bookings(t, "k").outcomes).confirmed_by_seq == 1
 
 
 def test_hmac_matches_python(spark):

@@ -3,7 +3,7 @@
 import pytest
 
 from bazaar import catalog
-from bazaar.operators import listings, reports, topk
+from bazaar.operators import listings, reports, statements, topk
 from bazaar.plans import chat, maintenance, reviews
 from helpers import assert_same_rows, duck
 
@@ -22,6 +22,9 @@ CASES = {
     "rating_summary": (catalog.rating_summary, reports.RATING_SUMMARY_SQL),
     "client_rating_stats": (catalog.client_rating_stats, reports.CLIENT_RATING_STATS_SQL),
     "client_scorecard": (catalog.client_scorecard, reports.CLIENT_SCORECARD_SQL),
+    "booking_balances": (catalog.booking_balances, statements.BOOKING_BALANCES_SQL),
+    "vendor_statements": (catalog.vendor_statements, statements.VENDOR_STATEMENTS_SQL),
+    "audit_payments": (catalog.audit_payments, statements.AUDIT_PAYMENTS_SQL),
     "recent_payments": (catalog.recent_payments, topk.RECENT_PAYMENTS_SQL),
     "recent_vendors": (catalog.recent_vendors, topk.RECENT_VENDORS_SQL),
     "recent_clients": (catalog.recent_clients, topk.RECENT_CLIENTS_SQL),

@@ -171,5 +171,5 @@ def test_webhook_before_its_payment_counts_once_the_payment_is_stored(spark, tmp
         ("FAILED", T0 + dt.timedelta(minutes=2))]
     assert [(r.status, r.updated_at) for r in streams.merged_bookings(spark, after, folders).collect()] == [
         ("CONFIRMED", T0 + dt.timedelta(minutes=1))]
-    rejected = {r.seq: r.outcome for r in streams.rejected_webhooks(spark, after, folders).collect()}
+    rejected = {r.seq: r.reason for r in streams.rejected_webhooks(spark, after, folders).collect()}
     assert rejected == {3: "unauthentic", 4: "not_found"}

@@ -148,8 +148,10 @@ def conversation_inbox(t: Tables, user_id=None) -> DataFrame:
                    .where(F.col("user_id").isNotNull()))
     if user_id is not None:
         memberships = memberships.where(F.col("user_id") == F.lit(user_id))
-    messages = (t.chat_messages.where(F.col("conversation_id").isNotNull())
-                .groupBy("conversation_id")
+    messages = t.chat_messages.where(F.col("conversation_id").isNotNull())
+    if user_id is not None:
+        messages = messages.join(memberships, "conversation_id", "left_semi")
+    messages = (messages.groupBy("conversation_id")
                 .agg(F.array_sort(F.collect_list(F.struct(F.col("created_at").alias("_ts"),
                                                           *INBOX_MESSAGE))).alias("raw"))
                 .select("conversation_id", _project(F.col("raw"), INBOX_MESSAGE).alias("messages")))

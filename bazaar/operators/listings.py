@@ -296,8 +296,7 @@ def client_feedback(t: Tables, with_service: bool = False) -> DataFrame:
     ctx = _booking_context(t).select("b_id", "b_event_date", "b_status", "service_name")
     vendors = t.vendor_profiles.select(F.col("id").alias("v_id"),
                                        F.col("business_name").alias("business_name"))
-    df = (client_related_feedback(t)
-          .join(_users(t, "f_", *cols), F.col("from_user_id") == F.col("f_id"), "left")
+    df = (client_related_feedback(t, *cols)
           .join(_users(t, "t_", *cols), F.col("to_user_id") == F.col("t_id"), "left")
           .join(vendors, F.col("vendor_id") == F.col("v_id"), "left")
           .join(ctx, F.col("booking_id") == F.col("b_id"), "left")

@@ -134,9 +134,13 @@ def payments_by_method(t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------ ratings
 
-def client_related_feedback(t: Tables) -> DataFrame:
-    """Feedback whose author is a CLIENT user, or whose client_id is set."""
-    authors = t.app_users.select(F.col("id").alias("from_user_id"), F.col("role").alias("_role"))
+def client_related_feedback(t: Tables, *author: str) -> DataFrame:
+    """Feedback whose author is a CLIENT user, or whose client_id is set.
+
+    Adds the named columns of the author as f_<name>.
+    """
+    authors = t.app_users.select(F.col("id").alias("from_user_id"), F.col("role").alias("_role"),
+                                 *[F.col(c).alias(f"f_{c}") for c in author])
     return (t.feedback.join(authors, "from_user_id", "left")
             .where((F.col("_role") == "CLIENT") | F.col("client_id").isNotNull())
             .drop("_role"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import exprs as X
 from bazaar.functions.sequence import running
 from bazaar.plans.common import JobResult, actor_clients, new_id, referenced
+from bazaar.session import checkpointed
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
 
@@ -45,9 +46,9 @@ def admit_bookings(t: Tables, vendor_status_changes: DataFrame | None = None) ->
     With `vendor_status_changes` (vendor_id, seq, status), a request sees its
     vendor's status as of its own seq; `t` then holds the statuses before them.
     """
-    cmds = C.parse_commands(t.request_log, kinds=("book",),
-                            fields=("serviceId", "serviceTierId", "selectedTier", "eventDate",
-                                    "location", "attendees", "specialRequests"))
+    cmds = C.parsed_once(t.request_log, kinds=("book",), fields=(
+        "serviceId", "serviceTierId", "selectedTier", "eventDate", "location", "attendees",
+        "specialRequests"))
     services = referenced(t.offered_services, "id", cmds, C.ftext("serviceId")).select(
         F.col("id").alias("service_id"), F.col("vendor_id").alias("_vendor_id"),
         F.lit(True).alias("_service_found"))
@@ -78,7 +79,7 @@ def admit_bookings(t: Tables, vendor_status_changes: DataFrame | None = None) ->
         (F.col("actor_client_id").isNull(), "no_client"),
         (~F.coalesce(C.fstring("selectedTier").isin(*X.TIERS), F.lit(False)), "invalid_tier"))
     ok = F.col("outcome") == "accepted"
-    out = (c.withColumn("outcome", outcome)
+    out = checkpointed(c.withColumn("outcome", outcome)
            .select("seq", "outcome", "received_at", "_v_location", "_v_specialRequests",
                    F.when(ok, F.col("actor_client_id")).alias("client_id"),
                    F.when(ok, F.col("service_id")).alias("service_id"),

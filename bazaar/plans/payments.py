@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import exprs as X
 from bazaar.operators.statements import PLATFORM_SHARE, VENDOR_SHARE
 from bazaar.plans.common import JobResult, actor_clients, new_id, referenced
+from bazaar.session import checkpointed
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
 
@@ -90,10 +91,10 @@ def gateway_events(t: Tables, secret: str) -> DataFrame:
     events = hook_rows.unionByName(poll_rows)
     # A payment is only matched once the field checks before the lookup pass.
     matched = ~F.col("outcome").isin("missing_fields", "not_found")
-    return events.select("seq", "received_at", "source", "outcome",
+    return checkpointed(events.select("seq", "received_at", "source", "outcome",
                          F.when(matched, F.col("payment_id")).alias("payment_id"),
                          F.when(F.col("outcome") == "accepted",
-                                X.gateway_status("gateway_status")).alias("new_status"))
+                                X.gateway_status("gateway_status")).alias("new_status")))
 
 
 def payment_states(events: DataFrame) -> DataFrame:
@@ -190,8 +191,7 @@ def admin_account(t: Tables) -> DataFrame:
 
 def admit_payments(t: Tables) -> JobResult:
     """Payment requests -> PENDING gateway payments with the 10/90 split."""
-    cmds = C.parse_commands(t.request_log, kinds=("pay",),
-                            fields=("amount", "vendorId", "bookingId"))
+    cmds = C.parsed_once(t.request_log, kinds=("pay",), fields=("amount", "vendorId", "bookingId"))
     bookings = referenced(t.bookings, "id", cmds, C.ftext("bookingId")).select(
         F.col("id").alias("booking_id"), F.col("client_id").alias("b_client_id"), "service_id")
     services = t.offered_services.select(F.col("id").alias("service_id"),
@@ -220,7 +220,7 @@ def admit_payments(t: Tables) -> JobResult:
         (~C.is_number("amount"), "invalid_amount"))
     ok = F.col("outcome") == "accepted"
     amount = C.fnumber("amount")
-    out = (c.withColumn("outcome", outcome)
+    out = checkpointed(c.withColumn("outcome", outcome)
            .select("seq", "outcome", "received_at", "service_id", "admin_account",
                    "vendor_account",
                    F.when(ok, amount).alias("amount"),
@@ -282,7 +282,7 @@ def checkout_results(t: Tables) -> JobResult:
     An ok answer gives a payment without a gateway reference its own. An answer that
     isn't ok marks the payment FAILED, whatever else arrives.
     """
-    cmds = C.parse_commands(t.request_log, kinds=("checkout_result",), fields=("paymentId", "ok", "checkoutUrl"))
+    cmds = C.parsed_once(t.request_log, kinds=("checkout_result",), fields=("paymentId", "ok", "checkoutUrl"))
     known = referenced(t.payments, "id", cmds, C.ftext("paymentId")).select(
         F.col("id").alias("payment_id"), F.lit(True).alias("_known"))
     answers = cmds.withColumn("payment_id", C.ftext("paymentId")).join(known, "payment_id", "left")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
 from bazaar.plans.common import JobResult, actor_clients, first_claims, new_id, referenced
+from bazaar.session import checkpointed
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
 
@@ -48,8 +49,7 @@ def refresh_vendor_ratings(t: Tables, vendor_ids: DataFrame | None = None) -> Jo
 
 def admit_feedback(t: Tables) -> JobResult:
     """Clients' reviews of their COMPLETED bookings; one review per user and booking."""
-    cmds = C.parse_commands(t.request_log, kinds=("review",),
-                            fields=("bookingId", "rating", "comment"))
+    cmds = C.parsed_once(t.request_log, kinds=("review",), fields=("bookingId", "rating", "comment"))
     bookings = referenced(t.bookings, "id", cmds, C.ftext("bookingId")).select(
         F.col("id").alias("booking_id"), F.col("client_id").alias("_b_client"),
         F.col("status").alias("_b_status"), "service_id")
@@ -81,13 +81,13 @@ def admit_feedback(t: Tables) -> JobResult:
         "outcome", F.when(F.col("pre") != "accepted", F.col("pre"))
         .when(F.col("wins"), F.lit("accepted")).otherwise(F.lit("duplicate")))
     ok = F.col("outcome") == "accepted"
-    out = out.select("seq", "outcome", "received_at", "_v_comment",
+    out = checkpointed(out.select("seq", "outcome", "received_at", "_v_comment",
                      F.when(ok, F.col("_rating")).alias("rating"),
                      F.when(ok, F.col("booking_id")).alias("booking_id"),
                      F.when(ok, F.col("actor_user_id")).alias("from_user_id"),
                      F.when(ok, F.col("_vendor_user")).alias("to_user_id"),
                      F.when(ok, F.col("_vendor_id")).alias("vendor_id"),
-                     F.when(ok, F.col("actor_client_id")).alias("client_id"))
+                     F.when(ok, F.col("actor_client_id")).alias("client_id")))
     new = out.where(ok).select(
         new_id("feedback", "seq").alias("id"), "rating", C.ftext("comment").alias("comment"),
         "booking_id", "from_user_id", "to_user_id", "vendor_id", "client_id",

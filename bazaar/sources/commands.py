@@ -77,6 +77,12 @@ def parse_commands(log: DataFrame, kinds=None, fields=(), dedupe: bool = True) -
     return parsed.select("*", *extracted)
 
 
+def parsed_once(log: DataFrame, kinds, fields) -> DataFrame:
+    """`parse_commands` without the bodies, kept in the shared checkpoint folder, for jobs
+    that read their commands more than once."""
+    return checkpointed(parse_commands(log, kinds, fields).drop("payload", "body"))
+
+
 def read_commands(log: DataFrame) -> DataFrame:
     """The typed command table without the body: one row per distinct seq."""
     return parse_commands(log).select(*COMMAND_COLUMNS)

@@ -297,8 +297,7 @@ def _reported(df: DataFrame, name: str, apart: str | None = None) -> DataFrame:
 
 def read_commands(spark, path):
     log = _t(spark, path).request_log
-    commands.write_command_tables(log, scratch_path(spark, "commands"))
-    return commands.read_commands(log)
+    return commands.write_command_tables(log, scratch_path(spark, "commands"))
 
 
 def verify_webhooks(spark, path):

@@ -127,9 +127,9 @@ def command_table(log: DataFrame, kind: str) -> DataFrame:
                          *[c for f in fields for c in (f"_v_{f}", f"_t_{f}")])
 
 
-def write_command_tables(log: DataFrame, path: str) -> list[str]:
+def write_command_tables(log: DataFrame, path: str) -> DataFrame:
     """Write one typed command table per kind under `path` (a new folder), and
-    the quarantine of unusable bodies. Returns the kinds written.
+    the quarantine of unusable bodies. Returns what `read_commands` does.
 
     The log is parsed once, with every field of every kind, and checkpointed;
     each kind's table is then a filtered projection of that one copy.
@@ -145,7 +145,7 @@ def write_command_tables(log: DataFrame, path: str) -> list[str]:
                                           F.col(f"_t_{f}").alias(f"{f}_type"))])
         table.write.parquet(f"{path.rstrip('/')}/{kind}")
     quarantine(parsed).write.parquet(f"{path.rstrip('/')}/_quarantine")
-    return kinds
+    return parsed.select(*COMMAND_COLUMNS)
 
 
 def quarantine(commands: DataFrame) -> DataFrame:

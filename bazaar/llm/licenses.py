@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -18,33 +19,95 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.llm.common import read_table
 from bazaar.llm.words import Words, blocks
 
-#: Notices as authors write them, by SPDX identifier. Several forms of a license share its identifier.
-TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+#: Names of licenses in notices, by SPDX identifier. Braces mark the words that tell licenses apart.
+NAMES = {
+    "MIT": ["the {MIT} License"],
+    "ISC": ["the {ISC} License"],
+    "Apache-2.0": ["the {Apache License, Version 2.0}", "the {Apache License 2.0}", "the {Apache License v2.0}",
+                   "the {Apache 2.0} License"],
+    "BSD-2-Clause": ["the {BSD 2-Clause} License", "the {2-Clause BSD} License", "the {Simplified BSD} License"],
+    "BSD-3-Clause": ["the {BSD 3-Clause} License", "the {3-Clause BSD} License", "the {New BSD} License"],
+    "MPL-2.0": ["the {Mozilla Public License}, version {2.0}", "the {Mozilla Public License 2.0}"],
+    "EPL-2.0": ["the {Eclipse Public License}, version {2.0}", "the {Eclipse Public License 2.0}"],
+    "GFDL-1.3": ["the {GNU Free Documentation License}, version {1.3}"],
+    "BSL-1.0": ["the {Boost Software License}, Version {1.0}"],
+    "OFL-1.1": ["the {SIL Open Font License}, Version {1.1}"],
+    "Zlib": ["the {zlib} License"],
+    "0BSD": ["the {Zero-Clause BSD} License"],
+    "Unlicense": ["the terms of the {Unlicense}"],
+    "CC0-1.0": ["{CC0 1.0}", "the {Creative Commons Zero} v1.0 Universal license"],
+}
+PHRASES = ["Licensed under %s", "Released under %s", "This work is licensed under %s"]
+#: Other notices as authors write them. Several forms of a license share its identifier.
+NOTICE_TEXTS = [
+    ("LicenseRef-All-Rights-Reserved", "{All rights reserved}."),
+    ("LicenseRef-Proprietary", "{Proprietary and confidential}."),
+    ("LicenseRef-Proprietary", "This software is the confidential and {proprietary information} of"),
+    ("LicenseRef-Proprietary", "Unauthorized copying of this file, via any medium, is strictly {prohibited}."),
+    ("LicenseRef-Proprietary", "{No part} of this publication may be reproduced, distributed, or transmitted in any form "
+                               "or by any means, without the prior written permission of"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file "
                    "except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("Apache-2.0", "{Apache License Version 2.0}, January 2004"),
+    # All BSD licenses start with this sentence; alone it doesn't say which one is meant.
+    ("LicenseRef-BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                       "provided that the following conditions are met"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the "
+                "{Eclipse Public License} v. {2.0}"),
+    ("BSL-1.0", "Distributed under the {Boost Software License}, Version {1.0}."),
+    ("Unlicense", "This is free and unencumbered software released into the {public domain}."),
 ]
+#: Kind, identifier, version and title date of the GNU licenses.
+GNU = [
+    ("General", "GPL-2.0", "2", "June 1991"), ("General", "GPL-3.0", "3", "29 June 2007"),
+    ("Library General", "LGPL-2.0", "2", "June 1991"), ("Lesser General", "LGPL-2.1", "2.1", "February 1999"),
+    ("Lesser General", "LGPL-3.0", "3", "29 June 2007"),
+    ("Affero General", "AGPL-3.0", "3", "19 November 2007"),
+]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def common_templates() -> list[tuple[str, str]]:
+    """(identifier, text) of notices, headers and full texts of the common licenses."""
+    names = {license: list(forms) for license, forms in NAMES.items()}
+    found = list(NOTICE_TEXTS)
+    for kind, license, version, date in GNU:
+        title, short = f"GNU {kind} Public License", license.split("-")[0]
+        names[license] = [f"the {{{title}}}, version {{{version}}}", f"the {{{title} v{version}}}",
+                          f"the {{{short}v{version}}}", f"the {{{license}}} license"]
+        found += [
+            (license, f"This program is free software: you can redistribute it and/or modify it under the terms of the "
+                      f"{{{title}}} as published by the Free Software Foundation, either version {{{version}}} of the License"),
+            (license, f"under the terms of version {{{version}}} of the {{{title}}}"),
+            (license, f"{{{title} Version {version}}}, {date}")]
+    for short, long in CREATIVE_COMMONS.items():
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            names[f"CC-{short}-{version}"] = [f"{{CC {short} {version}}}",
+                                              f"a {{Creative Commons {long} {version}}} International License"]
+    for license, forms in names.items():
+        found += [(license, phrase % form) for form in forms for phrase in PHRASES]
+        found.append((license, f"SPDX-License-Identifier: {{{license}}}"))
+    texts = resources.files("bazaar.llm").joinpath("license_texts")
+    return found + [(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+                    for file in sorted(texts.iterdir(), key=lambda file: file.name)]
+
+
 SEQUENCE_WORDS = 3
 WINDOW = 3
 #: Share of a template's words that the text must have, in order.
 COVERAGE = 0.8
-#: Words that may be missing or extra before the template's place shifts out of the band.
+#: Words that may be missing or extra before the template's place shifts out of the band; more in long templates.
 BAND = 8
+BAND_SHARE = 16
+#: One in so many of a template's hashes must be in the text, near one place, before it is aligned.
+VOTES_SHARE = 5
 
 #: Everything but ASCII letters, digits and bytes of other scripts separates words.
 GAPS = np.array([not (b >= 128 or chr(b).isalnum()) for b in range(256)])
@@ -63,27 +126,32 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(np.arange(len(runs)) + window - 1 - np.argmin(runs[:, ::-1], axis=1))
 
 
-def align(template: np.ndarray, text: np.ndarray, shift: int) -> list[tuple[int, int]]:
+def align(template: np.ndarray, text: np.ndarray, shift: int, band: int = BAND) -> list[tuple[int, int]]:
     """The longest common word sequence, as (template word, text word) pairs.
 
-    Word i of the template may only meet text words within BAND of i + shift.
+    Word i of the template may only meet text words within `band` of i + shift.
     Of equally long sequences, the one with the fewest other text words in between is taken.
     """
-    match, width = 1 << 20, 2 * BAND + 1
-    # best[i, j]: from template word i and text word i + shift - BAND + j on.
-    best = np.zeros((len(template) + 1, width + 2), np.int64)
+    match, width = 1 << 20, 2 * band + 1
+    at = np.arange(len(template) + width) + shift - band
+    inside = (at >= 0) & (at < len(text))
+    near = np.where(inside, text[np.clip(at, 0, len(text) - 1)], 0)
+    # best[j]: from the current template word i and text word i + shift - band + j - 1 on.
+    best, column = np.zeros(width + 2, np.int64), np.arange(1, width + 1)
     step = np.zeros((len(template), width + 2), np.int8)
     for i in range(len(template) - 1, -1, -1):
-        for j in range(width, 0, -1):
-            at = i + shift - BAND + j - 1
-            equal = 0 <= at < len(text) and text[at] == template[i]
-            ways = (0, best[i + 1, j - 1], best[i, j + 1] - 1, match + best[i + 1, j] if equal else 0)
-            step[i, j] = int(np.argmax(ways))
-            best[i, j] = ways[step[i, j]]
-    pairs, i, j = [], 0, int(np.argmax(best[0]))
+        equal = (near[i: i + width] == template[i]) & inside[i: i + width]
+        skip = best[:width]
+        ways = np.maximum(skip, np.where(equal, match + best[1:-1], 0))
+        row = np.zeros(width + 2, np.int64)
+        row[1:-1] = np.maximum.accumulate((ways - column)[::-1])[::-1] + column
+        now = row[1:-1]
+        step[i, 1:-1] = np.where(now == 0, 0, np.where(now == skip, 1, np.where(now == row[2:] - 1, 2, 3)))
+        best = row
+    pairs, i, j = [], 0, int(np.argmax(best))
     while i < len(template) and (way := step[i, j]):
         if way == 3:
-            pairs.append((i, i + shift - BAND + j - 1))
+            pairs.append((i, i + shift - band + j - 1))
         i, j = (i, j + 1) if way == 2 else (i + 1, j - (way == 1))
     return pairs
 
@@ -93,39 +161,62 @@ class TemplateIndex:
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        self.words = [_words(text).hash for _, text in templates]
-        rows = []
+        self.words, rows = [], []
         for t, (_, text) in enumerate(templates):
-            _, at, h = _words(text).sequences(SEQUENCE_WORDS)
-            rows += [(int(h[i]), t, int(at[i])) for i in winnow(h, WINDOW)]
+            words = _words(text)
+            self.words.append(words.hash)
+            _, at, h = words.sequences(SEQUENCE_WORDS)
+            # A short notice keeps all its hashes, as one changed word breaks several.
+            chosen = winnow(h, WINDOW) if len(h) > 4 * WINDOW else range(len(h))
+            rows += [(int(h[i]), t, int(at[i])) for i in chosen]
         rows.sort()
         self.hashes = np.array([r[0] for r in rows], np.uint64)
-        self.places = [r[1:] for r in rows]
+        self.template, self.place = (np.array([r[k] for r in rows], np.int64) for k in (1, 2))
+        lengths = np.array([len(w) for w in self.words])
+        self.band = np.maximum(BAND, lengths // BAND_SHARE)
+        self.votes = np.maximum(1, np.bincount(self.template, minlength=len(lengths)) // VOTES_SHARE)
 
-    def find(self, words: Words) -> list[tuple[int, int, float, int, int, int]]:
-        """(text, template, coverage, words matched, first word, last word) of each notice in a block."""
+    def places(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """(text, template, shift) of the places where a template may lie, those with the most hashes first."""
         unit, at, h = words.sequences(SEQUENCE_WORDS)
         low = np.searchsorted(self.hashes, h)
         hits = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == h)
-        found, tried = [], set()
+        count = np.searchsorted(self.hashes, h[hits], "right") - low[hits]
+        entry = np.arange(count.sum()) + np.repeat(low[hits] - np.cumsum(count) + count, count)
+        hits = np.repeat(hits, count)
+        t, shift = self.template[entry], at[hits] - self.place[entry]
+        # One number for text, template and shift, with room for each template's band.
+        room = len(words.hash) + 4 * max(map(len, self.words))
+        spot, votes = np.unique((unit[hits] * len(self.words) + t) * room + shift + 2 * max(map(len, self.words)),
+                                return_counts=True)
+        key, shift = spot // room, spot % room - 2 * max(map(len, self.words))
+        t, total = key % len(self.words), np.r_[0, np.cumsum(votes)]
+        near = (total[np.searchsorted(spot, spot + self.band[t], "right")]
+                - total[np.searchsorted(spot, spot - self.band[t])])
+        likely = np.flatnonzero(near >= self.votes[t])
+        likely = likely[np.argsort(-votes[likely], kind="stable")]
+        return zip((key[likely] // len(self.words)).tolist(), t[likely].tolist(), shift[likely].tolist())
+
+    def find(self, words: Words) -> list[tuple[int, int, float, int, int, int]]:
+        """(text, template, coverage, words matched, first word, last word) of each notice in a block."""
+        found, tried = [], {}
         ends = np.cumsum(words.counts)
-        for i in hits.tolist():
-            u, entry = int(unit[i]), int(low[i])
-            first = int(ends[u] - words.counts[u])
-            while entry < len(self.hashes) and self.hashes[entry] == h[i]:
-                t, place = self.places[entry]
-                entry += 1
-                shift = int(at[i]) - place
-                if (t, shift) in tried:
-                    continue
-                tried.add((t, shift))
-                # Only the text's words within the band matter.
-                begin = max(first, shift - BAND)
-                end = min(int(ends[u]), shift + len(self.words[t]) + BAND)
-                pairs = align(self.words[t], words.hash[begin:end], shift - begin)
-                share = len(pairs) / len(self.words[t])
-                if share >= COVERAGE:
-                    found.append((u, t, share, len(pairs), begin + pairs[0][1], begin + pairs[-1][1]))
+        for u, t, shift in self.places(words):
+            template, band = self.words[t], int(self.band[t])
+            # A long template's wide band covers the shifts around one that was tried; a found one needs no second look.
+            before = tried.setdefault((u, t), {})
+            if band > BAND and any(abs(shift - other) <= reach for other, reach in before.items()):
+                continue
+            before[shift] = band - BAND
+            # Only the text's words within the band matter.
+            begin = max(int(ends[u] - words.counts[u]), shift - band)
+            end = min(int(ends[u]), shift + len(template) + band)
+            text = words.hash[begin:end]
+            pairs = align(template, text, shift - begin, band)
+            share = len(pairs) / len(template)
+            if share >= COVERAGE:
+                found.append((u, t, share, len(pairs), begin + pairs[0][1], begin + pairs[-1][1]))
+                before[shift] = len(template) // 2
         return self._best(found)
 
     @staticmethod
@@ -142,15 +233,15 @@ class TemplateIndex:
 NOTICES = "doc_id long, license string, coverage double, matched_words int, start long, end long, notice string"
 
 
-def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """One row for each license notice in the texts.
+def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
+    """One row for each license notice in the texts; `common_templates` are looked for if none are given.
 
     coverage: share of the template's words found, in order. start and end: the
     notice's place in the text in characters (code points), end exclusive; notice: that
     text. Texts that are null, empty or without a notice give no row; a repeated
     row gives its notices again. Extra columns are ignored.
     """
-    index = TemplateIndex(templates)
+    index = TemplateIndex(common_templates() if templates is None else templates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

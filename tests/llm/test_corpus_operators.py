@@ -96,6 +96,25 @@ def test_license_notices_with_spans(spark):
     assert texts[0][got[0].start:got[0].end] == got[0].notice == "Released under the MIT License"
 
 
+def found_licenses(spark, texts):
+    got = {i: [] for i in range(len(texts))}
+    for r in licenses.license_notices(documents(spark, texts)).orderBy("doc_id", "start").collect():
+        got[r.doc_id].append(r.license)
+    return list(got.values())
+
+
+def test_common_licenses_are_known(spark):
+    # Made-up documents around real license texts and notices.
+    full = [(name, text) for name, text in licenses.common_templates() if len(text) > 500]
+    assert {"MIT", "ISC", "Unlicense", "Apache-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0", "BSD-2-Clause"} <= {n for n, _ in full}
+    assert found_licenses(spark, [f"Notes of a walk.\n{text}\nThe end." for _, text in full]) == [[name] for name, _ in full]
+    notices = {"Some text.\nAll rights reserved.\nMore text.": "LicenseRef-All-Rights-Reserved",
+               "This file is proprietary and confidential.": "LicenseRef-Proprietary",
+               "// SPDX-License-Identifier: ISC": "ISC",
+               "Licensed under the Mozilla Public License, version 2.0.": "MPL-2.0"}
+    assert found_licenses(spark, list(notices)) == [[name] for name in notices.values()]
+
+
 def test_quality_learns_and_survives_odd_rows(spark):
     rng = random.Random(6)
     words = ["the", "river", "runs", "through", "green", "hills", "and", "old", "towns"]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.llm.common import read_table
 from bazaar.llm.words import Words, blocks
 
-#: Names of licenses in notices, by SPDX identifier. Braces mark the words that tell licenses apart.
+#: Names of licenses in notices, by SPDX identifier. Words in braces must all be there, and stand together.
 NAMES = {
     "MIT": ["the {MIT} License"],
     "ISC": ["the {ISC} License"],
@@ -161,10 +161,13 @@ class TemplateIndex:
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        self.words, rows = [], []
+        self.words, self.needed, rows = [], [], []
         for t, (_, text) in enumerate(templates):
             words = _words(text)
+            data = np.frombuffer(text.encode(), np.uint8)
+            depth = np.cumsum((data == ord("{")).astype(int) - (data == ord("}")))
             self.words.append(words.hash)
+            self.needed.append(np.flatnonzero(depth[words.start] > 0))
             _, at, h = words.sequences(SEQUENCE_WORDS)
             # A short notice keeps all its hashes, as one changed word breaks several.
             chosen = winnow(h, WINDOW) if len(h) > 4 * WINDOW else range(len(h))
@@ -202,7 +205,7 @@ class TemplateIndex:
         found, tried = [], {}
         ends = np.cumsum(words.counts)
         for u, t, shift in self.places(words):
-            template, band = self.words[t], int(self.band[t])
+            template, needed, band = self.words[t], self.needed[t], int(self.band[t])
             # A long template's wide band covers the shifts around one that was tried; a found one needs no second look.
             before = tried.setdefault((u, t), {})
             if band > BAND and any(abs(shift - other) <= reach for other, reach in before.items()):
@@ -212,18 +215,32 @@ class TemplateIndex:
             begin = max(int(ends[u] - words.counts[u]), shift - band)
             end = min(int(ends[u]), shift + len(template) + band)
             text = words.hash[begin:end]
+            if len(needed) and not set(template[needed].tolist()) <= set(text.tolist()):
+                continue
             pairs = align(template, text, shift - begin, band)
             share = len(pairs) / len(template)
-            if share >= COVERAGE:
+            if share >= COVERAGE and self._named(dict(pairs), needed.tolist()):
                 found.append((u, t, share, len(pairs), begin + pairs[0][1], begin + pairs[-1][1]))
                 before[shift] = len(template) // 2
         return self._best(found)
 
     @staticmethod
-    def _best(found: list[tuple]) -> list[tuple]:
-        """Of findings that overlap in a text, the one with the most matched words, then the fullest."""
+    def _named(place: dict[int, int], needed: list[int]) -> bool:
+        """Whether the needed words are all there, neighbours among them without other words in between."""
+        return (all(i in place for i in needed)
+                and all(place[b] == place[a] + 1 for a, b in zip(needed, needed[1:]) if b == a + 1))
+
+    def _best(self, found: list[tuple]) -> list[tuple]:
+        """Of findings that overlap in a text, the one that fits best.
+
+        Matched words count for it; template words that are missing and other words in
+        between count against it.
+        """
+        def fit(f: tuple) -> int:
+            return 3 * f[3] - len(self.words[f[1]]) - (f[5] - f[4] + 1)
+
         kept: list[tuple] = []
-        for f in sorted(found, key=lambda f: (f[0], -f[3], -f[2], f[4], f[1])):
+        for f in sorted(found, key=lambda f: (f[0], -fit(f), -f[2], f[4], f[1])):
             near = [k for k in reversed(kept) if k[0] == f[0]] if kept and kept[-1][0] == f[0] else []
             if all(f[5] < k[4] or f[4] > k[5] for k in near):
                 kept.append(f)

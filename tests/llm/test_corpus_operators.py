@@ -115,6 +115,14 @@ def test_common_licenses_are_known(spark):
     assert found_licenses(spark, list(notices)) == [[name] for name in notices.values()]
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    work = "This work is licensed under the GNU %s, version %s."
+    notices = {work % ("General Public License", "3"): ["GPL-3.0"], work % ("General Public License", "2"): ["GPL-2.0"],
+               work % ("Lesser General Public License", "3"): ["LGPL-3.0"], work % ("Affero General Public License", "3"): ["AGPL-3.0"],
+               "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"], "Released under the Sample License.": []}
+    assert found_licenses(spark, list(notices)) == list(notices.values())
+
+
 def test_quality_learns_and_survives_odd_rows(spark):
     rng = random.Random(6)
     words = ["the", "river", "runs", "through", "green", "hills", "and", "old", "towns"]

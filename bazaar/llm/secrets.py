@@ -3,14 +3,15 @@
 Three patterns catch assignments, access keys and long hexadecimal strings. Besides
 these, every long run of key characters is read through a sliding window. The window
 keeps one count for each character; a step changes two counts, which gives the new
-Shannon entropy without counting again. Where it exceeds the bound of the run's
-character class, the windows' extent is a finding, unless an allow-list pattern
-explains the run.
+Shannon entropy without counting again. Where it reaches the bound of the window's
+character class, the windows' extent is a finding, unless an
+allow-list pattern explains the run.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ KNOWN = [
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW
-#: Character class of a run, tried in order, and the bits a character from which a window counts as random.
-CLASSES = [(r"^[0-9]+$", 3.1), (r"^[0-9A-Fa-f]+$", 3.2), (r"^[0-9a-z]+$", 3.7), (r"", 3.9)]
+#: Character class of a window, tried in order, and the bits a character from which it counts as random.
+CLASSES = [("0-9", 3.1), ("0-9A-Fa-f", 3.2), ("0-9a-z", 3.7), ("0-9A-Z", 3.7)]
+MIXED_BITS = 3.9
 #: Runs that may look random but are harmless.
 ALLOWED = [
     r"^[A-Za-z/_=+-]+$",  # words and paths; a random key of this length has a digit
@@ -55,44 +57,48 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), every).otherwise(none)
 
 
-def random_extent(run: Column, bound: Column) -> Column:
-    """(first, last): where the first window with at least `bound` bits starts and the last one ends; null if none."""
+def random_extent(run: Column) -> Column:
+    """(first, last): where the first window that is random for its class starts and the last one ends; null if none."""
     cost = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 1)])
     codes = F.transform(F.split(run, ""), lambda c: F.position(c, F.lit(ALPHABET)) - 1)
     pairs = F.transform(codes, lambda c, i: F.struct(
         c.alias("new"), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1).alias("old"), i.alias("i")))
 
+    inside = [F.array(*[F.lit(re.match(f"[{members}]", c) is not None) for c in ALPHABET]) for members, _ in CLASSES]
+
     def slide(state: Column, p: Column) -> Column:
         more, less = F.get(state["counts"], p["new"]), F.get(state["counts"], p["old"])
         same = p["new"] == p["old"]
         change = F.get(cost, more + 1) - F.get(cost, more) + F.when(
             p["old"] >= 0, F.get(cost, less - 1) - F.get(cost, less)).otherwise(0.0)
         total = state["total"] + F.when(same, 0.0).otherwise(change)
+        # A window is of a class if the last character outside it lies before the window.
+        others = [F.when(F.get(members, p["new"]), state[f"other_{k}"]).otherwise(p["i"]) for k, members in enumerate(inside)]
+        bound = F.lit(MIXED_BITS)
+        for other, (_, bits) in reversed(list(zip(others, CLASSES))):
+            bound = F.when(other <= p["i"] - WINDOW, F.lit(bits)).otherwise(bound)
         hot = (p["i"] >= WINDOW - 1) & (math.log2(WINDOW) - total / WINDOW >= bound)
         counts = F.when(same, state["counts"]).otherwise(F.transform(
             state["counts"], lambda n, k: n + (k == p["new"]).cast("int") - (k == p["old"]).cast("int")))
         return F.struct(counts.alias("counts"), total.alias("total"),
                         F.when(hot & state["first"].isNull(), p["i"] - WINDOW + 1).otherwise(state["first"]).alias("first"),
-                        F.when(hot, p["i"] + 1).otherwise(state["last"]).alias("last"))
+                        F.when(hot, p["i"] + 1).otherwise(state["last"]).alias("last"),
+                        *[other.alias(f"other_{k}") for k, other in enumerate(others)])
 
     nothing = F.lit(None).cast("int")
     start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"),
-                     nothing.alias("first"), nothing.alias("last"))
+                     nothing.alias("first"), nothing.alias("last"),
+                     *[F.lit(-WINDOW).alias(f"other_{k}") for k in range(len(CLASSES))])
     return F.aggregate(pairs, start, slide, lambda s: F.when(
         s["first"].isNotNull(), F.struct(s["first"].alias("first"), s["last"].alias("last"))))
 
 
 def random_runs(text: Column) -> Column:
     """(start, end, value) of every part of the text that is random for its character class."""
-    def read(m: Column) -> Column:
-        bound = F.lit(None).cast("double")
-        for pattern, bits in reversed(CLASSES):
-            bound = F.when(m["value"].rlike(pattern), F.lit(bits)).otherwise(bound)
-        return F.struct(m["start"].alias("start"), m["value"].alias("value"),
-                        random_extent(m["value"], bound).alias("extent"))
-
     unexplained = F.filter(matches(text, CANDIDATE), lambda m: ~m["value"].rlike("|".join(ALLOWED)))
-    hot = F.filter(F.transform(unexplained, read), lambda r: r["extent"].isNotNull())
+    hot = F.filter(F.transform(unexplained, lambda m: F.struct(
+        m["start"].alias("start"), m["value"].alias("value"), random_extent(m["value"]).alias("extent"))),
+        lambda r: r["extent"].isNotNull())
     return F.transform(hot, lambda r: F.struct(
         (r["start"] + r["extent"]["first"]).alias("start"), (r["start"] + r["extent"]["last"]).alias("end"),
         F.substring(r["value"], r["extent"]["first"] + 1, r["extent"]["last"] - r["extent"]["first"]).alias("value")))

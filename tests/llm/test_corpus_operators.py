@@ -71,6 +71,15 @@ def test_random_runs_by_window_entropy(spark):
     assert got[0].startswith("entropy:2:") and got[1:] == ["", "", ""]
 
 
+def test_prefixes_do_not_hide_random_keys(spark):
+    # Keys made up for the test, from a seeded generator.
+    rng = random.Random(8)
+    keys = ["".join(rng.choice("0123456789ABCDEF") for _ in range(40)) for _ in range(20)]
+    texts = [f"x auth={key} y" for key in keys]
+    found = secrets.find_secrets(documents(spark, texts)).orderBy("doc_id").collect()
+    assert all(any(s.kind == "entropy" and len(set(range(s.start, s.end)) & set(range(7, 47))) >= 20 for s in r.secrets) for r in found)
+
+
 def test_fingerprints_add_up(spark):
     a, b = "first paragraph here\nsecond one", "third paragraph"
     both, swapped, one, other = fingerprints.encode(*fingerprints.vectors(pa.array([a + "\n" + b, b + "\n" + a, a, b])))

@@ -4,8 +4,8 @@ Three patterns catch assignments, access keys and long hexadecimal strings. Besi
 these, every long run of key characters is read through a sliding window. The window
 keeps one count for each character; a step changes two counts, which gives the new
 Shannon entropy without counting again. Where it reaches the bound of the window's
-character class, the windows' extent is a finding, unless an
-allow-list pattern explains the run.
+character class, the windows' extent is a finding. Parts of a run that an allow-list
+pattern explains count as zeros, so that they neither are findings nor hide one.
 """
 
 from __future__ import annotations
@@ -30,12 +30,9 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW
 #: Character class of a window, tried in order, and the bits a character from which it counts as random.
 CLASSES = [("0-9", 3.1), ("0-9A-Fa-f", 3.2), ("0-9a-z", 3.7), ("0-9A-Z", 3.7)]
 MIXED_BITS = 3.9
-#: Runs that may look random but are harmless.
-ALLOWED = [
-    r"^[A-Za-z/_=+-]+$",  # words and paths; a random key of this length has a digit
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
-    r"(?i)abcdefgh|01234567|example|placeholder|changeme",
-]
+#: Parts of runs that may look random but are harmless: UUIDs, and words or keys with a placeholder in them.
+ALLOWED = (r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])"
+           r"|[A-Za-z0-9]*(?i:abcdefgh|01234567|example|placeholder|changeme)[A-Za-z0-9]*)")
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -93,11 +90,16 @@ def random_extent(run: Column) -> Column:
         s["first"].isNotNull(), F.struct(s["first"].alias("first"), s["last"].alias("last"))))
 
 
+def without_allowed(run: Column) -> Column:
+    """`run` with zeros, which are in every class, in place of its allowed parts."""
+    return F.aggregate(matches(run, ALLOWED), run, lambda left, m: F.overlay(
+        left, F.repeat(F.lit("0"), m["end"] - m["start"]), m["start"] + 1))
+
+
 def random_runs(text: Column) -> Column:
     """(start, end, value) of every part of the text that is random for its character class."""
-    unexplained = F.filter(matches(text, CANDIDATE), lambda m: ~m["value"].rlike("|".join(ALLOWED)))
-    hot = F.filter(F.transform(unexplained, lambda m: F.struct(
-        m["start"].alias("start"), m["value"].alias("value"), random_extent(m["value"]).alias("extent"))),
+    hot = F.filter(F.transform(matches(text, CANDIDATE), lambda m: F.struct(
+        m["start"].alias("start"), m["value"].alias("value"), random_extent(without_allowed(m["value"])).alias("extent"))),
         lambda r: r["extent"].isNotNull())
     return F.transform(hot, lambda r: F.struct(
         (r["start"] + r["extent"]["first"]).alias("start"), (r["start"] + r["extent"]["last"]).alias("end"),

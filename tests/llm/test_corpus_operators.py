@@ -80,6 +80,16 @@ def test_prefixes_do_not_hide_random_keys(spark):
     assert all(any(s.kind == "entropy" and len(set(range(s.start, s.end)) & set(range(7, 47))) >= 20 for s in r.secrets) for r in found)
 
 
+def test_allowed_words_explain_only_themselves(spark):
+    # Keys and identifiers made up for the test.
+    key, letters = "k3Jx9QpZ7vLw2Rt8YbNc5Mf1", "kGJxWQpZsvLwdRthYbNcuMfa"
+    texts = [f"example_auth={key}", f"id=123e4567-e89b-12d3-a456-426614174000/{key}", letters,
+             "id=123e4567-e89b-12d3-a456-426614174000", f"{key}EXAMPLE", "docs/guides/getting-started/installation"]
+    found = secrets.find_secrets(documents(spark, texts)).orderBy("doc_id").collect()
+    values = ["".join(s.value for s in r.secrets if s.kind == "entropy") for r in found]
+    assert all(v.endswith(k) for v, k in zip(values, [key, key, letters])) and values[3:] == ["", "", ""]
+
+
 def test_fingerprints_add_up(spark):
     a, b = "first paragraph here\nsecond one", "third paragraph"
     both, swapped, one, other = fingerprints.encode(*fingerprints.vectors(pa.array([a + "\n" + b, b + "\n" + a, a, b])))

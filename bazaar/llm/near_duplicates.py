@@ -40,10 +40,10 @@ GUIDES = 8
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """The sorted, distinct shingle hashes of each text; none for null or a text without words."""
     for first, end, data, offsets in blocks(texts):
-        unit, _, h = Words(data, offsets).sequences(SHINGLE_WORDS)
+        unit, _, h = Words(data, offsets).sequences(shingle_words)
         order = np.argsort(unit, kind="stable")
         cuts = np.searchsorted(unit[order], np.arange(end - first + 1))
         h = h[order]
@@ -62,13 +62,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 SIGNATURES = "doc_id long, text_hash long, n_shingles long, node long, hashes array<int>, sketch binary"
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Set size, node (a hash of the whole set), MinHash values and their low bytes for each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, hashes = [], [], []
-            for s in shingle_sets(batch.column("text")):
+            for s in shingle_sets(batch.column("text"), shingle_words):
                 sizes.append(len(s))
                 nodes.append(int(mix(mix(s).sum(keepdims=True) ^ mix(mix(s ^ np.uint64(0x5BD1)).sum(keepdims=True)))[0])
                              if len(s) else None)
@@ -170,11 +170,11 @@ def link_sets(sets: list[np.ndarray], group: list, label: list) -> list[tuple[in
     return found
 
 
-def _compare(placed: DataFrame) -> DataFrame:
+def _compare(placed: DataFrame, shingle_words: int) -> DataFrame:
     """Links (a, b) between similar texts of the same `part`. placed: part, bin, node, label, text."""
 
     def run(table: pa.Table) -> pa.Table:
-        sets = list(shingle_sets(table.column("text").combine_chunks()))
+        sets = list(shingle_sets(table.column("text").combine_chunks(), shingle_words))
         node = table.column("node").to_pylist()
         pairs = link_sets(sets, table.column("part").to_pylist(), table.column("label").to_pylist())
         return pa.table({"a": pa.array([node[i] for i, _ in pairs], pa.int64()),
@@ -183,7 +183,7 @@ def _compare(placed: DataFrame) -> DataFrame:
     return placed.groupBy("bin").applyInArrow(run, "a long, b long")
 
 
-def confirmed_links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+def confirmed_links(texts: DataFrame, clusters: DataFrame, shingle_words: int) -> DataFrame:
     """Links between the texts of each cluster that connect all whose sets are similar.
 
     texts: node, text. clusters: node, root. A cluster of up to PART texts is compared
@@ -214,7 +214,7 @@ def confirmed_links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
         return df.withColumn("bin", F.when(F.col("parts") > 1, part).otherwise(F.pmod(part, F.lit(bins)))).withColumn("part", part)
 
     first = staged(_compare(binned(own.union(shared), "root", "part").select(
-        "part", "bin", "node", F.col("node").alias("label"), "text")), "similar-texts")
+        "part", "bin", "node", F.col("node").alias("label"), "text"), shingle_words), "similar-texts")
     if not large.limit(1).count():
         return first
     # What is not in the largest component of its large cluster meets every part again.
@@ -232,15 +232,15 @@ def confirmed_links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
              .where(F.col("part") != F.pmod(mixed, "parts")))
     columns = ["root", "node", "parts", "part", "rest", "label", "text"]
     again = binned(meets.select(columns).union(comes.select(columns)), "root", "part", "rest")
-    return first.union(_compare(again.select("part", "bin", "node", "label", "text")))
+    return first.union(_compare(again.select("part", "bin", "node", "label", "text"), shingle_words))
 
 
-def grouped_rows(docs: DataFrame) -> DataFrame:
+def grouped_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, text_hash, n_shingles, root and component_id for each row; see `near_duplicates`.
 
     root names the component, also where repeated ids give two components one least id.
     """
-    signed = staged(signatures(docs), "signatures")
+    signed = staged(signatures(docs, shingle_words), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.any_value("hashes").alias("hashes"), F.any_value("sketch").alias("sketch"), F.min(F.struct("doc_id", "text_hash")).alias("first"))
     clusters = staged(components(possible_links(nodes.select("node", "hashes", "sketch"))), "clusters")
@@ -250,7 +250,7 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
     texts = (docs.select("doc_id", "text").join(
         chosen.hint("shuffle_hash"), (F.xxhash64("text") == F.col("first_hash")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("node", "text"))
-    links = components(confirmed_links(texts, clusters))
+    links = components(confirmed_links(texts, clusters, shingle_words))
     rows = (signed.select("doc_id", "text_hash", "n_shingles", "node").join(links, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
     least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
@@ -259,25 +259,25 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text_hash", "n_shingles", "root", "component_id"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each row.
 
-    A text's set holds its distinct SHINGLE_WORDS-word shingles; a shorter text is one
+    A text's set holds its distinct runs of `shingle_words` words; a shorter text is one
     shingle. component_id is the least doc_id that links lead to; kept marks the rows
     with that id. Null texts and texts without words have no shingles and no links. Rows
     that repeat an id and a text are alike. A null doc_id takes part, but never
     names a component unless all its ids are null.
     """
-    return grouped_rows(docs).select(
+    return grouped_rows(docs, shingle_words).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """`docs` with one row of each group of near duplicates: the one with the least doc_id.
 
     Texts without words have no duplicates but repeated rows, of which one stays.
     """
-    rows = grouped_rows(docs)
+    rows = grouped_rows(docs, shingle_words)
     alone = F.when(F.col("root").isNull(), F.col("text_hash")).alias("alone")
     kept = (rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id", "root", alone)
             .agg(F.min("text_hash").alias("kept_hash")).select(F.col("component_id").alias("kept_id"), "kept_hash"))

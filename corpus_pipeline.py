@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from bazaar.llm import lines, mixing, near_duplicates, quality, tokens
 from bazaar.llm.common import read_table, staged
 
+#: Words in a shingle when copies are dropped. Longer ones keep more of the texts that differ in a few places.
+SHINGLE_WORDS = 5
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose quality score reaches the threshold; the model learns from `labels`."""
@@ -28,7 +31,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, SHINGLE_WORDS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

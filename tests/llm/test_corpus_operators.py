@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, str(Path(__file__).parent))
 from corpus_tables import DOCUMENTS, documents, odd_documents  # noqa: E402
 
+import corpus_pipeline
 from bazaar.llm import (fingerprints, licenses, lines, mixing, near_duplicates, neighbours, quality, secrets,
                         shards, tokens)
 
@@ -224,6 +225,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
 
 
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary in TOKENIZER_DIR")
+def test_corpus_keeps_texts_with_two_changed_words(spark):
+    words = [f"w{i}" for i in range(90)]
+    changed = ["other" if i == 30 else "another" if i == 60 else w for i, w in enumerate(words)]
+    docs = documents(spark, [" ".join(words), " ".join(changed), " ".join(words) + " end"])
+    assert near_duplicates.drop_near_duplicates(docs).count() == 1
+    assert {r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()} == {0, 1}
+
+
 def test_tokens_match_the_library(spark):
     import tokenizers
     library, own = tokenizers.Tokenizer.from_file(VOCABULARY), tokens.Tokenizer(Path(VOCABULARY).read_text(encoding="utf-8"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.common import read_table, schema_with, text_or_empty
-from bazaar.llm.words import WHITE, Words, blocks, line_offsets
+from bazaar.llm.words import WHITE, Words, blocks, line_offsets, mix
 
 #: Bound of the labelled sample that the weights are fitted on: documents, and lines in one of them.
 TRAIN_DOCUMENTS = 6000
@@ -115,6 +115,8 @@ class QualityModel:
     tie: float = 0.0
     scale: float = 1.0
     shift: float = 0.0
+    #: False if the labelled documents gave nothing to tell apart; all texts then have one score.
+    learned: bool = True
 
     def documents(self, x: np.ndarray, text: np.ndarray, length: np.ndarray, n: int) -> np.ndarray:
         """Length-weighted mean of the lines' probabilities of being good, for each of n texts."""
@@ -141,7 +143,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 200) -> Quali
     """
     if not len(texts) or labels.min() == labels.max():  # nothing to tell apart
         only = float(labels[0]) if len(texts) else 0.5
-        return QualityModel(np.zeros(1 + 3 * len(MEASURES)), shift=4 * only - 2, scale=0)
+        return QualityModel(np.zeros(1 + 3 * len(MEASURES)), shift=4 * only - 2, scale=0, learned=False)
     text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     rows = np.concatenate(texts)
     x, length = with_neighbours(rows[:, :-1], text), rows[:, -1]
@@ -184,29 +186,32 @@ def training_documents(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOC
     """Line measures and label of at most `most` labelled documents that aren't held out.
 
     The ids with the smallest hashes are taken, so the sample doesn't depend on the
-    order of rows. Documents of more than `lines` lines only take part in scoring.
+    order of rows. A document of more than `lines` lines takes part with so many lines
+    in a row, from a place that its id draws.
     A document with several labels has their rounded mean.
     """
     marks = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & (crc_remainder() != 2))
              .groupBy("doc_id").agg(F.round(F.avg("quality")).cast("int").alias("quality")))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    few = F.length("text") - F.length(F.translate("text", "\n", "")) < lines
     ids = docs.select("doc_id").distinct()
     chosen = marks.join(ids, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for _, end, data, offsets in blocks(batch.column("text")):
+            for first, end, data, offsets in blocks(batch.column("text")):
                 at, text = line_offsets(data, offsets)
                 rows_of = np.c_[line_measures(data, at), np.diff(at) + 1.0].astype("<f4")
                 cuts = np.searchsorted(text, np.arange(len(offsets)))
-                rows += [rows_of[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+                spare = np.maximum(np.diff(cuts) - lines, 0)
+                drawn = mix(batch.column("doc_id").to_numpy()[first:end].astype(np.uint64)) % (spare + 1).astype(np.uint64)
+                starts = cuts[:-1] + drawn.astype(np.int64)
+                rows += [rows_of[a: min(a + lines, b)].tobytes() for a, b in zip(starts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(rows, pa.binary())],
                                              names=["doc_id", "quality", "measures"])
 
     # `chosen` has at most `most` ids, so it may be broadcast.
-    sample = (texts.where(few).join(F.broadcast(chosen), "doc_id")
+    sample = (texts.join(F.broadcast(chosen), "doc_id")
               .mapInArrow(run, "doc_id long, quality int, measures binary").toPandas()
               .sort_values(["doc_id", "measures"], kind="stable"))
     width = len(MEASURES) + 1

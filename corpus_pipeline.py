@@ -19,8 +19,13 @@ SHINGLE_WORDS = 5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose quality score reaches the threshold; the model learns from `labels`."""
+    """Documents whose quality score reaches the threshold; the model learns from `labels`.
+
+    All documents stay if the labels don't tell good from bad.
+    """
     model = quality.train(docs, read_table(spark, folder, "labels"))
+    if not model.learned:
+        return docs
     return quality.score_quality(docs, model).where(F.col("score") >= quality.THRESHOLD).select(docs.columns)
 
 

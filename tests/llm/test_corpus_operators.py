@@ -160,6 +160,19 @@ def test_quality_learns_and_survives_odd_rows(spark):
     assert quality.score_quality(docs, empty).count() == 160
 
 
+def test_long_labelled_documents_take_part(spark):
+    docs = documents(spark, ["A good line of plain words.\n" * 150, "$$$ %%% ###\n" * 150] * 10 + ["short"])
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(21)], "doc_id long, quality int, toxic int")
+    sample, marks = quality.training_documents(docs, labels)
+    assert sorted({len(rows) for rows in sample} | {1}) == [1, quality.TRAIN_LINES] and set(marks) == {0, 1}
+
+
+def test_corpus_stays_whole_without_labels(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, ["one text", "another text", None])
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 3
+
+
 def test_messages_match_enumeration():
     evidence, tie = np.array([0.5, -1.0, 2.0, 0.3]), 0.7
     text = np.array([0, 0, 0, 1])

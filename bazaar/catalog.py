@@ -24,7 +24,7 @@ from bazaar.sources import commands
 from bazaar.sources.sinks import export_json
 from bazaar.streaming import streams
 from bazaar.streaming.common import StreamFolders, log_location
-from bazaar.sources.tables import SCHEMAS, load_tables
+from bazaar.sources.tables import load_tables
 
 # Logical "now" of the snapshot the jobs report on.
 AS_OF = dt.datetime(2026, 11, 1)
@@ -269,11 +269,10 @@ def conversation_inbox(spark, path):
 # ------------------------------------------------------------ change jobs
 
 def _written(spark, path, job, **options) -> tuple[DataFrame, str]:
-    """Run a change job, write its outcomes, rejections and changed tables to a new folder
-    under the shared checkpoint root. Returns the written outcomes and that folder."""
-    before = _t(spark, path)
-    result = job(before, **options)
-    out = write_result(result, scratch_path(spark, job.__name__), before)
+    """Run a change job, write its outcomes, rejections and next snapshot version to a new
+    folder under the shared checkpoint root. Returns the written outcomes and that folder."""
+    result = job(_t(spark, path), **options)
+    out = write_result(result, scratch_path(spark, job.__name__))
     return spark.read.schema(result.outcomes.schema).parquet(f"{out}/outcomes"), out
 
 
@@ -284,7 +283,7 @@ def _applied(spark, path, job, columns=None, **options) -> DataFrame:
 
 def _changed(spark, out: str, name: str) -> DataFrame:
     """A table's new version from the folder that `_written` returns."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{out}/snapshot/{name}.parquet")
+    return getattr(_t(spark, f"{out}/snapshot"), name)
 
 
 def _reported(df: DataFrame, name: str, apart: str | None = None) -> DataFrame:
@@ -431,12 +430,8 @@ def apply_presence_events(spark, path):
 
 # ------------------------------------------------------------ streams
 # Each runs its stream over the request-log files present now (availableNow),
-# with a fresh checkpoint under the shared checkpoint folder, writes the tables
-# that the stream changed and returns the stream's final table.
-
-def _merged(df: DataFrame, folders: StreamFolders, name: str) -> None:
-    df.write.parquet(folders.output(f"snapshot/{name}.parquet"))
-
+# with a fresh checkpoint under the shared checkpoint folder, publishes the tables
+# that the stream changed after each batch and returns the stream's final table.
 
 def stream_command_intake(spark, path):
     folders = StreamFolders.fresh(spark, "command-intake")
@@ -446,14 +441,18 @@ def stream_command_intake(spark, path):
 
 def stream_payment_status(spark, path):
     folders = StreamFolders.fresh(spark, "payment-status")
-    streams.payment_status_stream(spark, log_location(path), WEBHOOK_SECRET, folders)
     t = _t(spark, path)
-    _merged(streams.merged_payments(spark, t, folders), folders, "payments")
-    _merged(streams.merged_bookings(spark, t, folders), folders, "bookings")
+    streams.payment_status_stream(spark, log_location(path), WEBHOOK_SECRET, folders, t=t)
     streams.rejected_webhooks(spark, t, folders).write.parquet(folders.output("rejected_webhooks"))
     return streams.payment_status_table(spark, t, folders)
 
 
+def stream_revenue(spark, path):
+    folders = StreamFolders.fresh(spark, "revenue")
+    streams.revenue_stream(spark, _t(spark, path), log_location(path), WEBHOOK_SECRET, folders)
+    return streams.revenue_table(spark, folders)
+
+
 def payment_status_rejections(spark, path):
     folders = StreamFolders.fresh(spark, "webhooks")
     streams.webhook_stream(spark, log_location(path), WEBHOOK_SECRET, folders)
@@ -468,16 +467,13 @@ def stream_messages(spark, path):
 
 def stream_read_receipts(spark, path):
     folders = StreamFolders.fresh(spark, "read-receipts")
-    t = _t(spark, path)
-    streams.receipt_stream(spark, t, log_location(path), folders)
-    _merged(streams.merged_messages(spark, t, folders), folders, "chat_messages")
+    streams.receipt_stream(spark, _t(spark, path), log_location(path), folders, merge=True)
     return streams.receipt_table(spark, folders)
 
 
 def stream_presence(spark, path):
     folders = StreamFolders.fresh(spark, "presence")
-    streams.presence_stream(spark, log_location(path), folders)
-    _merged(streams.merged_users(spark, _t(spark, path), folders), folders, "app_users")
+    streams.presence_stream(spark, log_location(path), folders, t=_t(spark, path))
     return streams.presence_table(spark, folders)
 
 

@@ -68,20 +68,15 @@ def actor_clients(t: Tables) -> DataFrame:
                             F.col("id").alias("actor_client_id"))
 
 
-def write_result(result: JobResult, path: str, before: Tables | None = None) -> str:
-    """Persist a change job under `path` (a new folder): every outcome, the rejected
-    commands with their reasons apart, and the next snapshot version; with
-    `before`, only the tables that differ from it."""
+def write_result(result: JobResult, path: str) -> str:
+    """Persist a change job under `path` (a new folder): every outcome, the rejected commands with
+    their reasons apart, and the next snapshot version, which refers to unchanged
+    tables where they are stored. `load_tables` opens it, so the next job can go on from there."""
     base = path.rstrip("/")
     result.outcomes.write.parquet(f"{base}/outcomes")
     outcomes = result.outcomes.sparkSession.read.schema(result.outcomes.schema).parquet(f"{base}/outcomes")
     outcomes.where(F.col("outcome") != "accepted").write.parquet(f"{base}/rejected")
-    if before is None:
-        write_snapshot(result.tables, f"{base}/snapshot")
-    else:
-        for name, table in result.tables.items():
-            if table is not getattr(before, name):
-                table.write.parquet(f"{base}/snapshot/{name}.parquet")
+    write_snapshot(result.tables, f"{base}/snapshot", include_log=True, whole=False)
     return base
 
 

@@ -1,32 +1,29 @@
-"""Sinks: snapshot versions and JSON exports.
-
-Parquet has no in-place update, so a change job's result is written as a new
-snapshot version: every table into a fresh folder, readable again with
-`load_tables`. A version is complete once its marker file exists; readers
-should only use versions with the marker.
-"""
+"""Sinks: snapshot versions and JSON exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from bazaar.sources.tables import SNAPSHOT_TABLES, Tables, load_tables
+from bazaar.sources.versions import VERSIONS, publish, stored_files, write_table
 
-COMPLETE_MARKER = "_VERSION_COMPLETE"
+#: Present in a folder with at least one version.
+COMPLETE_MARKER = VERSIONS
 
 
-def write_snapshot(t: Tables, path: str, include_log: bool = False) -> str:
-    """Write every table of `t` under `path`, a new folder, and mark it complete.
+def write_snapshot(t: Tables, path: str, include_log: bool = False, whole: bool = True) -> str:
+    """Publish `t` as the next version in the folder `path`, which `load_tables` then opens.
 
-    Nothing is overwritten: writing into an existing version fails."""
+    With `whole`, every table is copied to `path`. Otherwise only changed tables are
+    written, and the version refers to the others where they are stored. Files of earlier versions stay
+    as they are. `include_log` adds the request log.
+    """
     path = path.rstrip("/")
-    for name in SNAPSHOT_TABLES:
-        getattr(t, name).write.parquet(f"{path}/{name}.parquet")
-    if include_log and t.request_log is not None:
-        t.request_log.write.parquet(f"{path}/request_log.parquet")
-    spark = t.app_users.sparkSession
-    spark.createDataFrame([(path,)], "version string").coalesce(1) \
-        .write.json(f"{path}/{COMPLETE_MARKER}")
+    files = {}
+    for name in (*SNAPSHOT_TABLES, "request_log") if include_log and t.request_log is not None else SNAPSHOT_TABLES:
+        table = getattr(t, name)
+        files[name] = stored_files(table) if name in t.stored and not whole else write_table(table, path, name)
+    publish(t.app_users.sparkSession, path, files)
     return path
 
 

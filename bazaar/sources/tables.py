@@ -8,11 +8,13 @@ so a report that needs two columns of `payments` reads only those two.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from bazaar.sources.versions import version_files
+
 S, D, B, I, L, TS = (T.StringType(), T.DoubleType(), T.BooleanType(), T.IntegerType(),
                      T.LongType(), T.TimestampType())
 
@@ -109,15 +111,17 @@ class Tables:
     chat_threads: DataFrame
     chat_messages: DataFrame
     request_log: DataFrame | None = None
+    #: Names of the tables that are read from files just as they are.
+    stored: frozenset[str] = frozenset()
 
     def with_tables(self, **changed: DataFrame) -> "Tables":
-        return replace(self, **changed)
+        return replace(self, **changed, stored=self.stored - set(changed))
 
     def items(self):
-        for f in fields(self):
-            df = getattr(self, f.name)
+        for name in (*SNAPSHOT_TABLES, "request_log"):
+            df = getattr(self, name)
             if df is not None:
-                yield f.name, df
+                yield name, df
 
     # Profile views used by many operators.
     @property
@@ -142,6 +146,9 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet",
                 with_log: bool = True) -> Tables:
     """Typed, lazy scan of every snapshot table under `path` (and the request log).
 
+    `path` holds one file or folder per table, or versions written by `write_snapshot`,
+    of which the newest complete one is read.
+
     Nothing is read until a job runs; each job reads only the columns it uses.
     Password hashes are never part of the schema, so they never load.
     Every date rule of the marketplace is stated in UTC (months, "today",
@@ -149,9 +156,14 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet",
     """
     if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    frames = {name: read_table(spark, path, name, fmt) for name in SNAPSHOT_TABLES}
-    log = read_table(spark, path, "request_log", fmt) if with_log else None
-    return Tables(**frames, request_log=log)
+    files = version_files(spark, path) if fmt == "parquet" else {}
+    if files:
+        frames = {name: spark.read.schema(SCHEMAS[name]).parquet(*paths) for name, paths in files.items()
+                  if with_log or name != "request_log"}
+        return Tables(**frames, stored=frozenset(frames))
+    names = (*SNAPSHOT_TABLES, "request_log") if with_log else SNAPSHOT_TABLES
+    frames = {name: read_table(spark, path, name, fmt) for name in names}
+    return Tables(**frames, stored=frozenset(frames) if fmt == "parquet" else frozenset())
 
 
 def load_tables_jdbc(spark: SparkSession, url: str, properties: dict,

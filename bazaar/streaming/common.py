@@ -10,13 +10,16 @@ live under the cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.session import scratch_path
-from bazaar.sources.tables import SCHEMAS
+from bazaar.sources.sinks import write_snapshot
+from bazaar.sources.tables import SCHEMAS, Tables, load_tables
+from bazaar.sources.versions import latest_version, publish, stored_files
 
 
 def log_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,6 +51,11 @@ class StreamFolders:
     def output(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @property
+    def tables(self) -> str:
+        """Folder of the snapshot versions that the stream publishes; see `load_tables`."""
+        return self.output("snapshot")
+
 
 def batch_writer(*targets):
     """foreachBatch function writing each (folder, transform) per batch id.
@@ -76,6 +84,41 @@ def batch_writer(*targets):
     return write
 
 
+def start_tables(t: Tables | None, folders: StreamFolders) -> None:
+    """Publish the tables that a stream starts from as its first version, unless it has one."""
+    if t is not None and not latest_version(t.app_users.sparkSession, folders.tables):
+        write_snapshot(t, folders.tables, whole=False)
+
+
+def table_merger(folders: StreamFolders, merge: Callable[[Tables, DataFrame, int], dict]):
+    """foreachBatch function that publishes one new version of the stream's tables for each batch.
+
+    `merge` gets the newest tables, the batch and its id, and returns the files of the tables that
+    it changed. The version's number follows from the batch id, so a batch that runs again
+    after its version was published changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int):
+        spark, number = batch.sparkSession, batch_id + 2
+        if latest_version(spark, folders.tables) >= number:
+            return
+        t = load_tables(spark, folders.tables, with_log=False)
+        files = {name: stored_files(df) for name, df in t.items()}
+        publish(spark, folders.tables, {**files, **merge(t, batch, batch_id)}, number)
+    return write
+
+
+def in_turn(*writers):
+    """foreachBatch function that gives each batch to several others, reading it once."""
+    def write(batch: DataFrame, batch_id: int):
+        cached = batch.persist()
+        try:
+            for writer in writers:
+                writer(cached, batch_id)
+        finally:
+            cached.unpersist()
+    return write
+
+
 def _committed(spark: SparkSession, base: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

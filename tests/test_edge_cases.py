@@ -454,3 +454,43 @@ def test_booking_sees_vendor_status_as_of_its_seq(spark):
                                     "vendor_id string, seq long, status string")
     got = {r.seq: r.outcome for r in bookings.admit_bookings(t, changes).outcomes.collect()}
     assert got == {1: "vendor_not_approved", 3: "accepted", 5: "vendor_not_approved"}
+
+
+def test_next_job_starts_from_the_version_before(spark, sf0001, tmp_path):
+    from bazaar.plans.common import write_result
+    from bazaar.sources.tables import load_tables
+    first = write_result(accounts.set_vendor_status(load_tables(spark, sf0001)), str(tmp_path / "first"))
+    t = load_tables(spark, f"{first}/snapshot")
+    assert t.payments.inputFiles() == load_tables(spark, sf0001).payments.inputFiles()
+    second = write_result(accounts.start_conversations(t), str(tmp_path / "second"))
+    end = load_tables(spark, f"{second}/snapshot")
+    assert end.vendor_profiles.inputFiles() == t.vendor_profiles.inputFiles() != load_tables(spark, sf0001).vendor_profiles.inputFiles()
+    assert end.chat_threads.count() == t.chat_threads.count() + spark.read.parquet(
+        f"{second}/outcomes").where("outcome = 'accepted'").count()
+    assert end.request_log.count() == t.request_log.count()
+
+
+def test_half_written_versions_are_never_read(spark, tmp_path):
+    from bazaar.sources import versions
+    from bazaar.sources.sinks import write_snapshot
+    from bazaar.sources.tables import load_tables
+    folder = write_snapshot(make_tables(spark, app_users=[user("u1")]), str(tmp_path / "t"))
+    files = versions.version_files(spark, folder)
+    versions.write_table(make_tables(spark, app_users=[user("u2")]).app_users, folder, "app_users")
+    (tmp_path / "t" / versions.VERSIONS / "2").mkdir()  # as a job leaves it that dies while it publishes
+    assert versions.latest_version(spark, folder) == 1
+    assert [r.id for r in load_tables(spark, folder, with_log=False).app_users.collect()] == ["u1"]
+    assert versions.publish(spark, str(tmp_path / "u"), files) == 1
+
+
+def test_only_files_with_changed_rows_are_rewritten(spark, tmp_path):
+    from bazaar.sources.versions import rewrite_rows, stored_files
+    for i in range(3):
+        spark.createDataFrame([(f"{i}-{k}", 0) for k in range(4)], "id string, v int").coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "a table"))
+    table = spark.read.schema("id string, v int").parquet(str(tmp_path / "a table"))
+    ids = spark.createDataFrame([("1-2",), ("none",)], "id string")
+    files = rewrite_rows(table, str(tmp_path / "out"), "t", ids, lambda df: df.selectExpr("id", "int(id = '1-2') v"))
+    assert len(set(files) & set(stored_files(table))) == 2
+    rows = spark.read.parquet(*files).collect()
+    assert len(rows) == 12 and [r.id for r in rows if r.v] == ["1-2"]

@@ -14,10 +14,11 @@ import pytest
 from bazaar import catalog
 from bazaar.plans import chat, payments
 from bazaar.sources import commands as C
+from bazaar.sources import versions
 from bazaar.sources.tables import load_tables
-from bazaar.streaming import streams
+from bazaar.streaming import common, streams
 from bazaar.streaming.common import StreamFolders
-from tables_kit import T0, log, make_tables
+from tables_kit import T0, log, make_tables, user
 
 SECRET = catalog.WEBHOOK_SECRET
 PARTS = 4
@@ -173,3 +174,31 @@ def test_webhook_before_its_payment_counts_once_the_payment_is_stored(spark, tmp
         ("CONFIRMED", T0 + dt.timedelta(minutes=1))]
     rejected = {r.seq: r.reason for r in streams.rejected_webhooks(spark, after, folders).collect()}
     assert rejected == {3: "unauthentic", 4: "not_found"}
+
+
+def test_tables_are_current_after_every_batch(spark, sf001, log_parts):
+    """The stream's own versions equal the snapshot with its final state applied, and the revenue equals theirs."""
+    t = load_tables(spark, sf001)
+    folders = run_in_two_starts(spark, log_parts, lambda loc, fo: streams.revenue_stream(
+        spark, t, loc, SECRET, fo, files_per_batch=1))
+    assert versions.latest_version(spark, folders.tables) > PARTS
+    now = load_tables(spark, folders.tables, with_log=False)
+    assert now.payments.exceptAll(streams.merged_payments(spark, t, folders)).count() == 0
+    assert now.payments.count() == t.payments.count()
+    assert now.bookings.select("id", "status").exceptAll(streams.merged_bookings(spark, t, folders).select("id", "status")).count() == 0
+    want = now.payments.where("status = 'COMPLETED'").groupBy(F.year("created_at"), F.month("created_at")).agg(
+        F.round(F.sum("amount"), 4), F.count("*"))
+    assert [(*r[:2], pytest.approx(r[2], abs=1e-3), r[3]) for r in sorted(want.collect())] == sorted(
+        map(tuple, streams.revenue_table(spark, folders).collect()))
+
+
+def test_repeated_batch_leaves_tables_alone(spark, tmp_path):
+    folders = StreamFolders(str(tmp_path))
+    common.start_tables(make_tables(spark, app_users=[user("u1"), user("u2")]), folders)
+    write = common.table_merger(folders, lambda t, batch, _: {"app_users": versions.write_table(
+        streams.with_presence(t.app_users, batch), folders.tables, "app_users")})
+    batch = spark.createDataFrame([("u1", True, 4, T0)], streams.PRESENCE_SCHEMA.replace("last_seq bigint", "last_seq int"))
+    for _ in range(2):
+        write(batch, 0)
+        assert versions.latest_version(spark, folders.tables) == 2
+    assert {r.id: r.is_online for r in load_tables(spark, folders.tables, with_log=False).app_users.collect()} == {"u1": True, "u2": False}

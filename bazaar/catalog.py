@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators import documents, listings, reports, statements, topk
+from bazaar.operators import documents, listings, planning, reports, statements, topk
 from bazaar.operators.paging import Sort, paginate
 from bazaar.plans import (accounts, bookings, chat, dashboards, maintenance, payments, payouts, replay,
                           reviews)
@@ -252,6 +252,22 @@ def browse_services(spark, path):
     return _ordered(df, "base_price", "id")
 
 
+def booking_clashes(spark, path):
+    return planning.booking_clashes(_t(spark, path), AS_OF)
+
+
+def similar_vendors(spark, path):
+    return planning.similar_vendors(_t(spark, path), k=10)
+
+
+def vendor_response_times(spark, path):
+    return planning.vendor_response_times(_t(spark, path))
+
+
+def catalogue_pages(spark, path):
+    return planning.catalogue_pages(_t(spark, path), limit=10)
+
+
 # ------------------------------------------------------------ documents
 
 def client_detail(spark, path):

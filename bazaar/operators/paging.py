@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
+from bazaar.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,23 @@ def paginate_per_key(df: DataFrame, key: str, order: list[Column], page: int = 1
             .withColumn("pages", X.page_count("total", limit)))
 
 
+def with_positions(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
+    """`df` with each row's place (from 1) in the order of `order`, whatever its size.
+
+    Rows are sorted by range and stored once; a place is then the row's number in its
+    part plus the rows of the parts before. No task sees more than one part.
+    """
+    part = F.shiftright("_place", 33)
+    placed = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                          .withColumn("_place", F.monotonically_increasing_id()))
+    # One row for each part.
+    before = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows")).withColumn(
+        "_before", F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    own = F.col("_place").bitwiseAND((1 << 33) - 1)
+    return (placed.withColumn("_part", part).join(before, "_part")
+            .withColumn(name, own + F.col("_before") + 1).drop("_place", "_part", "_rows", "_before"))
+
+
 def pick_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """The first row per key in `order` (request order: first insert wins)."""
     keys = [key] if isinstance(key, str) else key

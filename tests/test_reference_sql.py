@@ -1,9 +1,10 @@
 """Each query against an independent SQL statement of its result (DuckDB)."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar import catalog
-from bazaar.operators import listings, reports, statements, topk
+from bazaar.operators import listings, planning, reports, statements, topk
 from bazaar.plans import chat, maintenance, reviews
 from helpers import assert_same_rows, duck
 
@@ -53,6 +54,11 @@ CASES = {
     "backfill_base_price": (catalog.backfill_base_price, maintenance.BACKFILL_BASE_PRICE_SQL),
     "backfill_tiers": (catalog.backfill_tiers, maintenance.BACKFILL_TIERS_SQL),
     "refresh_vendor_ratings": (catalog.refresh_vendor_ratings, reviews.REFRESH_VENDOR_RATINGS_SQL),
+    "similar_vendors": (catalog.similar_vendors, planning.SIMILAR_VENDORS_SQL),
+    "vendor_response_times": (catalog.vendor_response_times, planning.VENDOR_RESPONSE_TIMES_SQL),
+    "catalogue_pages": (catalog.catalogue_pages, planning.CATALOGUE_PAGES_SQL),
+    "booking_clashes": (lambda spark, path: catalog.booking_clashes(spark, path).withColumn(
+        "booking_ids", F.concat(F.lit("["), F.array_join("booking_ids", ", "), F.lit("]"))), planning.BOOKING_CLASHES_SQL),
     "apply_presence_events": (catalog.apply_presence_events, chat.APPLY_PRESENCE_EVENTS_SQL),
 }
 

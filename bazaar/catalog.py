@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import documents, listings, planning, reports, statements, topk
 from bazaar.operators.paging import Sort, paginate
 from bazaar.plans import (accounts, bookings, chat, dashboards, maintenance, payments, payouts, replay,
-                          reviews)
+                          reviews, timeline)
 from bazaar.plans.common import write_result
 from bazaar.session import scratch_path
 from bazaar.sources import commands
@@ -337,6 +337,11 @@ def settle_payments(spark, path):
                     secret=WEBHOOK_SECRET)
 
 
+def restate_vendor_income(spark, path):
+    states, _ = _written(spark, path, payments.apply_gateway_answers, secret=WEBHOOK_SECRET)
+    return payments.restated_income(_t(spark, path), states)
+
+
 def admit_payments(spark, path):
     return _applied(spark, path, payments.admit_payments, payments.ADMIT_PAYMENTS_COLUMNS)
 
@@ -357,6 +362,11 @@ def admit_bookings(spark, path):
     return _applied(spark, path, bookings.admit_bookings, bookings.BOOKING_COLUMNS)
 
 
+def replay_bookings(spark, path):
+    outcomes, out = _written(spark, path, timeline.replay_bookings)
+    return timeline.vendor_outlook(_t(spark, path), outcomes, _t(spark, f"{out}/snapshot"))
+
+
 def admit_feedback(spark, path):
     return _applied(spark, path, reviews.admit_feedback, reviews.FEEDBACK_COLUMNS)
 
@@ -388,7 +398,10 @@ def patch_vendors(spark, path):
 
 
 def set_vendor_status(spark, path):
-    return _applied(spark, path, accounts.set_vendor_status, ("seq", "outcome", "status_after"))
+    outcomes, out = _written(spark, path, accounts.set_vendor_status)
+    approvals = outcomes.withColumnRenamed("target_id", "vendor_id")
+    export_json(payouts.subaccount_requests(approvals, _changed(spark, out, "vendor_profiles")), f"{out}/requests")
+    return outcomes.select("seq", "outcome", "status_after")
 
 
 def moderate_users(spark, path):
@@ -413,6 +426,7 @@ def backfill_tiers(spark, path):
 
 
 def payout_accounts(spark, path):
+    _written(spark, path, payouts.subaccount_results)  # store the ids that earlier requests brought
     return _reported(maintenance.payout_accounts(_t(spark, path)), "payout_accounts", apart="valid")
 
 
@@ -435,6 +449,11 @@ def store_messages(spark, path):
     return _applied(spark, path, chat.store_messages, chat.MESSAGE_COLUMNS)
 
 
+def apply_chat_log(spark, path):
+    _, out = _written(spark, path, chat.apply_chat_log)
+    return chat.chat_activity(_t(spark, f"{out}/snapshot"))
+
+
 def apply_read_receipts(spark, path):
     return _applied(spark, path, chat.apply_read_receipts,
                     ("message_id", "read", "last_seen", "receipts"))

@@ -81,6 +81,7 @@ def admit_bookings(t: Tables, vendor_status_changes: DataFrame | None = None) ->
     ok = F.col("outcome") == "accepted"
     out = checkpointed(c.withColumn("outcome", outcome)
            .select("seq", "outcome", "received_at", "_v_location", "_v_specialRequests",
+                   F.col("_vendor_id").alias("vendor_id"), "actor_client_id",
                    F.when(ok, F.col("actor_client_id")).alias("client_id"),
                    F.when(ok, F.col("service_id")).alias("service_id"),
                    F.when(ok, F.col("service_tier_id")).alias("service_tier_id"),
@@ -89,9 +90,9 @@ def admit_bookings(t: Tables, vendor_status_changes: DataFrame | None = None) ->
                    F.when(ok & C.given("attendees"), X.leading_int(C.ftext("attendees")))
                    .alias("attendees")))
     new = out.where(ok).select(
-        new_id("booking", "seq").alias("id"), "client_id", "service_id", "service_tier_id",
+        "seq", new_id("booking", "seq").alias("id"), "client_id", "service_id", "service_tier_id",
         "selected_tier", "event_date", C.ftext("location").alias("location"), "attendees",
         C.ftext("specialRequests").alias("special_requests"), F.lit("PENDING").alias("status"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    return JobResult(out, t.with_tables(bookings=t.bookings.unionByName(new)))
+    return JobResult(out, t.with_tables(bookings=t.bookings.unionByName(new.drop("seq"))), new_rows=new)
 

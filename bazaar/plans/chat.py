@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.plans.accounts import start_conversations
 from bazaar.plans.common import JobResult, new_id, referenced
+from bazaar.session import checkpointed
 from bazaar.sources import commands as C
 from bazaar.sources.tables import Tables
 
@@ -90,8 +92,36 @@ def apply_read_receipts(t: Tables) -> JobResult:
                 .withColumn("last_seen", F.coalesce("_seen", "last_seen"))
                 .withColumn("updated_at", F.coalesce("_seen", "updated_at"))
                 .select(*t.chat_messages.columns))
-    return JobResult(state.withColumn("outcome", F.lit("accepted")),
-                     t.with_tables(chat_messages=messages))
+    return JobResult(state.withColumn("outcome", F.lit("accepted")), t.with_tables(chat_messages=messages),
+                     refused=checked.where("outcome <> 'accepted'"))
+
+
+def apply_chat_log(t: Tables) -> JobResult:
+    """New threads, messages and read receipts together: seq, kind and outcome of each thread and message.
+
+    All checks look at the stored threads and messages, so the three kinds don't affect each other.
+    """
+    opened, sent, seen = start_conversations(t), store_messages(t), apply_read_receipts(t)
+    sends = checkpointed(sent.outcomes)
+    messages = seen.tables.chat_messages.unionByName(message_rows(sends.where("outcome = 'accepted'")))
+    outcomes = opened.outcomes.select("seq", F.lit("start_conversation").alias("kind"), "outcome").union(
+        sends.select("seq", F.lit("send_message"), "outcome"))
+    refused = outcomes.where("outcome <> 'accepted'").union(seen.rejected.select("seq", F.lit("read_receipt"), "outcome"))
+    return JobResult(outcomes, t.with_tables(chat_threads=opened.tables.chat_threads, chat_messages=messages), refused=refused)
+
+
+def chat_activity(t: Tables) -> DataFrame:
+    """Threads, unread messages and the time of the last message of every user."""
+    zero = F.lit(0).cast("long")
+    threads = (t.chat_threads.select(F.explode(F.array_distinct("member_user_ids")).alias("user_id"))
+               .groupBy("user_id").agg(F.count("*").alias("threads")))
+    received = t.chat_messages.groupBy(F.col("to_user_id").alias("user_id")).agg(
+        F.count_if(~F.col("read")).alias("unread"), F.max("created_at").alias("last_at"))
+    sent = t.chat_messages.groupBy(F.col("from_user_id").alias("user_id")).agg(F.max("created_at").alias("sent_at"))
+    return (t.app_users.select(F.col("id").alias("user_id")).join(threads, "user_id", "left")
+            .join(received, "user_id", "left").join(sent, "user_id", "left")
+            .select("user_id", F.coalesce("threads", zero).alias("threads"), F.coalesce("unread", zero).alias("unread"),
+                    F.greatest("last_at", "sent_at").alias("last_message_at")))
 
 
 def presence_state(events: DataFrame) -> DataFrame:

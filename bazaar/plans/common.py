@@ -11,7 +11,7 @@ aggregates or windows over the command's key, never by looping on the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +22,18 @@ from bazaar.sources.tables import Tables
 
 @dataclass(frozen=True)
 class JobResult:
+    """What a job did: a report or one outcome per command, and the tables after it."""
+
     outcomes: DataFrame
     tables: Tables
+    #: Rejected commands with their reasons, where `outcomes` doesn't list commands.
+    refused: DataFrame | None = None
+    #: Rows that the job appended to its table, each with the seq that made it.
+    new_rows: DataFrame | None = None
 
     @property
     def rejected(self) -> DataFrame:
-        return self.outcomes.where(F.col("outcome") != "accepted")
+        return self.outcomes.where(F.col("outcome") != "accepted") if self.refused is None else self.refused
 
     @property
     def accepted(self) -> DataFrame:
@@ -75,7 +81,7 @@ def write_result(result: JobResult, path: str) -> str:
     base = path.rstrip("/")
     result.outcomes.write.parquet(f"{base}/outcomes")
     outcomes = result.outcomes.sparkSession.read.schema(result.outcomes.schema).parquet(f"{base}/outcomes")
-    outcomes.where(F.col("outcome") != "accepted").write.parquet(f"{base}/rejected")
+    replace(result, outcomes=outcomes).rejected.write.parquet(f"{base}/rejected")
     write_snapshot(result.tables, f"{base}/snapshot", include_log=True, whole=False)
     return base
 

@@ -157,6 +157,14 @@ def reconcile_payments(t: Tables, secret: str) -> JobResult:
     return JobResult(events, apply_payment_states(t, states))
 
 
+def refused_events(t: Tables, events: DataFrame, secret: str) -> DataFrame:
+    """Webhooks and polls that changed nothing, with the reason: seq, received_at, source, outcome, payment_id."""
+    forged = verify_webhooks(t, secret).where("not authentic").select(
+        "seq", "received_at", F.lit("webhook").alias("source"), F.lit("unauthentic").alias("outcome"),
+        F.lit(None).cast("string").alias("payment_id"))
+    return events.where("outcome <> 'accepted'").select(forged.columns).union(forged)
+
+
 def confirm_bookings(t: Tables, secret: str) -> JobResult:
     """One row per booking that a completed payment confirms, with the first seq that did."""
     confirmations = confirmed_bookings(t, payment_states(gateway_events(t, secret)))
@@ -167,7 +175,7 @@ def settle_payments(t: Tables, secret: str) -> JobResult:
     """Verification, reconciliation and confirmation as one batch; one row per
     touched payment with its final state and its booking's status afterwards."""
     events = gateway_events(t, secret)
-    states = payment_states(events)
+    states = checkpointed(payment_states(events))
     bookings = t.bookings.select(F.col("id").alias("booking_id"), F.col("status").alias("b_status"))
     report = (states.join(t.payments.select(F.col("id").alias("payment_id"), "booking_id"),
                           "payment_id", "left")
@@ -177,8 +185,8 @@ def settle_payments(t: Tables, secret: str) -> JobResult:
                       .when((F.col("b_status") == "PENDING") & F.col("ever_completed"),
                             F.lit("CONFIRMED"))
                       .otherwise(F.col("b_status")).alias("booking_status")))
-    return JobResult(report.withColumn("outcome", F.lit("accepted")),
-                     apply_payment_states(t, states))
+    return JobResult(report.withColumn("outcome", F.lit("accepted")), apply_payment_states(t, states),
+                     refused=refused_events(t, events, secret))
 
 
 # ------------------------------------------------------------ admission
@@ -313,3 +321,48 @@ def checkout_report(answers: DataFrame, payments: DataFrame) -> DataFrame:
     stored = payments.select(F.col("id").alias("payment_id"), "status", "transaction_id")
     return checkout_states(answers).join(stored, "payment_id").select(
         "payment_id", "status", "transaction_id", "checkout_url", "last_seq")
+
+
+# ------------------------------------------------------------ all gateway answers in one order
+
+def apply_gateway_answers(t: Tables, secret: str) -> JobResult:
+    """Checkout results, webhooks and polls applied in one seq order.
+
+    Returns a row for each payment that an accepted answer names: payment_id and its status
+    afterwards, null where no answer sets one. Bookings are confirmed as in `confirm_bookings`.
+    """
+    events = gateway_events(t, secret)
+    answers = checkpointed(checkout_results(t).outcomes)
+    opened = answers.select("seq", "received_at", F.lit("checkout").alias("source"), "outcome", "payment_id",
+                            F.when(~F.col("ok"), F.lit("FAILED")).alias("new_status"), "ok")
+    every = events.withColumn("ok", F.lit(None).cast("boolean")).union(opened)
+    states = checkpointed(every.where("outcome = 'accepted'").groupBy("payment_id").agg(
+        F.max_by("new_status", F.when(F.col("new_status").isNotNull(), F.col("seq"))).alias("status"),
+        F.max_by("received_at", "seq").alias("last_at"), F.coalesce(F.bool_or("ok"), F.lit(False)).alias("opened")))
+    state = states.select(F.col("payment_id").alias("id"), F.col("status").alias("_status"), "last_at", "opened")
+    payments = (t.payments.join(state, "id", "left").withColumn("status", F.coalesce("_status", "status"))
+                .withColumn("transaction_id", F.coalesce("transaction_id", F.when(F.col("opened"), checkout_reference("id"))))
+                .withColumn("updated_at", F.coalesce("last_at", "updated_at")).select(*t.payments.columns))
+    refused = refused_events(t, events, secret)
+    confirmed = with_confirmations(t, confirmed_bookings(t, payment_states(events)))
+    return JobResult(states.select("payment_id", "status").withColumn("outcome", F.lit("accepted")),
+                     confirmed.with_tables(payments=payments),
+                     refused=refused.union(opened.where("outcome <> 'accepted'").select(refused.columns)))
+
+
+def restated_income(t: Tables, states: DataFrame) -> DataFrame:
+    """What each vendor had earned in `t` and has earned once `states` (payment_id, status) applies.
+
+    A payment belongs to the vendor whose user received it and counts while it is COMPLETED.
+    """
+    changed = states.where("status is not null").select(F.col("payment_id").alias("id"), F.col("status").alias("new_status"))
+    was = F.col("status") == "COMPLETED"
+    now = F.coalesce("new_status", "status") == "COMPLETED"
+
+    def total(counts: Column) -> Column:
+        return F.round(F.coalesce(F.sum(F.when(counts, F.col("amount"))), F.lit(0.0)), 4)
+
+    sums = (t.payments.select("id", "status", "amount", F.col("recipient_id").alias("user_id")).join(changed, "id", "left")
+            .where(was | now).groupBy("user_id")
+            .agg(total(was).alias("before"), total(now & ~was).alias("gained"), total(was & ~now).alias("lost"), total(now).alias("after")))
+    return t.vendor_profiles.select(F.col("id").alias("vendor_id"), "user_id").join(sums, "user_id").drop("user_id")

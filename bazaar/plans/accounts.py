@@ -289,33 +289,32 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
     and set `user_id`'s email to `key`. holders: (user_id, key) in the
     snapshot. A change fails when another user holds `key` just before it.
 
-    Only contested candidates (whose key some other user holds at any time)
-    can fail. For those, each round re-decides every claim from the previous
-    round's accepted set; the earliest undecided claim is final after each
-    round, so the loop reaches the one-by-one result. Rounds stop when
-    nothing changes; each round's accepted set is checkpointed.
-    Returns (seq, taken).
+    Most claims are settled at once: an address whose holder never changes it stays taken, and
+    one that a single user claims and nobody else holds is free. Only the rest goes
+    through rounds. Each re-decides every open claim from the accepted set of the round before;
+    the earliest undecided claim is final after each round, so the loop reaches the one-by-one
+    result. Rounds stop when nothing changes; each round's accepted set is checkpointed.
+    Returns (seq, taken); a claim without a row isn't taken.
     """
-    spark = candidates.sparkSession
     # The candidates are checkpointed so that the command-parsing plan behind
-    # them becomes a plain scan; sets derived from them are small and cached.
-    # Each round's accepted set, whose lineage grows, is checkpointed too.
-    cand = (candidates.select("seq", "user_id", "key").where(F.col("key").isNotNull())
-            .transform(checkpointed))
-    keys_by_users = (cand.select("user_id", "key").unionByName(holders.select("user_id", "key"))
-                     .where(F.col("key").isNotNull()).distinct())
-    contested_keys = (keys_by_users.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-                      .where("n > 1").select("key").persist())
-    contested = cand.join(contested_keys, "key", "left_semi").persist()
+    # them becomes a plain scan, and so is the part of all addresses that they name.
+    cand = checkpointed(candidates.select("seq", "user_id", "key").where(F.col("key").isNotNull()))
+    held = checkpointed(holders.select("user_id", "key").join(cand.select("key").distinct(), "key", "left_semi"))
+    keepers = held.join(cand.select("user_id").distinct(), "user_id", "left_anti")
+    lost = cand.join(keepers.select("key").distinct(), "key", "left_semi")
+    open_claims = cand.join(lost.select("seq"), "seq", "left_anti")
+    users_of = open_claims.select("user_id", "key").union(held.select("user_id", "key")).distinct()
+    contested_keys = (users_of.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
+    contested = checkpointed(open_claims.join(contested_keys, "key", "left_semi"))
+    settled_as_lost = lost.select("seq", F.lit(True).alias("taken"))
     if contested.isEmpty():
-        return spark.createDataFrame([], "seq bigint, taken boolean")
-    # Users whose email may change while a contested claim is pending, and
-    # everyone holding a contested key in the snapshot.
-    movers = contested.select("user_id").distinct()
-    snapshot = (holders.join(movers, "user_id", "left_semi")
-                .unionByName(holders.join(contested_keys, "key", "left_semi")).distinct()
+        return settled_as_lost
+    contested_keys = contested.select("key").distinct()
+    snapshot = (held.join(contested_keys, "key", "left_semi").distinct()
                 .select("user_id", "key", F.lit(-1).cast("long").alias("start")))
-    settled = (cand.join(contested_keys, "key", "left_anti").join(movers, "user_id", "left_semi")
+    # Users who may hold a contested address; their other changes free it again.
+    movers = contested.select("user_id").union(snapshot.select("user_id")).distinct()
+    settled = (open_claims.join(contested_keys, "key", "left_anti").join(movers, "user_id", "left_semi")
                .select("user_id", "key", F.col("seq").alias("start")))
 
     accepted = contested
@@ -332,9 +331,8 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
         accepted = new_accepted
         if changed == 0:
             break
-    won = accepted.select("seq", F.lit(False).alias("taken"))
-    lost = contested.join(accepted, "seq", "left_anti").select("seq", F.lit(True).alias("taken"))
-    return won.unionByName(lost)
+    refused = contested.join(accepted, "seq", "left_anti").select("seq", F.lit(True).alias("taken"))
+    return settled_as_lost.union(refused)
 
 
 # ------------------------------------------------------------ profile edits

@@ -339,7 +339,7 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
 
 def patch_users(t: Tables) -> JobResult:
     """Partial user updates from the account, planner and client edit forms."""
-    cmds = C.parse_commands(t.request_log, kinds=("patch_user", "patch_planner", "patch_client"),
+    cmds = C.parsed_once(t.request_log, kinds=("patch_user", "patch_planner", "patch_client"),
                             fields=("email", "firstName", "lastName", "phone", "name", "isActive",
                                     "isBlocked"))
     kind = F.col("kind")
@@ -371,7 +371,8 @@ def patch_users(t: Tables) -> JobResult:
     c = (c.withColumn("pre", pre)
          .withColumn("user_id", F.when(F.col("_uid").isNotNull(), F.col("_uid")))
          .withColumn("key", F.when((F.col("pre") == "accepted") & email_given,
-                                   email_key(C.ftext("email")))))
+                                   email_key(C.ftext("email"))))
+         .drop("payload", "body").transform(checkpointed))
     claims = sequential_email_claims(c.where(F.col("key").isNotNull()), _user_keys(t))
     out = (c.join(claims, "seq", "left")
            .withColumn("outcome", F.when(F.col("pre") != "accepted", F.col("pre"))
@@ -434,7 +435,7 @@ def patch_vendors(t: Tables) -> JobResult:
                         | C.given("serviceType")), "empty_patch"))
     c = c.withColumn("pre", pre).withColumn(
         "key", F.when((F.col("pre") == "accepted") & ~is_planner & C.given("email"),
-                      email_key(C.ftext("email"))))
+                      email_key(C.ftext("email")))).drop("payload", "body").transform(checkpointed)
     claims = sequential_email_claims(c.where(F.col("key").isNotNull()), _user_keys(t))
     c = (c.join(claims, "seq", "left")
          .withColumn("outcome", F.when(F.col("pre") != "accepted", F.col("pre"))
@@ -449,7 +450,7 @@ def patch_vendors(t: Tables) -> JobResult:
          .withColumn("_status", F.when(ok & ~is_planner & active.isNotNull(),
                                        F.when(active, F.lit("APPROVED"))
                                        .otherwise(F.lit("SUSPENDED")))))
-    c = running(c.drop("payload", "body"), "target_id", "seq",
+    c = running(c, "target_id", "seq",
                 {"_last_bn": "_bn", "_last_st": "_st", "_last_status": "_status"})
     out = (c.withColumn("business_name", F.when(ok, F.coalesce("_last_bn", "_bn0")))
            .withColumn("service_type", F.when(ok, F.coalesce("_last_st", "_st0")))

@@ -10,7 +10,7 @@ request handlers' rules: a field is *missing* when it is absent, null, "",
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.session import checkpointed
@@ -119,33 +119,32 @@ KIND_FIELDS: dict[str, tuple[str, ...]] = {
 }
 
 
-def command_table(log: DataFrame, kind: str) -> DataFrame:
-    """One kind's usable commands with each body field as text and its JSON type."""
-    fields = KIND_FIELDS.get(kind, ())
-    parsed = parse_commands(log, kinds=(kind,), fields=fields).where(F.col("status") == "ok")
-    return parsed.select("seq", "received_at", "channel", "actor_user_id", "target_id",
-                         *[c for f in fields for c in (f"_v_{f}", f"_t_{f}")])
+#: Every field that some kind carries.
+ALL_FIELDS = sorted({f for fields in KIND_FIELDS.values() for f in fields})
 
 
 def write_command_tables(log: DataFrame, path: str) -> DataFrame:
-    """Write one typed command table per kind under `path` (a new folder), and
-    the quarantine of unusable bodies. Returns what `read_commands` does.
+    """Write the typed commands under `path` (a new folder), one part for each kind, and the
+    quarantine of unusable bodies. Returns what `read_commands` does, as written.
 
-    The log is parsed once, with every field of every kind, and checkpointed;
-    each kind's table is then a filtered projection of that one copy.
+    The log is parsed and written once, with the fields of every kind; `command_table` gives
+    each kind its own columns.
     """
-    all_fields = sorted({f for fields in KIND_FIELDS.values() for f in fields})
-    parsed = checkpointed(parse_commands(log, fields=all_fields).drop("payload"))
-    kinds = sorted({*KIND_FIELDS, *BODYLESS_KINDS})
-    for kind in kinds:
-        fields = KIND_FIELDS.get(kind, ())
-        table = parsed.where((F.col("kind") == kind) & (F.col("status") == "ok")).select(
-            "seq", "received_at", "channel", "actor_user_id", "target_id",
-            *[c for f in fields for c in (F.col(f"_v_{f}").alias(f),
-                                          F.col(f"_t_{f}").alias(f"{f}_type"))])
-        table.write.parquet(f"{path.rstrip('/')}/{kind}")
-    quarantine(parsed).write.parquet(f"{path.rstrip('/')}/_quarantine")
-    return parsed.select(*COMMAND_COLUMNS)
+    path = path.rstrip("/")
+    named = parse_commands(log, fields=ALL_FIELDS).select(
+        *COMMAND_COLUMNS, *[f"{part}_{f}" for f in ALL_FIELDS for part in ("_v", "_t")])
+    named.write.partitionBy("kind").parquet(f"{path}/commands")
+    written = log.sparkSession.read.schema(named.schema).parquet(f"{path}/commands")
+    quarantine(written).write.parquet(f"{path}/quarantine")
+    return written.select(*COMMAND_COLUMNS)
+
+
+def command_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """One kind's usable commands from `write_command_tables`, each body field as text and its JSON type."""
+    fields = KIND_FIELDS.get(kind, ())
+    return (spark.read.parquet(f"{path.rstrip('/')}/commands").where((F.col("kind") == kind) & (F.col("status") == "ok"))
+            .select("seq", "received_at", "channel", "actor_user_id", "target_id",
+                    *[c for f in fields for c in (F.col(f"_v_{f}").alias(f), F.col(f"_t_{f}").alias(f"{f}_type"))]))
 
 
 def quarantine(commands: DataFrame) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
-from bazaar.sources.tables import SNAPSHOT_TABLES, Tables, load_tables
+from bazaar.sources.tables import Tables, load_tables
 from bazaar.sources.versions import VERSIONS, publish, stored_files, write_table
 
 #: Present in a folder with at least one version.
 COMPLETE_MARKER = VERSIONS
+#: Tables written at the same time, so that small ones don't wait for each other.
+WRITERS = 4
 
 
 def write_snapshot(t: Tables, path: str, include_log: bool = False, whole: bool = True) -> str:
@@ -19,10 +23,14 @@ def write_snapshot(t: Tables, path: str, include_log: bool = False, whole: bool
     as they are. `include_log` adds the request log.
     """
     path = path.rstrip("/")
-    files = {}
-    for name in (*SNAPSHOT_TABLES, "request_log") if include_log and t.request_log is not None else SNAPSHOT_TABLES:
+
+    def place(name: str) -> tuple[str, ...]:
         table = getattr(t, name)
-        files[name] = stored_files(table) if name in t.stored and not whole else write_table(table, path, name)
+        return stored_files(table) if name in t.stored and not whole else write_table(table, path, name)
+
+    names = [name for name, _ in t.items() if include_log or name != "request_log"]
+    with ThreadPoolExecutor(WRITERS) as pool:
+        files = dict(zip(names, pool.map(place, names)))
     publish(t.app_users.sparkSession, path, files)
     return path
 

@@ -8,6 +8,7 @@ the whole new one, never a half-written one. One job at a time may publish to a
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Mapping
 from urllib.parse import unquote
@@ -39,8 +40,9 @@ def version_files(spark: SparkSession, folder: str, number: int | None = None) -
 def publish(spark: SparkSession, folder: str, files: Mapping[str, tuple[str, ...]], number: int | None = None) -> int:
     """Make `files` the next version of `folder`, or version `number`; fails if that exists."""
     number = number or latest_version(spark, folder) + 1
-    rows = spark.createDataFrame([(name, list(paths)) for name, paths in files.items()], "name string, files array<string>")
-    rows.coalesce(1).write.json(f"{folder.rstrip('/')}/{VERSIONS}/{number}")
+    text = json.dumps([{"name": name, "files": list(paths)} for name, paths in files.items()])
+    rows = F.from_json(F.lit(text), "array<struct<name: string, files: array<string>>>")
+    spark.range(0, 1, 1, 1).select(F.inline(rows)).write.json(f"{folder.rstrip('/')}/{VERSIONS}/{number}")
     return number
 
 

@@ -415,10 +415,10 @@ def test_command_tables_per_kind(spark, tmp_path):
         log(3, "connect", actor="u")])
     commands = C.write_command_tables(t.request_log, str(tmp_path / "cmds"))
     assert sorted(commands.collect()) == sorted(C.read_commands(t.request_log).collect())
-    assert [r.seq for r in spark.read.parquet(str(tmp_path / "cmds" / "connect")).collect()] == [3]
-    pay = spark.read.parquet(str(tmp_path / "cmds" / "pay")).collect()
+    assert [r.seq for r in C.command_table(spark, str(tmp_path / "cmds"), "connect").collect()] == [3]
+    pay = C.command_table(spark, str(tmp_path / "cmds"), "pay").collect()
     assert [(r.seq, r.amount, r.amount_type, r.vendorId) for r in pay] == [(1, "10", "BIGINT", "v")]
-    bad = spark.read.parquet(str(tmp_path / "cmds" / "_quarantine")).collect()
+    bad = spark.read.parquet(str(tmp_path / "cmds" / "quarantine")).collect()
     assert [(r.seq, r.status) for r in bad] == [(2, "malformed")]
 
 

@@ -264,6 +264,10 @@ def vendor_response_times(spark, path):
     return planning.vendor_response_times(_t(spark, path))
 
 
+def vendor_page(spark, path):
+    return planning.vendor_page(_t(spark, path), page=2, limit=5, status="APPROVED")
+
+
 def catalogue_pages(spark, path):
     return planning.catalogue_pages(_t(spark, path), limit=10)
 
@@ -441,6 +445,14 @@ def onboard_vendors(spark, path):
     return payouts.onboarding_report(outcomes, vendors)
 
 
+def payout_account_drift(spark, path):
+    return maintenance.payout_account_drift(_t(spark, path))
+
+
+def unknown_actors(spark, path):
+    return maintenance.unknown_actors(_t(spark, path))
+
+
 def check_constraints(spark, path):
     return _reported(maintenance.check_constraints(_t(spark, path)), "check_constraints")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
+from bazaar.operators.filters import filter_rows
 from bazaar.operators.paging import paginate_per_key
 from bazaar.operators.reports import client_related_feedback, filter_payments, vendor_filters
 from bazaar.sources.tables import Tables
@@ -169,13 +170,7 @@ def _person(prefix: str, *cols: str):
 
 def payment_search(t: Tables, status=None, amount_gte=None, amount_lte=None) -> DataFrame:
     """Payments by status and amount range with payer, recipient and booking."""
-    p = t.payments
-    if status:
-        p = p.where(F.col("status") == F.lit(status))
-    if amount_gte is not None:
-        p = p.where(F.col("amount") >= F.lit(float(amount_gte)))
-    if amount_lte is not None:
-        p = p.where(F.col("amount") <= F.lit(float(amount_lte)))
+    p = filter_rows(t.payments, eq={"status": status}, ranges={"amount": (amount_gte, amount_lte)})
     cols = ("first_name", "last_name", "email", "avatar")
     ctx = _booking_context(t, p).select("b_id", "b_event_date", "service_name")
     booking = F.when(F.col("booking_id").isNotNull(), F.struct(
@@ -266,11 +261,7 @@ def feedback_feed(t: Tables, feedback_id=None) -> DataFrame:
 
 def feedback_search(t: Tables, rating=None, comment=None) -> DataFrame:
     """Feedback by exact rating and comment substring with both users and the service."""
-    f = t.feedback
-    if rating is not None:
-        f = f.where(F.col("rating") == F.lit(int(rating)))
-    if comment:
-        f = f.where(F.col("comment").isNotNull() & X.contains_ci("comment", comment))
+    f = filter_rows(t.feedback, eq={"rating": rating}, contains={"comment": comment})
     cols = ("first_name", "last_name", "avatar", "role")
     ctx = _booking_context(t, f).select("b_id", "b_event_date", "service_name")
     booking = F.when(F.col("b_id").isNotNull(), F.struct(

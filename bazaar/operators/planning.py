@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
 from bazaar.functions.sequence import running
-from bazaar.operators.paging import with_positions
+from bazaar.operators import listings
+from bazaar.operators.paging import listing_page, page_summary, with_positions
 from bazaar.sources.tables import Tables
 
 
@@ -77,6 +78,17 @@ def vendor_response_times(t: Tables) -> DataFrame:
                  F.percentile(seconds, 0.5).alias("median_seconds")))
 
 
+def vendor_page(t: Tables, page: int = 1, limit: int = 10, sort: str | None = None, order: str | None = None,
+                **filters) -> DataFrame:
+    """One page of the filtered vendor listing, each row with the filtered total and page count.
+
+    filters: see `listings.vendor_listing`.
+    """
+    vendors = listings.vendor_listing(t, **filters)
+    # The summary is one row.
+    return listing_page(vendors, "vendor_listing", sort, order, page, limit).crossJoin(F.broadcast(page_summary(vendors, limit)))
+
+
 def catalogue_pages(t: Tables, limit: int = 10) -> DataFrame:
     """Place and page of every approved vendor's service, by price, overall and within its category.
 
@@ -134,6 +146,12 @@ n AS (
 SELECT id, p, ceil(p / 10)::BIGINT, t, ceil(t / 10)::BIGINT, cp, ceil(cp / 10)::BIGINT, ct, ceil(ct / 10)::BIGINT FROM n
 """
 
+VENDOR_PAGE_SQL = """
+WITH v AS (SELECT id, business_name FROM vendor_profiles WHERE status = 'APPROVED')
+SELECT id, business_name, (SELECT count(*) FROM v), (SELECT ceil(count(*) / 5)::BIGINT FROM v)
+FROM v ORDER BY business_name, id LIMIT 5 OFFSET 5
+"""
+
 VENDOR_RESPONSE_TIMES_SQL = """
 WITH m AS (
   SELECT m.*, v.id AS vendor_id, m.from_user_id = v.user_id AS answers FROM chat_messages m

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exprs as X
+from bazaar.operators.filters import lookup
+from bazaar.operators.paging import pick_per_key
 from bazaar.plans.accounts import valid_account_number
 from bazaar.plans.common import JobResult, new_id
+from bazaar.sources.commands import distinct_arrivals
 from bazaar.sources.tables import REQUIRED, Tables
 
 # Standard tiers added to a service without any: multiplier of the base price
@@ -85,6 +88,23 @@ def payout_accounts(t: Tables) -> DataFrame:
     return vendors.unionByName(platform)
 
 
+def payout_account_drift(t: Tables) -> DataFrame:
+    """Vendors whose stored payout account isn't that of their newest payout row: vendor_id, stored and newest."""
+    rows = t.payout_subaccounts.where("type = 'VENDOR' and vendor_id is not null")
+    newest = pick_per_key(rows, "vendor_id", [F.col("created_at").desc(), F.col("id")])
+    return (t.vendor_profiles.select(F.col("id").alias("vendor_id"), F.col("subaccount_id").alias("stored"))
+            .join(newest.select("vendor_id", F.col("account_id").alias("newest")), "vendor_id")
+            .where(~F.col("stored").eqNullSafe(F.col("newest"))))
+
+
+def unknown_actors(t: Tables) -> DataFrame:
+    """Users that the request log names as signed in but who have no account, with their commands."""
+    sent = (distinct_arrivals(t.request_log.select("seq", "actor_user_id")).where("actor_user_id is not null")
+            .groupBy(F.col("actor_user_id").alias("id")).agg(F.count("*").alias("commands"), F.max("seq").alias("last_seq")))
+    _, missing = lookup(t.app_users, sent.select("id"))
+    return sent.join(missing, "id").select(F.col("id").alias("user_id"), "commands", "last_seq")
+
+
 # ------------------------------------------------------------ constraint report
 
 # Stored role, status, tier and kind columns and their domains.
@@ -220,3 +240,14 @@ FROM s, (VALUES ('BRONZE', 1.0::DOUBLE, 'Basic package'),
                 ('GOLD', 2.0::DOUBLE, 'Premium package with priority service'),
                 ('PLATINUM', 3.0::DOUBLE, 'Ultimate package with all premium features')) t(tier, m, d)
 """
+
+PAYOUT_ACCOUNT_DRIFT_SQL = """
+SELECT v.id AS vendor_id, v.subaccount_id AS stored, p.account_id AS newest
+FROM vendor_profiles v JOIN payout_subaccounts p ON p.vendor_id = v.id AND p.type = 'VENDOR'
+QUALIFY row_number() OVER (PARTITION BY v.id ORDER BY p.created_at DESC, p.id) = 1 AND stored IS DISTINCT FROM newest
+"""
+
+UNKNOWN_ACTORS_SQL = """
+SELECT actor_user_id AS user_id, count(DISTINCT seq) AS commands, max(seq) AS last_seq FROM request_log
+WHERE actor_user_id IS NOT NULL AND actor_user_id NOT IN (SELECT id FROM app_users) GROUP BY ALL
+"""

@@ -166,19 +166,44 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet",
     return Tables(**frames, stored=frozenset(frames) if fmt == "parquet" else frozenset())
 
 
+def ranges_between(column: str, cuts: list[str]) -> list[str]:
+    """SQL conditions for the ranges between ascending `cuts`; each row, nulls too, meets exactly one."""
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def id_ranges(column: str, parts: int) -> list[str]:
+    """`parts` ranges of UUID-shaped ids, which start with random hexadecimal digits."""
+    return ranges_between(column, [f"'{i * 4096 // parts:03x}'" for i in range(1, parts)])
+
+
+def number_ranges(column: str, least: int, most: int, parts: int) -> list[str]:
+    """At most `parts` equally wide ranges of whole numbers."""
+    return ranges_between(column, [str(cut) for cut in sorted({least + i * (most - least) // parts for i in range(1, parts)})])
+
+
 def load_tables_jdbc(spark: SparkSession, url: str, properties: dict,
-                     table_names: dict[str, str] | None = None) -> Tables:
+                     table_names: dict[str, str] | None = None, parts: int = 64) -> Tables:
     """Typed scan of a live database over JDBC (the driver jar must be on the classpath).
 
     `table_names` maps this library's table names to the database's. Each
     table is read with only the declared columns, cast to the declared types,
-    so the rest of the library sees the same schema as from Parquet.
+    so the rest of the library sees the same schema as from Parquet. Every table is
+    read in `parts` tasks, each with its own range of ids (of seqs, for the log).
     """
     names = table_names or {}
-    frames = {}
-    for name in (*SNAPSHOT_TABLES, "request_log"):
-        df = spark.read.jdbc(url, names.get(name, name), properties=properties)
-        frames[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name)
-                                   for f in SCHEMAS[name].fields])
-    log = frames.pop("request_log")
-    return Tables(**frames, request_log=log)
+
+    def read(name: str) -> DataFrame:
+        stored = names.get(name, name)
+        if name == "request_log":
+            ends = f"(SELECT MIN(seq) AS low, MAX(seq) AS high FROM {stored}) ends"
+            low, high = spark.read.jdbc(url, ends, properties=properties).first()
+            ranges = number_ranges("seq", int(low or 0), int(high or 0), parts)
+        else:
+            ranges = id_ranges("id", parts)
+        df = spark.read.jdbc(url, stored, predicates=ranges, properties=properties)
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+    return Tables(**{name: read(name) for name in (*SNAPSHOT_TABLES, "request_log")})

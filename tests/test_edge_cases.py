@@ -494,3 +494,16 @@ def test_only_files_with_changed_rows_are_rewritten(spark, tmp_path):
     assert len(set(files) & set(stored_files(table))) == 2
     rows = spark.read.parquet(*files).collect()
     assert len(rows) == 12 and [r.id for r in rows if r.v] == ["1-2"]
+
+
+@pytest.mark.parametrize("parts", [1, 2, 64])
+def test_database_ranges_meet_every_row_once(spark, parts):
+    from bazaar.sources.tables import id_ranges, number_ranges
+    ids = [f"{i:08x}-0000" for i in range(0, 1 << 32, 1 << 25)] + ["", "zz", "~", None]
+    rows = spark.createDataFrame([(id_, n - 5) for n, id_ in enumerate(ids)] + [("0", None)], "id string, n long")
+    for ranges, most in ((id_ranges("id", parts), 8), (number_ranges("n", 0, 100, parts), 60)):
+        hits = [F.when(F.expr(r), 1).otherwise(0) for r in ranges]
+        assert len(ranges) == parts
+        assert rows.where(sum(hits, F.lit(0)) != 1).count() == 0
+        if parts == 64:
+            assert rows.select(*[F.sum(h).alias(f"h{i}") for i, h in enumerate(hits)]).select(F.greatest(*[f"h{i}" for i in range(64)])).first()[0] < most

@@ -56,6 +56,10 @@ CASES = {
     "refresh_vendor_ratings": (catalog.refresh_vendor_ratings, reviews.REFRESH_VENDOR_RATINGS_SQL),
     "similar_vendors": (catalog.similar_vendors, planning.SIMILAR_VENDORS_SQL),
     "vendor_response_times": (catalog.vendor_response_times, planning.VENDOR_RESPONSE_TIMES_SQL),
+    "vendor_page": (lambda spark, path: catalog.vendor_page(spark, path).select("id", "business_name", "total", "pages"),
+                    planning.VENDOR_PAGE_SQL),
+    "payout_account_drift": (catalog.payout_account_drift, maintenance.PAYOUT_ACCOUNT_DRIFT_SQL),
+    "unknown_actors": (catalog.unknown_actors, maintenance.UNKNOWN_ACTORS_SQL),
     "catalogue_pages": (catalog.catalogue_pages, planning.CATALOGUE_PAGES_SQL),
     "booking_clashes": (lambda spark, path: catalog.booking_clashes(spark, path).withColumn(
         "booking_ids", F.concat(F.lit("["), F.array_join("booking_ids", ", "), F.lit("]"))), planning.BOOKING_CLASHES_SQL),

@@ -43,8 +43,17 @@ def _new_user(seq_rows: DataFrame, role: Column, first: Column, last: Column,
 
 # ------------------------------------------------------------ registration
 
-def register_users(t: Tables) -> JobResult:
-    """Self-registrations -> users with the profile their role needs."""
+def _won(c: DataFrame, t: Tables, taken: DataFrame | None) -> DataFrame:
+    """Mark the new accounts that get their email: the first to claim it if nobody has it, or, with
+    `taken` (the seqs of all claims that fail), the others."""
+    if taken is None:
+        return first_claims(c, "key", taken=_user_keys(t))
+    return c.join(taken.select("seq", F.lit(True).alias("_taken")), "seq", "left").withColumn(
+        "wins", F.col("key").isNotNull() & F.col("_taken").isNull())
+
+
+def _registrations(t: Tables) -> DataFrame:
+    """Registration commands with the first check that each fails by itself (pre) and the email it claims (key)."""
     cmds = C.parse_commands(t.request_log, kinds=("register",),
                             fields=("email", "firstName", "lastName", "role", "phone",
                                     "businessName", "serviceType", "accountNumber", "tinNumber",
@@ -60,10 +69,12 @@ def register_users(t: Tables) -> JobResult:
          "missing_fields"),
         (~F.col("role").isin(*X.ROLES), "invalid_role"),
         ((F.col("role") == "VENDOR") & vendor_missing, "missing_vendor_fields"))
-    c = c.withColumn("pre", pre).withColumn(
-        "key", F.when(F.col("pre") == "accepted", email_key("email")))
-    claimed = first_claims(c, "key", taken=_user_keys(t))
-    out = claimed.withColumn("outcome", F.when(F.col("pre") != "accepted", F.col("pre"))
+    return c.withColumn("pre", pre).withColumn("key", F.when(F.col("pre") == "accepted", email_key("email")))
+
+
+def register_users(t: Tables, taken: DataFrame | None = None) -> JobResult:
+    """Self-registrations -> users with the profile their role needs. taken: see `_won`."""
+    out = _won(_registrations(t), t, taken).withColumn("outcome", F.when(F.col("pre") != "accepted", F.col("pre"))
                              .when(F.col("wins"), F.lit("accepted"))
                              .otherwise(F.lit("email_taken")))
     ok = F.col("outcome") == "accepted"
@@ -89,8 +100,8 @@ def register_users(t: Tables) -> JobResult:
     return JobResult(out.select("seq", "outcome", "email", "role", "profile_kind"), tables)
 
 
-def create_accounts(t: Tables) -> JobResult:
-    """Administrators' imports of client and planner accounts."""
+def _imports(t: Tables) -> DataFrame:
+    """Import commands, as `_registrations`."""
     cmds = C.parse_commands(t.request_log, kinds=("import_client", "import_planner"),
                             fields=("email", "firstName", "lastName", "name", "phone"))
     is_client = F.col("kind") == "import_client"
@@ -101,9 +112,14 @@ def create_accounts(t: Tables) -> JobResult:
     pre = C.first_failure(
         (F.col("status") != "ok", "malformed"),
         (F.when(is_client, client_missing).otherwise(planner_missing), "missing_fields"))
-    c = (cmds.withColumn("email", C.ftext("email")).withColumn("pre", pre)
-         .withColumn("key", F.when(F.col("pre") == "accepted", email_key("email"))))
-    out = first_claims(c, "key", taken=_user_keys(t)).withColumn(
+    return (cmds.withColumn("email", C.ftext("email")).withColumn("pre", pre)
+            .withColumn("key", F.when(F.col("pre") == "accepted", email_key("email"))))
+
+
+def create_accounts(t: Tables, taken: DataFrame | None = None) -> JobResult:
+    """Administrators' imports of client and planner accounts. taken: see `_won`."""
+    is_client = F.col("kind") == "import_client"
+    out = _won(_imports(t), t, taken).withColumn(
         "outcome", F.when(F.col("pre") != "accepted", F.col("pre"))
         .when(F.col("wins"), F.lit("accepted")).otherwise(F.lit("email_taken")))
     ok = F.col("outcome") == "accepted"
@@ -192,18 +208,21 @@ def moderate_users(t: Tables) -> JobResult:
              .withColumn("is_reported", F.coalesce("_r", "is_reported"))
              .withColumn("updated_at", F.coalesce("_at", "updated_at"))
              .select(*t.app_users.columns))
+    edits = out.where(ok).select("seq", "user_id", "received_at", F.col("_set_block").alias("is_blocked"),
+                                 F.when(F.col("_report"), F.lit(True)).alias("is_reported"))
     return JobResult(out.select("seq", "outcome", "user_id", "is_blocked", "is_reported"),
-                     t.with_tables(app_users=users))
+                     t.with_tables(app_users=users), changes=edits)
 
 
 # ------------------------------------------------------------ vendor status
 
-def set_vendor_status(t: Tables) -> JobResult:
+def set_vendor_status(t: Tables, other_changes: DataFrame | None = None) -> JobResult:
     """Approvals, suspensions and direct status changes, in seq order per vendor.
 
     Each accepted command sets the status to a constant, so the status before
     a command is the last value set by an earlier accepted one (a running
-    `last` over the vendor's commands), else the snapshot's.
+    `last` over the vendor's commands), else the snapshot's. `other_changes` (vendor_id, seq,
+    status) are statuses that other kinds of commands set in between.
     """
     cmds = C.parse_commands(t.request_log, kinds=("vendor_approve", "vendor_suspend",
                                                    "vendor_set_status"),
@@ -222,7 +241,10 @@ def set_vendor_status(t: Tables) -> JobResult:
               .when((kind == "vendor_set_status") & (F.col("status") == "ok")
                     & requested.isin(*X.VENDOR_STATUSES), requested))
     c = c.withColumn("_set", setter).drop("payload", "body")
-    c = running(c, "target_id", "seq", {"_last_set": "_set"}, include_current=False)
+    if other_changes is not None:
+        c = c.unionByName(other_changes.select(F.col("vendor_id").alias("target_id"), "seq", F.col("status").alias("_set")),
+                          allowMissingColumns=True)
+    c = running(c, "target_id", "seq", {"_last_set": "_set"}, include_current=False).where("kind is not null")
     c = (c.withColumn("_before", F.coalesce(F.col("_last_set"), F.col("_status0")))
          .withColumn("status_after", F.when(known, F.coalesce("_set", "_before"))))
     outcome = (F.when(kind == "vendor_approve", C.first_failure(
@@ -337,8 +359,8 @@ def sequential_email_claims(candidates: DataFrame, holders: DataFrame) -> DataFr
 
 # ------------------------------------------------------------ profile edits
 
-def patch_users(t: Tables) -> JobResult:
-    """Partial user updates from the account, planner and client edit forms."""
+def _user_patches(t: Tables) -> DataFrame:
+    """Edits of users with the first check that each fails by itself (pre), the user and the email claimed (key)."""
     cmds = C.parsed_once(t.request_log, kinds=("patch_user", "patch_planner", "patch_client"),
                             fields=("email", "firstName", "lastName", "phone", "name", "isActive",
                                     "isBlocked"))
@@ -368,21 +390,34 @@ def patch_users(t: Tables) -> JobResult:
         .otherwise(C.first_failure(
             (F.col("status") != "ok", "malformed"),
             (F.col("_puid").isNull(), "not_found"))))
-    c = (c.withColumn("pre", pre)
-         .withColumn("user_id", F.when(F.col("_uid").isNotNull(), F.col("_uid")))
-         .withColumn("key", F.when((F.col("pre") == "accepted") & email_given,
-                                   email_key(C.ftext("email"))))
-         .drop("payload", "body").transform(checkpointed))
-    claims = sequential_email_claims(c.where(F.col("key").isNotNull()), _user_keys(t))
-    out = (c.join(claims, "seq", "left")
+    return (c.withColumn("pre", pre)
+            .withColumn("user_id", F.when(F.col("_uid").isNotNull(), F.col("_uid")))
+            .withColumn("key", F.when((F.col("pre") == "accepted") & email_given,
+                                      email_key(C.ftext("email"))))
+            .drop("payload", "body").transform(checkpointed))
+
+
+def _decided(c: DataFrame, t: Tables, taken: DataFrame | None) -> DataFrame:
+    """(seq, taken) of the email changes in `c`; `taken` has the seqs of those that fail, if known."""
+    if taken is not None:
+        return taken.select("seq", F.lit(True).alias("taken"))
+    return sequential_email_claims(c.where(F.col("key").isNotNull()), _user_keys(t))
+
+
+def patch_users(t: Tables, taken: DataFrame | None = None) -> JobResult:
+    """Partial user updates from the account, planner and client edit forms. taken: see `_decided`."""
+    c = _user_patches(t)
+    out = (c.join(_decided(c, t, taken), "seq", "left")
            .withColumn("outcome", F.when(F.col("pre") != "accepted", F.col("pre"))
                        .when(F.coalesce("taken", F.lit(False)), F.lit("email_taken"))
                        .otherwise(F.lit("accepted"))))
-    users_next = _apply_user_patches(t, out)
-    return JobResult(out.select("seq", "outcome", "user_id"), t.with_tables(app_users=users_next))
+    edits = _user_edits(out)
+    return JobResult(out.select("seq", "outcome", "user_id"),
+                     t.with_tables(app_users=with_user_edits(t.app_users, edits)), changes=edits)
 
 
-def _apply_user_patches(t: Tables, out: DataFrame) -> DataFrame:
+def _user_edits(out: DataFrame) -> DataFrame:
+    """What each accepted edit sets: user_id, seq, received_at and new values, null where unchanged."""
     ok = out.where(F.col("outcome") == "accepted")
     kind = F.col("kind")
     first_planner, last_planner = X.split_name(C.ftext("name"))
@@ -398,7 +433,7 @@ def _apply_user_patches(t: Tables, out: DataFrame) -> DataFrame:
         return value
 
     name_given = C.given("name")
-    edits = ok.select(
+    return ok.select(
         "seq", "user_id", "received_at",
         F.when(~is_client, setter("email")).alias("email"),
         setter("firstName", planner_value=F.when(name_given, first_planner)).alias("first_name"),
@@ -406,18 +441,22 @@ def _apply_user_patches(t: Tables, out: DataFrame) -> DataFrame:
         setter("phone").alias("phone"),
         F.when(is_client, F.when(C.fbool("isActive").isNotNull(), ~C.fbool("isActive")))
         .when(is_planner, C.fbool("isBlocked")).alias("is_blocked"))
+
+
+def with_user_edits(users: DataFrame, edits: DataFrame) -> DataFrame:
+    """Users with the last value by seq that `edits` sets in each column. edits: see `_user_edits`."""
+    values = [c for c in edits.columns if c not in ("seq", "user_id", "received_at")]
     last = edits.groupBy("user_id").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_{c}")
-          for c in ("email", "first_name", "last_name", "phone", "is_blocked")],
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_{c}") for c in values],
         F.max_by("received_at", "seq").alias("_at"))
-    users = t.app_users.join(last.withColumnRenamed("user_id", "id"), "id", "left")
-    for c in ("email", "first_name", "last_name", "phone", "is_blocked"):
-        users = users.withColumn(c, F.coalesce(f"_{c}", c))
-    return users.withColumn("updated_at", F.coalesce("_at", "updated_at")).select(*t.app_users.columns)
+    edited = users.join(last.withColumnRenamed("user_id", "id"), "id", "left")
+    for c in values:
+        edited = edited.withColumn(c, F.coalesce(f"_{c}", c))
+    return edited.withColumn("updated_at", F.coalesce("_at", "updated_at")).select(*users.columns)
 
 
-def patch_vendors(t: Tables) -> JobResult:
-    """Planners' and administrators' edits to vendor profiles and their users."""
+def _vendor_patches(t: Tables) -> DataFrame:
+    """Edits of vendors, as `_user_patches`."""
     cmds = C.parse_commands(t.request_log, kinds=("patch_vendor_planner", "patch_vendor_admin"),
                             fields=("businessName", "description", "serviceType", "email", "phone",
                                     "name", "isActive", "isBlocked"))
@@ -433,11 +472,16 @@ def patch_vendors(t: Tables) -> JobResult:
         (F.col("_status0").isNull(), "not_found"),
         (is_planner & ~(C.given("businessName") | C.given("description")
                         | C.given("serviceType")), "empty_patch"))
-    c = c.withColumn("pre", pre).withColumn(
+    return c.withColumn("pre", pre).withColumn(
         "key", F.when((F.col("pre") == "accepted") & ~is_planner & C.given("email"),
                       email_key(C.ftext("email")))).drop("payload", "body").transform(checkpointed)
-    claims = sequential_email_claims(c.where(F.col("key").isNotNull()), _user_keys(t))
-    c = (c.join(claims, "seq", "left")
+
+
+def patch_vendors(t: Tables, taken: DataFrame | None = None) -> JobResult:
+    """Planners' and administrators' edits to vendor profiles and their users. taken: see `_decided`."""
+    c = _vendor_patches(t)
+    is_planner = F.col("kind") == "patch_vendor_planner"
+    c = (c.join(_decided(c, t, taken), "seq", "left")
          .withColumn("outcome", F.when(F.col("pre") != "accepted", F.col("pre"))
                      .when(F.coalesce("taken", F.lit(False)), F.lit("email_taken"))
                      .otherwise(F.lit("accepted"))))
@@ -473,17 +517,18 @@ def patch_vendors(t: Tables) -> JobResult:
         C.fbool("isBlocked").alias("is_blocked"),
         F.when(C.given("name"), first).alias("first_name"),
         F.when(C.given("name"), last_name).alias("last_name"))
-    ulast = user_edits.groupBy("user_id").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_{c}")
-          for c in ("email", "phone", "is_blocked", "first_name", "last_name")],
-        F.max_by("received_at", "seq").alias("_at"))
-    users = t.app_users.join(ulast.withColumnRenamed("user_id", "id"), "id", "left")
-    for col_name in ("email", "phone", "is_blocked", "first_name", "last_name"):
-        users = users.withColumn(col_name, F.coalesce(f"_{col_name}", col_name))
-    users = users.withColumn("updated_at", F.coalesce("_at", "updated_at")).select(*t.app_users.columns)
+    users = with_user_edits(t.app_users, user_edits)
     return JobResult(out.select("seq", "outcome", "business_name", "service_type", "status",
-                                "target_id"),
-                     t.with_tables(vendor_profiles=vendors_next, app_users=users))
+                                "target_id", F.col("_status").alias("status_set")),
+                     t.with_tables(vendor_profiles=vendors_next, app_users=users), changes=user_edits)
+
+
+def email_claims(t: Tables) -> DataFrame:
+    """(seq, user_id, key) of every command that claims an email, whatever its kind."""
+    new = _registrations(t).select("seq", "key").union(_imports(t).select("seq", "key"))
+    return (new.select("seq", new_id("user", "seq").alias("user_id"), "key")
+            .union(_user_patches(t).select("seq", "user_id", "key"))
+            .union(_vendor_patches(t).select("seq", "user_id", "key")).where("key is not null"))
 
 
 # ------------------------------------------------------------ deletions

@@ -94,5 +94,5 @@ def admit_bookings(t: Tables, vendor_status_changes: DataFrame | None = None) ->
         "selected_tier", "event_date", C.ftext("location").alias("location"), "attendees",
         C.ftext("specialRequests").alias("special_requests"), F.lit("PENDING").alias("status"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    return JobResult(out, t.with_tables(bookings=t.bookings.unionByName(new.drop("seq"))), new_rows=new)
+    return JobResult(out, t.with_tables(bookings=t.bookings.unionByName(new.drop("seq"))), changes=new)
 

@@ -93,7 +93,7 @@ def apply_read_receipts(t: Tables) -> JobResult:
                 .withColumn("updated_at", F.coalesce("_seen", "updated_at"))
                 .select(*t.chat_messages.columns))
     return JobResult(state.withColumn("outcome", F.lit("accepted")), t.with_tables(chat_messages=messages),
-                     refused=checked.where("outcome <> 'accepted'"))
+                     refused=checked.where("outcome <> 'accepted'"), changes=checked)
 
 
 def apply_chat_log(t: Tables) -> JobResult:

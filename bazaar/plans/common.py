@@ -28,8 +28,8 @@ class JobResult:
     tables: Tables
     #: Rejected commands with their reasons, where `outcomes` doesn't list commands.
     refused: DataFrame | None = None
-    #: Rows that the job appended to its table, each with the seq that made it.
-    new_rows: DataFrame | None = None
+    #: What accepted commands add or set, each with its seq; the columns depend on the job.
+    changes: DataFrame | None = None
 
     @property
     def rejected(self) -> DataFrame:

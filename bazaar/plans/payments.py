@@ -53,9 +53,11 @@ def verify_webhooks(t: Tables, secret: str) -> DataFrame:
 
 # ------------------------------------------------------------ reconciliation
 
-def gateway_events(t: Tables, secret: str) -> DataFrame:
+def gateway_events(t: Tables, secret: str, gone: DataFrame | None = None) -> DataFrame:
     """Outcome of every authentic webhook and every client poll, in one table:
-    seq, received_at, source, outcome, payment_id, new_status."""
+    seq, received_at, source, outcome, payment_id, new_status.
+
+    gone: id and seq (gone) of payments that disappear; later events don't find them."""
     hooks = C.parse_commands(t.request_log, kinds=("webhook",),
                              fields=("tx_ref", "status")).where(
         F.col("signature") == hmac_sha256_hex(secret, F.col("body")))
@@ -89,6 +91,10 @@ def gateway_events(t: Tables, secret: str) -> DataFrame:
                          .alias("payment_id"),
                          C.ftext("status").alias("gateway_status")))
     events = hook_rows.unionByName(poll_rows)
+    if gone is not None:
+        late = (F.col("seq") > F.col("gone")) & F.col("outcome").isin("accepted", "missing_status")
+        events = (events.join(gone.withColumnRenamed("id", "payment_id"), "payment_id", "left")
+                  .withColumn("outcome", F.when(late, F.lit("not_found")).otherwise(F.col("outcome"))).drop("gone"))
     # A payment is only matched once the field checks before the lookup pass.
     matched = ~F.col("outcome").isin("missing_fields", "not_found")
     return checkpointed(events.select("seq", "received_at", "source", "outcome",
@@ -197,8 +203,12 @@ def admin_account(t: Tables) -> DataFrame:
             .agg(F.max_by("account_id", F.struct("created_at", "id")).alias("admin_account")))
 
 
-def admit_payments(t: Tables) -> JobResult:
-    """Payment requests -> PENDING gateway payments with the 10/90 split."""
+def admit_payments(t: Tables, opened: DataFrame | None = None) -> JobResult:
+    """Payment requests -> PENDING gateway payments with the 10/90 split.
+
+    opened: vendor_id (null for the platform) and seq from which an account exists that `t` holds
+    but that wasn't there from the start.
+    """
     cmds = C.parsed_once(t.request_log, kinds=("pay",), fields=("amount", "vendorId", "bookingId"))
     bookings = referenced(t.bookings, "id", cmds, C.ftext("bookingId")).select(
         F.col("id").alias("booking_id"), F.col("client_id").alias("b_client_id"), "service_id")
@@ -216,6 +226,12 @@ def admit_payments(t: Tables) -> JobResult:
          .join(services, "service_id", "left")
          .join(vendors, "vendor_id", "left")
          .crossJoin(admin))
+    if opened is not None:
+        own = opened.where("vendor_id is not null").groupBy("vendor_id").agg(F.min("seq").alias("_own_from"))
+        platform = F.broadcast(opened.where("vendor_id is null").agg(F.min("seq").alias("_from")))  # one row
+        c = (c.join(own, "vendor_id", "left").crossJoin(platform)
+             .withColumn("vendor_account", F.when(F.coalesce(F.col("seq") > F.col("_own_from"), F.lit(True)), F.col("vendor_account")))
+             .withColumn("admin_account", F.when(F.coalesce(F.col("seq") > F.col("_from"), F.lit(True)), F.col("admin_account"))))
     outcome = C.first_failure(
         (F.col("status") != "ok", "malformed"),
         (C.is_missing("amount", false=False) | C.is_missing("vendorId", false=False)
@@ -325,13 +341,14 @@ def checkout_report(answers: DataFrame, payments: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ all gateway answers in one order
 
-def apply_gateway_answers(t: Tables, secret: str) -> JobResult:
+def apply_gateway_answers(t: Tables, secret: str, gone: DataFrame | None = None) -> JobResult:
     """Checkout results, webhooks and polls applied in one seq order.
 
     Returns a row for each payment that an accepted answer names: payment_id and its status
     afterwards, null where no answer sets one. Bookings are confirmed as in `confirm_bookings`.
+    gone: see `gateway_events`.
     """
-    events = gateway_events(t, secret)
+    events = gateway_events(t, secret, gone)
     answers = checkpointed(checkout_results(t).outcomes)
     opened = answers.select("seq", "received_at", F.lit("checkout").alias("source"), "outcome", "payment_id",
                             F.when(~F.col("ok"), F.lit("FAILED")).alias("new_status"), "ok")
@@ -347,7 +364,8 @@ def apply_gateway_answers(t: Tables, secret: str) -> JobResult:
     confirmed = with_confirmations(t, confirmed_bookings(t, payment_states(events)))
     return JobResult(states.select("payment_id", "status").withColumn("outcome", F.lit("accepted")),
                      confirmed.with_tables(payments=payments),
-                     refused=refused.union(opened.where("outcome <> 'accepted'").select(refused.columns)))
+                     refused=refused.union(opened.where("outcome <> 'accepted'").select(refused.columns)),
+                     changes=every.where("outcome = 'accepted'").select("seq", "source", "outcome", "payment_id", "new_status"))
 
 
 def restated_income(t: Tables, states: DataFrame) -> DataFrame:

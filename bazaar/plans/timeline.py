@@ -102,7 +102,7 @@ def replay_bookings(t: Tables) -> JobResult:
             .agg(F.max_by("status", "seq").alias("_last")))
     profiles = (t.vendor_profiles.join(last, "id", "left").withColumn("status", F.coalesce("_last", "status"))
                 .select(*t.vendor_profiles.columns))
-    made = booked.new_rows.join(accepted.select("seq"), "seq", "left_semi").select(*t.bookings.columns)
+    made = booked.changes.join(accepted.select("seq"), "seq", "left_semi").select(*t.bookings.columns)
     after = t.with_tables(vendor_profiles=profiles, bookings=t.bookings.unionByName(made))
     removed = (client_ends.select("seq", "kind", F.col("client_id").alias("target_id"), "user_id")
                .union(vendor_ends.select("seq", "kind", F.col("vendor_id").alias("target_id"), "user_id")))

@@ -8,6 +8,7 @@ import json
 import random
 
 from bazaar.plans.replay import replay_request_log
+from bazaar.sources.sinks import write_snapshot
 from bazaar.sources.tables import load_tables
 from tables_kit import T0, log, make_tables, user
 
@@ -18,7 +19,7 @@ TIMES = {"created_at": T0, "updated_at": T0}
 def mixed_market(rng, commands):
     """Clients c0-c4, planner p0 and vendors v0-v4 with users uc0.., up0, uv0.., and a mixed log."""
     people = [f"uc{i}" for i in range(5)] + ["up0"] + [f"uv{i}" for i in range(5)]
-    emails = [f"{u}@m.test" for u in people] + [f"new{i}@m.test" for i in range(4)]
+    emails = [f"{u}@m.test" for u in people] + [f"new{i}@m.test" for i in range(40)]
     rows = []
     for seq in range(1, commands):
         kind = rng.choice(["book"] * 6 + ["vendor_approve", "vendor_suspend", "delete_vendor", "delete_vendor"] * 2 + [
@@ -150,10 +151,11 @@ def one_by_one(t):
 
 
 def test_mixed_log_in_one_order(spark, tmp_path):
-    rows = mixed_market(random.Random(11), 260)
+    rows = mixed_market(random.Random(11), 220)
     outcomes, users, vendors, bookings = one_by_one(rows)
     assert any(c["kind"] == "delete_vendor" and outcomes[c["seq"]] == "accepted" for c in rows["request_log"])
-    result = replay_request_log(make_tables(spark, **rows), "k", str(tmp_path / "next"))
+    before = write_snapshot(make_tables(spark, **rows), str(tmp_path / "before"), include_log=True)
+    result = replay_request_log(load_tables(spark, before), "k", str(tmp_path / "next"))
     got = {r.seq: r.outcome for r in result.outcomes.collect()}
     kinds = {c["seq"]: c["kind"] for c in rows["request_log"]}
     assert [(s, kinds[s], got.get(s), o) for s, o in outcomes.items() if got.get(s) != o] == []

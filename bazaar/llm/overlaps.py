@@ -37,6 +37,8 @@ SHINGLE_WORDS = 3
 SIMILAR = 90
 #: What one part of a team holds at most, about.
 PART_ROWS, PART_BYTES = 1000, 8 << 20
+#: Members of small teams that share a task, about.
+TASK_ROWS = 10_000
 #: Members of a large team that take part in each of its parts.
 GUIDES = 4
 #: Hash ranges in which a set's sequences are counted, and the size beyond which there are more.
@@ -221,9 +223,11 @@ def linked(members: DataFrame, compare: Callable) -> DataFrame:
     is missed. The work grows with the members of a team times those outside its largest group.
     """
     members = staged(members.withColumn("size", F.octet_length("load") + 16), "team-members")
-    sizes = members.groupBy("team").agg(_parts(F.count("*"), F.sum("size")).alias("parts"), F.sum("size").alias("total"))
+    sizes = members.groupBy("team").agg(_parts(F.count("*"), F.sum("size")).alias("parts"),
+                                        F.count("*").alias("rows"), F.sum("size").alias("total"))
     sizes = staged(sizes, "team-sizes")
-    bins = max(1, (sizes.where("parts = 1").agg(F.sum("total")).first()[0] or 0) // PART_BYTES)
+    all_small = sizes.where("parts = 1").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total")).first()
+    bins = max(1, (all_small.rows or 0) // TASK_ROWS, (all_small.total or 0) // PART_BYTES)
     large_teams = sizes.where("parts > 1").select("team", "parts")
     small = members.join(large_teams, "team", "left_anti").select(
         F.pmod(F.xxhash64("team"), F.lit(bins)).alias("bin"), F.col("team").alias("piece"), "node", F.col("node").alias("label"), "load")

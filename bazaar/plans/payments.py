@@ -68,9 +68,9 @@ def gateway_events(t: Tables, secret: str, gone: DataFrame | None = None) -> Dat
                  .join(by_tx, "tx_ref", "left")
                  .select("seq", "received_at", F.lit("webhook").alias("source"),
                          C.first_failure(
-                             (C.is_missing("tx_ref"), "missing_fields"),
+                             (F.coalesce(C.fstring("tx_ref"), F.lit("")) == "", "missing_fields"),
                              (F.col("hook_payment_id").isNull(), "not_found"),
-                             (C.is_absent_or_null("status"), "missing_status")).alias("outcome"),
+                             (C.fstring("status").isNull(), "missing_status")).alias("outcome"),
                          F.col("hook_payment_id").alias("payment_id"),
                          C.ftext("status").alias("gateway_status")))
 
@@ -86,7 +86,7 @@ def gateway_events(t: Tables, secret: str, gone: DataFrame | None = None) -> Dat
                              (F.col("owner_user_id").isNull(), "not_found"),
                              (~F.coalesce(F.col("owner_user_id") == F.col("actor_user_id"),
                                           F.lit(False)), "forbidden"),
-                             (C.is_absent_or_null("status"), "missing_status")).alias("outcome"),
+                             (C.fstring("status").isNull(), "missing_status")).alias("outcome"),
                          F.when(F.col("owner_user_id").isNotNull(), F.col("poll_payment_id"))
                          .alias("payment_id"),
                          C.ftext("status").alias("gateway_status")))

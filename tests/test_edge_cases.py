@@ -507,3 +507,16 @@ def test_database_ranges_meet_every_row_once(spark, parts):
         assert rows.where(sum(hits, F.lit(0)) != 1).count() == 0
         if parts == 64:
             assert rows.select(*[F.sum(h).alias(f"h{i}") for i, h in enumerate(hits)]).select(F.greatest(*[f"h{i}" for i in range(64)])).first()[0] < most
+
+
+def test_gateway_words_must_be_text(spark):
+    def hook(seq, body):
+        return log(seq, "webhook", body, signature=hmac.new(b"k", body.encode(), hashlib.sha256).hexdigest())
+
+    payment = {"id": "p1", "amount": 5.0, "status": "PENDING", "method": "CHAPA", "transaction_id": "7", "user_id": "u",
+               "recipient_id": "v", "created_at": T0, "updated_at": T0}
+    t = make_tables(spark, payments=[payment], request_log=[
+        hook(1, '{"tx_ref":"7","status":true}'), hook(2, '{"tx_ref":7,"status":"success"}'), hook(3, '{"tx_ref":"7","status":"Success"}'),
+        log(4, "verify_poll", {"paymentId": "p1", "tx_ref": "x", "status": 1}, actor="u")])
+    got = {r.seq: r.outcome for r in payments.gateway_events(t, "k").collect()}
+    assert got == {1: "missing_status", 2: "missing_fields", 3: "accepted", 4: "missing_status"}

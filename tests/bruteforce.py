@@ -263,12 +263,14 @@ def delete_accounts(path):
 def admit_feedback(path):
     clients = {p["user_id"]: p["id"] for p in records(path, "member_profiles") if p["kind"] == "CLIENT"}
     bookings = {b["id"]: b for b in records(path, "bookings")}
+    services = {s["id"]: s["vendor_id"] for s in records(path, "offered_services")}
+    users = {v["id"]: v["user_id"] for v in records(path, "vendor_profiles")}
     seen = {(f["from_user_id"], f["booking_id"]) for f in records(path, "feedback")}
     out = {}
     for c in commands(path, ("review",)):
         o = c["obj"]
         if o is None:
-            out[c["seq"]] = "malformed"
+            out[c["seq"]] = ("malformed",) + (None,) * 6
             continue
         rating = leading_int(get(o, "rating"))
         b = bookings.get(text(get(o, "bookingId")))
@@ -290,7 +292,9 @@ def admit_feedback(path):
         else:
             outcome = "accepted"
             seen.add((c["actor_user_id"], b["id"]))
-        out[c["seq"]] = outcome
+        vendor = services.get(b["service_id"]) if b else None
+        out[c["seq"]] = (outcome, rating, b["id"], c["actor_user_id"], users.get(vendor), vendor, cid) if outcome == "accepted" \
+            else (outcome,) + (None,) * 6
     return out
 
 
@@ -499,7 +503,7 @@ def admit_bookings(path):
     for c in commands(path, ("book",)):
         o = c["obj"]
         if o is None:
-            out[c["seq"]] = "malformed"
+            out[c["seq"]] = ("malformed",) + (None,) * 6
             continue
         s = services.get(text(get(o, "serviceId")))
         tier = tiers.get(text(get(o, "serviceTierId")))
@@ -524,7 +528,9 @@ def admit_bookings(path):
             outcome = "invalid_tier"
         else:
             outcome = "accepted"
-        out[c["seq"]] = outcome
+        attendees = None if falsy(get(o, "attendees")) else leading_int(get(o, "attendees"))
+        out[c["seq"]] = (outcome, clients[c["actor_user_id"]], s["id"], tier["id"], o["selectedTier"], when, attendees) \
+            if outcome == "accepted" else (outcome,) + (None,) * 6
     return out
 
 
@@ -539,7 +545,7 @@ def admit_payments(path):
     for c in commands(path, ("pay",)):
         o = c["obj"]
         if o is None:
-            out[c["seq"]] = ("malformed", None)
+            out[c["seq"]] = ("malformed",) + (None,) * 8
             continue
         cid = clients.get(c["actor_user_id"])
         b = bookings.get(text(get(o, "bookingId")))
@@ -563,7 +569,8 @@ def admit_payments(path):
             outcome = "accepted"
         text_amount = (np.format_float_positional(float(amount), trim="-")
                        if outcome == "accepted" else None)
-        out[c["seq"]] = (outcome, text_amount)
+        out[c["seq"]] = (outcome, text_amount, amount, svc["vendor_id"], cid, c["actor_user_id"], vendors[svc["vendor_id"]]["user_id"],
+                         amount * 0.1, amount * 0.9) if outcome == "accepted" else (outcome,) + (None,) * 8
     return out
 
 

@@ -47,7 +47,7 @@ def test_delete_accounts(tables, sf001):
 
 
 def test_admit_feedback(tables, sf001):
-    got = {s: v[0] for s, v in by_seq(reviews.admit_feedback(tables).outcomes, "outcome").items()}
+    got = by_seq(reviews.admit_feedback(tables).outcomes, *reviews.FEEDBACK_COLUMNS[1:])
     assert got == B.admit_feedback(sf001)
 
 
@@ -100,16 +100,15 @@ def test_patch_vendors(tables, sf001):
 
 def test_admit_bookings(tables, sf001):
     from bazaar.plans import bookings
-    got = {s: v[0] for s, v in by_seq(bookings.admit_bookings(tables).outcomes, "outcome").items()}
+    got = by_seq(bookings.admit_bookings(tables).outcomes, *bookings.BOOKING_COLUMNS[1:])
     assert got == B.admit_bookings(sf001)
 
 
 def test_admit_payments_and_checkout_amounts(tables, sf001):
-    admitted = {s: v[0] for s, v in by_seq(payments.admit_payments(tables).outcomes,
-                                           "outcome").items()}
+    admitted = by_seq(payments.admit_payments(tables).outcomes, *payments.ADMIT_PAYMENTS_COLUMNS[1:])
     requests = by_seq(payments.checkout_requests(tables).outcomes, "amount_text")
     want = B.admit_payments(sf001)
-    assert admitted == {s: v[0] for s, v in want.items()}
+    assert admitted == {s: (v[0], *v[2:]) for s, v in want.items()}
     assert {s: v[0] for s, v in requests.items()} == {s: v[1] for s, v in want.items()
                                                        if v[0] == "accepted"}
 

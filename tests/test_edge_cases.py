@@ -520,3 +520,21 @@ def test_gateway_words_must_be_text(spark):
         log(4, "verify_poll", {"paymentId": "p1", "tx_ref": "x", "status": 1}, actor="u")])
     got = {r.seq: r.outcome for r in payments.gateway_events(t, "k").collect()}
     assert got == {1: "missing_status", 2: "missing_fields", 3: "accepted", 4: "missing_status"}
+
+
+def test_vendors_with_an_outdated_payout_account(spark):
+    later = T0 + dt.timedelta(days=1)
+    rows = [("v1", "a1", T0), ("v1", "a2", later), ("v2", "a3", T0), ("v3", "a4", T0), (None, "a5", later)]
+    vendors = [("v1", "a1"), ("v2", "a3"), ("v3", None), ("v4", "a9")]
+    t = make_tables(
+        spark, vendor_profiles=[{"id": v, "user_id": v, "business_name": "B", "service_type": "x", "status": "APPROVED", "subaccount_id": a}
+                                for v, a in vendors],
+        payout_subaccounts=[{"id": a, "account_id": a, "type": "VENDOR" if v else "ADMIN", "vendor_id": v, "created_at": at} for v, a, at in rows])
+    assert {tuple(r) for r in maintenance.payout_account_drift(t).collect()} == {("v1", "a1", "a2"), ("v3", None, "a4")}
+
+
+def test_actors_without_an_account(spark):
+    t = make_tables(spark, app_users=[user("u1")], request_log=[
+        log(1, "connect", actor="u1"), log(2, "connect", actor="gone"), log(2, "connect", actor="gone"), log(5, "disconnect", actor="gone"),
+        log(6, "webhook", "{}")])
+    assert [tuple(r) for r in maintenance.unknown_actors(t).collect()] == [("gone", 2, 5)]

@@ -18,8 +18,14 @@ from bazaar.llm.common import read_table, staged, text_or_empty
 SEED = 17
 #: Mean of the largest Poisson distribution that is inverted at once. A higher rate is the sum of several draws.
 LARGEST_RATE = 32
-#: Most sources whose rates are sent to every task; with more of them, the tables are joined by shuffling.
+#: Most sources whose rates are sent to every task; with more of them, the tables are joined by shuffling, where
+#: Spark splits the partitions of large sources.
 BROADCAST_SOURCES = 10_000
+#: A document with more draws than the last step is split into rows, step by step. So one row, and one task, makes
+#: some 30,000 copies and not all of them.
+DRAW_STEPS = [1 << 30, 1 << 20, 1 << 10]
+#: More than any single draw can give.
+DRAW_ROOM = 4 * LARGEST_RATE
 
 
 def text_bytes() -> Column:
@@ -64,34 +70,53 @@ def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | None = N
     rate = F.coalesce(F.try_divide(weight * target, F.col("all_weights") * F.col("bytes")), F.lit(0.0))
     # `whole` is one row.
     return (sizes.crossJoin(F.broadcast(whole)).select("mix_source", "bytes", rate.alias("rate"))
-            .withColumn("draws", F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_RATE)).cast("int"))
+            .withColumn("draws", F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_RATE)).cast("long"))
             .withColumn("cumulative", cumulative_poisson(F.col("rate") / F.col("draws"))))
 
 
+def split_draws(rows: DataFrame) -> DataFrame:
+    """`rows` with their draws, from `first` to `last`, dealt out to rows of at most DRAW_STEPS[-1] draws."""
+    for step in DRAW_STEPS:
+        rows = (rows.withColumn("first", F.explode(F.sequence("first", "last", F.lit(step).cast("long"))))
+                .withColumn("last", F.least("last", F.col("first") + (step - 1)))
+                .repartition("row_hash", "first"))
+    return rows
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
                 total_bytes: float | None = None, seed: int = SEED) -> DataFrame:
     """Each document as often as drawn, in random order over all partitions.
 
-    Adds `copy`, from 1. Equal rows are drawn alike. Null texts have no bytes, so
-    they are drawn at their source's rate but don't count towards its size.
-    A column named copy is replaced.
+    Adds `copy`, which numbers a document's copies from 1; beyond some 30,000 copies the
+    numbers have gaps. Equal rows are drawn alike. Null texts have no bytes, so they are
+    drawn at their source's rate but don't count towards its size. A column named copy
+    is replaced; all others are kept, whatever their names.
     """
     docs = docs.drop("copy")
     rates = staged(source_rates(docs, weights, total_bytes), "source-rates").select("mix_source", "draws", "cumulative")
-    if rates.count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
+    few = rates.count() <= BROADCAST_SOURCES
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("row_source"),
+                       F.xxhash64("doc_id", "text").alias("row_hash"))
+
+    def with_draws(some: DataFrame) -> DataFrame:
+        return (rows.join(F.broadcast(some) if few else some, F.col("row_source").eqNullSafe(F.col("mix_source")))
+                .select("row", "row_hash", "cumulative", F.lit(0).cast("long").alias("first"),
+                        (F.col("draws") - 1).alias("last")))
 
     def drawn(count: Column, i: Column) -> Column:
         chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), i, "row_hash"), 11) / float(1 << 53)
         return count + F.size(F.filter("cumulative", lambda c: c <= chance))
 
-    times = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), drawn)
-    counted = (docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
-               .join(rates, docs["source"].eqNullSafe(rates["mix_source"]))
-               .select(*[docs[c] for c in docs.columns], times.alias("times")).where("times > 0"))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return (counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).drop("times")
-            .withColumn("order", order).repartition("order").sortWithinPartitions("order").drop("order"))
+    often = F.col("draws") > DRAW_STEPS[-1]
+    drawable = with_draws(rates.where(~often))
+    if not rates.where(often).isEmpty():
+        drawable = drawable.union(split_draws(with_draws(rates.where(often))))
+    counted = drawable.select("row", "row_hash", "first", F.aggregate(
+        F.sequence("first", "last"), F.lit(0), drawn).alias("times")).where("times > 0")
+    copies = F.sequence(F.col("first") * DRAW_ROOM + 1, F.col("first") * DRAW_ROOM + F.col("times"))
+    return (counted.select("row", "row_hash", F.explode(copies).alias("copy"))
+            .select("row", "copy", F.xxhash64(F.lit(seed + 1), "row_hash", "copy").alias("order"))
+            .repartition("order").sortWithinPartitions("order").select("row.*", "copy"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ within a band around that place then says how much of the template is there and
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from importlib import resources
 
@@ -202,15 +203,19 @@ class TemplateIndex:
 
     def find(self, words: Words) -> list[tuple[int, int, float, int, int, int]]:
         """(text, template, coverage, words matched, first word, last word) of each notice in a block."""
-        found, tried = [], {}
+        found, tried, reach = [], {}, {}
         ends = np.cumsum(words.counts)
         for u, t, shift in self.places(words):
             template, needed, band = self.words[t], self.needed[t], int(self.band[t])
             # A long template's wide band covers the shifts around one that was tried; a found one needs no second look.
-            before = tried.setdefault((u, t), {})
-            if band > BAND and any(abs(shift - other) <= reach for other, reach in before.items()):
-                continue
-            before[shift] = band - BAND
+            before = tried.setdefault((u, t), [])
+            if band > BAND:
+                far = max(band, len(template) // 2)
+                near = before[bisect_left(before, shift - far): bisect_right(before, shift + far)]
+                if any(abs(shift - other) <= reach[u, t, other] for other in near):
+                    continue
+                insort(before, shift)
+                reach[u, t, shift] = band - BAND
             # Only the text's words within the band matter.
             begin = max(int(ends[u] - words.counts[u]), shift - band)
             end = min(int(ends[u]), shift + len(template) + band)
@@ -221,7 +226,7 @@ class TemplateIndex:
             share = len(pairs) / len(template)
             if share >= COVERAGE and self._named(dict(pairs), needed.tolist()):
                 found.append((u, t, share, len(pairs), begin + pairs[0][1], begin + pairs[-1][1]))
-                before[shift] = len(template) // 2
+                reach[u, t, shift] = len(template) // 2
         return self._best(found)
 
     @staticmethod
@@ -239,12 +244,13 @@ class TemplateIndex:
         def fit(f: tuple) -> int:
             return 3 * f[3] - len(self.words[f[1]]) - (f[5] - f[4] + 1)
 
+        # Findings that are kept never overlap, so a new one can only meet its neighbours.
         kept: list[tuple] = []
         for f in sorted(found, key=lambda f: (f[0], -fit(f), -f[2], f[4], f[1])):
-            near = [k for k in reversed(kept) if k[0] == f[0]] if kept and kept[-1][0] == f[0] else []
-            if all(f[5] < k[4] or f[4] > k[5] for k in near):
-                kept.append(f)
-        return sorted(kept, key=lambda f: (f[0], f[4]))
+            at = bisect_left(kept, (f[0], f[4]), key=lambda k: (k[0], k[4]))
+            if all(k[0] != f[0] or f[5] < k[4] or f[4] > k[5] for k in kept[max(at - 1, 0): at + 1]):
+                kept.insert(at, f)
+        return kept
 
 
 NOTICES = "doc_id long, license string, coverage double, matched_words int, start long, end long, notice string"
@@ -265,11 +271,12 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
             ids, rows = batch.column("doc_id"), []
             for first, _, data, offsets in blocks(batch.column("text")):
                 words = Words(data, offsets, GAPS)
-                for u, t, share, matched, a, b in index.find(words):
-                    text = data[offsets[u]: offsets[u + 1]].tobytes()
-                    start, end = int(words.start[a] - offsets[u]), int(words.end[b] - offsets[u])
-                    notice = text[start:end].decode()
-                    at = len(text[:start].decode())
+                notices = index.find(words)
+                # Code points before each byte; those after the first of a character continue it.
+                points = np.r_[0, np.cumsum((data & 0xC0) != 0x80)] if notices else None
+                for u, t, share, matched, a, b in notices:
+                    notice = data[words.start[a]: words.end[b]].tobytes().decode()
+                    at = int(points[words.start[a]] - points[offsets[u]])
                     rows.append((ids[first + u].as_py(), index.names[t], share, matched, at, at + len(notice), notice))
             if rows:
                 yield pa.RecordBatch.from_pylist(

@@ -33,6 +33,8 @@ from bazaar.llm.common import read_table, schema_with
 
 #: Entries kept in each table of words already encoded; a full table starts anew.
 REMEMBERED = 500_000
+#: Characters of the longest entry that is kept, so that a full table's size is bounded in any script.
+REMEMBERED_LENGTH = 64
 #: Symbols of one word after which settled tokens are emitted.
 SETTLE_EVERY = 256
 WORD_END = "</w>"
@@ -48,13 +50,15 @@ def byte_letters() -> dict[str, int]:
 
 
 class Table(dict):
-    """Results by key, worked out when first asked for; starts anew when full."""
+    """Results by key, worked out when first asked for; starts anew when full. Long keys are worked out each time."""
 
     def __init__(self, work):
         super().__init__()
         self.work = work
 
     def __missing__(self, key):
+        if len(key) > REMEMBERED_LENGTH:
+            return self.work(key)
         if len(self) >= REMEMBERED:
             self.clear()
         self[key] = found = self.work(key)
@@ -172,7 +176,7 @@ class Tokenizer:
                             for i, p in enumerate(parts))
         # Lower-casing letter by letter knows no final sigma.
         plain = (word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")).lower()
-        return b"".join([self.pieces[p] if len(p) < 64 else self._piece(p) for p in PIECES.findall(plain)])
+        return b"".join([self.pieces[p] for p in PIECES.findall(plain)])
 
     def encode(self, text: str) -> bytes:
         """The text's tokens as little-endian 32-bit numbers."""

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators import documents, listings, planning, reports, statements, topk
+from bazaar.operators import documents, listings, payment_totals, planning, reports, statements, topk
 from bazaar.operators.paging import Sort, paginate
 from bazaar.plans import (accounts, bookings, chat, dashboards, maintenance, payments, payouts, replay,
                           reviews, timeline)
@@ -346,6 +346,15 @@ def restate_vendor_income(spark, path):
     return payments.restated_income(_t(spark, path), states)
 
 
+def payment_totals_after_answers(spark, path):
+    """Payments by month and status once all gateway answers apply, from stored totals and the changed payments."""
+    stored, before = scratch_path(spark, "payment-totals"), _t(spark, path).payments
+    payment_totals.payment_totals(before).write.parquet(stored)
+    states, _ = _written(spark, path, payments.apply_gateway_answers, secret=WEBHOOK_SECRET)
+    totals = payment_totals.updated_totals(spark.read.parquet(stored), *payment_totals.status_changes(before, states))
+    return payment_totals.totals_report(totals, "month", "status")
+
+
 def admit_payments(spark, path):
     return _applied(spark, path, payments.admit_payments, payments.ADMIT_PAYMENTS_COLUMNS)
 
